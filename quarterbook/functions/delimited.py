@@ -1,0 +1,25 @@
+"""Fields of ``;``-separated records, in which a field may stand in double quotes."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# Field values that stand for null, quoted or not.
+NULL_TOKENS = ("", "NA", "N/A", "NULL", "NaN")
+
+_FIELD = r';((?:"(?:[^"]++|"")*+"?)?[^;]*+)'
+
+
+def split_fields(record: Column) -> Column:
+    """Cut a record into its fields, leaving their quotes on."""
+    quoted = F.regexp_extract_all(F.concat(F.lit(";"), record), F.lit(_FIELD), 1)
+    return F.when(record.contains('"'), quoted).otherwise(F.split(record, ";"))
+
+
+def field_value(field: Column) -> Column:
+    """The value of one of :func:`split_fields`: unquoted, untrimmed, null for a null token."""
+    nulls = [*NULL_TOKENS, *(f'"{token}"' for token in NULL_TOKENS)]
+    return (
+        F.when(field.isin(nulls), None)
+        .when(field.startswith('"'), F.regexp_replace(field, r'\A"|"("?)', "$1"))
+        .otherwise(field)
+    )

@@ -1,0 +1,90 @@
+"""Markers and folder names on whatever file system the Spark session is set up for."""
+
+import re
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import SparkSession
+
+from quarterbook.errors import MissingInputError
+from quarterbook.session import new_folder
+
+# Jobs rely on the marker that a finished write leaves, even where the cluster turns it off.
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
+
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def require(spark: SparkSession, path: str) -> None:
+    """Stop the job unless there is a file or folder at ``path``."""
+    if not exists(spark, path):
+        raise MissingInputError(f"There is nothing at {path}")
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file and not a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getFileStatus(location).isFile()
+
+
+def is_finished(spark: SparkSession, folder: str) -> bool:
+    """Whether a Spark write to ``folder`` ran to its end."""
+    return exists(spark, f"{folder}/_SUCCESS")
+
+
+def count_finished(spark: SparkSession, parent: str) -> int:
+    """The number of subfolders of ``parent`` whose write ran to its end."""
+    file_system, markers = _locate(spark, f"{as_glob(parent)}/*/_SUCCESS")
+    return len(file_system.globStatus(markers) or ())
+
+
+def as_glob(path: str) -> str:
+    """A glob pattern that matches exactly this path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme and authority that Spark would assume for it."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    """The text of a small bookkeeping file; empty if it is absent or was cut short."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return ""
+    stream = file_system.open(location)
+    try:
+        content = bytes(stream.readAllBytes())
+    finally:
+        stream.close()
+    return content[:-1].decode() if content.endswith(b"\n") else ""
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Put one line of text into a bookkeeping file. The line end shows that it is whole."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.create(location, True)
+    try:
+        stream.write(f"{text}\n".encode())
+    finally:
+        stream.close()
+
+
+@contextmanager
+def staging_folder(spark: SparkSession) -> Iterator[str]:
+    """Lend a new folder, and remove it if all went well. After a failure it stays for recovery."""
+    folder = new_folder(spark)
+    yield folder
+    file_system, location = _locate(spark, folder)
+    file_system.delete(location, True)

@@ -1,0 +1,8 @@
+SELECT row_number() OVER (ORDER BY year, quarter, registry_id, amount DESC NULLS LAST) AS id,
+       registry_id, year, quarter, amount,
+       first_value(cnpj) OVER insurer AS cnpj,
+       first_value(legal_name) OVER insurer AS legal_name,
+       first_value(modality) OVER insurer AS modality,
+       first_value(state) OVER insurer AS state
+FROM enrich_expenses
+WINDOW insurer AS (PARTITION BY registry_id ORDER BY registry_row)

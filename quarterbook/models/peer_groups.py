@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from quarterbook.functions.accounts import COSTS, account_code
 from quarterbook.functions.numbers import ratio
 from quarterbook.operators.cleaning import clean_lines
-from quarterbook.operators.joins import join_skewed
 from quarterbook.schemas import KEY
 from quarterbook.session import checkpoint
 

@@ -36,7 +36,7 @@ class ArchiveStore:
 
     def runs(self) -> int:
         """The number of finished runs."""
-        return storage.count_finished(self._spark, self._files.path)
+        return storage.count_matches(self._spark, self._files.path, "run_no=*/_SUCCESS")
 
     def lines(self) -> DataFrame:
         """The expense lines of all finished runs."""

@@ -41,10 +41,10 @@ def is_finished(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/_SUCCESS")
 
 
-def count_finished(spark: SparkSession, parent: str) -> int:
-    """The number of subfolders of ``parent`` whose write ran to its end."""
-    file_system, markers = _locate(spark, f"{as_glob(parent)}/*/_SUCCESS")
-    return len(file_system.globStatus(markers) or ())
+def count_matches(spark: SparkSession, folder: str, pattern: str) -> int:
+    """The number of files and folders under ``folder`` that match a glob pattern."""
+    file_system, location = _locate(spark, f"{as_glob(folder)}/{pattern}")
+    return len(file_system.globStatus(location) or ())
 
 
 def as_glob(path: str) -> str:

@@ -63,11 +63,20 @@ class StoredTable:
         if not self.exists():
             self.overwrite(rows)
             return
+        if partitions is not None and not self._has_partition_folders():
+            # A table that was written elsewhere is rewritten whole once, into partitions.
+            listed = [F.lit(list(values)) for values in partitions]
+            others = self.read().where(~F.array(*self.partition_by).isin(listed))
+            rows, partitions = rows.unionByName(others), None
         with storage.staging_folder(self.spark) as staged:
             write_parquet(rows, staged, self.partition_by)
             self._note(json.dumps({"staged": staged, "partitions": partitions}))
             self._copy_over(staged, partitions)
 
+    def _has_partition_folders(self) -> bool:
+        pattern = "/".join(f"{name}=*" for name in self.partition_by)
+        return storage.count_matches(self.spark, self.path, pattern) > 0
+
     def _note(self, text: str) -> None:
         storage.write_note(self.spark, pending_note_path(self.folder, self.name), text)
 

@@ -22,9 +22,9 @@ ALIASES = {
 
 def number(text):
     bare = (text or "").strip(" \t\n\r\f\v")
-    if re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?", bare):
-        return Decimal(bare)
-    return None
+    parts = re.fullmatch(r"([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+))(?:[eE]([+-]?[0-9]+))?", bare)
+    # Decimal takes no endless exponents, and beyond a thousand they all come to the same.
+    return parts and Decimal(f"{parts[1]}e{max(-1000, min(int(parts[2] or 0), 1000))}")
 
 
 def key(text):

@@ -2,8 +2,10 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from quarterbook.session import build_session
+from tests.helpers import Stopped
 
 
 @pytest.fixture(scope="session")
@@ -49,3 +51,30 @@ def as_on_a_cluster(configure):
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
         }
     )
+
+
+@pytest.fixture
+def stop_at_write(monkeypatch):
+    """Make the n-th Parquet or CSV write from now on stop halfway, as a lost job would.
+
+    The write leaves its data files but no success marker. Later writes work again.
+    """
+    countdown = [0]
+
+    def interruptible(write):
+        def run(writer, path, *arguments, **options):
+            write(writer, path, *arguments, **options)
+            countdown[0] -= 1
+            if countdown[0] == 0:
+                (Path(path) / "_SUCCESS").unlink(missing_ok=True)
+                raise Stopped(path)
+
+        return run
+
+    for name in ("parquet", "csv"):
+        monkeypatch.setattr(DataFrameWriter, name, interruptible(getattr(DataFrameWriter, name)))
+
+    def arm(number: int) -> None:
+        countdown[0] = number
+
+    return arm

@@ -18,6 +18,10 @@ from quarterbook.plain_sql import plain_sql
 from quarterbook.schemas import TABLES
 
 
+class Stopped(Exception):
+    """A job was stopped on purpose."""
+
+
 def utc(text: str) -> datetime:
     return datetime.fromisoformat(text).replace(tzinfo=UTC)
 

@@ -34,6 +34,7 @@ JOBS: tuple[Job, ...] = (
     file_reports.duplicate_archives,
     file_reports.registry_file_report,
     loading.enrich_expenses,
+    loading.consolidate_ledger_lines,
     loading.summarize_by_name_state,
     loading.publish_warehouse,
     pipeline.archives_to_warehouse,
@@ -43,6 +44,7 @@ JOBS: tuple[Job, ...] = (
     derived.keep_recent_quarters,
     derived.current_ledger,
     derived.registry_history,
+    derived.registry_changes,
     directory.search_insurers,
     directory.lookup_insurer,
     directory.expense_history,
@@ -50,6 +52,7 @@ JOBS: tuple[Job, ...] = (
     requests.answer_searches,
     requests.answer_lookups,
     requests.answer_histories,
+    requests.recoverable_lookups,
     exports.export_and_reload_extract,
     exports.export_insurer_profiles,
     dashboard.dashboard_statistics,
@@ -71,6 +74,7 @@ JOBS: tuple[Job, ...] = (
     market.name_state_statistics,
     market.state_totals_as_of,
     audits.amount_format_audit,
+    audits.rescue_misread_amounts,
     audits.keyword_filter_audit,
     audits.registry_fanout_report,
     audits.registry_coverage,
@@ -86,6 +90,7 @@ JOBS: tuple[Job, ...] = (
     accounting.restatement_differences,
     accounting.claims_ratio,
     accounting.approx_distinct_filers,
+    accounting.filing_timeliness,
     companies.corporate_groups,
     companies.similar_insurer_names,
     modelling.forecast_quarter_totals,
@@ -100,6 +105,8 @@ JOBS: tuple[Job, ...] = (
     ledger.stream_distinct_lines,
 )
 
+_DEFAULT = "default: %(default)s"
+
 
 def _add_parameter(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     """Offer a job's parameter as an argument or, if it has a default, as an option."""
@@ -110,9 +117,9 @@ def _add_parameter(parser: argparse.ArgumentParser, parameter: inspect.Parameter
     elif kind is bool:
         parser.add_argument(option, action="store_true")
     elif kind is date:
-        parser.add_argument(option, type=date.fromisoformat, default=date.today(), help="default: today")
+        parser.add_argument(option, type=date.fromisoformat, default=date.today(), help=_DEFAULT)
     else:
-        parser.add_argument(option, type=kind, default=parameter.default, help="default: %(default)s")
+        parser.add_argument(option, type=kind, default=parameter.default, help=_DEFAULT)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -127,7 +134,7 @@ def build_parser() -> argparse.ArgumentParser:
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             _add_parameter(command, parameter)
         command.add_argument("--save", metavar="FOLDER", help="write the result to a new folder")
-        command.add_argument("--show", metavar="ROWS", type=int, default=20, help="default: 20")
+        command.add_argument("--show", metavar="ROWS", type=int, default=20, help=_DEFAULT)
     return parser
 
 

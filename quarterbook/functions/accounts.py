@@ -31,9 +31,3 @@ def is_expense() -> Column:
 def account_code() -> Column:
     """A row's ``account`` without its padding; null if nothing is left."""
     return F.nullif(F.trim("account"), F.lit(""))
-
-
-def ancestors(account: Column) -> Column:
-    """The proper, non-empty prefixes of an account code; null if it has none."""
-    lengths = F.when(F.length(account) > 1, F.sequence(F.lit(1), F.length(account) - 1))
-    return F.transform(lengths, lambda length: F.left(account, length))

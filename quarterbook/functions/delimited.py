@@ -7,12 +7,16 @@ from pyspark.sql import functions as F
 NULL_TOKENS = ("", "NA", "N/A", "NULL", "NaN")
 
 _FIELD = r';((?:"(?:[^"]++|"")*+"?)?[^;]*+)'
+_NEEDLESSLY_QUOTED = r'\A(?:(?>"[^";]*+"|[^";]*+);)*+(?>"[^";]*+"|[^";]*+)\z'
 
 
 def split_fields(record: Column) -> Column:
-    """Cut a record into its fields, leaving their quotes on."""
-    quoted = F.regexp_extract_all(F.concat(F.lit(";"), record), F.lit(_FIELD), 1)
-    return F.when(record.contains('"'), quoted).otherwise(F.split(record, ";"))
+    """Cut a record into its fields. Quotes stay on if any field of the record needs them."""
+    return (
+        F.when(~record.contains('"'), F.split(record, ";"))
+        .when(record.rlike(_NEEDLESSLY_QUOTED), F.split(F.replace(record, F.lit('"')), ";"))
+        .otherwise(F.regexp_extract_all(F.concat(F.lit(";"), record), F.lit(_FIELD), 1))
+    )
 
 
 def field_value(field: Column) -> Column:

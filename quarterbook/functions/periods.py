@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 Period = tuple[int, int]
 
+# A quarter is due in the quarter that follows it.
+USUAL_LAG = 1
+
 _SECONDS_PER_DAY = 86_400
 _FILE_PERIOD = r"\A(\d{4})_[TQ]*([1-4])[TQ]*_"
 
@@ -56,6 +59,16 @@ def period_index_of(day: Column) -> Column:
     return F.year(day).cast("bigint") * 4 + F.quarter(day) - 1
 
 
+def filing_lag(day: Column) -> Column:
+    """The number of calendar quarters from a row's period to the one that holds ``day``."""
+    return period_index_of(day) - period_index()
+
+
+def period_end() -> Column:
+    """The last day of a row's ``year`` and ``quarter``."""
+    return F.last_day(F.make_date("year", F.col("quarter") * 3, F.lit(1)))
+
+
 def utc_date(instant: Column) -> Column:
     """The UTC calendar day of a timestamp, whatever the session's time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / _SECONDS_PER_DAY).cast("int"))

@@ -46,9 +46,10 @@ def _likelihoods(usage: DataFrame, insurers: DataFrame) -> DataFrame:
         .withColumn("others", F.col("size") - F.col("own"))
     )
     counts = {"used": F.col("users") - F.col("own"), "unused": F.col("others") - F.col("users")}
+    smoothed_size = F.col("others") + 2 * SMOOTHING
     return grid.where(F.col("others") > 0).withColumns(
         {
-            name: F.log((F.greatest(count, F.lit(0)) + SMOOTHING) / (F.col("others") + 2 * SMOOTHING))
+            name: F.log((F.greatest(count, F.lit(0)) + SMOOTHING) / smoothed_size)
             for name, count in counts.items()
         }
     )
@@ -79,7 +80,7 @@ def _posteriors(usage: DataFrame, likelihoods: DataFrame) -> DataFrame:
 
 
 def predict_modalities(ledger: DataFrame, registry: DataFrame) -> DataFrame:
-    """For each insurer with ledger lines: its known modality, the likeliest one and a confidence."""
+    """Per insurer with ledger lines: its known modality, the likeliest one and a confidence."""
     usage = checkpoint(_account_usage(ledger, registry))
     insurers = usage.select(KEY, "known_modality").distinct()
     posteriors = _posteriors(usage, checkpoint(_likelihoods(usage, insurers)))

@@ -32,6 +32,10 @@ def spending_profiles(ledger: DataFrame) -> DataFrame:
     return insurers.select(KEY, shares.alias("profile"))
 
 
+def _share(account: Column) -> Column:
+    return F.coalesce(F.try_element_at("profile", account), F.lit(0.0))
+
+
 def _dimensions(profiles: DataFrame) -> list[str]:
     accounts = profiles.select(F.explode(F.map_keys("profile")).alias("account"))
     usage = accounts.groupBy("account").count()
@@ -49,10 +53,10 @@ def _distances_to_means(assigned: DataFrame) -> DataFrame:
     )
 
     def add_square(squares: Column, entry: Column) -> Column:
-        own = F.coalesce(F.try_element_at("profile", entry["account"]), F.lit(0.0))
-        return squares + F.pow(own - entry["shares"] / F.col("members"), 2)
+        return squares + F.pow(_share(entry["account"]) - entry["shares"] / F.col("members"), 2)
 
     distance = F.sqrt(F.aggregate("sums", F.lit(0.0), add_square))
+    # What is broadcast is one mean profile per cluster.
     return assigned.join(F.broadcast(clusters), "cluster").select(
         KEY, "cluster", distance.alias("distance")
     )
@@ -64,9 +68,6 @@ def cluster_profiles(ledger: DataFrame, clusters: int = 6, seed: int = 1) -> Dat
     accounts = _dimensions(profiles)
     if not accounts:
         return _distances_to_means(profiles.withColumn("cluster", F.lit(0)))
-    dense = F.transform(
-        F.lit(accounts), lambda account: F.coalesce(F.try_element_at("profile", account), F.lit(0.0))
-    )
-    vectors = profiles.withColumn("features", array_to_vector(dense))
+    vectors = profiles.withColumn("features", array_to_vector(F.transform(F.lit(accounts), _share)))
     model = KMeans(k=clusters, seed=seed, tol=1e-3, predictionCol="cluster").fit(vectors)
     return _distances_to_means(model.transform(vectors))

@@ -2,7 +2,7 @@
 
 The method is that of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The
 number of edges never grows, a long chain halves with every pass, and no task needs all edges of
-a node. Between passes each task also contracts the edges it happens to hold, which saves passes.
+a node. Between passes each task also collapses the edges it happens to hold, which saves passes.
 
 An edge always points from a ``node`` to a smaller ``parent``.
 """
@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 from quarterbook.operators.joins import join_skewed
 from quarterbook.session import checkpoint
 
-EDGES_PER_CONTRACTION = 1_000_000
+EDGES_IN_MEMORY = 1_000_000
 
 
-def _contract(edges: pa.Table) -> pa.RecordBatch:
+def _collapse(edges: pa.Table) -> pa.RecordBatch:
     """Point each node at the smallest node that these edges connect it with."""
     ends = pa.chunked_array(edges["node"].chunks + edges["parent"].chunks)
     names = ends.unique().sort()
@@ -36,16 +36,16 @@ def _contract(edges: pa.Table) -> pa.RecordBatch:
     return pa.record_batch({"node": names.take(members), "parent": names.take(root[members])})
 
 
-def _contract_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _collapse_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held, count = [], 0
     for batch in batches:
         held.append(batch)
         count += batch.num_rows
-        if count >= EDGES_PER_CONTRACTION:
-            yield _contract(pa.Table.from_batches(held))
+        if count >= EDGES_IN_MEMORY:
+            yield _collapse(pa.Table.from_batches(held))
             held, count = [], 0
     if count:
-        yield _contract(pa.Table.from_batches(held))
+        yield _collapse(pa.Table.from_batches(held))
 
 
 def _lowest_parents(edges: DataFrame) -> DataFrame:
@@ -83,7 +83,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         F.greatest(one, other).alias("node"), F.least(one, other).alias("parent")
     )
     while True:
-        edges = checkpoint(edges.mapInArrow(_contract_partition, edges.schema))
+        edges = checkpoint(edges.mapInArrow(_collapse_partition, edges.schema))
         if _only_stars(edges):
             return edges.distinct().withColumnRenamed("parent", "component")
         edges = _small_star(_large_star(edges))

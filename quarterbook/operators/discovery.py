@@ -43,7 +43,8 @@ def registry_links(pages: DataFrame) -> DataFrame:
     """For each registry index, the first registry file that its latest fetch links to."""
     indexes = _with_links(pages.where(F.col("url").endswith("/cadastro/")))
     link = F.get(F.filter("links", lambda href: href.rlike(_REGISTRY_LINK)), 0).alias("link")
-    latest = indexes.groupBy("url").agg(F.max(F.struct("fetched_at", "page_id", link)).alias("last"))
+    last_fetch = F.max(F.struct("fetched_at", "page_id", link))
+    latest = indexes.groupBy("url").agg(last_fetch.alias("last"))
     return latest.select(
         "url",
         "last.page_id",
@@ -92,7 +93,9 @@ def pending_archives(flagged_offers: DataFrame) -> DataFrame:
     return first_per_key(pending, ["file_name"], ["file_url"])
 
 
-def unoffered_periods(listings: DataFrame, offers: DataFrame, periods: Sequence[Period]) -> DataFrame:
+def unoffered_periods(
+    listings: DataFrame, offers: DataFrame, periods: Sequence[Period]
+) -> DataFrame:
     """The wanted quarters for which no fetch of their year's listing offers an archive."""
     expected = (
         listings.select(F.col("url").alias("listing_url"), _listed_year().alias("year"))

@@ -14,6 +14,8 @@ from quarterbook.operators.warehouse import totals_by
 from quarterbook.schemas import KEY
 from quarterbook.session import checkpoint
 
+SALTS = 1024
+
 
 def _company_links(keyed: DataFrame) -> DataFrame:
     """Link each key to the first key of its tax root and of its name: a star, not all pairs."""
@@ -23,13 +25,14 @@ def _company_links(keyed: DataFrame) -> DataFrame:
         F.lit("name"),
         F.lower(F.trim("legal_name")),
     )
-    holders = keyed.select(KEY, F.explode(traits).alias("kind", "trait")).where(F.col("trait") != "")
+    listed = keyed.select(KEY, F.explode(traits).alias("kind", "trait"))
+    holders = listed.where(F.col("trait") != "")
     firsts = holders.groupBy("kind", "trait").agg(F.min(KEY).alias("first_key"))
     return join_skewed(holders, firsts, ["kind", "trait"]).select(KEY, "first_key")
 
 
 def company_groups(registry: DataFrame, expenses: DataFrame) -> DataFrame:
-    """Each key with the group that shared tax roots and names tie it to, over any number of steps."""
+    """Each key with the group that tax roots and names tie it to, over any number of steps."""
     keyed = canonicalize_keys(registry)
     components = connected_components(_company_links(keyed)).withColumnRenamed("node", KEY)
     members = (
@@ -48,15 +51,19 @@ def company_groups(registry: DataFrame, expenses: DataFrame) -> DataFrame:
 def similar_names(registry: DataFrame) -> DataFrame:
     """The pairs of legal names whose bare spellings are at most two edits apart.
 
-    Names of one bare spelling are searched as a single word and only told apart at the end.
+    Names of one bare spelling are searched as a single word and only told apart at the end. That
+    last join is salted, so that the pairs of a word with very many names come from many tasks.
     """
     distinct = registry.select(F.col("legal_name").alias("name")).dropna().distinct()
     spelled = compute_once(distinct, "word", bare_spelling(F.col("name")))
     names = checkpoint(spelled.where(F.col("word") != ""))
     shared = names.groupBy("word").count().where(F.col("count") > 1)
     equal = shared.select("word", F.col("word").alias("other"), F.lit(0).alias("distance"))
-    one_side = join_skewed(names, near_pairs(names).unionByName(equal), ["word"])
-    pairs = join_skewed(one_side, names.toDF("other_name", "other"), ["other"])
+    salt = F.pmod(F.xxhash64("other_name"), SALTS)
+    others = names.toDF("other_name", "other").withColumn("salt", salt)
+    salts_in_use = others.select("other", "salt").distinct()
+    words = join_skewed(near_pairs(names).unionByName(equal), salts_in_use, ["other"])
+    pairs = join_skewed(names, words, ["word"]).join(others, ["other", "salt"])
     return pairs.where((F.col("distance") > 0) | (F.col("name") < F.col("other_name"))).select(
         F.least("name", "other_name").alias("name_a"),
         F.greatest("name", "other_name").alias("name_b"),

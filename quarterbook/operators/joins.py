@@ -5,17 +5,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_KEY_HASH = "_key_hash"
+_KEY_BIT = "_key_bit"
 
 
-def join_skewed(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+def join_skewed(
+    rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """Join so that a hot key of ``rows`` is split over many tasks.
 
     Spark broadcasts ``other`` if its size allows. Otherwise adaptive execution cuts the hot
     partition into pieces, but only if both inputs come straight from a shuffle and no later step
     counts on the join's partitioning. An aggregate on the same key, before or after the join,
-    defeats that. Joining on a hash of the key as well gives the join shuffles of its own.
+    defeats that. Joining on one bit of the key's hash as well gives the join shuffles of its own.
     """
-    key_hash = F.xxhash64(*on)
-    left, right = rows.withColumn(_KEY_HASH, key_hash), other.withColumn(_KEY_HASH, key_hash)
-    return left.join(right, [*on, _KEY_HASH], how).drop(_KEY_HASH)
+    key_bit = F.xxhash64(*on) < 0
+    left, right = rows.withColumn(_KEY_BIT, key_bit), other.withColumn(_KEY_BIT, key_bit)
+    return left.join(right, [*on, _KEY_BIT], how).drop(_KEY_BIT)

@@ -55,6 +55,37 @@ def attribute_history(downloaded: DataFrame) -> DataFrame:
     return runs.select(KEY, "valid_from", "valid_to", *ATTRIBUTES)
 
 
+def registry_events(downloaded: DataFrame) -> DataFrame:
+    """The insurers that ``joined``, ``left``, ``returned`` or ``changed`` with each snapshot.
+
+    ``changed_columns`` names the attributes that differ from when the insurer was last listed.
+    Those of the first snapshot were there before and have not joined.
+    """
+    by_time = Window.partitionBy(KEY).orderBy("valid_from")
+    runs = attribute_history(downloaded).withColumn(
+        "before", F.lag(F.struct("valid_to", *ATTRIBUTES)).over(by_time)
+    )
+    before, start = F.col("before"), F.col("valid_from")
+    arrival = (
+        F.when(before["valid_to"] == start, "changed")
+        .when(before.isNotNull(), "returned")
+        .otherwise("joined")
+    )
+    differences = [
+        F.when(before.isNotNull() & ~before[name].eqNullSafe(F.col(name)), name)
+        for name in ATTRIBUTES
+    ]
+    arrived = (start, arrival, F.array_compact(F.array(*differences)))
+    # A run that another one follows at once ends in a change, not in a departure.
+    followed = F.lead("valid_from").over(by_time).eqNullSafe(F.col("valid_to"))
+    left = (F.col("left_on"), F.lit("left"), F.array().cast("array<string>"))
+    events = runs.withColumn("left_on", F.when(~followed, F.col("valid_to"))).select(
+        KEY, F.stack(F.lit(2), *arrived, *left).alias("snapshot_date", "event", "changed_columns")
+    )
+    first_snapshot = downloaded.select(F.min("snapshot_date")).scalar()
+    return events.where(F.col("snapshot_date") > first_snapshot)
+
+
 def totals_by_state_at_the_time(expenses: DataFrame, downloaded: DataFrame) -> DataFrame:
     """Total each quarter by the state last registered for the insurer up to the quarter's end.
 

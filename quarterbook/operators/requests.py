@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarterbook.functions.numbers import canonical_key
+from quarterbook.functions.tax_ids import cnpj_digits
 from quarterbook.operators.directory import (
     PAGE_SIZE,
     SEARCHED_COLUMNS,
@@ -33,6 +35,28 @@ def lookup_answers(requests: DataFrame, insurers: DataFrame) -> DataFrame:
     return answers.select("request_id", F.col(KEY).isNotNull().alias("found"), KEY, *ATTRIBUTES)
 
 
+def _cleaned_identifiers(rows: DataFrame, key: Column, tax_id: Column) -> DataFrame:
+    """Each row once for its key and once for the digits of its tax id, if those are complete."""
+    digits = cnpj_digits(tax_id)
+    both = F.create_map(F.lit(KEY), key, F.lit("cnpj"), F.when(F.length(digits) == 14, digits))
+    return rows.select("*", F.explode(both).alias("matched_on", "cleaned")).dropna(subset="cleaned")
+
+
+def near_miss_lookups(requests: DataFrame, insurers: DataFrame) -> DataFrame:
+    """The lookups that find nobody, but would if keys and tax ids were cleaned on both sides."""
+    missed = lookup_answers(requests, insurers).where(~F.col("found"))
+    lookups = _on_route(requests, "lookup").select("request_id", "insurer_ref")
+    typed = F.col("insurer_ref")
+    asked = _cleaned_identifiers(
+        lookups.join(missed, "request_id", "left_semi"), canonical_key(typed), typed
+    )
+    identifier = ["matched_on", "cleaned"]
+    known = _cleaned_identifiers(insurers, F.col(KEY), F.col("cnpj")).select(*identifier, KEY)
+    found = join_skewed(asked, first_per_key(known, identifier, [KEY]), identifier)
+    answers = found.select(*lookups.columns, "matched_on", KEY)
+    return first_per_key(answers, ["request_id"], [KEY, "matched_on"])
+
+
 def history_answers(requests: DataFrame, expenses: DataFrame) -> DataFrame:
     """The numbered lines, newest first, of each insurer whose history was asked for."""
     asked = _on_route(requests, "history").select(F.col("insurer_ref").alias(KEY)).distinct()
@@ -51,7 +75,8 @@ def _page_contents(pages: DataFrame, matches: DataFrame) -> DataFrame:
 
     Every page is spelled out as the positions it covers, which turns a range into an equi-join.
     """
-    totals = matches.where(F.col("position") == 1).select("term", F.col("group_size").alias("total"))
+    first_matches = matches.where(F.col("position") == 1)
+    totals = first_matches.select("term", F.col("group_size").alias("total"))
     first = (F.col("page") - 1) * F.col("page_size") + 1
     last = F.least(F.col("page") * F.col("page_size"), F.col("total"))
     slots = join_skewed(pages, totals, ["term"]).withColumn(

@@ -45,7 +45,8 @@ def yearly_growth(expenses: DataFrame, insurers: DataFrame) -> DataFrame:
 def missing_quarters(expenses: DataFrame) -> DataFrame:
     """The runs of quarters without rows, from an insurer's first to the table's latest."""
     filed = expenses.select(KEY, period_index().alias("filed")).distinct()
-    spans = filed.withColumn("resumed", F.lead("filed").over(Window.partitionBy(KEY).orderBy("filed")))
+    by_time = Window.partitionBy(KEY).orderBy("filed")
+    spans = filed.withColumn("resumed", F.lead("filed").over(by_time))
     start, end = F.col("filed") + 1, F.coalesce("resumed", _latest_index(expenses) + 1)
     gaps = spans.select(
         KEY,
@@ -66,10 +67,9 @@ def often_above_average(expenses: DataFrame, quarters: int = 3, at_least: int =
     )
     # The markets are one row per quarter. Multiplying keeps the comparison with the mean exact.
     above = F.col("total") * F.col("market_size") > F.col("market_total")
-    insurers = (
-        sums.join(F.broadcast(markets), list(PERIOD))
-        .groupBy(KEY)
-        .agg(F.count_if(above).cast("int").alias("quarters_above"), sum_money("total").alias("total"))
+    compared = sums.join(F.broadcast(markets), list(PERIOD))
+    insurers = compared.groupBy(KEY).agg(
+        F.count_if(above).cast("int").alias("quarters_above"), sum_money("total").alias("total")
     )
     return insurers.where(F.col("quarters_above") >= at_least)
 

@@ -29,8 +29,9 @@ def matches_term(term: Column, columns: Sequence[str]) -> Column:
 def _grams(rows: DataFrame, owner: str) -> DataFrame:
     """Each ``owner`` with every stretch of ``size`` characters of its ``text``."""
     last_start = F.when(F.col("size") > 0, F.length("text") - F.col("size") + 1).otherwise(1)
-    starts = rows.withColumn("start", F.explode(F.when(last_start > 0, F.sequence(F.lit(1), last_start))))
-    return starts.select(owner, F.substr("text", "start", "size").alias("gram"))
+    starts = F.when(last_start > 0, F.sequence(F.lit(1), last_start))
+    gram = F.substr("text", "start", "size").alias("gram")
+    return rows.withColumn("start", F.explode(starts)).select(owner, gram)
 
 
 def _term_grams(terms: DataFrame) -> DataFrame:
@@ -51,13 +52,14 @@ def _row_grams(rows: DataFrame, key: str, columns: Sequence[str], wanted: DataFr
 
 
 def wildcard_join(terms: DataFrame, rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
-    """All pairs of a ``term`` and the unique ``key`` of a row with that term in one of ``columns``."""
+    """Pair each ``term`` with the unique ``key`` of every row that holds it in ``columns``."""
     term_grams = checkpoint(_term_grams(terms.select("term").distinct()))
     index = checkpoint(_row_grams(rows, key, columns, term_grams))
     frequencies = index.groupBy("gram").agg(F.count("*").alias("frequency"))
     # A gram that no row holds has a null frequency and sorts first, which ends the term's search.
     rated = join_skewed(term_grams, frequencies, ["gram"], "left")
     rarest = first_per_key(rated, ["term"], ["frequency", "gram"])
-    candidates = join_skewed(index, rarest, ["gram"]).select("term", key)
+    # Spark underrates the exploded index. Were it broadcast, one task would test a term's rows.
+    candidates = join_skewed(index, rarest.hint("merge"), ["gram"]).select("term", key)
     tested = join_skewed(candidates, rows.select(key, *columns), [key])
     return tested.where(matches_term(F.col("term"), columns)).select("term", key)

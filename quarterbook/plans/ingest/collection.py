@@ -44,10 +44,11 @@ def plan_archive_downloads(
     listings = discovery.year_listings(pages, periods)
     offers = discovery.match_period_archives(discovery.extract_links(listings), periods)
     plan = checkpoint(discovery.flag_pending(offers, landed))
+    unoffered = discovery.unoffered_periods(listings, plan, periods)
 
     folder = output_folder(spark, output_dir)
     write_table(discovery.pending_archives(plan), folder, "download_manifest")
     write_findings(discovery.failed_fetches(pages), folder, "failed_fetches")
-    write_findings(discovery.unoffered_periods(listings, plan, periods), folder, "unoffered_quarters")
+    write_findings(unoffered, folder, "unoffered_quarters")
     log.info("Wrote the download manifest to %s", folder)
     return plan

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quarterbook.operators import archives
 from quarterbook.sources.folders import scan_folder, scan_registry_folder
 from quarterbook.sources.ledger_archives import ledger_blocks, ledger_records
-from quarterbook.sources.registry_files import judge_registry_files, registry_records
+from quarterbook.sources.registry_files import check_registry_files, registry_records
 from quarterbook.sources.tables import read_table
 
 
@@ -51,4 +51,4 @@ def registry_file_report(
 ) -> DataFrame:
     """Check every registry download before use: encoding, key, record shape and attributes."""
     records = registry_records(registry_downloads(spark, data_dir, registry_dir))
-    return judge_registry_files(records).drop("snapshot_date", "message")
+    return check_registry_files(records).drop("snapshot_date", "message")

@@ -13,7 +13,7 @@ from quarterbook.session import checkpoint, output_folder
 from quarterbook.sources.folders import scan_folder, scan_registry_folder
 from quarterbook.sources.ledger_archives import ledger_records, read_ledger
 from quarterbook.sources.registry_files import (
-    judge_registry_files,
+    check_registry_files,
     registry_records,
     usable_registry_rows,
 )
@@ -75,7 +75,7 @@ def load_registry_files(
     ``rejected_registry_files`` with the reason; if none can be used, the job stops.
     """
     records = checkpoint(registry_records(scan_registry_folder(spark, registry_dir), encoding))
-    verdicts = checkpoint(judge_registry_files(records))
+    verdicts = checkpoint(check_registry_files(records))
     usable = F.col("status") == "ok"
     rejected = verdicts.where(~usable).select("file_name", "snapshot_date", "status", "message")
     write_findings(rejected, output_folder(spark, output_dir), "rejected_registry_files")

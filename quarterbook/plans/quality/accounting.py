@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from quarterbook.operators import accounting
-from quarterbook.operators.statements import restated_accounts
+from quarterbook.operators.statements import filing_record, restated_accounts
 from quarterbook.sources.tables import read_table, read_tables
 
 
@@ -36,3 +36,8 @@ def claims_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_filers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many insurers report each account: by quarter, by year and overall."""
     return accounting.filers_per_account(read_table(spark, data_dir, "ledger_lines"))
+
+
+def filing_timeliness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which insurers file late or file again, and so leave recent totals provisional."""
+    return filing_record(read_table(spark, data_dir, "ledger_lines"))

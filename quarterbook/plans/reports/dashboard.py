@@ -45,6 +45,6 @@ def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def expense_cube(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the figures for every mix of state, modality and period, so that a filter is a lookup."""
+    """Write the figures for every mix of state, modality and period, ready to be looked up."""
     cube = dashboard.cube_of_expenses(*read_tables(spark, data_dir, "expenses", "insurers"))
     return write_table(cube, output_folder(spark, output_dir), "expense_cube")

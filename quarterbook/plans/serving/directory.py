@@ -8,7 +8,7 @@ from quarterbook.sources.tables import read_table
 
 
 def search_insurers(spark: SparkSession, data_dir: str, term: str = "sa_de%ltda") -> DataFrame:
-    """Find the insurers whose name or tax id holds a term, in which ``%`` and ``_`` are wildcards."""
+    """Find insurers whose name or tax id holds a term, in which ``%`` and ``_`` are wildcards."""
     return directory.filter_insurers(read_table(spark, data_dir, "insurers"), term)
 
 

@@ -19,3 +19,8 @@ def answer_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
 def answer_histories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Produce the full expense history of every insurer that was asked for."""
     return requests.history_answers(*read_tables(spark, data_dir, "api_requests", "expenses"))
+
+
+def recoverable_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the lookups that failed only over padding or punctuation, and whom they meant."""
+    return requests.near_miss_lookups(*read_tables(spark, data_dir, "api_requests", "insurers"))

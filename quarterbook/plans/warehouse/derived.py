@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from quarterbook.operators.cleaning import recent_quarters
-from quarterbook.operators.registry import attribute_history
+from quarterbook.operators.registry import attribute_history, registry_events
 from quarterbook.operators.statements import current_lines
 from quarterbook.plans.ingest.file_reports import registry_downloads
 from quarterbook.schemas import PERIOD
@@ -43,3 +43,14 @@ def registry_history(
     """Write from when to when each insurer was registered with which attributes."""
     history = attribute_history(read_registry(registry_downloads(spark, data_dir, registry_dir)))
     return write_table(history, output_folder(spark, output_dir), "registry_history")
+
+
+def registry_changes(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    registry_dir: str | None = None,
+) -> DataFrame:
+    """Write who joined, left, returned or changed with each snapshot, for others to follow."""
+    events = registry_events(read_registry(registry_downloads(spark, data_dir, registry_dir)))
+    return write_table(events, output_folder(spark, output_dir), "registry_changes")

@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarterbook.operators.cleaning import filter_expense_lines, parse_amounts
+from quarterbook.operators.cleaning import conform_schema, filter_expense_lines, parse_amounts
 from quarterbook.operators.enrichment import enrich, summarize_ledger
 from quarterbook.operators.warehouse import (
     build_dimension,
@@ -23,7 +23,7 @@ log = logging.getLogger(__name__)
 
 
 def read_consolidated(spark: SparkSession, stage_dir: str) -> DataFrame:
-    """Read a consolidated stage. It has no ids, so a line's place in the files is its ``line_id``."""
+    """Read a consolidated stage, taking a line's place in the files as its ``line_id``."""
     lines = read_stage(spark, stage_dir, CONSOLIDATED)
     return lines.withColumn("line_id", F.monotonically_increasing_id())
 
@@ -49,10 +49,24 @@ def refresh_tables(enriched: DataFrame, folder: str) -> None:
     fact = build_fact(enriched)
     insurers.overwrite(build_dimension(enriched))
     expenses.overwrite(fact)
-    for name, rows in stage_counts({"insurers": insurers.read(), "expenses": expenses.read()}).collect():
+    counts = stage_counts({table.name: table.read() for table in (insurers, expenses)})
+    for name, rows in counts.collect():
         log.info("Published %d rows to %s", rows, name)
 
 
+def _expense_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return parse_amounts(filter_expense_lines(read_table(spark, data_dir, "ledger_lines")))
+
+
+def consolidate_ledger_lines(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Write the stage ``consolidated`` from a ledger that is already a table, and return it."""
+    stage_dir = f"{output_folder(spark, output_dir)}/consolidated"
+    export_csv(conform_schema(_expense_lines(spark, data_dir), CONSOLIDATED), stage_dir)
+    return read_stage(spark, stage_dir, CONSOLIDATED)
+
+
 def enrich_expenses(
     spark: SparkSession,
     data_dir: str,
@@ -68,7 +82,7 @@ def enrich_expenses(
     if consolidated_dir:
         lines = read_consolidated(spark, consolidated_dir)
     else:
-        lines = parse_amounts(filter_expense_lines(read_table(spark, data_dir, "ledger_lines")))
+        lines = _expense_lines(spark, data_dir)
     registry = read_table(spark, data_dir, "insurer_registry")
     return write_enriched(lines, registry, output_folder(spark, output_dir))
 

@@ -77,7 +77,8 @@ def merge_restated_statements(
     affected = fact.read().where(in_periods(periods))
 
     known = affected.select(*STATEMENT).distinct().withColumn("origin", F.lit("replaced"))
-    origins = checkpoint(statements.join(known, list(STATEMENT), "left").fillna({"origin": "inserted"}))
+    compared = statements.join(known, list(STATEMENT), "left")
+    origins = checkpoint(compared.fillna({"origin": "inserted"}))
     fresh = build_fact(join_skewed(clean_expense_lines(ledger), statements, LANDING, "left_semi"))
     fresh = fresh.withColumn("id", F.col("id") + _highest_id(fact.read()))
     kept = join_skewed(affected, statements, STATEMENT, "left_anti")

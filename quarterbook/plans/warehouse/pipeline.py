@@ -110,7 +110,8 @@ class Pipeline:
         progress = json.loads(storage.read_note(self.spark, f"{self.folder}/_progress") or "{}")
         finished = progress["finished"] if progress.get("inputs") == inputs else 0
         for number, outputs in enumerate(list(STAGE_OUTPUTS.values())[:finished]):
-            if not all(storage.is_finished(self.spark, f"{self.folder}/{name}") for name in outputs):
+            folders = [f"{self.folder}/{name}" for name in outputs]
+            if not all(storage.is_finished(self.spark, folder) for folder in folders):
                 return number
         return finished
 
@@ -129,5 +130,6 @@ def archives_to_warehouse(
     Started again after a stop, it goes on with the stage that did not finish. The stored tables
     stay as they are if no archive or no registry file is usable.
     """
-    pipeline = Pipeline(spark, landing_dir, registry_dir, output_folder(spark, output_dir), encoding)
+    folder = output_folder(spark, output_dir)
+    pipeline = Pipeline(spark, landing_dir, registry_dir, folder, encoding)
     return pipeline.run_stage(stage) if stage else pipeline.run()

@@ -17,7 +17,7 @@ SETTINGS = {
 }
 
 
-def build_session(name: str = "quarterbook", settings: dict[str, str] | None = None) -> SparkSession:
+def build_session(name: str, settings: dict[str, str] | None = None) -> SparkSession:
     """Start or fetch a session. Master, memory and partition counts are left to the cluster."""
     return SparkSession.builder.appName(name).config(map=SETTINGS | (settings or {})).getOrCreate()
 

@@ -25,10 +25,11 @@ def registry_records(files: DataFrame, encoding: str | None = None) -> DataFrame
         codecs.lookup(encoding)
     blocks = unpack(files, FileLayout(_is_registry_member, registry_targets, encoding))
     missing = F.array_except(F.lit(list(REGISTRY_COLUMNS)), "targets")
-    return parse_records(blocks.withColumn("missing_columns", missing), REGISTRY_COLUMNS, _ABOUT_FILE)
+    described = blocks.withColumn("missing_columns", missing)
+    return parse_records(described, REGISTRY_COLUMNS, _ABOUT_FILE)
 
 
-def judge_registry_files(records: DataFrame) -> DataFrame:
+def check_registry_files(records: DataFrame) -> DataFrame:
     """One row per download, with ``status`` ``unreadable``, ``bad_record``, ``no_key`` or ``ok``.
 
     Only a file that is ``ok`` shows its ``encoding``, ``records`` and ``missing_columns``;
@@ -65,4 +66,4 @@ def usable_registry_rows(records: DataFrame, verdicts: DataFrame) -> DataFrame:
 def read_registry(files: DataFrame, encoding: str | None = None) -> DataFrame:
     """The raw rows of all usable downloads. Each file is unpacked once."""
     records = checkpoint(registry_records(files, encoding))
-    return usable_registry_rows(records, judge_registry_files(records))
+    return usable_registry_rows(records, check_registry_files(records))

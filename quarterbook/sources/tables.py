@@ -60,7 +60,10 @@ def stream_table(
 
 
 def write_parquet(
-    rows: DataFrame, path: str, partition_by: Sequence[str] = (), keep_other_partitions: bool = False
+    rows: DataFrame,
+    path: str,
+    partition_by: Sequence[str] = (),
+    keep_other_partitions: bool = False,
 ) -> None:
     """Replace the table at ``path``, or just those of its partitions that ``rows`` fall into."""
     overwrite_mode = "dynamic" if keep_other_partitions else "static"

@@ -26,6 +26,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from quarterbook.functions.delimited import field_value, split_fields
+from quarterbook.operators.cleaning import compute_once
 from quarterbook.sources.folders import FileSystems
 from quarterbook.sources.headers import HeaderRule, tidy_header
 
@@ -214,13 +215,8 @@ def parse_records(blocks: DataFrame, columns: Sequence[str], carry: Sequence[str
     spread = blocks.select(
         *carry, "first_row_no", "records", places.alias("places"), F.size("header").alias("width")
     ).repartition("file_name", "first_row_no")
-    records = spread.select(
-        *carry,
-        "first_row_no",
-        "places",
-        "width",
-        F.posexplode_outer(F.transform("records", split_fields)).alias("offset", "fields"),
-    )
+    exploded = spread.select("*", F.posexplode_outer("records").alias("offset", "record"))
+    records = compute_once(exploded, "fields", split_fields(F.col("record")))
     values = [
         field_value(F.get("fields", F.col("places")[name].cast("int"))).alias(name)
         for name in columns

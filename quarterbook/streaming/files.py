@@ -11,7 +11,7 @@ from quarterbook.schemas import ATTRIBUTES, INSURERS, KEY, PERIOD
 from quarterbook.session import checkpoint, output_folder
 from quarterbook.sources.folders import scan_folder, watch_folder
 from quarterbook.sources.registry_files import (
-    judge_registry_files,
+    check_registry_files,
     registry_records,
     usable_registry_rows,
 )
@@ -54,7 +54,7 @@ def stream_consolidate_archives(
 
 
 def newest_entries(entries: DataFrame) -> DataFrame:
-    """Reduce entries to one per key. Neither their order nor a repeated entry makes a difference."""
+    """Reduce entries to one per key. Neither their order nor repeats make a difference."""
     newest_first = F.struct(-F.unix_date("last_seen"), "file_name", "row_no", *ATTRIBUTES)
     merged = entries.groupBy(KEY).agg(
         F.min("first_seen").alias("first_seen"),
@@ -81,13 +81,13 @@ def stream_registry_upsert(
 
     def store_batch(files: DataFrame, batch_id: int) -> None:
         records = checkpoint(registry_records(files))
-        verdicts = judge_registry_files(records)
+        verdicts = check_registry_files(records)
         write_parquet(
             verdicts.where(F.col("status") != "ok").select("file_name", "status", "message"),
             f"{table_path(folder, 'rejected_downloads')}/batch_id={batch_id}",
         )
         rows = fill_defaults(canonicalize_keys(usable_registry_rows(records, verdicts)))
-        seen = rows.withColumns({name: F.col("snapshot_date") for name in ("first_seen", "last_seen")})
+        seen = rows.withColumns(dict.fromkeys(["first_seen", "last_seen"], F.col("snapshot_date")))
         dimension.replace(newest_entries(dimension.read().union(conform_schema(seen, _ENTRIES))))
 
     arriving = stream_table(spark, data_dir, "registry_files", files_per_batch)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from quarterbook.functions.accounts import is_expense
 from quarterbook.functions.numbers import ratio, sum_or_zero
-from quarterbook.functions.periods import in_periods, period_index, period_index_of, utc_date
+from quarterbook.functions.periods import USUAL_LAG, filing_lag, in_periods, utc_date
 from quarterbook.operators.cleaning import canonicalize_keys, clean_expense_lines, clean_lines
 from quarterbook.operators.statements import LANDING
 from quarterbook.operators.warehouse import periods_in, quarterly_totals
@@ -15,9 +15,6 @@ from quarterbook.sources.stored import StoredTable
 from quarterbook.sources.tables import read_table, stream_table, write_parquet
 from quarterbook.streaming.runner import run_stream
 
-# A quarter is due in the quarter that follows it.
-USUAL_LAG = 1
-
 _ARRIVALS = "landed_on date, lines bigint, late_lines bigint, max_lag int"
 _STATEMENTS = (
     f"registry_id string, year int, quarter int, landed_at timestamp, lines bigint, total {TOTAL}"
@@ -34,7 +31,7 @@ _DISTINCT_LINES = (
 
 def daily_arrivals(ledger: DataFrame) -> DataFrame:
     """Per UTC day: the lines that landed, the late ones and the greatest lag in quarters."""
-    lag = period_index_of(F.col("landed_on")) - period_index()
+    lag = filing_lag(F.col("landed_on"))
     return (
         ledger.withColumn("landed_on", utc_date(F.col("landed_at")))
         .groupBy("landed_on")
@@ -98,14 +95,15 @@ def stream_current_statements(
         periods = periods_in(changed)
         candidates = table.read().where(in_periods(periods)).unionByName(changed)
         last = F.max(F.struct("landed_at", "lines", "total")).alias("last")
-        table.replace(candidates.groupBy(*STATEMENT).agg(last).select(*STATEMENT, "last.*"), periods)
+        current = candidates.groupBy(*STATEMENT).agg(last).select(*STATEMENT, "last.*")
+        table.replace(current, periods)
 
     run_stream(landings, store_batch, f"{folder}/_{table.name}.progress", every, "update")
     return table.read()
 
 
 def add_to_state_totals(totals: DataFrame, ledger: DataFrame, insurers: DataFrame) -> DataFrame:
-    """Add raw lines to totals by state and quarter. Lines are summed per insurer before the join."""
+    """Add raw lines to totals by state and quarter, summing per insurer before the join."""
     placed = quarterly_totals(clean_expense_lines(ledger)).join(insurers, KEY, "left")
     both = totals.unionByName(placed.fillna({"state": UNKNOWN["state"]}), allowMissingColumns=True)
     return both.groupBy(*PERIOD, "state").agg(
@@ -162,8 +160,8 @@ def stream_distinct_lines(
         new = lines.distinct()
         if table.exists():
             new = checkpoint(new)
-            earlier = table.read().where((F.col("batch_id") < batch_id) & in_periods(periods_in(new)))
-            new = new.subtract(earlier.drop("batch_id"))
+            earlier = table.read().where(F.col("batch_id") < batch_id).drop("batch_id")
+            new = new.subtract(earlier.where(in_periods(periods_in(new))))
         write_parquet(new, f"{table.path}/batch_id={batch_id}", PERIOD)
 
     arriving = stream_table(spark, data_dir, "ledger_lines", files_per_batch)

@@ -25,6 +25,7 @@ JOBS: tuple[Job, ...] = (
     collection.extract_listing_links,
     collection.pick_registry_link,
     collection.plan_archive_downloads,
+    collection.plan_redownloads,
     landing.read_archive_lines,
     landing.consolidate_archives,
     landing.load_registry_files,
@@ -76,12 +77,14 @@ JOBS: tuple[Job, ...] = (
     audits.amount_format_audit,
     audits.rescue_misread_amounts,
     audits.keyword_filter_audit,
+    audits.missed_expenses,
     audits.registry_fanout_report,
     audits.registry_coverage,
     audits.reconcile_stages,
     audits.warehouse_integrity,
     audits.key_spelling_audit,
     audits.validate_tax_ids,
+    audits.shared_tax_ids,
     audits.quarantine_ledger_lines,
     audits.repair_garbled_names,
     accounting.leaf_expense_totals,

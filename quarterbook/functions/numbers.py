@@ -1,5 +1,7 @@
 """Reading registry numbers and amounts of money from text, and adding money up."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,9 +14,13 @@ _CASTABLE = rf"\A\s*+{_MANTISSA}(?:[eE][+-]?0*\d{{1,4}})?\s*+\z"
 _AS_GOOD_AS_ZERO = (
     rf"\A\s*+(?:[+-]?(?:0++\.?0*+|\.0++)[eE][+-]?\d++|{_MANTISSA}[eE]-0*+\d{{5,}})\s*+\z"
 )
-_CANONICAL_KEY = r"\A[1-9]\d{0,17}\z"
 _PLAIN_FRACTION = r"\.\d++(?=\s*+\z)"
-_WHOLE_CENTS = r"\A-?[\d.]*+,\d\d\z"
+
+# Nearly all values have these shapes, which can be read as whole numbers at less cost.
+_USUAL_KEY = r"\A *+\d{1,18}+(?:\.\d*+)? *+\z"
+_USUAL_AMOUNT = r"\A-?[\d.]{1,13}+,\d\d\z"
+
+_CENT = Decimal("0.01")
 
 
 def _to_decimal(text: Column, decimal_type: str) -> Column:
@@ -35,8 +41,8 @@ def canonical_key(text: Column) -> Column:
     The number is truncated toward zero. Text that is no number or overflows 64 bits gives null.
     """
     number = _to_decimal(F.regexp_replace(text, _PLAIN_FRACTION, ".0"), "decimal(38,19)")
-    spelled = number.try_cast("bigint").cast("string")
-    return F.when(text.rlike(_CANONICAL_KEY), text).otherwise(spelled)
+    usual = F.substring_index(text, ".", 1).try_cast("bigint")
+    return F.when(text.rlike(_USUAL_KEY), usual).otherwise(number.try_cast("bigint")).cast("string")
 
 
 def parse_amount(text: Column) -> Column:
@@ -45,7 +51,15 @@ def parse_amount(text: Column) -> Column:
     Every dot is a thousands separator, so ``1234.56`` is 123456.00. Unreadable text and values
     of more than 13 whole digits give null.
     """
-    return _to_decimal(_with_decimal_point(text), AMOUNT)
+    cents = F.replace(F.replace(text, F.lit(".")), F.lit(",")).try_cast("bigint")
+    usual = (cents.try_cast("decimal(15,0)") * F.lit(_CENT)).cast(AMOUNT)
+    unusual = _to_decimal(_with_decimal_point(text), AMOUNT)
+    return F.when(text.rlike(_USUAL_AMOUNT), usual).otherwise(unusual)
+
+
+def surely_readable(key: Column, amount: Column) -> Column:
+    """Whether a raw key and amount both have their usual shape. Others may be readable too."""
+    return (key.rlike(_USUAL_KEY) & amount.rlike(_USUAL_AMOUNT)).eqNullSafe(True)
 
 
 def _has_fraction_of_cent(number: Column) -> Column:
@@ -66,7 +80,7 @@ def amount_format(text: Column, amount: Column) -> Column:
     )
     return (
         F.when(amount.isNull(), lost)
-        .when(text.rlike(_WHOLE_CENTS), "plain")
+        .when(text.rlike(_USUAL_AMOUNT), "plain")
         .when(text.rlike(r"\A[^,]*\.\d\d?\s*+\z"), "point_decimal")
         .when(_has_fraction_of_cent(number), "rounded")
         .otherwise("plain")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from quarterbook.functions.periods import period_index, quarter_of, year_of
 from quarterbook.operators.warehouse import quarterly_totals
 from quarterbook.schemas import KEY
-from quarterbook.session import checkpoint
+from quarterbook.scratch import checkpoint
 
 # Larger moves between two quarters say nothing about the market.
 MARKET_STEP_LIMIT = math.log(1.25)

@@ -13,7 +13,7 @@ from quarterbook.operators.cleaning import canonicalize_keys
 from quarterbook.operators.joins import join_skewed
 from quarterbook.operators.registry import first_registrations
 from quarterbook.schemas import KEY
-from quarterbook.session import checkpoint
+from quarterbook.scratch import checkpoint
 
 SMOOTHING = 0.5
 

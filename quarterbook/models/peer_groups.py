@@ -9,7 +9,7 @@ from quarterbook.functions.accounts import COSTS, account_code
 from quarterbook.functions.numbers import ratio
 from quarterbook.operators.cleaning import clean_lines
 from quarterbook.schemas import KEY
-from quarterbook.session import checkpoint
+from quarterbook.scratch import checkpoint
 
 ACCOUNT_LENGTH = 4
 # A numeric chart has room for this many cost accounts of that length. Only junk codes can exceed

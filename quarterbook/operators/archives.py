@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.functions.accounts import is_expense
-from quarterbook.functions.delimited import split_fields
 from quarterbook.functions.numbers import parse_amount
 from quarterbook.operators.cleaning import compute_once
 from quarterbook.operators.joins import join_skewed
 from quarterbook.schemas import KEY, PERIOD
+from quarterbook.scratch import checkpoint
 
 _ABOUT_ARCHIVE = ("file_name", "status", "member", "has_amount", "message")
 
@@ -47,24 +47,22 @@ def ingest_report(sifted: DataFrame) -> DataFrame:
     return report.select("file_name", "status", "member", *counts, "has_amount", "message")
 
 
-def header_drift(blocks: DataFrame) -> DataFrame:
+def header_drift(archives: DataFrame) -> DataFrame:
     """Count, by quarter, the archives that use each header, with the column it can feed."""
-    first_blocks = blocks.where(F.col("first_row_no") == 1).withColumnRenamed("targets", "target")
-    headers = first_blocks.select(
+    headers = archives.withColumnRenamed("targets", "target").select(
         *PERIOD, F.inline(F.array_distinct(F.arrays_zip("header", "target")))
     )
     return headers.groupBy(*PERIOD, "header", "target").agg(F.count("*").alias("files"))
 
 
-def copied_archives(blocks: DataFrame) -> DataFrame:
+def copied_archives(archives: DataFrame) -> DataFrame:
     """The archives whose data, by its SHA-256, equals that of one that landed earlier."""
-    has_line = F.exists("records", lambda record: F.size(split_fields(record)) <= F.size("header"))
-    archives = blocks.where(has_line).select("file_name", "landed_at", "digest").dropna().distinct()
-    originals = archives.groupBy("digest").agg(
+    digests = checkpoint(archives.where("has_lines").select("file_name", "landed_at", "digest"))
+    originals = digests.groupBy("digest").agg(
         F.min(F.struct("landed_at", "file_name"))["file_name"].alias("original_name"),
         F.count("*").alias("copies"),
     )
-    copies = join_skewed(archives, originals.where(F.col("copies") > 1), ["digest"])
+    copies = join_skewed(digests, originals.where(F.col("copies") > 1), ["digest"])
     return copies.where(F.col("file_name") != F.col("original_name")).select(
         "file_name", "original_name", "copies"
     )

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quarterbook.functions.accounts import EXPENSE_KEYWORDS, mentions
+from quarterbook.functions.accounts import EXPENSE_KEYWORDS, is_expense, mentions
 from quarterbook.functions.numbers import canonical_key, parse_amount
 from quarterbook.functions.periods import in_periods, recent_periods
 from quarterbook.functions.tax_ids import cnpj_digits, cnpj_verdict
@@ -49,6 +49,17 @@ def clean_expense_lines(ledger: DataFrame) -> DataFrame:
     return clean_lines(filter_expense_lines(ledger))
 
 
+def parse_amounts_where(lines: DataFrame, wanted: Column) -> DataFrame:
+    """Type the ``amount`` of the wanted lines. The others stay, with null, and cost no parsing."""
+    return lines.withColumn("amount", F.when(wanted, parse_amount(F.col("amount"))))
+
+
+def mark_expenses(ledger: DataFrame) -> DataFrame:
+    """All lines that have a key, with the flag ``expense``. Only an expense keeps its amount."""
+    marked = compute_once(canonicalize_keys(ledger), "expense", is_expense())
+    return parse_amounts_where(marked, F.col("expense"))
+
+
 def fill_defaults(rows: DataFrame, defaults: Mapping[str, str] = UNKNOWN) -> DataFrame:
     """Put the defaults in place of null or absent attributes."""
     absent = {name: F.lit(value) for name, value in defaults.items() if name not in rows.columns}

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.operators.joins import join_skewed
-from quarterbook.session import checkpoint
+from quarterbook.scratch import checkpoint
 
 EDGES_IN_MEMORY = 1_000_000
 

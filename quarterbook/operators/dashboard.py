@@ -45,7 +45,15 @@ def top_by_mean(expenses: DataFrame, insurers: DataFrame, count: int = 5) -> Dat
 
 
 def top_lines(expenses: DataFrame, insurers: DataFrame, count: int = 3) -> DataFrame:
-    """The largest single lines of known insurers; of equal ones, that with the smaller id."""
+    """The largest single lines of known insurers; of equal ones, that with the smaller id.
+
+    If ``count`` insurers reach some amount, no smaller line can rank. So only the few lines from
+    that amount up meet the dimension, and the fact is never shuffled.
+    """
+    peaks = expenses.groupBy(KEY).agg(F.max("amount").alias("peak")).dropna()
+    highest = peaks.join(insurers, KEY, "left_semi").orderBy(F.desc("peak")).take(count)
+    if highest and len(highest) == count:
+        expenses = expenses.where(F.col("amount") >= highest[-1].peak)
     lines = join_fact_dimension(expenses, insurers).select("id", "legal_name", "amount")
     return top_rows(lines, [F.desc("amount"), "id"], count)
 

@@ -20,16 +20,15 @@ def _fetched() -> Column:
     return F.col("status").eqNullSafe(200)
 
 
-def _with_links(pages: DataFrame) -> DataFrame:
-    """Replace each page's ``html`` by the array of its ``links``, before anything is shuffled."""
-    encoded = pages.withColumn("links", anchor_targets(F.col("html"))).drop("html")
-    return encoded.withColumn("links", F.array_remove(decode_entities(F.col("links")), PARENT_LINK))
+def _links() -> Column:
+    """The array of the links in a row's ``html``."""
+    return F.array_remove(decode_entities(anchor_targets(F.col("html"))), PARENT_LINK)
 
 
 def extract_links(pages: DataFrame) -> DataFrame:
     """One row per link of each page that was fetched well, with its ``pos`` on the page."""
-    links = _with_links(pages.where(_fetched())).select(
-        "page_id", "url", F.posexplode("links").alias("index", "href")
+    links = pages.where(_fetched()).select(
+        "page_id", "url", F.posexplode(_links()).alias("index", "href")
     )
     return links.select("page_id", (F.col("index") + 1).alias("pos"), "url", "href")
 
@@ -41,7 +40,7 @@ def failed_fetches(pages: DataFrame) -> DataFrame:
 
 def registry_links(pages: DataFrame) -> DataFrame:
     """For each registry index, the first registry file that its latest fetch links to."""
-    indexes = _with_links(pages.where(F.col("url").endswith("/cadastro/")))
+    indexes = pages.where(F.col("url").endswith("/cadastro/")).withColumn("links", _links())
     link = F.get(F.filter("links", lambda href: href.rlike(_REGISTRY_LINK)), 0).alias("link")
     last_fetch = F.max(F.struct("fetched_at", "page_id", link))
     latest = indexes.groupBy("url").agg(last_fetch.alias("last"))
@@ -62,8 +61,8 @@ def year_listings(pages: DataFrame, periods: Sequence[Period]) -> DataFrame:
     return pages.where(_fetched() & _listed_year().isin(sorted({year for year, _ in periods})))
 
 
-def match_period_archives(links: DataFrame, periods: Sequence[Period]) -> DataFrame:
-    """The distinct links of a year's listing that end in ``{quarter}T{year}.zip`` of a period."""
+def offered_archives(links: DataFrame) -> DataFrame:
+    """The distinct links of a year's listing that end in ``{quarter}T{year}.zip`` of that year."""
     suffix = r"([1-4])T(\d{4})\.zip\z"
     dated = links.withColumns(
         {
@@ -71,7 +70,7 @@ def match_period_archives(links: DataFrame, periods: Sequence[Period]) -> DataFr
             "quarter": F.regexp_extract("href", suffix, 1).try_cast("int"),
         }
     )
-    matching = dated.where(in_periods(periods) & (F.col("year") == _listed_year()))
+    matching = dated.where(F.col("year") == _listed_year())
     return matching.select(
         F.col("url").alias("listing_url"),
         F.concat("year", F.lit("_"), "quarter", F.lit("T_"), "href").alias("file_name"),
@@ -80,6 +79,20 @@ def match_period_archives(links: DataFrame, periods: Sequence[Period]) -> DataFr
     ).distinct()
 
 
+def match_period_archives(links: DataFrame, periods: Sequence[Period]) -> DataFrame:
+    """Those of the :func:`offered_archives` that belong to the wanted quarters."""
+    return offered_archives(links).where(in_periods(periods))
+
+
+def replacements(archives: DataFrame, offers: DataFrame) -> DataFrame:
+    """The landed archives that are damaged or empty, each with the first address that offers it."""
+    useless = archives.where(F.col("status").isin("error", "no_member"))
+    addresses = first_per_key(offers.select("file_name", "file_url"), ["file_name"], ["file_url"])
+    return useless.join(addresses, "file_name", "left").select(
+        "file_name", *PERIOD, "status", "file_url"
+    )
+
+
 def flag_pending(offers: DataFrame, landed: DataFrame) -> DataFrame:
     """Add ``pending``: true unless a file of exactly that name has landed."""
     names = landed.select("file_name", F.lit(False).alias("pending"))

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from quarterbook.functions.numbers import sum_money, sum_or_zero
 from quarterbook.operators.cleaning import (
     canonicalize_keys,
-    clean_expense_lines,
     conform_schema,
     fill_defaults,
     flag_cnpj,
@@ -39,7 +38,7 @@ def totals_by_name_state(enriched: DataFrame) -> DataFrame:
     return totals.orderBy(F.desc("total"), "legal_name", "state")
 
 
-def summarize_ledger(ledger: DataFrame, registry: DataFrame) -> DataFrame:
-    """:func:`totals_by_name_state` straight from raw lines, joining one sum per insurer."""
-    sums = clean_expense_lines(ledger).groupBy(KEY).agg(sum_money("amount").alias("amount"))
-    return totals_by_name_state(enrich_with_registry(sums, registry))
+def summarize(consolidated: DataFrame, registry: DataFrame) -> DataFrame:
+    """:func:`totals_by_name_state` of :func:`enrich`, joining sums in place of single lines."""
+    sums = consolidated.groupBy(KEY).agg(sum_money("amount").alias("amount"))
+    return totals_by_name_state(enrich_with_registry(canonicalize_keys(sums), registry))

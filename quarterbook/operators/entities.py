@@ -12,7 +12,7 @@ from quarterbook.operators.joins import join_skewed
 from quarterbook.operators.near_matches import near_pairs
 from quarterbook.operators.warehouse import totals_by
 from quarterbook.schemas import KEY
-from quarterbook.session import checkpoint
+from quarterbook.scratch import checkpoint
 
 SALTS = 1024
 

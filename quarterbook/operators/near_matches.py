@@ -10,7 +10,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarterbook.session import checkpoint
+from quarterbook.scratch import checkpoint
 
 MAX_DISTANCE = 2
 LONG_WORD = 64

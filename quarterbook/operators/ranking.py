@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarterbook.operators.joins import join_skewed
-from quarterbook.session import checkpoint
+from quarterbook.scratch import checkpoint
 
 Order = Sequence[Column | str]
 

@@ -1,6 +1,6 @@
 """The insurer registry: its current state, its history and its merge into the dimension."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarterbook.functions.numbers import sum_money
@@ -55,6 +55,12 @@ def attribute_history(downloaded: DataFrame) -> DataFrame:
     return runs.select(KEY, "valid_from", "valid_to", *ATTRIBUTES)
 
 
+def _event(day: Column, event: Column, changed: Column) -> Column:
+    return F.struct(
+        day.alias("snapshot_date"), event.alias("event"), changed.alias("changed_columns")
+    )
+
+
 def registry_events(downloaded: DataFrame) -> DataFrame:
     """The insurers that ``joined``, ``left``, ``returned`` or ``changed`` with each snapshot.
 
@@ -75,13 +81,13 @@ def registry_events(downloaded: DataFrame) -> DataFrame:
         F.when(before.isNotNull() & ~before[name].eqNullSafe(F.col(name)), name)
         for name in ATTRIBUTES
     ]
-    arrived = (start, arrival, F.array_compact(F.array(*differences)))
     # A run that another one follows at once ends in a change, not in a departure.
-    followed = F.lead("valid_from").over(by_time).eqNullSafe(F.col("valid_to"))
-    left = (F.col("left_on"), F.lit("left"), F.array().cast("array<string>"))
-    events = runs.withColumn("left_on", F.when(~followed, F.col("valid_to"))).select(
-        KEY, F.stack(F.lit(2), *arrived, *left).alias("snapshot_date", "event", "changed_columns")
+    left_on = F.nullif(F.col("valid_to"), F.lead("valid_from").over(by_time))
+    both_ends = F.array(
+        _event(start, arrival, F.array_compact(F.array(*differences))),
+        _event(F.col("left_on"), F.lit("left"), F.array()),
     )
+    events = runs.withColumn("left_on", left_on).select(KEY, F.inline(both_ends))
     first_snapshot = downloaded.select(F.min("snapshot_date")).scalar()
     return events.where(F.col("snapshot_date") > first_snapshot)
 

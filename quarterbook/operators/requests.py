@@ -59,8 +59,9 @@ def near_miss_lookups(requests: DataFrame, insurers: DataFrame) -> DataFrame:
 
 def history_answers(requests: DataFrame, expenses: DataFrame) -> DataFrame:
     """The numbered lines, newest first, of each insurer whose history was asked for."""
-    asked = _on_route(requests, "history").select(F.col("insurer_ref").alias(KEY)).distinct()
-    ranked = rank_rows(join_skewed(expenses, asked, [KEY], "left_semi"), newest_first(), [KEY])
+    asked = _on_route(requests, "history").select(F.col("insurer_ref").alias(KEY))
+    lines = join_skewed(expenses, asked.distinct(), [KEY], "left_semi")
+    ranked = rank_rows(lines, newest_first(), [KEY])
     return ranked.select(KEY, "position", "id", *PERIOD, "amount")
 
 

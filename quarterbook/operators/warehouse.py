@@ -2,34 +2,44 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarterbook.functions.numbers import sum_money
-from quarterbook.functions.periods import Period, period_index
-from quarterbook.operators.cleaning import union_periods
+from quarterbook.functions.periods import Period, period_index, quarter_of, year_of
+from quarterbook.operators.cleaning import (
+    canonicalize_keys,
+    filter_expense_lines,
+    parse_amounts,
+    union_periods,
+)
 from quarterbook.operators.joins import join_skewed
-from quarterbook.operators.ranking import first_per_key, rank_rows
+from quarterbook.operators.ranking import first_per_key
 from quarterbook.schemas import ATTRIBUTES, KEY, PERIOD, STATEMENT
 
+_ID_BUCKETS = 1 << 20
+_RUN_BITS = 8
+
 
 def build_dimension(enriched: DataFrame) -> DataFrame:
     """One row per key that has expense lines, with the attributes of its first registry row."""
-    entries = enriched.select(KEY, "registry_row", *ATTRIBUTES).distinct()
+    entries = enriched.groupBy(KEY, *ATTRIBUTES).agg(F.min("registry_row").alias("registry_row"))
     return first_per_key(entries, [KEY], ["registry_row"]).drop("registry_row")
 
 
-def build_fact(lines: DataFrame) -> DataFrame:
-    """Give expense lines an ``id`` that counts from 1 and is the same on every load of them.
+def build_fact(lines: DataFrame, above: int = 0) -> DataFrame:
+    """Give expense lines an ``id`` greater than ``above``, the same on every load of them.
 
-    The sort that numbers the lines also lays the table out: by period, so that a task writes few
-    partitions, and by insurer, so that a lookup skips most row groups. The source position comes
-    last and only serves to spread equal lines over tasks.
+    Short runs of neighbouring lines are hashed into buckets and numbered there; an id encodes
+    bucket and number. That leaves gaps, but takes one even shuffle and no global sort. Each task's
+    rows end up ordered by period and insurer, so that a lookup skips most pages of a stored file.
     """
-    position = [name for name in ("line_id", "registry_row") if name in lines.columns]
-    narrow = lines.select(*STATEMENT, "amount", *position)
-    ranked = rank_rows(narrow, [*PERIOD, KEY, F.desc("amount"), *position])
-    return ranked.select(F.col("position").alias("id"), *STATEMENT, "amount")
+    run = F.shiftright("line_id", _RUN_BITS)
+    bucketed = lines.withColumn("bucket", F.pmod(F.xxhash64(run), _ID_BUCKETS))
+    number = F.row_number().over(Window.partitionBy("bucket").orderBy("line_id")).cast("bigint")
+    new_id = (number - 1) * _ID_BUCKETS + F.col("bucket") + above + 1
+    fact = bucketed.select(new_id.alias("id"), *STATEMENT, "amount")
+    return fact.sortWithinPartitions(*PERIOD, KEY)
 
 
 def stage_counts(stages: Mapping[str, DataFrame]) -> DataFrame:
@@ -65,14 +75,36 @@ def quarterly_totals(expenses: DataFrame) -> DataFrame:
     return totals_by(expenses, *STATEMENT)
 
 
+def expense_subtotals(ledger: DataFrame, *group: str) -> DataFrame:
+    """:func:`totals_by` key and ``group`` for a raw ledger, in one row per spelling of a key.
+
+    Adding up first means that a spelling is parsed once, and not once for each of its lines.
+    """
+    return canonicalize_keys(totals_by(parse_amounts(filter_expense_lines(ledger)), KEY, *group))
+
+
+def merge_totals(subtotals: DataFrame, *group: str) -> DataFrame:
+    """Add rows of :func:`totals_by` up into coarser groups."""
+    return subtotals.groupBy(*group).agg(
+        F.sum("lines").alias("lines"),
+        F.sum("amounts").alias("amounts"),
+        sum_money("total").alias("total"),
+    )
+
+
 def periods_in(rows: DataFrame) -> list[Period]:
     """Collect the distinct quarters of a table, in order to read or write just their partitions."""
     return sorted(tuple(period) for period in rows.select(*PERIOD).distinct().collect())
 
 
 def latest_period(expenses: DataFrame, grain: str = "quarter") -> DataFrame:
-    """The rows of the table's latest ``quarter`` or latest ``year``."""
-    grains = {"quarter": period_index(), "year": F.col("year")}
-    if grain not in grains:
-        raise ValueError(f"The grain must be one of {sorted(grains)}, not {grain!r}")
-    return expenses.where(grains[grain] == expenses.select(F.max(grains[grain])).scalar())
+    """The rows of the table's latest ``quarter`` or latest ``year``.
+
+    The period is looked up first, so that the filter is a constant and prunes the scan.
+    """
+    if grain not in PERIOD:
+        raise ValueError(f"The grain must be one of {PERIOD}, not {grain!r}")
+    latest = F.max(period_index())
+    year, quarter = expenses.agg(year_of(latest), quarter_of(latest)).first()
+    in_year = expenses.where(F.col("year") == year)
+    return in_year if grain == "year" else in_year.where(F.col("quarter") == quarter)

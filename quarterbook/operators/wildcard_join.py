@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from quarterbook.functions.names import fold_ascii, search_pattern
 from quarterbook.operators.joins import join_skewed
 from quarterbook.operators.ranking import first_per_key
-from quarterbook.session import checkpoint
+from quarterbook.scratch import checkpoint
 
 GRAM_SIZES = (0, 1, 2, 3, 4, 6, 8)
 

@@ -8,20 +8,21 @@ from pyspark.sql import DataFrame, SparkSession
 from quarterbook.functions.periods import recent_periods
 from quarterbook.operators import discovery
 from quarterbook.plans.ingest.file_reports import landed_archives
-from quarterbook.session import checkpoint, output_folder
-from quarterbook.sources.tables import read_table, write_findings, write_table
+from quarterbook.scratch import checkpoint, output_folder
+from quarterbook.sources.ledger_archives import HEADER_LAYOUT, ledger_blocks
+from quarterbook.sources.tables import read_table, use_all_cores, write_findings, write_table
 
 log = logging.getLogger(__name__)
 
 
 def extract_listing_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the links of all fetched index pages, in page order."""
-    return discovery.extract_links(read_table(spark, data_dir, "listings"))
+    return discovery.extract_links(use_all_cores(read_table(spark, data_dir, "listings")))
 
 
 def pick_registry_link(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose the registry file to download from each site."""
-    return discovery.registry_links(read_table(spark, data_dir, "listings"))
+    return discovery.registry_links(use_all_cores(read_table(spark, data_dir, "listings")))
 
 
 def plan_archive_downloads(
@@ -41,7 +42,7 @@ def plan_archive_downloads(
     periods = recent_periods(as_of, quarters, include_current)
     pages = read_table(spark, data_dir, "listings")
     landed = landed_archives(spark, data_dir, landing_dir)
-    listings = discovery.year_listings(pages, periods)
+    listings = discovery.year_listings(use_all_cores(pages), periods)
     offers = discovery.match_period_archives(discovery.extract_links(listings), periods)
     plan = checkpoint(discovery.flag_pending(offers, landed))
     unoffered = discovery.unoffered_periods(listings, plan, periods)
@@ -52,3 +53,20 @@ def plan_archive_downloads(
     write_findings(unoffered, folder, "unoffered_quarters")
     log.info("Wrote the download manifest to %s", folder)
     return plan
+
+
+def plan_redownloads(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    landing_dir: str | None = None,
+) -> DataFrame:
+    """List the landed archives that are useless, and where each can be downloaded again.
+
+    The download plan goes by file name, so it never asks twice for a cut-off file or a saved error
+    page. Writes the ``redownload_manifest``; ``file_url`` is null if no index page has the file.
+    """
+    links = discovery.extract_links(use_all_cores(read_table(spark, data_dir, "listings")))
+    archives = ledger_blocks(landed_archives(spark, data_dir, landing_dir), HEADER_LAYOUT)
+    manifest = discovery.replacements(archives, discovery.offered_archives(links))
+    return write_table(manifest, output_folder(spark, output_dir), "redownload_manifest")

@@ -3,24 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from quarterbook.operators import archives
-from quarterbook.sources.folders import scan_folder, scan_registry_folder
-from quarterbook.sources.ledger_archives import ledger_blocks, ledger_records
+from quarterbook.sources.deliveries import scan_archives, scan_downloads
+from quarterbook.sources.ledger_archives import HEADER_LAYOUT, ledger_blocks, ledger_records
 from quarterbook.sources.registry_files import check_registry_files, registry_records
-from quarterbook.sources.tables import read_table
+from quarterbook.sources.tables import table_path
 
 
 def landed_archives(spark: SparkSession, data_dir: str, landing_dir: str | None) -> DataFrame:
     """The files of ``landing_dir`` if one is given, else those of the ``archives`` table."""
-    if landing_dir:
-        return scan_folder(spark, landing_dir)
-    return read_table(spark, data_dir, "archives")
+    return scan_archives(spark, landing_dir or table_path(data_dir, "archives"))
 
 
 def registry_downloads(spark: SparkSession, data_dir: str, registry_dir: str | None) -> DataFrame:
     """The files of ``registry_dir`` if one is given, else those of the ``registry_files`` table."""
-    if registry_dir:
-        return scan_registry_folder(spark, registry_dir)
-    return read_table(spark, data_dir, "registry_files")
+    return scan_downloads(spark, registry_dir or table_path(data_dir, "registry_files"))
 
 
 def archive_ingest_report(
@@ -36,14 +32,15 @@ def ledger_header_drift(
 ) -> DataFrame:
     """Show the headers in use by quarter, so that one without an alias is noticed."""
     files = landed_archives(spark, data_dir, landing_dir)
-    return archives.header_drift(ledger_blocks(files, header_only=True))
+    return archives.header_drift(ledger_blocks(files, HEADER_LAYOUT))
 
 
 def duplicate_archives(
     spark: SparkSession, data_dir: str, landing_dir: str | None = None
 ) -> DataFrame:
     """Find archives that repeat another's data under a new name and would count twice."""
-    return archives.copied_archives(ledger_blocks(landed_archives(spark, data_dir, landing_dir)))
+    files = landed_archives(spark, data_dir, landing_dir)
+    return archives.copied_archives(ledger_blocks(files, HEADER_LAYOUT))
 
 
 def registry_file_report(

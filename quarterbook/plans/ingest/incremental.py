@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarterbook import storage
 from quarterbook.operators.archives import consolidate, ingest_report, sift_records
 from quarterbook.operators.warehouse import totals_by
 from quarterbook.plans.ingest.landing import log_ingest
 from quarterbook.schemas import CONSOLIDATED, PERIOD
-from quarterbook.session import checkpoint, output_folder
-from quarterbook.sources import storage
-from quarterbook.sources.folders import scan_folder, spread_files
-from quarterbook.sources.ledger_archives import is_archive, ledger_records
+from quarterbook.scratch import materialized, output_folder
+from quarterbook.sources.deliveries import scan_archives
+from quarterbook.sources.ledger_archives import ledger_records
 from quarterbook.sources.stored import StoredTable
 from quarterbook.sources.tables import write_parquet
 
@@ -47,14 +47,12 @@ class ArchiveStore:
         return self._files.read().where(F.col("run_no") <= self.runs())
 
     def ingest(self, files: DataFrame) -> None:
-        """Make one run over a folder listing. Finished files are ruled out by name, unopened."""
+        """Make one run over landed files. Finished ones are ruled out by name, unopened."""
         run = f"run_no={self.runs() + 1}"
-        new = checkpoint(files.where(is_archive()).join(self.finished_files(), "file_name", "anti"))
-        size = new.agg(F.sum("size")).first()[0]
-        sifted = sift_records(ledger_records(spread_files(new, size or 0)))
-        sifted = sifted.limit(0) if size is None else checkpoint(sifted)
-        write_parquet(consolidate(sifted), f"{self._lines.path}/{run}")
-        write_parquet(ingest_report(sifted), f"{self._files.path}/{run}")
+        new = files.join(self.finished_files(), "file_name", "left_anti")
+        with materialized(sift_records(ledger_records(new))) as sifted:
+            write_parquet(consolidate(sifted), f"{self._lines.path}/{run}")
+            write_parquet(ingest_report(sifted), f"{self._files.path}/{run}")
         log_ingest(self.finished_files().where(run))
 
 
@@ -66,5 +64,5 @@ def ingest_new_archives(
     Returns every file that has stored lines, with the run that added it.
     """
     store = ArchiveStore(spark, output_folder(spark, output_dir))
-    store.ingest(scan_folder(spark, landing_dir))
+    store.ingest(scan_archives(spark, landing_dir))
     return totals_by(store.lines(), "file_name", *PERIOD, "run_no").drop("amounts")

@@ -9,12 +9,13 @@ from quarterbook.errors import MissingInputError
 from quarterbook.operators.archives import consolidate, ingest_report, sift_records
 from quarterbook.operators.cleaning import conform_schema
 from quarterbook.schemas import CONSOLIDATED
-from quarterbook.session import checkpoint, output_folder
-from quarterbook.sources.folders import scan_folder, scan_registry_folder
+from quarterbook.scratch import checkpoint, materialize, output_folder
+from quarterbook.sources.deliveries import scan_archives, scan_downloads
 from quarterbook.sources.ledger_archives import ledger_records, read_ledger
 from quarterbook.sources.registry_files import (
     check_registry_files,
     registry_records,
+    rejected_files,
     usable_registry_rows,
 )
 from quarterbook.sources.tables import write_findings, write_table
@@ -25,7 +26,7 @@ log = logging.getLogger(__name__)
 
 def read_archive_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Unpack a folder of ledger archives into one raw text table, passing over bad archives."""
-    return read_ledger(scan_folder(spark, landing_dir))
+    return read_ledger(scan_archives(spark, landing_dir))
 
 
 def log_ingest(report: DataFrame) -> int:
@@ -44,6 +45,19 @@ def log_ingest(report: DataFrame) -> int:
     return usable
 
 
+def write_consolidated(files: DataFrame, folder: str) -> DataFrame:
+    """Overwrite the stage ``consolidated`` and the ``ingest_report``, and return the lines."""
+    sifted = materialize(sift_records(ledger_records(files)))
+    report = checkpoint(ingest_report(sifted))
+    if not log_ingest(report):
+        raise MissingInputError("None of the landed archives is usable")
+
+    lines = consolidate(sifted)
+    write_table(report, folder, "ingest_report")
+    export_csv(conform_schema(lines, CONSOLIDATED), f"{folder}/consolidated")
+    return lines
+
+
 def consolidate_archives(
     spark: SparkSession, landing_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -52,15 +66,17 @@ def consolidate_archives(
     Overwrites the text stage ``consolidated`` and the table ``ingest_report``. If no archive is
     usable, the job stops before it writes either.
     """
-    sifted = checkpoint(sift_records(ledger_records(scan_folder(spark, landing_dir))))
-    report = checkpoint(ingest_report(sifted))
-    if not log_ingest(report):
-        raise MissingInputError(f"There is no usable archive in {landing_dir}")
+    return write_consolidated(scan_archives(spark, landing_dir), output_folder(spark, output_dir))
 
-    folder, lines = output_folder(spark, output_dir), consolidate(sifted)
-    write_table(report, folder, "ingest_report")
-    export_csv(conform_schema(lines, CONSOLIDATED), f"{folder}/consolidated")
-    return lines
+
+def accept_downloads(files: DataFrame, folder: str, encoding: str | None = None) -> DataFrame:
+    """Return the rows of the usable downloads, and list the rest in ``rejected_registry_files``."""
+    records = materialize(registry_records(files, encoding))
+    verdicts = checkpoint(check_registry_files(records))
+    rejected = write_findings(rejected_files(verdicts), folder, "rejected_registry_files")
+    if verdicts.where(F.col("status") == "ok").isEmpty():
+        raise MissingInputError("None of the registry downloads is usable")
+    return usable_registry_rows(records, rejected)
 
 
 def load_registry_files(
@@ -74,11 +90,5 @@ def load_registry_files(
     An ``encoding`` overrides the one detected per file. Files that cannot be used are written to
     ``rejected_registry_files`` with the reason; if none can be used, the job stops.
     """
-    records = checkpoint(registry_records(scan_registry_folder(spark, registry_dir), encoding))
-    verdicts = checkpoint(check_registry_files(records))
-    usable = F.col("status") == "ok"
-    rejected = verdicts.where(~usable).select("file_name", "snapshot_date", "status", "message")
-    write_findings(rejected, output_folder(spark, output_dir), "rejected_registry_files")
-    if verdicts.where(usable).isEmpty():
-        raise MissingInputError(f"There is no usable registry file in {registry_dir}")
-    return usable_registry_rows(records, verdicts)
+    files = scan_downloads(spark, registry_dir)
+    return accept_downloads(files, output_folder(spark, output_dir), encoding)

@@ -8,9 +8,11 @@ WITH RECURSIVE traits AS (
     SELECT key, key FROM keyed_registry
     UNION
     SELECT reach.key, there.key
-    FROM reach JOIN traits AS here ON here.key = reach.reached JOIN traits AS there ON there.trait = here.trait
+    FROM reach JOIN traits AS here ON here.key = reach.reached
+    JOIN traits AS there ON there.trait = here.trait
 )
 SELECT key AS registry_id, min(reached) AS group_id, count(*) AS group_size,
        coalesce(sum(total), 0)::DECIMAL(25, 2) AS group_total
-FROM reach LEFT JOIN (SELECT registry_id AS reached, sum(amount) AS total FROM expenses GROUP BY ALL) USING (reached)
+FROM reach LEFT JOIN (SELECT registry_id AS reached, sum(amount) AS total FROM expenses
+                      GROUP BY ALL) USING (reached)
 GROUP BY key

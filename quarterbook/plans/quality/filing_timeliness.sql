@@ -4,7 +4,8 @@ SELECT key AS registry_id, count(*) AS statements,
        avg(date_diff('day', ended, first_day)) AS mean_days,
        max(date_diff('day', ended, first_day))::INTEGER AS max_days
 FROM (
-    SELECT key, last_day(make_date(year, quarter * 3, 1)) AS ended, count(DISTINCT landed_at) AS landings,
+    SELECT key, last_day(make_date(year, quarter * 3, 1)) AS ended,
+           count(DISTINCT landed_at) AS landings,
            make_timestamp(epoch_us(min(landed_at)))::DATE AS first_day
     FROM typed_lines WHERE key IS NOT NULL GROUP BY key, year, quarter
 )

@@ -1,11 +1,14 @@
 SELECT line_id, delivery_id, amount, notation, closing AS read_as,
-       TRY_CAST(if(bare LIKE '%-%' OR bare LIKE '(%', '-', '') || digits[1:-places - 1] || '.' || digits[-places:] AS DECIMAL(15, 2)) AS meant
+       TRY_CAST(if(bare LIKE '%-%' OR bare LIKE '(%', '-', '') || digits[1:-places - 1] || '.'
+                || digits[-places:] AS DECIMAL(15, 2)) AS meant
 FROM (
-    SELECT *, trim(amount, E' \t\n\r\f' || chr(11)) AS bare, '0' || regexp_replace(amount, '[^0-9]', '', 'g') AS digits,
+    SELECT *, trim(amount, E' \t\n\r\f' || chr(11)) AS bare,
+           '0' || regexp_replace(amount, '[^0-9]', '', 'g') AS digits,
            length(regexp_extract(amount, '([0-9]+)[^0-9]*$', 1)) AS places,
            CASE WHEN regexp_full_match(bare, 'R\$\s*-?[0-9.]+,[0-9]{2}') THEN 'currency_sign'
                 WHEN regexp_full_match(bare, '\([0-9.]+,[0-9]{2}\)') THEN 'parentheses'
-                WHEN regexp_full_match(bare, '-?[0-9.]+\.[0-9]{1,2}') THEN 'point_decimal' END AS notation
+                WHEN regexp_full_match(bare, '-?[0-9.]+\.[0-9]{1,2}') THEN 'point_decimal'
+           END AS notation
     FROM typed_lines
 )
 WHERE notation IS NOT NULL

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarterbook.operators import dashboard
 from quarterbook.operators.warehouse import latest_period
-from quarterbook.session import output_folder
+from quarterbook.scratch import output_folder
 from quarterbook.sources.tables import read_tables, write_table
 
 

@@ -1,8 +1,10 @@
 WITH ratios AS (
-    SELECT this.registry_id, this.year, this.quarter, this.modality, this.total::DOUBLE / earlier.total::DOUBLE AS ratio
+    SELECT this.registry_id, this.year, this.quarter, this.modality,
+           this.total::DOUBLE / earlier.total::DOUBLE AS ratio
     FROM known_quarters AS this
     JOIN known_quarters AS earlier
-      ON earlier.registry_id = this.registry_id AND earlier.year * 4 + earlier.quarter = this.year * 4 + this.quarter - 1
+      ON earlier.registry_id = this.registry_id AND earlier.year * 4 + earlier.quarter
+        = this.year * 4 + this.quarter - 1
     WHERE this.total > 0 AND earlier.total > 0
 ), quartiles AS (
     SELECT modality, year, quarter,

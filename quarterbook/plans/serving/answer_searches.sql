@@ -5,11 +5,13 @@ WITH searches AS (
     FROM api_requests WHERE route = 'search'
 ), patterns AS (
     SELECT DISTINCT term,
-           '%' || translate(term, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') || '%' AS pattern
+           '%' || translate(term, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+             || '%' AS pattern
     FROM searches
 ), texts AS (
     SELECT registry_id,
-           translate(unnest([legal_name, cnpj]), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+           translate(unnest([legal_name, cnpj]), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ',
+                     'abcdefghijklmnopqrstuvwxyz') AS text
     FROM insurers
 ), hits AS (
     SELECT term, list(DISTINCT registry_id ORDER BY registry_id) AS found

@@ -6,7 +6,7 @@ from quarterbook.operators.cleaning import conform_schema
 from quarterbook.operators.directory import insurer_profiles
 from quarterbook.operators.warehouse import join_fact_dimension
 from quarterbook.schemas import EXTRACT
-from quarterbook.session import output_folder
+from quarterbook.scratch import output_folder
 from quarterbook.sources.tables import read_tables
 from quarterbook.sources.text import export_csv, export_json, read_stage
 

@@ -9,7 +9,8 @@ WITH missed AS (
     WHERE length(digits) = 14
     UNION ALL
     SELECT request_id, insurer_ref, 'registry_id', registry_id
-    FROM missed JOIN insurers ON TRY_CAST(trunc(TRY_CAST(bare AS DECIMAL(38, 19))) AS BIGINT)::VARCHAR = registry_id
+    FROM missed JOIN insurers
+      ON TRY_CAST(trunc(TRY_CAST(bare AS DECIMAL(38, 19))) AS BIGINT)::VARCHAR = registry_id
     WHERE regexp_full_match(bare, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
 )
 SELECT * FROM candidates

@@ -9,7 +9,7 @@ from quarterbook.operators.registry import attribute_history, registry_events
 from quarterbook.operators.statements import current_lines
 from quarterbook.plans.ingest.file_reports import registry_downloads
 from quarterbook.schemas import PERIOD
-from quarterbook.session import output_folder
+from quarterbook.scratch import output_folder
 from quarterbook.sources.registry_files import read_registry
 from quarterbook.sources.tables import read_table, write_table
 

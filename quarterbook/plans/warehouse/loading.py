@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterbook.operators.cleaning import conform_schema, filter_expense_lines, parse_amounts
-from quarterbook.operators.enrichment import enrich, summarize_ledger
+from quarterbook.operators.enrichment import enrich, summarize
 from quarterbook.operators.warehouse import (
     build_dimension,
     build_fact,
@@ -14,7 +14,7 @@ from quarterbook.operators.warehouse import (
     stage_counts,
 )
 from quarterbook.schemas import ATTRIBUTES, CONSOLIDATED, ENRICHED, KEY, SUMMARY
-from quarterbook.session import output_folder
+from quarterbook.scratch import checkpoint, output_folder
 from quarterbook.sources.stored import stored_expenses, stored_insurers
 from quarterbook.sources.tables import read_table, read_tables, require_column
 from quarterbook.sources.text import export_csv, read_stage
@@ -34,10 +34,10 @@ def write_enriched(consolidated: DataFrame, registry: DataFrame, folder: str) ->
     return read_stage(registry.sparkSession, f"{folder}/enriched", ENRICHED)
 
 
-def write_summary(summary: DataFrame, folder: str) -> DataFrame:
-    """Overwrite the text stage ``summary``, keeping its order, and return it as stored."""
-    export_csv(summary, f"{folder}/summary")
-    stored = read_stage(summary.sparkSession, f"{folder}/summary", SUMMARY)
+def write_summary(consolidated: DataFrame, registry: DataFrame, folder: str) -> DataFrame:
+    """Overwrite the text stage ``summary``, largest total first, and return it as stored."""
+    export_csv(summarize(consolidated, registry), f"{folder}/summary")
+    stored = read_stage(registry.sparkSession, f"{folder}/summary", SUMMARY)
     return stored.orderBy(F.desc("total"), "legal_name", "state")
 
 
@@ -45,10 +45,12 @@ def refresh_tables(enriched: DataFrame, folder: str) -> None:
     """Create the tables ``insurers`` and ``expenses``, or replace all their rows."""
     spark = enriched.sparkSession
     insurers, expenses = stored_insurers(spark, folder), stored_expenses(spark, folder)
-    # Numbering the lines reads the whole stage, so a broken one fails before a table is touched.
-    fact = build_fact(enriched)
-    insurers.overwrite(build_dimension(enriched))
-    expenses.overwrite(fact)
+    # This reads the whole stage, so a broken one fails before a table is touched.
+    dimension = checkpoint(build_dimension(enriched))
+    # Were the load to stop between the two, the old fact must not pass for the new one.
+    expenses.mark_unfinished()
+    insurers.overwrite(dimension)
+    expenses.overwrite(build_fact(enriched))
     counts = stage_counts({table.name: table.read() for table in (insurers, expenses)})
     for name, rows in counts.collect():
         log.info("Published %d rows to %s", rows, name)
@@ -91,8 +93,9 @@ def summarize_by_name_state(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Total the raw ledger's expenses by insurer name and state, into the stage ``summary``."""
-    ledger, registry = read_tables(spark, data_dir, "ledger_lines", "insurer_registry")
-    return write_summary(summarize_ledger(ledger, registry), output_folder(spark, output_dir))
+    lines = _expense_lines(spark, data_dir)
+    registry = read_table(spark, data_dir, "insurer_registry")
+    return write_summary(lines, registry, output_folder(spark, output_dir))
 
 
 def publish_warehouse(

@@ -7,7 +7,8 @@ WITH before_merge AS (
     FROM statement_lines GROUP BY ALL
 )
 SELECT registry_id, year, quarter,
-       CASE WHEN new_lines IS NULL THEN 'kept' WHEN old_lines IS NULL THEN 'inserted' ELSE 'replaced' END AS origin,
+       CASE WHEN new_lines IS NULL THEN 'kept' WHEN old_lines IS NULL THEN 'inserted'
+            ELSE 'replaced' END AS origin,
        coalesce(new_lines, old_lines) AS lines,
        if(new_lines IS NULL, old_total, new_total)::DECIMAL(25, 2) AS total
 FROM before_merge FULL JOIN delivered USING (registry_id, year, quarter)

@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 
 from quarterbook.functions.numbers import sum_money
 from quarterbook.functions.periods import in_periods
-from quarterbook.operators.cleaning import canonicalize_keys, clean_expense_lines, recent_quarters
+from quarterbook.operators.cleaning import clean_expense_lines, recent_quarters
 from quarterbook.operators.joins import join_skewed
 from quarterbook.operators.registry import merge_registry
-from quarterbook.operators.statements import LANDING, latest_landings
+from quarterbook.operators.statements import LANDING, landing_spans
 from quarterbook.operators.warehouse import build_fact, periods_in, quarterly_totals
 from quarterbook.schemas import PERIOD, STATEMENT
-from quarterbook.session import checkpoint, output_folder
+from quarterbook.scratch import checkpoint, materialize, materialized, output_folder
 from quarterbook.sources.stored import StoredTable, stored_expenses, stored_insurers
 from quarterbook.sources.tables import read_table
 
@@ -47,10 +47,10 @@ def reload_recent_quarters(
     ledger = read_table(spark, data_dir, "ledger_lines")
     window = recent_quarters(ledger, as_of, quarters, include_current)
     fact = _seeded(stored_expenses(spark, output_folder(spark, output_dir)), data_dir)
-    fresh = build_fact(clean_expense_lines(window))
-    periods = periods_in(fresh)
-    last_id = _highest_id(fact.read().where(~in_periods(periods)))
-    fact.replace(fresh.withColumn("id", F.col("id") + last_id), periods)
+    with materialized(clean_expense_lines(window).select("line_id", *STATEMENT, "amount")) as lines:
+        periods = periods_in(lines)
+        staying = fact.read().where(~in_periods(periods))
+        fact.replace(build_fact(lines, above=_highest_id(staying)), periods)
     return (
         quarterly_totals(fact.read())
         .groupBy(*PERIOD, in_periods(periods).alias("reloaded"))
@@ -72,19 +72,17 @@ def merge_restated_statements(
     """
     ledger = read_table(spark, data_dir, "ledger_lines")
     fact = _seeded(stored_expenses(spark, output_folder(spark, output_dir)), data_dir)
-    statements = checkpoint(latest_landings(canonicalize_keys(ledger)))
+    delivered = landing_spans(ledger).select(*STATEMENT, F.col("last_landing").alias("landed_at"))
+    known = fact.read().select(*STATEMENT).distinct().withColumn("origin", F.lit("replaced"))
+    compared = delivered.join(known, list(STATEMENT), "left")
+    statements = materialize(compared.fillna({"origin": "inserted"}))
     periods = periods_in(statements)
-    affected = fact.read().where(in_periods(periods))
 
-    known = affected.select(*STATEMENT).distinct().withColumn("origin", F.lit("replaced"))
-    compared = statements.join(known, list(STATEMENT), "left")
-    origins = checkpoint(compared.fillna({"origin": "inserted"}))
-    fresh = build_fact(join_skewed(clean_expense_lines(ledger), statements, LANDING, "left_semi"))
-    fresh = fresh.withColumn("id", F.col("id") + _highest_id(fact.read()))
-    kept = join_skewed(affected, statements, STATEMENT, "left_anti")
-    fact.replace(fresh.unionByName(kept), periods)
+    lines = join_skewed(clean_expense_lines(ledger), statements, LANDING, "left_semi")
+    kept = join_skewed(fact.read().where(in_periods(periods)), statements, STATEMENT, "left_anti")
+    fact.replace(build_fact(lines, above=_highest_id(fact.read())).unionByName(kept), periods)
 
-    merged = quarterly_totals(fact.read()).join(origins, list(STATEMENT), "left")
+    merged = quarterly_totals(fact.read()).join(statements, list(STATEMENT), "left")
     return merged.fillna({"origin": "kept"}).select(*STATEMENT, "origin", "lines", "total")
 
 

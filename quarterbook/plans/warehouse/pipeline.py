@@ -3,20 +3,19 @@
 import json
 import logging
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from quarterbook import storage
 from quarterbook.operators.dashboard import top_lines
-from quarterbook.operators.enrichment import totals_by_name_state
 from quarterbook.operators.registry import latest_snapshot
 from quarterbook.operators.warehouse import quarterly_totals
-from quarterbook.plans.ingest.landing import consolidate_archives, load_registry_files
+from quarterbook.plans.ingest.landing import accept_downloads, write_consolidated
 from quarterbook.plans.warehouse import loading
 from quarterbook.schemas import ATTRIBUTES, ENRICHED, KEY, STATEMENT
-from quarterbook.session import output_folder
-from quarterbook.sources import storage
-from quarterbook.sources.folders import scan_folder
+from quarterbook.scratch import materialized, output_folder
+from quarterbook.sources.deliveries import fingerprint, scan_archives, scan_downloads
 from quarterbook.sources.tables import read_tables
 from quarterbook.sources.text import read_stage
 
@@ -25,8 +24,7 @@ log = logging.getLogger(__name__)
 # The stages in order, each with what it leaves in the output folder.
 STAGE_OUTPUTS = {
     "consolidate": ["consolidated"],
-    "enrich": ["enriched"],
-    "summarize": ["summary"],
+    "enrich": ["enriched", "summary"],
     "publish": ["insurers.parquet", "expenses.parquet"],
 }
 
@@ -41,23 +39,33 @@ class Pipeline:
     folder: str
     encoding: str | None = None
 
+    @cached_property
+    def archives(self) -> DataFrame:
+        """The landed archives, listed once so that a whole run sees the same ones."""
+        return scan_archives(self.spark, self.landing_dir)
+
+    @cached_property
+    def downloads(self) -> DataFrame:
+        """The registry downloads, likewise."""
+        return scan_downloads(self.spark, self.registry_dir)
+
     def consolidate(self) -> DataFrame:
         """Unpack the archives into the consolidated stage."""
-        return consolidate_archives(self.spark, self.landing_dir, self.folder)
+        return write_consolidated(self.archives, self.folder)
 
     def enrich(self) -> DataFrame:
-        """Join the consolidated stage to the newest usable registry."""
+        """Join the consolidated stage to the newest usable registry, and total it by name."""
         lines = loading.read_consolidated(self.spark, f"{self.folder}/consolidated")
-        downloaded = load_registry_files(self.spark, self.registry_dir, self.folder, self.encoding)
-        return loading.write_enriched(lines, latest_snapshot(downloaded), self.folder)
-
-    def summarize(self) -> DataFrame:
-        """Total the enriched stage by name and state."""
-        return loading.write_summary(totals_by_name_state(self._enriched()), self.folder)
+        downloaded = accept_downloads(self.downloads, self.folder, self.encoding)
+        with materialized(latest_snapshot(downloaded)) as registry:
+            enriched = loading.write_enriched(lines, registry, self.folder)
+            loading.write_summary(lines, registry, self.folder)
+        return enriched
 
     def publish(self) -> DataFrame:
         """Replace the dimension and the fact, and log the largest lines as a check on the load."""
-        loading.refresh_tables(self._enriched(), self.folder)
+        enriched = read_stage(self.spark, f"{self.folder}/enriched", ENRICHED)
+        loading.refresh_tables(enriched, self.folder)
         for line in top_lines(*self._tables()).collect():
             log.info("Largest line %d: %s, %s", line.position, line.legal_name, line.amount)
         return self.published_totals()
@@ -77,7 +85,7 @@ class Pipeline:
 
     def run(self) -> DataFrame:
         """Run the stages in order, from the first that is not finished for the present inputs."""
-        inputs = self._fingerprint()
+        inputs = f"{fingerprint(self.archives)} {fingerprint(self.downloads)} {self.encoding}"
         finished = self._finished_stages(inputs)
         for number, stage in enumerate(STAGE_OUTPUTS):
             if number < finished:
@@ -88,20 +96,9 @@ class Pipeline:
         self._record_progress(inputs, len(STAGE_OUTPUTS))
         return self.published_totals()
 
-    def _enriched(self) -> DataFrame:
-        return read_stage(self.spark, f"{self.folder}/enriched", ENRICHED)
-
     def _tables(self) -> list[DataFrame]:
         return read_tables(self.spark, self.folder, "expenses", "insurers")
 
-    def _fingerprint(self) -> str:
-        """A value that changes when a file lands, goes or is replaced."""
-        files = scan_folder(self.spark, self.landing_dir).union(
-            scan_folder(self.spark, self.registry_dir)
-        )
-        checksum = F.sum(F.xxhash64("path", "size", "landed_at").cast("decimal(38,0)"))
-        return f"{files.agg(checksum).first()[0]} {self.encoding}"
-
     def _record_progress(self, inputs: str | None, finished: int) -> None:
         progress = json.dumps({"inputs": inputs, "finished": finished})
         storage.write_note(self.spark, f"{self.folder}/_progress", progress)
@@ -126,9 +123,9 @@ def archives_to_warehouse(
 ) -> DataFrame:
     """Load the warehouse from landed archives and registry downloads.
 
-    Runs the stages consolidate, enrich, summarize and publish, or the one named by ``stage``.
-    Started again after a stop, it goes on with the stage that did not finish. The stored tables
-    stay as they are if no archive or no registry file is usable.
+    Runs the stages consolidate, enrich and publish, or the one named by ``stage``. Started again
+    after a stop, it goes on with the stage that did not finish. The stored tables stay as they are
+    if no archive or no registry file is usable.
     """
     folder = output_folder(spark, output_dir)
     pipeline = Pipeline(spark, landing_dir, registry_dir, folder, encoding)

@@ -1,5 +1,5 @@
-SELECT row_number() OVER (ORDER BY year, quarter, registry_id, amount DESC NULLS LAST) AS id,
-       registry_id, year, quarter, amount,
+-- The published fact, less its ids, joined to the published dimension.
+SELECT registry_id, year, quarter, amount,
        first_value(cnpj) OVER insurer AS cnpj,
        first_value(legal_name) OVER insurer AS legal_name,
        first_value(modality) OVER insurer AS modality,

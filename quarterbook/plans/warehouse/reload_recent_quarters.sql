@@ -8,6 +8,7 @@ SELECT year, quarter, reloaded, count(*) AS lines, count(DISTINCT registry_id) A
 FROM (
     SELECT *, true AS reloaded FROM fresh
     UNION ALL
-    SELECT registry_id, year, quarter, amount, false FROM expenses ANTI JOIN fresh USING (year, quarter)
+    SELECT registry_id, year, quarter, amount, false FROM expenses
+    ANTI JOIN fresh USING (year, quarter)
 )
 GROUP BY ALL

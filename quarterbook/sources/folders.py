@@ -6,7 +6,6 @@ read piece by piece, and a download that left no bytes still gets reported.
 """
 
 import io
-import math
 import re
 
 import pyarrow as pa
@@ -14,11 +13,8 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarterbook import storage
 from quarterbook.errors import StorageError
-from quarterbook.functions.periods import utc_date
-from quarterbook.sources import storage
-
-BYTES_PER_TASK = 32 << 20
 
 _LISTING = pa.schema(
     [
@@ -29,7 +25,6 @@ _LISTING = pa.schema(
     ]
 )
 _QUALIFIED_PATH = re.compile(r"([^:/]+):(?://([^/]*))?(.*)", re.DOTALL)
-_SNAPSHOT_FOLDER = r"\A(\d{4}-\d\d-\d\d)/"
 
 # Schemes that Hadoop and Arrow spell differently.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
@@ -90,12 +85,6 @@ class FileSystems:
         return io.BufferedReader(StoredFile(file_system.open_input_file(inner_path)))
 
 
-def spread_files(files: DataFrame, total_bytes: int) -> DataFrame:
-    """Deal file names out to tasks by the bytes behind them, which Spark cannot see."""
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    return files.repartition(max(cores, math.ceil(total_bytes / BYTES_PER_TASK)), "path")
-
-
 def scan_folder(spark: SparkSession, folder: str) -> DataFrame:
     """List the files under ``folder``: ``file_name`` (relative), ``path``, ``size``, ``landed_at``.
 
@@ -110,22 +99,7 @@ def scan_folder(spark: SparkSession, folder: str) -> DataFrame:
     names = [file.path.removeprefix(f"{inner_root}/") for file in files]
     sizes = [file.size for file in files]
     columns = [names, [f"{root}/{name}" for name in names], sizes, [file.mtime for file in files]]
-    return spread_files(spark.createDataFrame(pa.table(columns, schema=_LISTING)), sum(sizes))
-
-
-def scan_registry_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """List registry downloads with their ``snapshot_date``.
-
-    A file in a subfolder such as ``2025-06-30`` belongs to that day's registry; any other belongs
-    to the day on which it landed.
-    """
-    named_day = F.regexp_extract("file_name", _SNAPSHOT_FOLDER, 1).try_cast("date")
-    return scan_folder(spark, folder).withColumns(
-        {
-            "snapshot_date": F.coalesce(named_day, utc_date(F.col("landed_at"))),
-            "file_name": F.regexp_replace("file_name", _SNAPSHOT_FOLDER, ""),
-        }
-    )
+    return spark.createDataFrame(pa.table(columns, schema=_LISTING))
 
 
 def watch_folder(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:

@@ -1,23 +1,20 @@
 """Zipped quarterly ledgers: Latin-1 text whose header differs from one archive to the next."""
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.functions.periods import file_period
-from quarterbook.schemas import PERIOD
+from quarterbook.schemas import KEY, PERIOD
 from quarterbook.sources.headers import LEDGER_COLUMNS, ledger_targets
-from quarterbook.sources.unpacking import (
-    DAMAGED,
-    LATIN_1,
-    NO_MEMBER,
-    FileLayout,
-    parse_records,
-    unpack,
-)
+from quarterbook.sources.records import parse_records
+from quarterbook.sources.unpacking import DAMAGED, LATIN_1, NO_MEMBER, FileLayout, unpack
 
 ARCHIVE_COLUMNS = ("file_name", *PERIOD, "status", "member", "has_amount", "message")
+# All that it takes to tell a line's insurer, whether it is an expense, and how large.
+EXPENSE_COLUMNS = (KEY, "description", "amount")
 
 
 def _is_ledger_member(name: str) -> bool:
@@ -25,6 +22,7 @@ def _is_ledger_member(name: str) -> bool:
 
 
 LEDGER_LAYOUT = FileLayout(_is_ledger_member, ledger_targets, LATIN_1)
+HEADER_LAYOUT = replace(LEDGER_LAYOUT, header_only=True)
 
 
 def is_archive() -> Column:
@@ -37,14 +35,14 @@ def period_from_filename(files: DataFrame) -> DataFrame:
     return files.withColumns(file_period(F.col("file_name")))
 
 
-def ledger_blocks(files: DataFrame, header_only: bool = False) -> DataFrame:
+def ledger_blocks(files: DataFrame, layout: FileLayout = LEDGER_LAYOUT) -> DataFrame:
     """Unpack the first data member of every ``.zip`` file and give the file a ``status``.
 
     The status is ``ok``, ``bad_name`` (no period in the name), ``no_member`` or ``error``.
     """
     archives = period_from_filename(files.where(is_archive()))
     dated = F.col("year").isNotNull()
-    blocks = unpack(archives, replace(LEDGER_LAYOUT, header_only=header_only), only_if=dated)
+    blocks = unpack(archives, layout, only_if=dated)
     status = (
         F.when(~dated, "bad_name")
         .when(F.col("fault") == NO_MEMBER, "no_member")
@@ -55,7 +53,7 @@ def ledger_blocks(files: DataFrame, header_only: bool = False) -> DataFrame:
     return blocks.withColumns({"status": status, "message": message})
 
 
-def ledger_records(files: DataFrame) -> DataFrame:
+def ledger_records(files: DataFrame, columns: Sequence[str] = EXPENSE_COLUMNS) -> DataFrame:
     """One row per record of the archives, as raw text, with what is known of its archive."""
     blocks = ledger_blocks(files.drop("landed_at")).withColumns(
         {
@@ -63,10 +61,10 @@ def ledger_records(files: DataFrame) -> DataFrame:
             "has_description": F.array_position("targets", "description") > 0,
         }
     )
-    return parse_records(blocks, LEDGER_COLUMNS, carry=[*ARCHIVE_COLUMNS, "has_description"])
+    return parse_records(blocks, columns, carry=[*ARCHIVE_COLUMNS, "has_description"])
 
 
 def read_ledger(files: DataFrame) -> DataFrame:
     """The raw lines of all sound archives, without records that have too many fields."""
-    lines = ledger_records(files).where(~F.col("overlong"))
+    lines = ledger_records(files, LEDGER_COLUMNS).where(~F.col("overlong"))
     return lines.select("file_name", "row_no", *PERIOD, *LEDGER_COLUMNS, "has_description")

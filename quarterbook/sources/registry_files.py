@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from quarterbook.operators.joins import join_skewed
 from quarterbook.schemas import KEY
-from quarterbook.session import checkpoint
+from quarterbook.scratch import materialize
 from quarterbook.sources.headers import REGISTRY_COLUMNS, registry_targets
-from quarterbook.sources.unpacking import FileLayout, parse_records, unpack
+from quarterbook.sources.records import parse_records
+from quarterbook.sources.unpacking import FileLayout, unpack
 
 _FILE = ("file_name", "snapshot_date")
 _ABOUT_FILE = (*_FILE, "fault", "message", "encoding", "missing_columns")
@@ -56,14 +57,19 @@ def check_registry_files(records: DataFrame) -> DataFrame:
     return files.select(*_FILE, status.alias("status"), *details, message.alias("message"))
 
 
-def usable_registry_rows(records: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The records of the files that are ``ok``. One malformed record rules out its whole file."""
-    rejected = verdicts.where(F.col("status") != "ok").select(*_FILE)
-    rows = join_skewed(records.where(F.col("row_no").isNotNull()), rejected, _FILE, "left_anti")
-    return rows.select("file_name", "row_no", "snapshot_date", *REGISTRY_COLUMNS)
+def rejected_files(verdicts: DataFrame) -> DataFrame:
+    """The downloads that cannot be used, each with its ``status`` and a ``message``."""
+    return verdicts.where(F.col("status") != "ok").select(*_FILE, "status", "message")
+
+
+def usable_registry_rows(records: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The records of all other files. One malformed record rules out its whole file."""
+    rows = records.where(F.col("row_no").isNotNull())
+    usable = join_skewed(rows, rejected.select(*_FILE), _FILE, "left_anti")
+    return usable.select("file_name", "row_no", "snapshot_date", *REGISTRY_COLUMNS)
 
 
 def read_registry(files: DataFrame, encoding: str | None = None) -> DataFrame:
     """The raw rows of all usable downloads. Each file is unpacked once."""
-    records = checkpoint(registry_records(files, encoding))
-    return usable_registry_rows(records, check_registry_files(records))
+    records = materialize(registry_records(files, encoding))
+    return usable_registry_rows(records, materialize(rejected_files(check_registry_files(records))))

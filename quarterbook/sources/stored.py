@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quarterbook import storage
 from quarterbook.schemas import EXPENSES, INSURERS, PERIOD
-from quarterbook.sources import storage
+from quarterbook.scratch import staging_folder
 from quarterbook.sources.tables import pending_note_path, table_path, write_parquet
 
 _CREATING = "creating"
@@ -52,9 +53,13 @@ class StoredTable:
         nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in fields]
         return self.spark.range(0).select(nulls).limit(0)
 
+    def mark_unfinished(self) -> None:
+        """Keep readers off the table until the next :meth:`overwrite` is through."""
+        self._note(_CREATING)
+
     def overwrite(self, rows: DataFrame) -> None:
         """Create the table, or start it afresh, from rows that do not come from it."""
-        self._note(_CREATING)
+        self.mark_unfinished()
         write_parquet(rows, self.path, self.partition_by)
         self._note("")
 
@@ -68,7 +73,7 @@ class StoredTable:
             listed = [F.lit(list(values)) for values in partitions]
             others = self.read().where(~F.array(*self.partition_by).isin(listed))
             rows, partitions = rows.unionByName(others), None
-        with storage.staging_folder(self.spark) as staged:
+        with staging_folder(self.spark) as staged:
             write_parquet(rows, staged, self.partition_by)
             self._note(json.dumps({"staged": staged, "partitions": partitions}))
             self._copy_over(staged, partitions)

@@ -5,9 +5,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quarterbook import storage
 from quarterbook.errors import MissingInputError
 from quarterbook.schemas import TABLES
-from quarterbook.sources import storage
 
 log = logging.getLogger(__name__)
 
@@ -22,13 +22,18 @@ def pending_note_path(folder: str, name: str) -> str:
     return f"{folder}/_{name}.pending"
 
 
+def read_parquet(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read ``path`` with the declared schema of the table ``name``."""
+    storage.require(spark, path)
+    return spark.read.schema(TABLES[name]).parquet(path)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one of the known tables with its declared schema, unless it is half-written."""
+    """Read one of the known tables from a data folder, unless it is half-written."""
     path = table_path(data_dir, name)
-    storage.require(spark, path)
     if storage.read_note(spark, pending_note_path(data_dir, name)):
         raise MissingInputError(f"A write to {path} is unfinished; let its job run to the end")
-    return spark.read.schema(TABLES[name]).parquet(path)
+    return read_parquet(spark, path, name)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -44,21 +49,38 @@ def require_column(spark: SparkSession, data_dir: str, name: str, column: str) -
         raise MissingInputError(f"{path} has no column {column}")
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
+def use_all_cores(scan: DataFrame) -> DataFrame:
+    """Spread a table by its first column if its files are too small to give every core a task.
+
+    This is for rows that take long to work on, like pages and archives. A large table stays put.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    if scan.rdd.getNumPartitions() >= cores:
+        return scan
+    return scan.repartition(cores, scan.columns[0])
+
+
+def stream_parquet(
+    spark: SparkSession, path: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Read a table as a stream that takes up each Parquet file added to it."""
-    path = table_path(data_dir, name)
+    """:func:`read_parquet` as a stream that takes up each file added to the table."""
     storage.require(spark, path)
     if storage.is_file(spark, path):
         # A file stream accepts a folder or a glob, so a lone file is spelled as a glob.
-        path = f"{storage.as_glob(data_dir)}/{name}[.]parquet"
+        path = f"{storage.as_glob(path.removesuffix('.parquet'))}[.]parquet"
     reader = spark.readStream.schema(TABLES[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(path)
 
 
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """Stream one of the known tables from a data folder."""
+    return stream_parquet(spark, table_path(data_dir, name), name, files_per_batch)
+
+
 def write_parquet(
     rows: DataFrame,
     path: str,
@@ -80,8 +102,9 @@ def write_table(
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
 
 
-def write_findings(rows: DataFrame, folder: str, name: str) -> None:
-    """Store things that need attention but stop nothing, and log a warning if there are any."""
-    count = write_table(rows, folder, name).count()
-    if count:
+def write_findings(rows: DataFrame, folder: str, name: str) -> DataFrame:
+    """:func:`write_table` for things that need attention, with a warning if there are any."""
+    stored = write_table(rows, folder, name)
+    if count := stored.count():
         log.warning("%d %s, listed in %s", count, name.replace("_", " "), table_path(folder, name))
+    return stored

@@ -4,8 +4,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quarterbook import storage
 from quarterbook.errors import MissingInputError
-from quarterbook.sources import storage
 
 # A file whose values may hold line breaks is read by one task, so files are kept short.
 ROWS_PER_FILE = 1_000_000

@@ -1,8 +1,7 @@
-"""From delivered files, plain or zipped, to one row per record.
+"""From delivered files, plain or zipped, to blocks of whole records.
 
 A ZIP member can only be inflated from its start, so the task that opens a file does no more than
-inflate it and cut it into blocks of whole records. The blocks are then shuffled and Spark parses
-them, which spreads even one huge file over the cluster.
+verify it and cut it into blocks. Other tasks parse those. No file is ever unpacked into memory.
 """
 
 import codecs
@@ -10,13 +9,12 @@ import csv
 import hashlib
 import io
 import lzma
-import re
 import struct
+import sys
 import zipfile
 import zlib
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import chain
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -25,10 +23,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from quarterbook.functions.delimited import field_value, split_fields
-from quarterbook.operators.cleaning import compute_once
+from quarterbook.sources.deliveries import spread_by_size
 from quarterbook.sources.folders import FileSystems
 from quarterbook.sources.headers import HeaderRule, tidy_header
+from quarterbook.sources.records import cut_into_blocks
 
 BLOCK_BYTES = 1 << 20
 BATCH_BYTES = 8 << 20
@@ -47,21 +45,19 @@ _BLOCK = pa.schema(
         ("digest", pa.binary()),
         ("header", pa.list_(pa.string())),
         ("targets", pa.list_(pa.string())),
+        ("has_lines", pa.bool_()),
         ("first_row_no", pa.int64()),
-        ("records", pa.list_(pa.string())),
+        ("records", pa.int64()),
+        ("text", pa.binary()),
     ]
 )
 
-# A record runs to the next line end outside quotes. A quote only opens at the start of a field.
-_RECORD = re.compile(r'(?:[^"\r\n]++|(?<![^;\r\n])"(?:[^"]++|"")*+"?|")++')
-
 # All that the standard library raises on cut-off, altered, encrypted or undecodable input.
 _DAMAGE = (
     zipfile.BadZipFile,
     zlib.error,
     lzma.LZMAError,
     struct.error,
-    csv.Error,
     EOFError,
     OSError,
     OverflowError,
@@ -72,7 +68,11 @@ _DAMAGE = (
 
 @dataclass(frozen=True)
 class FileLayout:
-    """How to read one kind of file. Without an ``encoding``, it is UTF-8 if valid, else Latin-1."""
+    """How to read one kind of file.
+
+    Without an ``encoding``, a file is UTF-8 if valid, else Latin-1. With ``header_only``, it gives
+    a single row without ``text``, which tells whether it ``has_lines`` that fit the header.
+    """
 
     is_data_member: Callable[[str], bool]
     header_rule: HeaderRule
@@ -81,15 +81,15 @@ class FileLayout:
     block_bytes: int = BLOCK_BYTES
 
 
-def _decoder(encoding: str) -> codecs.IncrementalDecoder:
-    codec = codecs.lookup(encoding).name
-    return codecs.getincrementaldecoder("utf-8-sig" if codec == "utf-8" else codec)()
+def _codec(encoding: str) -> str:
+    """The codec of an encoding. That of UTF-8 drops a byte-order mark."""
+    return "utf-8-sig" if codecs.lookup(encoding).name == "utf-8" else encoding
 
 
 def _digest(data: BinaryIO, encoding: str) -> bytes:
     """Hash the whole text, which also tests its checksum and encoding before a record is used."""
     data.seek(0)
-    digest, decoder = hashlib.sha256(), _decoder(encoding)
+    digest, decoder = hashlib.sha256(), codecs.getincrementaldecoder(encoding)()
     while chunk := data.read(BLOCK_BYTES):
         digest.update(chunk)
         decoder.decode(chunk)
@@ -106,18 +106,10 @@ def _verify(data: BinaryIO, encoding: str | None) -> tuple[str, bytes]:
         return LATIN_1, _digest(data, LATIN_1)
 
 
-def _cut_into_records(data: BinaryIO, encoding: str, block_bytes: int) -> Iterator[list[str]]:
-    """Yield the non-blank records, about ``block_bytes`` at a time."""
-    data.seek(0)
-    decoder, unfinished = _decoder(encoding), ""
-    while chunk := data.read(max(block_bytes, len(unfinished))):
-        text = unfinished + decoder.decode(chunk)
-        records = _RECORD.findall(text)
-        unfinished = records.pop() if records and text.endswith(records[-1]) else ""
-        if records:
-            yield records
-    if unfinished:
-        yield [unfinished]
+def _open_member(archive: zipfile.ZipFile, member: zipfile.ZipInfo) -> BinaryIO:
+    """A member is read twice, to verify and to cut it. A small one is inflated only once."""
+    data = archive.open(member)
+    return io.BytesIO(data.read(BLOCK_BYTES)) if member.file_size < BLOCK_BYTES else data
 
 
 def file_blocks(file_name: str, data: BinaryIO, layout: FileLayout) -> Iterator[dict]:
@@ -130,18 +122,21 @@ def file_blocks(file_name: str, data: BinaryIO, layout: FileLayout) -> Iterator[
             if not fitting:
                 yield {"fault": NO_MEMBER, "message": "the archive holds no data member"}
                 return
-            member, data = fitting[0].filename, archive.open(fitting[0])
+            member, data = fitting[0].filename, _open_member(archive, fitting[0])
         encoding, digest = _verify(data, layout.encoding)
-        blocks = _cut_into_records(data, encoding, layout.block_bytes)
-        first = next(blocks, None)
-        if first is None:
-            yield {"fault": DAMAGED, "message": "the text has no header"}
-            return
-        header = tidy_header(next(csv.reader(first[:1], delimiter=";")))
     except _DAMAGE as damage:
         yield {"fault": DAMAGED, "message": f"{type(damage).__name__}: {damage}"}
         return
 
+    data.seek(0)
+    text = io.TextIOWrapper(data, _codec(encoding), newline="")
+    csv.field_size_limit(sys.maxsize)
+    records = filter(None, csv.reader(text, delimiter=";"))
+    header = tidy_header(next(records, []))
+    if not header:
+        yield {"fault": DAMAGED, "message": "the text has no header"}
+        return
+
     about = {
         "member": member,
         "encoding": encoding,
@@ -149,10 +144,11 @@ def file_blocks(file_name: str, data: BinaryIO, layout: FileLayout) -> Iterator[
         "header": header,
         "targets": layout.header_rule(header),
     }
-    row_no = 1
-    for records in [[]] if layout.header_only else chain([first[1:]], blocks):
-        yield about | {"first_row_no": row_no, "records": records}
-        row_no += len(records)
+    if layout.header_only:
+        yield about | {"has_lines": any(len(record) <= len(header) for record in records)}
+        return
+    for block in cut_into_blocks(text, layout.block_bytes):
+        yield about | block
 
 
 def _batch_blocks(
@@ -173,7 +169,7 @@ def _in_bounded_groups(blocks: Iterator[tuple[int, dict]]) -> Iterator[list[tupl
     group, size = [], 0
     for index, block in blocks:
         group.append((index, block))
-        size += sum(map(len, block.get("records", ())))
+        size += len(block.get("text", b""))
         if size >= BATCH_BYTES:
             yield group
             group, size = [], 0
@@ -187,7 +183,9 @@ def unpack(files: DataFrame, layout: FileLayout, only_if: Column | None = None)
     A file has a ``file_name`` and either its ``content`` or its ``path``. One that fails
     ``only_if`` is not opened. One that cannot be read has a ``fault`` and a ``message``.
     """
-    source = "content" if "content" in files.columns else "path"
+    source = "content"
+    if source not in files.columns:
+        source, files = "path", spread_by_size(files)
     carried = files.drop(source).schema
     carried_names = carried.names
     if only_if is not None:
@@ -203,27 +201,3 @@ def unpack(files: DataFrame, layout: FileLayout, only_if: Column | None = None)
 
     schema = StructType(carried.fields + from_arrow_schema(_BLOCK).fields)
     return files.mapInArrow(unpack_partition, schema)
-
-
-def parse_records(blocks: DataFrame, columns: Sequence[str], carry: Sequence[str]) -> DataFrame:
-    """Give one row per record: the ``carry`` columns, ``row_no``, ``overlong`` and ``columns``.
-
-    The leftmost header that can feed a column does so. ``overlong`` marks a record with more
-    fields than the header. A file without records keeps one row, whose ``row_no`` is null.
-    """
-    places = F.struct(*((F.array_position("targets", name) - 1).alias(name) for name in columns))
-    spread = blocks.select(
-        *carry, "first_row_no", "records", places.alias("places"), F.size("header").alias("width")
-    ).repartition("file_name", "first_row_no")
-    exploded = spread.select("*", F.posexplode_outer("records").alias("offset", "record"))
-    records = compute_once(exploded, "fields", split_fields(F.col("record")))
-    values = [
-        field_value(F.get("fields", F.col("places")[name].cast("int"))).alias(name)
-        for name in columns
-    ]
-    return records.select(
-        *carry,
-        (F.col("first_row_no") + F.col("offset")).alias("row_no"),
-        (F.array_size("fields") > F.col("width")).alias("overlong"),
-        *values,
-    )

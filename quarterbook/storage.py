@@ -1,26 +1,25 @@
 """Markers and folder names on whatever file system the Spark session is set up for."""
 
 import re
-from collections.abc import Iterator
-from contextlib import contextmanager
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 from quarterbook.errors import MissingInputError
-from quarterbook.session import new_folder
 
 # Jobs rely on the marker that a finished write leaves, even where the cluster turns it off.
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's ``FileSystem`` and ``Path`` for a path, with the session's credentials."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
@@ -32,7 +31,7 @@ def require(spark: SparkSession, path: str) -> None:
 
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a single file and not a folder."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.getFileStatus(location).isFile()
 
 
@@ -43,7 +42,7 @@ def is_finished(spark: SparkSession, folder: str) -> bool:
 
 def count_matches(spark: SparkSession, folder: str, pattern: str) -> int:
     """The number of files and folders under ``folder`` that match a glob pattern."""
-    file_system, location = _locate(spark, f"{as_glob(folder)}/{pattern}")
+    file_system, location = locate(spark, f"{as_glob(folder)}/{pattern}")
     return len(file_system.globStatus(location) or ())
 
 
@@ -54,13 +53,13 @@ def as_glob(path: str) -> str:
 
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` with the scheme and authority that Spark would assume for it."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.makeQualified(location).toString()
 
 
 def read_note(spark: SparkSession, path: str) -> str:
     """The text of a small bookkeeping file; empty if it is absent or was cut short."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     if not file_system.exists(location):
         return ""
     stream = file_system.open(location)
@@ -73,18 +72,9 @@ def read_note(spark: SparkSession, path: str) -> str:
 
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Put one line of text into a bookkeeping file. The line end shows that it is whole."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     stream = file_system.create(location, True)
     try:
         stream.write(f"{text}\n".encode())
     finally:
         stream.close()
-
-
-@contextmanager
-def staging_folder(spark: SparkSession) -> Iterator[str]:
-    """Lend a new folder, and remove it if all went well. After a failure it stays for recovery."""
-    folder = new_folder(spark)
-    yield folder
-    file_system, location = _locate(spark, folder)
-    file_system.delete(location, True)

@@ -8,15 +8,17 @@ from quarterbook.operators.cleaning import canonicalize_keys, conform_schema, fi
 from quarterbook.operators.warehouse import totals_by
 from quarterbook.plans.ingest.incremental import ArchiveStore
 from quarterbook.schemas import ATTRIBUTES, INSURERS, KEY, PERIOD
-from quarterbook.session import checkpoint, output_folder
-from quarterbook.sources.folders import scan_folder, watch_folder
+from quarterbook.scratch import materialized, output_folder
+from quarterbook.sources.deliveries import is_packed, watch_archives, watch_downloads
+from quarterbook.sources.folders import scan_folder
 from quarterbook.sources.registry_files import (
     check_registry_files,
     registry_records,
+    rejected_files,
     usable_registry_rows,
 )
 from quarterbook.sources.stored import StoredTable
-from quarterbook.sources.tables import stream_table, table_path, write_parquet
+from quarterbook.sources.tables import table_path, write_parquet
 from quarterbook.streaming.runner import run_stream
 
 # Beside its attributes, an entry remembers the row they came from, to be ranked against new rows.
@@ -39,10 +41,12 @@ def stream_consolidate_archives(
 
     def store_batch(files: DataFrame, _: int) -> None:
         session = files.sparkSession
-        empty = scan_folder(session, landing_dir).where(F.col("size") == 0)
-        ArchiveStore(session, folder).ingest(files.unionByName(empty))
+        if not is_packed(landing_dir):
+            # The stream does not see downloads that left no bytes, but they belong in the record.
+            files = files.unionByName(scan_folder(session, landing_dir).where(F.col("size") == 0))
+        ArchiveStore(session, folder).ingest(files)
 
-    arriving = watch_folder(spark, landing_dir, files_per_batch)
+    arriving = watch_archives(spark, landing_dir, files_per_batch)
     run_stream(arriving, store_batch, f"{folder}/_consolidated_lines.progress", every)
     files = totals_by(ArchiveStore(spark, folder).lines(), *PERIOD, "file_name")
     return files.groupBy(*PERIOD).agg(
@@ -53,6 +57,12 @@ def stream_consolidate_archives(
     )
 
 
+def _as_entries(downloaded: DataFrame) -> DataFrame:
+    rows = fill_defaults(canonicalize_keys(downloaded))
+    seen = rows.withColumns(dict.fromkeys(["first_seen", "last_seen"], F.col("snapshot_date")))
+    return conform_schema(seen, _ENTRIES)
+
+
 def newest_entries(entries: DataFrame) -> DataFrame:
     """Reduce entries to one per key. Neither their order nor repeats make a difference."""
     newest_first = F.struct(-F.unix_date("last_seen"), "file_name", "row_no", *ATTRIBUTES)
@@ -70,26 +80,26 @@ def stream_registry_upsert(
     output_dir: str | None = None,
     files_per_batch: int | None = None,
     every: str | None = None,
+    registry_dir: str | None = None,
 ) -> DataFrame:
     """Keep the dimension ``registered_insurers`` current from arriving registry downloads.
 
-    An old snapshot that arrives late never overwrites a newer one, and nobody is deleted. Files
-    that cannot be used are listed in ``rejected_downloads``.
+    Watches ``registry_dir`` if given, else the table ``registry_files``. An old snapshot that
+    arrives late never overwrites a newer one, and nobody is deleted. Files that cannot be used are
+    listed in ``rejected_downloads``.
     """
     folder = output_folder(spark, output_dir)
     dimension = StoredTable(spark, folder, "registered_insurers", _ENTRIES)
+    rejections = table_path(folder, "rejected_downloads")
 
     def store_batch(files: DataFrame, batch_id: int) -> None:
-        records = checkpoint(registry_records(files))
-        verdicts = check_registry_files(records)
-        write_parquet(
-            verdicts.where(F.col("status") != "ok").select("file_name", "status", "message"),
-            f"{table_path(folder, 'rejected_downloads')}/batch_id={batch_id}",
-        )
-        rows = fill_defaults(canonicalize_keys(usable_registry_rows(records, verdicts)))
-        seen = rows.withColumns(dict.fromkeys(["first_seen", "last_seen"], F.col("snapshot_date")))
-        dimension.replace(newest_entries(dimension.read().union(conform_schema(seen, _ENTRIES))))
-
-    arriving = stream_table(spark, data_dir, "registry_files", files_per_batch)
+        with materialized(registry_records(files)) as records:
+            rejected = rejected_files(check_registry_files(records))
+            write_parquet(rejected, f"{rejections}/batch_id={batch_id}")
+            arrived = _as_entries(usable_registry_rows(records, rejected))
+            dimension.replace(newest_entries(dimension.read().union(arrived)))
+
+    location = registry_dir or table_path(data_dir, "registry_files")
+    arriving = watch_downloads(spark, location, files_per_batch)
     run_stream(arriving, store_batch, f"{folder}/_{dimension.name}.progress", every)
     return dimension.read().drop("file_name", "row_no")

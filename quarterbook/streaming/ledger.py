@@ -3,14 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarterbook.functions.accounts import is_expense
 from quarterbook.functions.numbers import ratio, sum_or_zero
 from quarterbook.functions.periods import USUAL_LAG, filing_lag, in_periods, utc_date
-from quarterbook.operators.cleaning import canonicalize_keys, clean_expense_lines, clean_lines
+from quarterbook.operators.cleaning import canonicalize_keys, mark_expenses
 from quarterbook.operators.statements import LANDING
-from quarterbook.operators.warehouse import periods_in, quarterly_totals
+from quarterbook.operators.warehouse import expense_subtotals, periods_in
 from quarterbook.schemas import KEY, LINE_TEXT, PERIOD, STATEMENT, TOTAL, UNKNOWN
-from quarterbook.session import checkpoint, output_folder
+from quarterbook.scratch import materialized, output_folder
 from quarterbook.sources.stored import StoredTable
 from quarterbook.sources.tables import read_table, stream_table, write_parquet
 from quarterbook.streaming.runner import run_stream
@@ -80,23 +79,18 @@ def stream_current_statements(
     """
     folder = output_folder(spark, output_dir)
     table = StoredTable(spark, folder, "current_statements", _STATEMENTS, PERIOD)
-    lines = clean_lines(stream_table(spark, data_dir, "ledger_lines", files_per_batch))
-    landings = (
-        lines.withColumn("expense", is_expense())
-        .groupBy(*LANDING)
-        .agg(
-            F.count_if("expense").alias("lines"),
-            sum_or_zero(F.when(F.col("expense"), F.col("amount"))).alias("total"),
-        )
+    lines = mark_expenses(stream_table(spark, data_dir, "ledger_lines", files_per_batch))
+    landings = lines.groupBy(*LANDING).agg(
+        F.count_if("expense").alias("lines"), sum_or_zero("amount").alias("total")
     )
 
     def store_batch(batch: DataFrame, _: int) -> None:
-        changed = checkpoint(batch)
-        periods = periods_in(changed)
-        candidates = table.read().where(in_periods(periods)).unionByName(changed)
-        last = F.max(F.struct("landed_at", "lines", "total")).alias("last")
-        current = candidates.groupBy(*STATEMENT).agg(last).select(*STATEMENT, "last.*")
-        table.replace(current, periods)
+        with materialized(batch) as changed:
+            periods = periods_in(changed)
+            candidates = table.read().where(in_periods(periods)).unionByName(changed)
+            last = F.max(F.struct("landed_at", "lines", "total")).alias("last")
+            current = candidates.groupBy(*STATEMENT).agg(last).select(*STATEMENT, "last.*")
+            table.replace(current, periods)
 
     run_stream(landings, store_batch, f"{folder}/_{table.name}.progress", every, "update")
     return table.read()
@@ -104,7 +98,7 @@ def stream_current_statements(
 
 def add_to_state_totals(totals: DataFrame, ledger: DataFrame, insurers: DataFrame) -> DataFrame:
     """Add raw lines to totals by state and quarter, summing per insurer before the join."""
-    placed = quarterly_totals(clean_expense_lines(ledger)).join(insurers, KEY, "left")
+    placed = expense_subtotals(ledger, *PERIOD).join(insurers, KEY, "left")
     both = totals.unionByName(placed.fillna({"state": UNKNOWN["state"]}), allowMissingColumns=True)
     return both.groupBy(*PERIOD, "state").agg(
         F.sum("lines").alias("lines"),
@@ -157,14 +151,13 @@ def stream_distinct_lines(
     table = StoredTable(spark, folder, "distinct_lines", _DISTINCT_LINES, ["batch_id", *PERIOD])
 
     def store_batch(lines: DataFrame, batch_id: int) -> None:
-        new = lines.distinct()
+        new = canonicalize_keys(lines).distinct()
         if table.exists():
-            new = checkpoint(new)
             earlier = table.read().where(F.col("batch_id") < batch_id).drop("batch_id")
-            new = new.subtract(earlier.where(in_periods(periods_in(new))))
+            new = new.subtract(earlier.where(in_periods(periods_in(lines))))
         write_parquet(new, f"{table.path}/batch_id={batch_id}", PERIOD)
 
     arriving = stream_table(spark, data_dir, "ledger_lines", files_per_batch)
-    keyed = canonicalize_keys(arriving).select(*STATEMENT, *LINE_TEXT)
-    run_stream(keyed, store_batch, f"{folder}/_{table.name}.progress", every)
+    needed = arriving.select(*STATEMENT, *LINE_TEXT)
+    run_stream(needed, store_batch, f"{folder}/_{table.name}.progress", every)
     return table.read().drop("batch_id")

@@ -4,6 +4,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from quarterbook.session import overridden
+
+# By default Spark spends a task on looking up each new file of a batch, up to ten thousand.
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def run_stream(
     stream: DataFrame,
@@ -18,8 +23,10 @@ def run_stream(
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(store_batch).outputMode(output_mode).trigger(**trigger)
-    query = writer.start(checkpointLocation=progress_dir)
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+    spark = stream.sparkSession
+    with overridden(spark, {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}):
+        query = writer.start(checkpointLocation=progress_dir)
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()

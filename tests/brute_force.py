@@ -11,6 +11,7 @@ from html.parser import HTMLParser
 
 ATTRIBUTES = ("cnpj", "legal_name", "modality", "state")
 DEFAULTS = {"legal_name": "DESCONHECIDO", "modality": "Desconhecida", "state": "IND"}
+KEYWORDS = ("evento", "sinistro", "despesa")
 ALIASES = {
     "registry_id": "reg_ans registro_ans cd_operadora",
     "account": "cd_conta_contabil cd_conta conta",
@@ -124,7 +125,7 @@ def consolidated(files):
         | {"amount": amount(line["amount"])}
         for line in archive_lines(files)
         if not line["has_description"]
-        or any(word in (line["description"] or "").lower() for word in ("evento", "sinistro", "despesa"))
+        or any(word in (line["description"] or "").lower() for word in KEYWORDS)
     ]
 
 
@@ -180,7 +181,8 @@ def snapshots(files):
     for row in registry_rows(files):
         days[row["snapshot_date"]][key(row["registry_id"])].append(row)
     return {
-        day: {id_: rows for id_, rows in days[day].items() if id_ is not None} for day in sorted(days)
+        day: {id_: rows for id_, rows in days[day].items() if id_ is not None}
+        for day in sorted(days)
     }
 
 

@@ -1,25 +1,17 @@
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from quarterbook.session import build_session
-from tests.helpers import Stopped
+from quarterbook.session import overridden
+from tests.helpers import Stopped, local_session
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    settings = {
-        "spark.master": "local[*]",
-        "spark.driver.memory": "4g",
-        "spark.sql.shuffle.partitions": "8",
-        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
-        "spark.ui.showConsoleProgress": "false",
-    }
-    session = build_session("tests", settings)
-    session.sparkContext.setLogLevel("ERROR")
-    return session
+    return local_session(tmp_path_factory.mktemp("checkpoints"))
 
 
 @pytest.fixture(scope="session")
@@ -30,16 +22,8 @@ def test_data() -> Path:
 @pytest.fixture
 def configure(spark):
     """Change session settings for the length of one test."""
-    before = {}
-
-    def change(settings: dict[str, str]) -> None:
-        for name, value in settings.items():
-            before.setdefault(name, spark.conf.get(name))
-            spark.conf.set(name, value)
-
-    yield change
-    for name, value in before.items():
-        spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda settings: changes.enter_context(overridden(spark, settings))
 
 
 @pytest.fixture
@@ -55,26 +39,29 @@ def as_on_a_cluster(configure):
 
 @pytest.fixture
 def stop_at_write(monkeypatch):
-    """Make the n-th Parquet or CSV write from now on stop halfway, as a lost job would.
+    """Make the n-th write from now on, of those whose path holds ``named``, stop like a lost job.
 
     The write leaves its data files but no success marker. Later writes work again.
     """
-    countdown = [0]
+    countdown, watched = 0, ""
 
     def interruptible(write):
         def run(writer, path, *arguments, **options):
+            nonlocal countdown
             write(writer, path, *arguments, **options)
-            countdown[0] -= 1
-            if countdown[0] == 0:
-                (Path(path) / "_SUCCESS").unlink(missing_ok=True)
-                raise Stopped(path)
+            if watched in path:
+                countdown -= 1
+                if countdown == 0:
+                    (Path(path) / "_SUCCESS").unlink(missing_ok=True)
+                    raise Stopped(path)
 
         return run
 
     for name in ("parquet", "csv"):
         monkeypatch.setattr(DataFrameWriter, name, interruptible(getattr(DataFrameWriter, name)))
 
-    def arm(number: int) -> None:
-        countdown[0] = number
+    def arm(number: int = 1, named: str = "") -> None:
+        nonlocal countdown, watched
+        countdown, watched = number, named
 
     return arm

@@ -10,18 +10,34 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from quarterbook.plain_sql import plain_sql
 from quarterbook.schemas import TABLES
+from quarterbook.session import build_session
 
 
 class Stopped(Exception):
     """A job was stopped on purpose."""
 
 
+def local_session(checkpoint_dir: Path) -> SparkSession:
+    """A session that tries a failed task a second time, as a cluster would."""
+    settings = {
+        "spark.master": "local[*, 2]",
+        "spark.driver.memory": "4g",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.checkpoint.dir": str(checkpoint_dir),
+        "spark.ui.showConsoleProgress": "false",
+    }
+    session = build_session("tests", settings)
+    session.sparkContext.setLogLevel("ERROR")
+    return session
+
+
 def utc(text: str) -> datetime:
     return datetime.fromisoformat(text).replace(tzinfo=UTC)
 
@@ -45,7 +61,8 @@ def zipped(members: dict[str, str | bytes], compression: int = zipfile.ZIP_DEFLA
     buffer = io.BytesIO()
     with zipfile.ZipFile(buffer, "w", compression) as archive:
         for name, content in members.items():
-            archive.writestr(name, content.encode("latin-1") if isinstance(content, str) else content)
+            data = content.encode("latin-1") if isinstance(content, str) else content
+            archive.writestr(name, data)
     return buffer.getvalue()
 
 
@@ -68,7 +85,9 @@ def tuples(result: DataFrame, *columns: str) -> list[tuple]:
 
 
 def _nulls_first(values) -> list:
-    return [(value is not None, repr(value) if isinstance(value, list) else value) for value in values]
+    return [
+        (value is not None, repr(value) if isinstance(value, list) else value) for value in values
+    ]
 
 
 def _same(one, other) -> bool:

@@ -23,9 +23,9 @@ DESCRIPTIONS = [
     *["Receitas", "EVENT O", "", None],
 ]
 NAMES = [
-    *["ALFA SAÚDE LTDA", "Alfa Saúde Ltda", " alfa saúde ltda ", "ALFA SAUDE LTDA.", "ALFA SAUDE SA"],
+    *["ALFA SAÚDE LTDA", "Alfa Saúde Ltda", " alfa saúde ltda ", "ALFA SAUDE LTDA."],
     *["ALFA SAÚDE LTDA", "SA\nDE\r\nLTDA", "SA😀DE LTDA", "100% SUL_NORTE\\LESTE", "NA", "AB"],
-    *['BETA; "VIDA"', "DESCONHECIDO", "", "  ", "X" * 256, "X" * 255, "\0\"\r"],
+    *['BETA; "VIDA"', "DESCONHECIDO", "", "  ", "X" * 256, "X" * 255, "ALFA SAUDE SA", "\0\"\r"],
 ]
 TAX_IDS = [
     *["11222333000181", "11.222.333/0001-81", "11222333000171", "11222333000182", "01234567000195"],
@@ -34,9 +34,11 @@ TAX_IDS = [
 ]
 TERMS = [
     *[None, "", "%", "_", "___", "%_%", "a", "AL", "alfa", "saúde", "SAÚDE", "sa_de%ltda", "a%a%a"],
-    *["\\", "e\\l", "100%", ".", "(", "[a", " ", "x" * 256, "11222333", "0001-81", "ltda%1122", "zz"],
+    *["\\", "e\\l", "100%", ".", "(", "[a", " ", "x" * 256, "11222333", "0001-81"],
+    *["ltda%1122", "zz"],
 ]
-PAGING = [None, None, "1", "2", "3", "02", "999999999", "1000000000", "0", "-1", "", "um", " 1", "1\n"]
+USUAL_PAGING = [None, None, "1", "2", "3", "02"]
+PAGING = [*USUAL_PAGING * 2, "999999999", "1000000000", "0", "-1", "", "um", " 1", "1\n"]
 PERIODS = [(2023, 2), (2023, 3), (2023, 4), (2024, 1), (2024, 2), (2024, 3), (2025, 1)]
 LANDINGS = ["2023-12-31 23:59:59", "2024-01-01 00:00:00", "2024-10-01 01:00:00"]
 STATES = ["SP", "SP", "RJ", "sp", "IND", ""]
@@ -55,7 +57,8 @@ def write_odd_tables(data_dir: Path, seed: int) -> str:
 
     def line(line_id: int) -> tuple:
         delivery = (draw.randrange(3), utc(pick(LANDINGS)), *pick(PERIODS), pick(raw_keys))
-        return (line_id, *delivery, pick(ACCOUNTS), pick(DESCRIPTIONS), pick(AMOUNTS), pick(AMOUNTS))
+        text = (pick(ACCOUNTS), pick(DESCRIPTIONS), pick(AMOUNTS), pick(AMOUNTS))
+        return (line_id, *delivery, *text)
 
     lines = [line(line_id) for line_id in ids(1500)]
     add_rows(data_dir, "ledger_lines", lines)
@@ -79,7 +82,7 @@ def write_odd_tables(data_dir: Path, seed: int) -> str:
 
     def request(request_id: int) -> tuple:
         route = pick(["search"] * 6 + ["lookup", "lookup", "history", "statistics"])
-        asked = (pick(TERMS), pick(PAGING[:6] + PAGING), pick(PAGING[:6] + PAGING))
+        asked = (pick(TERMS), pick(PAGING), pick(PAGING))
         return (request_id, utc(pick(LANDINGS)), route, *asked, pick(KEYS + SPELLINGS + TAX_IDS))
 
     requests = [request(request_id) for request_id in ids(500)]

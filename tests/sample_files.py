@@ -51,7 +51,8 @@ def _scrambled_ledger(seed: int) -> str:
     draw = random.Random(seed)
     fields = [
         *["7", "1,00", "EVENTO", " despesa ", "", "NA", " NA", 'tubo de 5" sinistro', "\\", "\x85"],
-        *['""', '"NULL"', '"a;b"', '"EVENTO\r\n\r\nx"', '"diz ""evento"";"', '"\n"', '""""', '"a"b'],
+        *['""', '"NULL"', '"a;b"', '"EVENTO\r\n\r\nx"', '"diz ""evento"";"', '"\n"'],
+        *['""""', '"a"b'],
     ]
     records = [";".join(draw.choices(fields, k=draw.randint(0, 5))) for _ in range(300)]
     text = "".join(record + draw.choice(["\n", "\r\n", "\r"]) for record in records)

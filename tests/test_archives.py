@@ -12,7 +12,8 @@ from quarterbook.plans.ingest import file_reports, landing
 from quarterbook.sources.folders import StoredFile, scan_folder
 from quarterbook.sources.headers import LEDGER_COLUMNS
 from quarterbook.sources.ledger_archives import LEDGER_LAYOUT
-from quarterbook.sources.unpacking import file_blocks, parse_records, unpack
+from quarterbook.sources.records import parse_records
+from quarterbook.sources.unpacking import file_blocks, unpack
 from tests import brute_force
 from tests.helpers import add_rows, assert_same_rows, put_files, rows_of, table_rows, zipped
 from tests.sample_files import ARCHIVES, odd_archives
@@ -20,7 +21,9 @@ from tests.sample_files import ARCHIVES, odd_archives
 
 @pytest.fixture(scope="module", params=["sample", "odd"])
 def files(request, test_data):
-    return odd_archives() if request.param == "odd" else table_rows(test_data / "sf0.01", "archives")
+    if request.param == "odd":
+        return odd_archives()
+    return table_rows(test_data / "sf0.01", "archives")
 
 
 @pytest.fixture
@@ -34,11 +37,13 @@ def landing_dir(files, tmp_path):
 
 
 def test_raw_lines(spark, files, landing_dir):
-    assert_same_rows(landing.read_archive_lines(spark, landing_dir), brute_force.archive_lines(files))
+    lines = landing.read_archive_lines(spark, landing_dir)
+    assert_same_rows(lines, brute_force.archive_lines(files))
 
 
 def test_consolidated_lines(spark, files, landing_dir):
-    assert_same_rows(landing.consolidate_archives(spark, landing_dir), brute_force.consolidated(files))
+    lines = landing.consolidate_archives(spark, landing_dir)
+    assert_same_rows(lines, brute_force.consolidated(files))
 
 
 @pytest.mark.parametrize("from_folder", [False, True])
@@ -58,7 +63,8 @@ def test_ingest_report(spark, files, data_dir, landing_dir, from_folder):
                 "message": archive["status"] != "ok",
             }
         )
-    report = file_reports.archive_ingest_report(spark, data_dir, landing_dir if from_folder else None)
+    folder = landing_dir if from_folder else None
+    report = file_reports.archive_ingest_report(spark, data_dir, folder)
     assert_same_rows(report.withColumn("message", F.col("message").isNotNull()), expected)
 
 
@@ -73,12 +79,13 @@ def test_header_drift(spark, files, data_dir):
 
 
 def test_duplicates(spark, files, data_dir):
-    useful = [file for file in brute_force.open_archives(files) if brute_force.archive_lines([file])]
+    opened = brute_force.open_archives(files)
+    useful = [file for file in opened if brute_force.archive_lines([file])]
     useful.sort(key=lambda file: (file["landed_at"], file["file_name"]))
     expected = [
-        {"file_name": copy["file_name"], "original_name": first["file_name"], "copies": len(rest) + 1}
-        for _, (first, *rest) in brute_force.grouped(useful, "data")
-        for copy in rest
+        {"file_name": copy["file_name"], "original_name": same[0]["file_name"], "copies": len(same)}
+        for _, same in brute_force.grouped(useful, "data")
+        for copy in same[1:]
     ]
     assert expected
     assert_same_rows(file_reports.duplicate_archives(spark, data_dir), expected)

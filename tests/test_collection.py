@@ -1,6 +1,7 @@
 """Index pages, against the standard library's HTML parser. The pages here are made up."""
 
 import random
+from collections import defaultdict
 from datetime import date
 
 import pytest
@@ -8,6 +9,7 @@ import pytest
 from quarterbook.plans.ingest import collection
 from tests import brute_force
 from tests.helpers import add_rows, assert_same_rows, put_files, table_rows, tuples, utc
+from tests.sample_files import odd_archives
 
 SNIPPETS = [
     '<a href="a-4T2024.zip">x</a>',
@@ -94,12 +96,15 @@ def test_registry_link(spark, pages, data_dir):
         )
         link = next(fitting, None)
         zipped = link and link.endswith(".zip")
-        expected.append({"url": url, "page_id": page["page_id"], "file_url": link, "zipped": zipped})
+        expected.append(
+            {"url": url, "page_id": page["page_id"], "file_url": link, "zipped": zipped}
+        )
     assert_same_rows(collection.pick_registry_link(spark, data_dir), expected)
 
 
 def test_download_plan_and_its_reports(spark, pages, data_dir, tmp_path, test_data):
-    archives = [*table_rows(test_data / "sf0.01", "archives"), {"file_name": "2024_4T_a-4T2024.zip"}]
+    archives = table_rows(test_data / "sf0.01", "archives")
+    archives.append({"file_name": "2024_4T_a-4T2024.zip"})
     add_rows(tmp_path, "archives", archives)
     landed = {file["file_name"] for file in archives}
     offers, wanted = set(), set()
@@ -127,8 +132,30 @@ def test_a_rerun_leaves_out_files_that_have_landed(spark, tmp_path):
 
     def manifest(landed):
         landing_dir = put_files(tmp_path / "in", landed)
-        collection.plan_archive_downloads(spark, data_dir, data_dir, date(2025, 7, 1), 2, True, landing_dir)
+        collection.plan_archive_downloads(
+            spark, data_dir, data_dir, date(2025, 7, 1), 2, True, landing_dir
+        )
         return sorted(row["file_url"] for row in table_rows(tmp_path, "download_manifest"))
 
     assert manifest({}) == ["u/2025/2T2025.zip", "u/2025/3T2025.zip"]
     assert manifest({"2025_2T_2T2025.zip": b""}) == ["u/2025/3T2025.zip"]
+
+
+def test_useless_archives_are_planned_again(spark, pages, data_dir, tmp_path, test_data):
+    archives = table_rows(test_data / "sf0.01", "archives") + odd_archives()
+    archives.append({"file_name": "2024_4T_a-4T2024.zip", "content": b"<html>Not found"})
+    add_rows(tmp_path, "archives", archives)
+    addresses = defaultdict(list)
+    for page in pages:
+        year = page["url"].split("/")[-2]
+        for href in brute_force.links(page["html"]) if page["status"] == 200 else []:
+            if href.endswith(f"T{year}.zip"):
+                addresses[f"{year}_{href[-10]}T_{href}"].append(page["url"] + href)
+    expected = [
+        (file["file_name"], file["status"], min(addresses[file["file_name"]], default=None))
+        for file in brute_force.open_archives(archives)
+        if file["status"] in ("error", "no_member")
+    ]
+    assert any(address for *_, address in expected)
+    manifest = collection.plan_redownloads(spark, data_dir)
+    assert tuples(manifest, "file_name", "status", "file_url") == sorted(expected)

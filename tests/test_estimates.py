@@ -59,7 +59,7 @@ def test_quantiles_stand_near_their_place(spark, data_dir):
 def test_few_filers_are_counted_exactly(spark, data_dir):
     lines = [line for line in keyed_lines(data_dir) if line["code"]]
     expected = {
-        (group["code"], group.get("year"), group.get("quarter"), len(rows), len(grouped(rows, "key")))
+        (*map(group.get, ["code", "year", "quarter"]), len(rows), len(grouped(rows, "key")))
         for levels in (["year", "quarter"], ["year"], [])
         for group, rows in grouped(lines, "code", *levels)
     }
@@ -95,7 +95,8 @@ def test_forecasts_beat_last_years_total_on_a_held_out_quarter(spark, sample_dir
     expenses = read_table(spark, sample_dir, "expenses")
     period = F.col("year") * 4 + F.col("quarter")
     latest = expenses.agg(F.max(period)).first()[0]
-    blind = dict(tuples(forecast_totals(expenses.where(period < latest)), "registry_id", "forecast"))
+    earlier = expenses.where(period < latest)
+    blind = dict(tuples(forecast_totals(earlier), "registry_id", "forecast"))
     year_ago = expenses.where(period == latest - 4).groupBy("registry_id").sum("amount")
     naive = {key: float(total) for key, total in year_ago.collect() if (total or 0) > 0}
     result = [row for row in forecast_totals(expenses).collect() if row.registry_id in naive]
@@ -133,7 +134,8 @@ def test_modalities_are_predicted_well_and_without_the_own_label(spark, sample_d
 
     key, known, *prediction = min(labelled, key=lambda row: row[3])
     for label in (None, "made up", next(row[1] for row in labelled if row[1] != known)):
-        first = spark.createDataFrame([(-1, key, None, None, label, None, None, None)], registry.schema)
+        row = (-1, key, None, None, label, None, None, None)
+        first = spark.createDataFrame([row], registry.schema)
         relabelled = predict_modalities(ledger, registry.union(first))
         assert tuples(relabelled.where(F.col("registry_id") == key)) == [(key, label, *prediction)]
 

@@ -123,7 +123,8 @@ def test_registry_headers(spark):
     header = ["Data_Registro_ANS", "Registro ANS", "Nome_Fantasia", "RAZAO_SOCIAL", "uf_sede"]
     registry = spark.createDataFrame([("2020", "1", "Trade", "Legal", "SP")], header)
     assert tuples(map_registry_headers(registry)) == [("1", None, "Legal", None, None)]
-    fallback = cleaning.fill_defaults(map_registry_headers(registry.drop("RAZAO_SOCIAL")).drop("state"))
+    without_name = map_registry_headers(registry.drop("RAZAO_SOCIAL"))
+    fallback = cleaning.fill_defaults(without_name.drop("state"))
     assert tuples(fallback) == [("1", None, "Trade", "Desconhecida", "IND")]
     with pytest.raises(MissingInputError):
         map_registry_headers(registry.drop("Registro ANS"))

@@ -70,7 +70,7 @@ def test_the_archive_stream_stores_each_file_once(spark, tmp_path, stop_at_write
     archives, output_dir = odd_archives(), tmp_path / "out"
     stream_consolidate_archives(spark, land(tmp_path, archives[::2]), str(output_dir))
     landing_dir = land(tmp_path, archives[1::2])
-    stop_at_write(2)
+    stop_at_write(named="finished_files")
     with pytest.raises(StreamingQueryException):
         stream_consolidate_archives(spark, landing_dir, str(output_dir), files_per_batch=8)
     stream_consolidate_archives(spark, landing_dir, str(output_dir), files_per_batch=8)
@@ -83,7 +83,7 @@ def test_the_archive_stream_stores_each_file_once(spark, tmp_path, stop_at_write
     assert recorded == sorted((file["file_name"], file["status"]) for file in opened)
 
 
-@pytest.mark.parametrize("write", [1, 2])
+@pytest.mark.parametrize("write", [1, 2, 3])
 def test_each_run_adds_only_new_archives(spark, tmp_path, stop_at_write, write):
     archives, output_dir = odd_archives(), str(tmp_path / "out")
     ingest_new_archives(spark, land(tmp_path, archives[:5]), output_dir)

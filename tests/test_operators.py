@@ -21,15 +21,16 @@ def test_ranking_within_groups_of_very_different_size(spark):
     for group in sorted({group for group, _ in rows}):
         values = [value for owner, value in rows if owner == group]
         expected += [(group, value, len(values) - n, len(values)) for n, value in enumerate(values)]
-    ranked = rank_rows(spark.createDataFrame(rows, "owner int, value int"), [F.desc("value")], ["owner"])
-    assert tuples(ranked) == expected
+    table = spark.createDataFrame(rows, "owner int, value int")
+    assert tuples(rank_rows(table, [F.desc("value")], ["owner"])) == expected
 
 
 def test_running_total(spark):
     values = [(n * 7919) % 101 - 50 for n in range(3000)]
     rows = spark.createDataFrame(list(enumerate(values)), "id int, value int")
-    totals = tuples(running_total(rows, ["id"], "value"), "position", "running_total", "grand_total")
-    assert totals == [(n, total, sum(values)) for n, total in enumerate(accumulate(values), start=1)]
+    totals = running_total(rows, ["id"], "value")
+    expected = [(n, total, sum(values)) for n, total in enumerate(accumulate(values), start=1)]
+    assert tuples(totals, "position", "running_total", "grand_total") == expected
 
 
 def test_components_of_a_long_chain_a_large_star_and_cycles(spark):
@@ -61,7 +62,8 @@ def test_no_near_pair_is_missed_at_any_length(spark):
     def edited(word, edits):
         for _ in range(edits):
             place = draw.choice([0, len(word), draw.randint(0, len(word))])
-            word = word[:place] + draw.choice(["", draw.choice(letters)]) + word[place + draw.randrange(2) :]
+            inserted = draw.choice(["", draw.choice(letters)])
+            word = word[:place] + inserted + word[place + draw.randrange(2) :]
         return word
 
     lengths = [1, 2, 3, 12, *range(LONG_WORD - 1, LONG_WORD + 4), 120]

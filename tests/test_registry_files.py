@@ -10,7 +10,7 @@ from quarterbook.errors import MissingInputError
 from quarterbook.plans.ingest.file_reports import registry_file_report
 from quarterbook.plans.ingest.landing import load_registry_files
 from quarterbook.plans.reports.market import state_totals_as_of
-from quarterbook.plans.warehouse.derived import registry_history
+from quarterbook.plans.warehouse.derived import registry_changes, registry_history
 from quarterbook.streaming.files import stream_registry_upsert
 from tests import brute_force
 from tests.brute_force import ATTRIBUTES
@@ -77,6 +77,23 @@ def test_history(spark, files, data_dir):
     assert_same_rows(registry_history(spark, data_dir), expected)
 
 
+def test_changes(spark, files, data_dir):
+    days = brute_force.snapshots(files)
+    events, last_known, listed = [], {}, set()
+    for day, rows in days.items():
+        events += [(key, day, "left", []) for key in listed - set(rows)]
+        for key, (row, *_) in rows.items():
+            changed = [name for name in ATTRIBUTES if last_known.get(key, row)[name] != row[name]]
+            if key not in listed:
+                events.append((key, day, "returned" if key in last_known else "joined", changed))
+            elif changed:
+                events.append((key, day, "changed", changed))
+            last_known[key] = row
+        listed = set(rows)
+    expected = sorted(event for event in events if event[1] > min(days))
+    assert tuples(registry_changes(spark, data_dir)) == expected
+
+
 def test_totals_by_the_state_of_the_time(spark, files, data_dir, tmp_path, test_data):
     expenses = table_rows(test_data / "sf0.01", "expenses") + [
         {"id": -key * year * 4 - quarter, "registry_id": str(key), "year": year, "quarter": quarter}
@@ -120,6 +137,15 @@ def test_streamed_dimension_ignores_arrival_order(spark, files, tmp_path):
     assert sorted((file["file_name"], file["status"]) for file in reported) == rejected(files)
 
 
+def test_a_watched_folder_gives_the_same_dimension_as_a_table(spark, tmp_path):
+    files = odd_registry_files()
+    data_dir = add_rows(tmp_path, "registry_files", files)
+    dated = {f"{file['snapshot_date']}/{file['file_name']}": file["content"] for file in files}
+    folder = put_files(tmp_path / "in", dated)
+    watched = stream_registry_upsert(spark, data_dir, registry_dir=folder, files_per_batch=9)
+    assert tuples(watched) == tuples(stream_registry_upsert(spark, data_dir))
+
+
 @pytest.mark.parametrize(
     ("encoding", "names"),
     [
@@ -130,13 +156,14 @@ def test_streamed_dimension_ignores_arrival_order(spark, files, tmp_path):
     ],
 )
 def test_an_explicit_encoding_overrides_detection(spark, tmp_path, encoding, names):
-    folder = put_files(tmp_path, {"utf.csv": REGISTRY.encode(), "latin.csv": REGISTRY.encode("latin-1")})
+    downloads = {"utf.csv": REGISTRY.encode(), "latin.csv": REGISTRY.encode("latin-1")}
+    folder = put_files(tmp_path, downloads)
     rows = load_registry_files(spark, folder, encoding=encoding).where("row_no = 1")
     assert tuples(rows, "file_name", "legal_name") == names
 
 
 def test_a_file_outside_a_dated_folder_belongs_to_the_day_it_landed(spark, tmp_path):
-    folder = put_files(tmp_path, {"a.csv": REGISTRY.encode(), "2020-02-29/a.csv": REGISTRY.encode()})
+    folder = put_files(tmp_path, dict.fromkeys(["a.csv", "2020-02-29/a.csv"], REGISTRY.encode()))
     landed_on = datetime.fromtimestamp((tmp_path / "a.csv").stat().st_mtime, UTC).date()
     rows = load_registry_files(spark, folder).where("row_no = 1")
     assert tuples(rows, "snapshot_date") == [(date(2020, 2, 29),), (landed_on,)]

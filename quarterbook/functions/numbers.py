@@ -35,6 +35,12 @@ def _with_decimal_point(text: Column) -> Column:
     return F.replace(F.replace(text, F.lit(".")), F.lit(","), F.lit("."))
 
 
+def extract_int(text: Column, pattern: str, group: int = 1) -> Column:
+    """The digits that a group of ``pattern`` captures, as a number; null if there is no match."""
+    # A cast that fails costs an exception, even with try_cast, so it only sees the matches.
+    return F.when(text.rlike(pattern), F.regexp_extract(text, pattern, group).try_cast("int"))
+
+
 def canonical_key(text: Column) -> Column:
     """Spell a registry number in one way: ``003456``, ``3456.9`` and ``3.456e3`` give ``3456``.
 

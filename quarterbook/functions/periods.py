@@ -9,6 +9,8 @@ from operator import or_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from quarterbook.functions.numbers import extract_int
+
 Period = tuple[int, int]
 
 # A quarter is due in the quarter that follows it.
@@ -77,6 +79,6 @@ def utc_date(instant: Column) -> Column:
 def file_period(file_name: Column) -> dict[str, Column]:
     """``year`` and ``quarter`` of a name like ``2025_1T_x.zip`` or ``2025_Q1_x.zip``, or nulls."""
     return {
-        "year": F.regexp_extract(file_name, _FILE_PERIOD, 1).try_cast("int"),
-        "quarter": F.regexp_extract(file_name, _FILE_PERIOD, 2).try_cast("int"),
+        "year": extract_int(file_name, _FILE_PERIOD, 1),
+        "quarter": extract_int(file_name, _FILE_PERIOD, 2),
     }

@@ -1 +1,4 @@
-"""Functions from DataFrames to DataFrames. They read no folders and write no outputs."""
+"""Functions from DataFrames to DataFrames. They know no input or output folders.
+
+Most only build a plan. Those that need an intermediate result compute it when they are called.
+"""

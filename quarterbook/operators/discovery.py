@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.functions.markup import anchor_targets, decode_entities
+from quarterbook.functions.numbers import extract_int
 from quarterbook.functions.periods import Period, in_periods
 from quarterbook.operators.joins import join_skewed
 from quarterbook.operators.ranking import first_per_key
@@ -13,6 +14,7 @@ from quarterbook.schemas import PERIOD
 
 PARENT_LINK = "../"
 
+_ARCHIVE_LINK = r"([1-4])T(\d{4})\.zip\z"
 _REGISTRY_LINK = r"(?s)\A(?=.*(?i:relatorio|cadop)).*\.(?:csv|zip)\z"
 
 
@@ -53,7 +55,7 @@ def registry_links(pages: DataFrame) -> DataFrame:
 
 
 def _listed_year() -> Column:
-    return F.regexp_extract("url", r"/(\d{4})/\z", 1).try_cast("int")
+    return extract_int(F.col("url"), r"/(\d{4})/\z")
 
 
 def year_listings(pages: DataFrame, periods: Sequence[Period]) -> DataFrame:
@@ -63,11 +65,10 @@ def year_listings(pages: DataFrame, periods: Sequence[Period]) -> DataFrame:
 
 def offered_archives(links: DataFrame) -> DataFrame:
     """The distinct links of a year's listing that end in ``{quarter}T{year}.zip`` of that year."""
-    suffix = r"([1-4])T(\d{4})\.zip\z"
     dated = links.withColumns(
         {
-            "year": F.regexp_extract("href", suffix, 2).try_cast("int"),
-            "quarter": F.regexp_extract("href", suffix, 1).try_cast("int"),
+            "year": extract_int(F.col("href"), _ARCHIVE_LINK, 2),
+            "quarter": extract_int(F.col("href"), _ARCHIVE_LINK, 1),
         }
     )
     matching = dated.where(F.col("year") == _listed_year())

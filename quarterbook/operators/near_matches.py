@@ -64,7 +64,12 @@ def near_pairs(words: DataFrame) -> DataFrame:
     short = spread.where(F.length("word") <= LONG_WORD + MAX_DISTANCE)
     long = spread.where(F.length("word") > LONG_WORD)
     signed = _deletion_signatures(short).union(_letter_class_signatures(long))
-    met = signed.join(signed.withColumnRenamed("word", "other").hint("merge"), "signature")
+    # Renaming only after the join lets both sides share one shuffle.
+    met = (
+        signed.alias("one")
+        .join(signed.alias("two").hint("merge"), "signature")
+        .select("one.word", F.col("two.word").alias("other"))
+    )
     distance = F.levenshtein("word", "other", MAX_DISTANCE)
     near = met.where((F.col("word") < F.col("other")) & (distance > 0))
     return near.select("word", "other").distinct().withColumn("distance", distance)

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarterbook.operators.joins import join_skewed
-from quarterbook.scratch import checkpoint
+from quarterbook.scratch import checkpoint, materialize
 
 Order = Sequence[Column | str]
 
@@ -59,16 +59,23 @@ def rank_rows(rows: DataFrame, order: Order, within: Sequence[str] = ()) -> Data
     sort. ``order`` has to tell the rows of a group apart.
     """
     slices = _sorted_slices(rows, [*within, *order])
-    earlier, total = _carried_into_slice(slices, F.count("*"))
-    ranked = slices.select(*rows.columns, (earlier + F.col("_offset") + 1).alias("position"))
     if not within:
-        return ranked.withColumn("group_size", total.cast("bigint"))
-    groups = ranked.groupBy(*within).agg(
-        (F.min("position") - 1).alias("_before"), F.count("*").alias("group_size")
+        earlier, total = _carried_into_slice(slices, F.count("*"))
+        position = (earlier + F.col("_offset") + 1).alias("position")
+        return slices.select(*rows.columns, position, total.cast("bigint").alias("group_size"))
+
+    pieces = materialize(
+        slices.groupBy("_slice", *within).agg(
+            F.min("_offset").alias("_offset"), F.count("*").alias("_rows")
+        )
     )
-    return join_skewed(ranked, groups, within).select(
-        *rows.columns, (F.col("position") - F.col("_before")).alias("position"), "group_size"
+    earlier, _ = _carried_into_slice(pieces, F.sum("_rows"))
+    overall = earlier + F.col("_offset")
+    groups = pieces.groupBy(*within).agg(
+        F.min(overall).alias("_start"), F.sum("_rows").alias("group_size")
     )
+    position = (overall - F.col("_start") + 1).alias("position")
+    return join_skewed(slices, groups, within).select(*rows.columns, position, "group_size")
 
 
 def running_total(rows: DataFrame, order: Order, value: str) -> DataFrame:

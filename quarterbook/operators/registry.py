@@ -18,9 +18,14 @@ def first_registrations(registry: DataFrame) -> DataFrame:
 
 
 def latest_snapshot(downloaded: DataFrame) -> DataFrame:
-    """The newest day's downloads as one raw registry, whose ``row_no`` runs through all files."""
+    """The rows of the newest day's downloads."""
     newest = downloaded.select(F.max("snapshot_date")).scalar()
-    ranked = rank_rows(downloaded.where(F.col("snapshot_date") == newest), ["file_name", "row_no"])
+    return downloaded.where(F.col("snapshot_date") == newest)
+
+
+def as_one_registry(snapshot: DataFrame) -> DataFrame:
+    """One day's downloads as a raw registry, whose ``row_no`` runs through all their files."""
+    ranked = rank_rows(snapshot, ["file_name", "row_no"])
     return ranked.select(F.col("position").alias("row_no"), KEY, *ATTRIBUTES)
 
 

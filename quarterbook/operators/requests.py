@@ -16,6 +16,7 @@ from quarterbook.operators.joins import join_skewed
 from quarterbook.operators.ranking import first_per_key, rank_rows
 from quarterbook.operators.wildcard_join import wildcard_join
 from quarterbook.schemas import ATTRIBUTES, KEY, PERIOD
+from quarterbook.scratch import materialize
 
 _PAGE = ("term", "page", "page_size")
 
@@ -60,7 +61,7 @@ def near_miss_lookups(requests: DataFrame, insurers: DataFrame) -> DataFrame:
 def history_answers(requests: DataFrame, expenses: DataFrame) -> DataFrame:
     """The numbered lines, newest first, of each insurer whose history was asked for."""
     asked = _on_route(requests, "history").select(F.col("insurer_ref").alias(KEY))
-    lines = join_skewed(expenses, asked.distinct(), [KEY], "left_semi")
+    lines = join_skewed(expenses, materialize(asked.distinct()), [KEY], "left_semi")
     ranked = rank_rows(lines, newest_first(), [KEY])
     return ranked.select(KEY, "position", "id", *PERIOD, "amount")
 

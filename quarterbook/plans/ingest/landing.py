@@ -1,6 +1,7 @@
 """Reading the folders in which ledger archives and registry downloads land."""
 
 import logging
+from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from quarterbook.errors import MissingInputError
 from quarterbook.operators.archives import consolidate, ingest_report, sift_records
 from quarterbook.operators.cleaning import conform_schema
+from quarterbook.operators.registry import as_one_registry, latest_snapshot
 from quarterbook.schemas import CONSOLIDATED
 from quarterbook.scratch import checkpoint, materialize, output_folder
 from quarterbook.sources.deliveries import scan_archives, scan_downloads
@@ -79,6 +81,19 @@ def accept_downloads(files: DataFrame, folder: str, encoding: str | None = None)
     return usable_registry_rows(records, rejected)
 
 
+def newest_registry(files: DataFrame, folder: str, encoding: str | None = None) -> DataFrame:
+    """The last snapshot that has rows, as one raw registry.
+
+    Snapshots pile up, so the earlier ones are only opened if the newest is of no use.
+    """
+    newest_day = files.agg(F.max("snapshot_date")).first()[0]
+    with suppress(MissingInputError):
+        rows = accept_downloads(files.where(F.col("snapshot_date") == newest_day), folder, encoding)
+        if not rows.isEmpty():
+            return as_one_registry(rows)
+    return as_one_registry(latest_snapshot(accept_downloads(files, folder, encoding)))
+
+
 def load_registry_files(
     spark: SparkSession,
     registry_dir: str,

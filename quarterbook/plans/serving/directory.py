@@ -1,13 +1,20 @@
 """The insurer directory: one search, lookup or history at a time, or the whole list in pages."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quarterbook.operators import directory
 from quarterbook.schemas import KEY
 from quarterbook.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
+# Limited companies with "saúde" in their name, with or without the accent.
+DEFAULT_TERM = "sa_de%ltda"
+
 
-def search_insurers(spark: SparkSession, data_dir: str, term: str = "sa_de%ltda") -> DataFrame:
+def search_insurers(spark: SparkSession, data_dir: str, term: str = DEFAULT_TERM) -> DataFrame:
     """Find insurers whose name or tax id holds a term, in which ``%`` and ``_`` are wildcards."""
     return directory.filter_insurers(read_table(spark, data_dir, "insurers"), term)
 
@@ -31,4 +38,8 @@ def page_insurer_directory(
 ) -> DataFrame:
     """Lay out the insurers, or those that match ``term``, in pages; all of them or one ``page``."""
     listed = search_insurers(spark, data_dir, term).select(KEY, "cnpj", "legal_name", "state")
+    if page is not None:
+        # A page past the end has no rows to carry the figures.
+        figures = directory.page_metadata(listed, page, page_size).first()
+        log.info("Page %d of %d; %d insurers in all", page, figures.total_pages, figures.total)
     return directory.paginate(listed, [KEY], page, page_size)

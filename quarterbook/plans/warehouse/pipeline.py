@@ -9,9 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarterbook import storage
 from quarterbook.operators.dashboard import top_lines
-from quarterbook.operators.registry import latest_snapshot
 from quarterbook.operators.warehouse import quarterly_totals
-from quarterbook.plans.ingest.landing import accept_downloads, write_consolidated
+from quarterbook.plans.ingest.landing import newest_registry, write_consolidated
 from quarterbook.plans.warehouse import loading
 from quarterbook.schemas import ATTRIBUTES, ENRICHED, KEY, STATEMENT
 from quarterbook.scratch import materialized, output_folder
@@ -56,8 +55,7 @@ class Pipeline:
     def enrich(self) -> DataFrame:
         """Join the consolidated stage to the newest usable registry, and total it by name."""
         lines = loading.read_consolidated(self.spark, f"{self.folder}/consolidated")
-        downloaded = accept_downloads(self.downloads, self.folder, self.encoding)
-        with materialized(latest_snapshot(downloaded)) as registry:
+        with materialized(newest_registry(self.downloads, self.folder, self.encoding)) as registry:
             enriched = loading.write_enriched(lines, registry, self.folder)
             loading.write_summary(lines, registry, self.folder)
         return enriched

@@ -179,9 +179,9 @@ def test_every_statement_is_scored_once(spark, data_dir):
     assert list(scores) == sorted(scores, reverse=True) and 0 <= scores[-1] <= scores[0] < math.inf
 
 
-def test_planted_oddities_rank_first_and_a_market_wide_jump_does_not(spark):
+def audit_order(spark, planted):
+    """Score a made-up market that jumps as a whole in the last quarter, with planted factors."""
     draw, lines = random.Random(1), []
-    planted = {("7", 3, "41"): 4, ("21", 4, "31"): 0.3}
     for key in map(str, range(40)):
         size = draw.uniform(1e3, 1e7)
         for quarter in (1, 2, 3, 4):
@@ -192,7 +192,17 @@ def test_planted_oddities_rank_first_and_a_market_wide_jump_does_not(spark):
                 lines.append((*filed, account, None, None, amount))
     ledger = spark.createDataFrame(lines, TABLES["ledger_lines"])
     scored = score_statements(ledger, spark.createDataFrame([], TABLES["insurer_registry"]))
-    assert tuples(scored.where("position <= 2"), "registry_id", "quarter") == [("21", 4), ("7", 3)]
+    return [row[1:] for row in tuples(scored, "position", "registry_id", "quarter")]
+
+
+def test_planted_oddities_rank_first_and_a_market_wide_jump_does_not(spark):
+    order = audit_order(spark, {("7", 3, "41"): 4, ("21", 4, "31"): 0.3})
+    assert sorted(order[:2]) == [("21", 4), ("7", 3)]
+
+
+def test_an_empty_first_statement_is_not_held_against_the_next(spark):
+    order = audit_order(spark, {("7", 1, "31"): 0, ("21", 3, "41"): 2})
+    assert order[:2] == [("7", 1), ("21", 3)]
 
 
 @pytest.mark.parametrize(

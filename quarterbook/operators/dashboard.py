@@ -8,39 +8,44 @@ from quarterbook.operators.ranking import top_rows
 from quarterbook.operators.warehouse import (
     join_fact_dimension,
     latest_period,
+    merge_totals,
     quarterly_totals,
     totals_by,
 )
 from quarterbook.schemas import KEY, PERIOD, STATEMENT
+from quarterbook.scratch import checkpoint
 
 QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
-def _totals_by_attribute(expenses: DataFrame, insurers: DataFrame, attribute: str) -> DataFrame:
-    known = totals_by(expenses, KEY).join(insurers, KEY)
-    return known.groupBy(attribute).agg(
-        sum_money("total").alias("total"),
-        ratio(F.sum("total"), F.sum("amounts")).alias("mean_amount"),
+def insurer_totals(expenses: DataFrame) -> DataFrame:
+    """The fact added up per insurer: the ``totals`` that the figures and rankings start from."""
+    return totals_by(expenses, KEY)
+
+
+def _totals_by_attribute(totals: DataFrame, insurers: DataFrame, attribute: str) -> DataFrame:
+    return merge_totals(totals.join(insurers, KEY), attribute).select(
+        attribute, "total", ratio(F.col("total"), F.col("amounts")).alias("mean_amount")
     )
 
 
-def expense_kpis(expenses: DataFrame) -> DataFrame:
+def expense_kpis(totals: DataFrame) -> DataFrame:
     """One row: the ``grand_total`` and the ``line_mean`` of all amounts, zero if there are none."""
-    return totals_by(expenses).select(
+    return merge_totals(totals).select(
         or_zero("total").alias("grand_total"),
         F.coalesce(ratio(F.col("total"), F.col("amounts")), F.lit(0.0)).alias("line_mean"),
     )
 
 
-def top_by_total(expenses: DataFrame, insurers: DataFrame, count: int = 5) -> DataFrame:
+def top_by_total(totals: DataFrame, insurers: DataFrame, count: int = 5) -> DataFrame:
     """The names with the highest total. Insurers of one name count as one."""
-    names = _totals_by_attribute(expenses, insurers, "legal_name").select("legal_name", "total")
+    names = _totals_by_attribute(totals, insurers, "legal_name").select("legal_name", "total")
     return top_rows(names, [F.desc("total"), "legal_name"], count)
 
 
-def top_by_mean(expenses: DataFrame, insurers: DataFrame, count: int = 5) -> DataFrame:
+def top_by_mean(totals: DataFrame, insurers: DataFrame, count: int = 5) -> DataFrame:
     """The names with the highest mean amount per line. Insurers of one name count as one."""
-    names = _totals_by_attribute(expenses, insurers, "legal_name").drop("total")
+    names = _totals_by_attribute(totals, insurers, "legal_name").drop("total")
     return top_rows(names, [F.desc("mean_amount"), "legal_name"], count)
 
 
@@ -60,8 +65,9 @@ def top_lines(expenses: DataFrame, insurers: DataFrame, count: int = 3) -> DataF
 
 def headline_figures(expenses: DataFrame, insurers: DataFrame, count: int = 5) -> DataFrame:
     """The top names, each with the overall figures; a lone row at position 0 if there is none."""
-    ranking = top_by_total(expenses, insurers, count).agg(F.collect_list(F.struct("*")))
-    figures = expense_kpis(expenses).withColumns(
+    totals = checkpoint(insurer_totals(expenses))
+    ranking = top_by_total(totals, insurers, count).agg(F.collect_list(F.struct("*")))
+    figures = expense_kpis(totals).withColumns(
         {"insurer_count": insurers.agg(F.count("*")).scalar(), "ranking": ranking.scalar()}
     )
     return figures.select(
@@ -71,7 +77,8 @@ def headline_figures(expenses: DataFrame, insurers: DataFrame, count: int = 5) -
 
 def latest_year_state_ranking(expenses: DataFrame, insurers: DataFrame) -> DataFrame:
     """All states, ranked by their total in the latest year. The ranking sees a row per state."""
-    states = _totals_by_attribute(latest_period(expenses, "year"), insurers, "state")
+    totals = insurer_totals(latest_period(expenses, "year"))
+    states = _totals_by_attribute(totals, insurers, "state")
     position = F.row_number().over(Window.orderBy(F.desc("total"), "state"))
     return states.select("state", "total", position.alias("position"))
 

@@ -29,7 +29,7 @@ def top_lines_overall(spark: SparkSession, data_dir: str, count: int = 3) -> Dat
 def top_names_by_mean(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     """Rank insurer names by their mean amount per line."""
     expenses, insurers = read_tables(spark, data_dir, "expenses", "insurers")
-    return dashboard.top_by_mean(expenses, insurers, count)
+    return dashboard.top_by_mean(dashboard.insurer_totals(expenses), insurers, count)
 
 
 def latest_year_by_state(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from quarterbook.functions.periods import in_periods
 from quarterbook.operators.cleaning import clean_expense_lines, recent_quarters
 from quarterbook.operators.joins import join_skewed
 from quarterbook.operators.registry import merge_registry
-from quarterbook.operators.statements import LANDING, landing_spans
+from quarterbook.operators.statements import LANDING, incoming_statements
 from quarterbook.operators.warehouse import build_fact, periods_in, quarterly_totals
 from quarterbook.schemas import PERIOD, STATEMENT
 from quarterbook.scratch import checkpoint, materialize, materialized, output_folder
@@ -72,14 +72,12 @@ def merge_restated_statements(
     """
     ledger = read_table(spark, data_dir, "ledger_lines")
     fact = _seeded(stored_expenses(spark, output_folder(spark, output_dir)), data_dir)
-    delivered = landing_spans(ledger).select(*STATEMENT, F.col("last_landing").alias("landed_at"))
-    known = fact.read().select(*STATEMENT).distinct().withColumn("origin", F.lit("replaced"))
-    compared = delivered.join(known, list(STATEMENT), "left")
-    statements = materialize(compared.fillna({"origin": "inserted"}))
-    periods = periods_in(statements)
+    periods = periods_in(ledger)
+    affected = fact.read().where(in_periods(periods))
+    statements = materialize(incoming_statements(ledger, affected))
 
     lines = join_skewed(clean_expense_lines(ledger), statements, LANDING, "left_semi")
-    kept = join_skewed(fact.read().where(in_periods(periods)), statements, STATEMENT, "left_anti")
+    kept = join_skewed(affected, statements, STATEMENT, "left_anti")
     fact.replace(build_fact(lines, above=_highest_id(fact.read())).unionByName(kept), periods)
 
     merged = quarterly_totals(fact.read()).join(statements, list(STATEMENT), "left")

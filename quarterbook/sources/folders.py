@@ -31,7 +31,11 @@ _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
 class StoredFile(io.RawIOBase):
-    """A file whose read failures cannot be taken for damage to its content."""
+    """A file whose read failures cannot be taken for damage to its content.
+
+    ``zipfile`` reports an ``OSError`` of the storage as a bad archive, which would get a sound
+    archive skipped for good. So such failures are raised as :class:`StorageError`.
+    """
 
     def __init__(self, file: pa.NativeFile):
         self._file = file

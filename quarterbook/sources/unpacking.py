@@ -1,7 +1,7 @@
 """From delivered files, plain or zipped, to blocks of whole records.
 
 A ZIP member can only be inflated from its start, so the task that opens a file does no more than
-verify it and cut it into blocks. Other tasks parse those. No file is ever unpacked into memory.
+verify it and cut it into blocks. Other tasks parse those. A large file is never held whole.
 """
 
 import codecs

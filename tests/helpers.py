@@ -48,7 +48,8 @@ def add_rows(data_dir: Path, name: str, rows: list) -> str:
     records = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
     folder = data_dir / f"{name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(records, schema), folder / f"{uuid.uuid4().hex}.parquet")
+    pq.write_table(pa.Table.from_pylist(records, schema), folder / "_unfinished")
+    (folder / "_unfinished").rename(folder / f"{uuid.uuid4().hex}.parquet")
     return str(data_dir)
 
 
@@ -74,6 +75,10 @@ def put_files(folder: Path, files: dict[str, bytes]) -> str:
     return str(folder)
 
 
+def physical_plan(result: DataFrame) -> str:
+    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def rows_of(result: DataFrame) -> list[dict]:
     return result.toArrow().to_pylist()
 

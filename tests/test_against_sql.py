@@ -1,11 +1,13 @@
 """Every job that has plain SQL returns what the SQL returns."""
 
+import re
+
 import pytest
 
 from quarterbook.cli import JOBS
 from quarterbook.plain_sql import has_plain_sql
 from quarterbook.schemas import TABLES
-from tests.helpers import add_rows, assert_matches_sql
+from tests.helpers import add_rows, assert_matches_sql, physical_plan
 from tests.odd_tables import write_odd_tables
 
 pytestmark = pytest.mark.parametrize("job", [job for job in JOBS if has_plain_sql(job.__name__)])
@@ -31,7 +33,9 @@ def test_sample_data(spark, test_data, job):
 
 def test_odd_rows_spread_over_partitions(spark, odd_dir, as_on_a_cluster, configure, job):
     configure({"spark.sql.session.timeZone": "America/Sao_Paulo"})
-    assert_matches_sql(job(spark, odd_dir), odd_dir, job.__name__)
+    result = job(spark, odd_dir)
+    assert_matches_sql(result, odd_dir, job.__name__)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(result))
 
 
 def test_empty_tables(spark, empty_dir, job):

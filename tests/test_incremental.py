@@ -1,6 +1,9 @@
 """Streams and incremental loads give the same result for any batching, order and stop."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
+from datetime import date
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -17,6 +20,7 @@ from tests.helpers import (
     put_files,
     table_rows,
     tuples,
+    utc,
 )
 from tests.odd_tables import write_odd_tables
 from tests.sample_files import ARCHIVES, odd_archives
@@ -66,6 +70,30 @@ def test_ledger_streams_survive_stops_and_replays(spark, tmp_path, stop_at_write
     assert_matches_sql(run(), data_dir, stream.__name__)
 
 
+def test_a_running_stream_takes_up_new_files(spark, tmp_path):
+    def deliver(line_id):
+        return add_rows(tmp_path, "ledger_lines", [(line_id, 1, utc("2025-01-05"), 2024, line_id)])
+
+    def wait_for_batch(number):
+        deadline = time.monotonic() + 120
+        while not (tmp_path / f"_daily_arrivals.progress/commits/{number}").exists():
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.1)
+
+    data_dir = deliver(4)
+    with ThreadPoolExecutor() as pool:
+        job = ledger.stream_late_arrivals
+        running = pool.submit(job, spark, data_dir, data_dir, every="1 second")
+        try:
+            wait_for_batch(0)
+            deliver(1)
+            wait_for_batch(1)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert tuples(running.result()) == [(date(2025, 1, 5), 2, 1, 4)]
+
+
 def test_the_archive_stream_stores_each_file_once(spark, tmp_path, stop_at_write):
     archives, output_dir = odd_archives(), tmp_path / "out"
     stream_consolidate_archives(spark, land(tmp_path, archives[::2]), str(output_dir))

@@ -17,6 +17,7 @@ from quarterbook.plans.reports import dashboard
 from quarterbook.schemas import EXPENSES, KEY
 from quarterbook.scratch import checkpoint, materialize
 from quarterbook.sources.stored import stored_expenses
+from tests.helpers import physical_plan
 
 ROWS = 300_000
 
@@ -24,7 +25,7 @@ ROWS = 300_000
 def final_plan(result):
     """The plan as it ran, after adaptive execution has had its say."""
     result.collect()
-    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return physical_plan(result)
 
 
 def largest_share(result):

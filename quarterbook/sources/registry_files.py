@@ -1,7 +1,5 @@
 """Downloads of the insurer registry: plain or zipped, UTF-8 or Latin-1, with varying headers."""
 
-import codecs
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,8 +20,6 @@ def _is_registry_member(name: str) -> bool:
 
 def registry_records(files: DataFrame, encoding: str | None = None) -> DataFrame:
     """One row per record of the downloads. An ``encoding`` overrides the one detected per file."""
-    if encoding:
-        codecs.lookup(encoding)
     blocks = unpack(files, FileLayout(_is_registry_member, registry_targets, encoding))
     missing = F.array_except(F.lit(list(REGISTRY_COLUMNS)), "targets")
     described = blocks.withColumn("missing_columns", missing)

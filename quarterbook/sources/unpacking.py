@@ -80,6 +80,12 @@ class FileLayout:
     header_only: bool = False
     block_bytes: int = BLOCK_BYTES
 
+    def __post_init__(self):
+        try:
+            codecs.lookup(self.encoding or UTF_8)
+        except LookupError:
+            raise ValueError(f"There is no encoding {self.encoding!r}") from None
+
 
 def _codec(encoding: str) -> str:
     """The codec of an encoding. That of UTF-8 drops a byte-order mark."""

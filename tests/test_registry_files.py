@@ -162,6 +162,11 @@ def test_an_explicit_encoding_overrides_detection(spark, tmp_path, encoding, nam
     assert tuples(rows, "file_name", "legal_name") == names
 
 
+def test_an_unknown_encoding_is_rejected(spark, tmp_path):
+    with pytest.raises(ValueError, match="no encoding"):
+        load_registry_files(spark, put_files(tmp_path, {"a.csv": b""}), encoding="latin-99")
+
+
 def test_a_file_outside_a_dated_folder_belongs_to_the_day_it_landed(spark, tmp_path):
     folder = put_files(tmp_path, dict.fromkeys(["a.csv", "2020-02-29/a.csv"], REGISTRY.encode()))
     landed_on = datetime.fromtimestamp((tmp_path / "a.csv").stat().st_mtime, UTC).date()

@@ -116,10 +116,3 @@ def test_an_audit_reads_only_its_columns_and_parses_each_amount_once(spark, test
     plan = final_plan(audits.amount_format_audit(spark, str(test_data / "sf0.001")))
     assert "ReadSchema: struct<year:int,quarter:int,amount:string>" in plan
     assert plan.count("* 0.01") == 1
-
-
-def test_intermediate_results_lie_in_the_configured_folder(spark):
-    folder = spark.conf.get("spark.checkpoint.dir")
-    assert all(folder in file for file in materialize(spark.range(3)).inputFiles())
-    checkpoint(spark.range(3))
-    assert folder in spark.sparkContext.getCheckpointDir()

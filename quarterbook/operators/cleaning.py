@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quarterbook.functions.accounts import EXPENSE_KEYWORDS, is_expense, mentions
+from quarterbook.functions.accounts import EXPENSE_KEYWORDS, account_code, is_expense, mentions
 from quarterbook.functions.numbers import canonical_key, parse_amount
 from quarterbook.functions.periods import in_periods, recent_periods
 from quarterbook.functions.tax_ids import cnpj_digits, cnpj_verdict
@@ -39,6 +39,11 @@ def canonicalize_keys(rows: DataFrame) -> DataFrame:
     return compute_once(rows, KEY, canonical_key(F.col(KEY))).where(F.col(KEY).isNotNull())
 
 
+def with_account_codes(lines: DataFrame) -> DataFrame:
+    """Take the padding off every ``account``, and drop the lines that have none."""
+    return lines.withColumn("account", account_code()).dropna(subset="account")
+
+
 def clean_lines(ledger: DataFrame) -> DataFrame:
     """The raw ledger's lines that have a key, with the key and the closing amount typed."""
     return parse_amounts(canonicalize_keys(ledger))

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarterbook.functions.numbers import ratio, sum_or_zero
+from quarterbook.functions.numbers import or_zero, ratio, sum_or_zero
 from quarterbook.functions.periods import USUAL_LAG, filing_lag, in_periods, utc_date
 from quarterbook.operators.cleaning import canonicalize_keys, mark_expenses
 from quarterbook.operators.statements import LANDING
-from quarterbook.operators.warehouse import expense_subtotals, periods_in
+from quarterbook.operators.warehouse import expense_subtotals, merge_totals, periods_in
 from quarterbook.schemas import KEY, LINE_TEXT, PERIOD, STATEMENT, TOTAL, UNKNOWN
 from quarterbook.scratch import materialized, output_folder
 from quarterbook.sources.stored import StoredTable
@@ -100,12 +100,9 @@ def add_to_state_totals(totals: DataFrame, ledger: DataFrame, insurers: DataFram
     """Add raw lines to totals by state and quarter, summing per insurer before the join."""
     placed = expense_subtotals(ledger, *PERIOD).join(insurers, KEY, "left")
     both = totals.unionByName(placed.fillna({"state": UNKNOWN["state"]}), allowMissingColumns=True)
-    return both.groupBy(*PERIOD, "state").agg(
-        F.sum("lines").alias("lines"),
-        F.sum("amounts").alias("amounts"),
-        sum_or_zero("total").alias("total"),
-        F.coalesce(ratio(F.sum("total"), F.sum("amounts")), F.lit(0.0)).alias("line_mean"),
-    )
+    mean = F.coalesce(ratio(F.col("total"), F.col("amounts")), F.lit(0.0))
+    added = merge_totals(both, *PERIOD, "state")
+    return added.withColumns({"total": or_zero("total"), "line_mean": mean})
 
 
 def stream_state_totals(

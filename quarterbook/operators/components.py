@@ -21,17 +21,22 @@ from quarterbook.scratch import checkpoint
 EDGES_IN_MEMORY = 1_000_000
 
 
+def unite(root: np.ndarray, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Add edges to a forest held as an array, in which every index points straight at its root."""
+    while not np.array_equal(root[ones], root[others]):
+        low, high = np.sort([root[ones], root[others]], axis=0)
+        np.minimum.at(root, high, low)
+        while not np.array_equal(root, root[root]):
+            root = root[root]
+    return root
+
+
 def _collapse(edges: pa.Table) -> pa.RecordBatch:
     """Point each node at the smallest node that these edges connect it with."""
     ends = pa.chunked_array(edges["node"].chunks + edges["parent"].chunks)
     names = ends.unique().sort()
     nodes, parents = pc.index_in(ends, names).to_numpy().reshape(2, -1)
-    root = np.arange(len(names))
-    while not np.array_equal(root[nodes], root[parents]):
-        low, high = np.sort([root[nodes], root[parents]], axis=0)
-        np.minimum.at(root, high, low)
-        while not np.array_equal(root, root[root]):
-            root = root[root]
+    root = unite(np.arange(len(names)), nodes, parents)
     members = np.flatnonzero(root != np.arange(len(names)))
     return pa.record_batch({"node": names.take(members), "parent": names.take(root[members])})
 

@@ -1,13 +1,27 @@
-"""The equi-join to use wherever one key may hold a large share of the rows."""
+"""Equi-joins for wherever one key may hold a large share of the rows."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarterbook.scratch import materialize
+from quarterbook.session import shuffle_tasks
+
+BROADCAST_ROWS = 500_000
+ROWS_PER_SALT = 256
+
 _KEY_BIT = "_key_bit"
 
 
+def broadcast_if_few(stored: DataFrame) -> DataFrame:
+    """Count stored rows of a few short columns, and broadcast them if they are few.
+
+    The other side of the join then stays where it is. Beyond the limit, the join shuffles.
+    """
+    return F.broadcast(stored) if stored.count() <= BROADCAST_ROWS else stored
+
+
 def join_skewed(
     rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -21,3 +35,23 @@ def join_skewed(
     key_bit = F.xxhash64(*on) < 0
     left, right = rows.withColumn(_KEY_BIT, key_bit), other.withColumn(_KEY_BIT, key_bit)
     return left.join(right, [*on, _KEY_BIT], how).drop(_KEY_BIT)
+
+
+def join_multiplying(rows: DataFrame, other: DataFrame, on: str, least: int = 1) -> DataFrame:
+    """Inner join for keys that are frequent on both sides. ``rows`` is read twice.
+
+    Adaptive execution goes by the size of the inputs and overlooks such a key. So its ``rows``
+    are dealt into as many salted parts as their number calls for, and each part meets all of the
+    key's ``other`` rows in a task of its own. Keys with fewer than ``least`` rows are left out.
+    """
+    counts = rows.groupBy(on).count().where(F.col("count") >= least)
+    salts = materialize(counts.select(on, F.ceil(F.col("count") / ROWS_PER_SALT).alias("_salts")))
+    own = F.pmod(F.xxhash64(*rows.columns), "_salts")
+    every = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
+    left, right = (
+        join_skewed(side, salts, [on])
+        .select(*side.columns, salt.alias("_salt"))
+        .repartition(shuffle_tasks(rows.sparkSession), on, "_salt")
+        for side, salt in ((rows, own), (other, every))
+    )
+    return left.join(right.hint("merge"), [on, "_salt"]).drop("_salt")

@@ -20,6 +20,15 @@ def build_session(name: str, settings: dict[str, str] | None = None) -> SparkSes
     return SparkSession.builder.appName(name).config(map=SETTINGS | (settings or {})).getOrCreate()
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions.
+
+    Spark merges partitions by their bytes unless their number is stated. Steps that make much
+    work out of few bytes state this one.
+    """
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""

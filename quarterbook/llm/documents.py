@@ -3,11 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarterbook.operators.joins import join_skewed
+from quarterbook.operators.joins import broadcast_if_few, join_skewed
 from quarterbook.scratch import materialize
 
-BROADCAST_ROWS = 500_000
-
 
 def text_of(column: str) -> Column:
     """A text column with null read as empty."""
@@ -30,12 +28,8 @@ def identity_key() -> Column:
 
 
 def lookup_table(rows: DataFrame) -> DataFrame:
-    """Store and count rows of a few fixed-width columns, and broadcast them if they are few.
-
-    Texts joined to a broadcast table stay where they are. Beyond the limit the join shuffles.
-    """
-    stored = materialize(rows)
-    return F.broadcast(stored) if stored.count() <= BROADCAST_ROWS else stored
+    """Store short rows for a join, so that texts joined to a few of them need not move."""
+    return broadcast_if_few(materialize(rows))
 
 
 def kept_rows(docs: DataFrame, verdicts: DataFrame, id_col: str, text_col: str) -> DataFrame:

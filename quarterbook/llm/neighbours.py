@@ -10,6 +10,7 @@ from quarterbook.llm.documents import lookup_table
 from quarterbook.operators.joins import join_skewed
 from quarterbook.operators.ranking import top_per_group
 from quarterbook.scratch import materialize
+from quarterbook.session import shuffle_tasks
 
 _FOUND = "query_id bigint, vec_id bigint, distance double"
 
@@ -85,14 +86,12 @@ def nearest_neighbours(
         _parts(asked, block_size, "blocks").join(_parts(stored, shard_size, "shards"), "dimensions")
     )
     tile = ["dimensions", "block", "shard"]
-    # With a stated number, Spark does not merge partitions that are small but take long.
-    tasks = int(corpus.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def tiles(rows: DataFrame, block: Column, shard: Column) -> DataFrame:
         placed = join_skewed(rows, layout, ["dimensions"]).select(
             "dimensions", block.alias("block"), shard.alias("shard"), "id", "vector"
         )
-        return placed.repartition(tasks, *tile)
+        return placed.repartition(shuffle_tasks(rows.sparkSession), *tile)
 
     blocks = tiles(asked, _own("blocks"), _every("shards")).groupBy(*tile)
     shards = tiles(stored, _every("blocks"), _own("shards")).groupBy(*tile)

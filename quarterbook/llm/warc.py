@@ -21,6 +21,7 @@ from quarterbook.llm import warc_format
 from quarterbook.llm.documents import lookup_table, text_of
 from quarterbook.operators.joins import join_skewed
 from quarterbook.scratch import materialize
+from quarterbook.session import shuffle_tasks
 from quarterbook.sources.folders import FileSystems
 
 _DESCRIPTION = {
@@ -196,10 +197,9 @@ def read_records(
 
     stripe = F.floor(F.col("offset") / stripe_bytes).alias("stripe")
     ranges = selection.select("file", stripe, "offset", "length", "url", "payload_digest")
-    # With a stated number, Spark does not merge partitions for the small size of their entries.
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    dealt = ranges.repartition(tasks, "file", "stripe").sortWithinPartitions("file", "offset")
-    return dealt.mapInArrow(read, from_arrow_schema(_RECORDS))
+    dealt = ranges.repartition(shuffle_tasks(spark), "file", "stripe")
+    in_order = dealt.sortWithinPartitions("file", "offset")
+    return in_order.mapInArrow(read, from_arrow_schema(_RECORDS))
 
 
 def with_originals(selection: DataFrame, index: DataFrame) -> DataFrame:

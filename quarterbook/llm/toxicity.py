@@ -10,7 +10,7 @@ import math
 import re
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +22,7 @@ from quarterbook.llm.documents import decodable_text
 from quarterbook.llm.segments import Segment, maximal_segments
 
 WORD = re.compile(r"\w+")
-STEM_LETTERS = 4
-_CACHED_WORDS = 1 << 16
+STEM_LENGTHS = (7, 6, 5, 4, 3)
 
 _PASSAGE = pa.struct(
     {"start": pa.int32(), "end": pa.int32(), "log_odds": pa.float64(), "p_value": pa.float64()}
@@ -31,9 +30,9 @@ _PASSAGE = pa.struct(
 _JUDGEMENT = pa.struct({"score": pa.float64(), "passages": pa.list_(_PASSAGE)})
 
 
-def stem_of(word: str) -> str:
-    """The token that speaks for a word which training did not see, such as a new inflection."""
-    return f"{word[:STEM_LETTERS]}*"
+def stems_of(word: str) -> list[str]:
+    """The tokens, longest first, that speak for an unknown word such as a new inflection."""
+    return [f"{word[:length]}*" for length in STEM_LENGTHS if length < len(word)]
 
 
 @dataclass(frozen=True)
@@ -46,13 +45,19 @@ class Lexicon:
     def word_score(self, word: str) -> float:
         """The log-odds of a word in any letter case."""
         word = word.lower()
-        return self.log_odds.get(word, self.log_odds.get(stem_of(word), self.other))
+        if word[: STEM_LENGTHS[-1]] not in self._openings:
+            return self.other
+        known = (token for token in (word, *stems_of(word)) if token in self.log_odds)
+        return self.log_odds.get(next(known, None), self.other)
+
+    @cached_property
+    def _openings(self) -> set[str]:
+        return {token[: STEM_LENGTHS[-1]] for token in self.log_odds}
 
     def scan(self, texts: Iterable[str]) -> Iterator[tuple[str, int, list[Segment]]]:
         """Each text with its number of words and all its maximal segments."""
-        word_score = lru_cache(_CACHED_WORDS)(self.word_score)
         for text in texts:
-            scores = np.fromiter(map(word_score, WORD.findall(text)), float)
+            scores = np.fromiter(map(self.word_score, WORD.findall(text)), float)
             yield text, len(scores), maximal_segments(scores)
 
 
@@ -75,9 +80,9 @@ class ChanceSegments:
         return surprise >= -math.log(self.significance)
 
     def evidence(self, scores: Sequence[float], words: int) -> float:
-        """The joint surprise of the best and all other significant segments, on a log scale."""
+        """The joint surprise of the best and all other significant segments."""
         surprises = sorted((self.surprise(score, words) for score in scores), reverse=True)
-        return math.log1p(sum(surprises[:1]) + sum(filter(self.is_significant, surprises[1:])))
+        return sum(surprises[:1]) + sum(filter(self.is_significant, surprises[1:]))
 
 
 @dataclass(frozen=True)

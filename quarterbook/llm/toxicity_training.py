@@ -19,30 +19,33 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from quarterbook.llm.documents import decodable_text
 from quarterbook.llm.simhash import shingle_hashes
 from quarterbook.llm.toxicity import (
-    STEM_LETTERS,
+    STEM_LENGTHS,
     WORD,
     ChanceSegments,
     Lexicon,
     ToxicityModel,
-    stem_of,
+    stems_of,
 )
 from quarterbook.scratch import materialize
 
 FOLDS = 4
 # Lexicon number n leaves out fold n, so the last one leaves out nothing.
 _LEXICONS = range(FOLDS + 1)
+_KINDS = ("toxic", "clean")
 
 # A token is telling if it passes a G-test at about p = 0.0001 and is several times likelier in
 # toxic text. The rest would only add noise, and is pooled into one "other" token.
 MIN_G_STATISTIC = 15.0
 MIN_ODDS_RATIO = 4.0
-# Pseudo-counts per token of the Dirichlet prior, which is centred on the word's stem if that is
-# telling, and else on the corpus.
+# Pseudo-counts per token of the Dirichlet prior, which is centred on the token's longest
+# telling stem, or else on the corpus.
 PRIOR_COUNTS = 2.0
+# Toward the counts of its stems, a word counts for so many texts at most.
+TEXTS_PER_WORD = 2
 # Ordinary words must cost something, or a passage would never end.
 MIN_WORD_COST = 0.005
 # Intercept and slope of the logistic curve where there are no examples, and the pull toward them.
-PRIOR_CURVE = (-4.0, 2.0)
+PRIOR_CURVE = (-4.0, 0.5)
 PRIOR_CURVE_WEIGHT = 0.1
 
 _MIN_HASH_FACTORS = np.random.default_rng(0).integers(0, 1 << 64, (4, 2), np.uint64) | np.uint64(1)
@@ -93,51 +96,74 @@ def _texts_by_class(batch: pa.RecordBatch) -> Iterator[tuple[int, bool, list[str
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count each word and stem once per text that holds it."""
+    """Count each word once per text that holds it."""
     for batch in batches:
         for fold, toxic, texts in _texts_by_class(batch):
             counts = Counter()
             for text in texts:
-                words = set(map(str.lower, WORD.findall(text)))
-                counts.update(words | set(map(stem_of, words)))
+                counts.update(set(map(str.lower, WORD.findall(text))))
             if counts:
                 columns = {"fold": [fold] * len(counts), "toxic": [toxic] * len(counts)}
                 yield pa.record_batch(columns | {"token": list(counts), "n": list(counts.values())})
 
 
-def _token_counts(sample: DataFrame) -> DataFrame:
-    """For each ``lexicon`` and ``token``, the number of ``toxic`` and ``clean`` texts with it."""
+def _word_counts(sample: DataFrame) -> DataFrame:
+    """For each word, the ``toxic`` and the ``clean`` texts that hold it: a count per lexicon."""
     counted = sample.mapInArrow(_count_tokens, "fold bigint, toxic boolean, token string, n bigint")
 
     def per_lexicon(label: Column) -> Column:
         seen = (F.when(label & (F.col("fold") != n), F.col("n")).otherwise(0) for n in _LEXICONS)
         return F.array(*map(F.sum, seen))
 
-    totals = counted.groupBy("token").agg(
-        per_lexicon(F.col("toxic")).alias("toxic"), per_lexicon(~F.col("toxic")).alias("clean")
+    return materialize(
+        counted.groupBy("token").agg(
+            per_lexicon(F.col("toxic")).alias("toxic"), per_lexicon(~F.col("toxic")).alias("clean")
+        )
     )
-    pairs = F.posexplode(F.arrays_zip("toxic", "clean")).alias("lexicon", "texts")
-    return materialize(totals).select("token", pairs).select("lexicon", "token", "texts.*")
 
 
-def _telling_tokens(counts: DataFrame, toxic_shares: list[float], max_tokens: int) -> list[Row]:
-    """The tokens that point to toxic text, and all words of such stems, harmless ones too."""
+def _with_stems(words: DataFrame) -> DataFrame:
+    """Each word once for each ``stem`` that :func:`stems_of` gives."""
+    lengths = words.withColumn("letters", F.explode(F.lit(list(STEM_LENGTHS))))
+    stem = F.concat(F.left("token", "letters"), F.lit("*")).alias("stem")
+    return lengths.where(F.col("letters") < F.length("token")).select(*words.columns, stem)
+
+
+def _stem_counts(words: DataFrame) -> DataFrame:
+    """Add up a stem's words, each scaled down to a few texts so that none can taint the others."""
+
+    def votes(kind: str, lexicon: int) -> Column:
+        texts = F.col("toxic")[lexicon] + F.col("clean")[lexicon]
+        scaled = F.col(kind)[lexicon] * TEXTS_PER_WORD / F.greatest(texts, F.lit(TEXTS_PER_WORD))
+        return F.round(F.sum(scaled), 6)
+
+    sums = (F.array(*(votes(kind, n) for n in _LEXICONS)).alias(kind) for kind in _KINDS)
+    return _with_stems(words).groupBy(F.col("stem").alias("token")).agg(*sums)
+
+
+def _row_per_lexicon(counts: DataFrame, *carried: str) -> DataFrame:
+    pairs = F.posexplode(F.arrays_zip(*_KINDS)).alias("lexicon", "texts")
+    return counts.select("token", pairs, *carried).select("lexicon", "token", "texts.*", *carried)
+
+
+def _telling_tokens(words: DataFrame, toxic_shares: list[float], max_tokens: int) -> list[Row]:
+    """The words and stems that point to toxic text, and even the harmless words of such stems."""
     toxic, clean, share = F.col("toxic"), F.col("clean"), F.lit(toxic_shares)[F.col("lexicon")]
 
     def deviance(seen: Column, expected_share: Column) -> Column:
         ratio = F.try_divide(seen, (toxic + clean) * expected_share)
         return F.coalesce(2 * seen * F.log(ratio), F.lit(0.0))
 
-    telling = counts.where(
+    telling = _row_per_lexicon(words.union(_stem_counts(words))).where(
         (toxic * (1 - share) >= MIN_ODDS_RATIO * clean * share)
         & (deviance(toxic, share) + deviance(clean, 1 - share) >= MIN_G_STATISTIC)
     )
     strongest = (F.desc("toxic"), F.desc("clean"), "token", "lexicon")
     limit = max_tokens * len(_LEXICONS)
     telling = materialize(telling.orderBy(*strongest).limit(limit))
-    stems = telling.select("lexicon", F.col("token").alias("stem"))
-    stem = F.concat(F.left("token", F.lit(STEM_LETTERS)), F.lit("*"))
-    kin = counts.withColumn("stem", stem).join(F.broadcast(stems), ["lexicon", "stem"]).drop("stem")
+    stems = F.broadcast(telling.select("lexicon", F.col("token").alias("stem")))
+    related = _with_stems(words).join(stems, "stem", "left_semi")
+    kin = _row_per_lexicon(related, "stem").join(stems, ["lexicon", "stem"]).drop("stem")
     return telling.unionByName(kin).distinct().orderBy(*strongest).limit(limit).collect()
 
 
@@ -148,20 +174,22 @@ def _logit(share: float) -> float:
 def _lexicon(tokens: list[Row], toxic_words: int, clean_words: int) -> Lexicon:
     overall = toxic_words / (toxic_words + clean_words)
     shares, toxic_others, clean_others = {}, toxic_words, clean_words
-    for _, token, toxic, clean in sorted(tokens, key=lambda row: not row.token.endswith("*")):
-        expected = shares.get(stem_of(token), overall)
+    for _, token, toxic, clean in sorted(tokens, key=lambda row: len(row.token.rstrip("*"))):
+        stems = (shares[stem] for stem in stems_of(token.rstrip("*")) if stem in shares)
+        expected = next(stems, overall)
         shares[token] = (toxic + PRIOR_COUNTS * expected) / (toxic + clean + PRIOR_COUNTS)
         if not token.endswith("*"):
             toxic_others -= toxic
             clean_others -= clean
+    other = min(math.log(toxic_others / clean_others) - _logit(overall), -MIN_WORD_COST)
     log_odds = {token: _logit(share) - _logit(overall) for token, share in shares.items()}
-    other = math.log(toxic_others / clean_others) - _logit(overall)
-    return Lexicon(log_odds, min(other, -MIN_WORD_COST))
+    harmless = (token for token, value in log_odds.items() if value < math.log(MIN_ODDS_RATIO))
+    return Lexicon(log_odds | dict.fromkeys(harmless, other), other)
 
 
 def _lexicons(sample: DataFrame, max_tokens: int) -> list[Lexicon]:
-    counts = _token_counts(sample)
-    sums = counts.where(~F.col("token").endswith("*")).groupBy("lexicon").sum("toxic", "clean")
+    counts = _word_counts(sample)
+    sums = _row_per_lexicon(counts).groupBy("lexicon").sum(*_KINDS)
     seen = {lexicon: (toxic + 1, clean + 1) for lexicon, toxic, clean in sums.collect()}
     words = [seen.get(lexicon, (1, 1)) for lexicon in _LEXICONS]
     toxic_shares = [toxic / (toxic + clean) for toxic, clean in words]
@@ -190,15 +218,22 @@ def _fit_chance(clean: list[Row], significance: float) -> ChanceSegments:
 
 
 def _fit_curve(evidence: list[float], toxic: list[bool]) -> list[float]:
-    """Logistic regression by Newton's method, with steps kept short so that it cannot run away."""
+    """Logistic regression by Newton's method, halving each step until it lowers the loss."""
     inputs = np.column_stack([np.ones(len(evidence)), evidence])
     outcomes, curve = np.array(toxic, float), np.array(PRIOR_CURVE)
-    for _ in range(200):
+
+    def loss(candidate: np.ndarray) -> float:
+        logits, departure = inputs @ candidate, candidate - PRIOR_CURVE
+        misfit = np.logaddexp(0, logits).sum() - outcomes @ logits
+        return misfit + PRIOR_CURVE_WEIGHT * departure @ departure / 2
+
+    for _ in range(25):
         chances = (1 + np.tanh(inputs @ curve / 2)) / 2
         gradient = inputs.T @ (chances - outcomes) + PRIOR_CURVE_WEIGHT * (curve - PRIOR_CURVE)
         curvature = (inputs.T * chances * (1 - chances)) @ inputs + PRIOR_CURVE_WEIGHT * np.eye(2)
-        step = np.linalg.solve(curvature, gradient)
-        curve -= step / max(1.0, 2 * np.abs(step).max())
+        step, present = np.linalg.solve(curvature, gradient), loss(curve)
+        candidates = (curve - step / 2**halvings for halvings in range(20))
+        curve = next((better for better in candidates if loss(better) <= present), curve)
     return curve.tolist()
 
 

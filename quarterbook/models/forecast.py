@@ -6,6 +6,7 @@ step that the whole market usually takes into each quarter of the year.
 """
 
 import math
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,13 +16,22 @@ from quarterbook.operators.warehouse import quarterly_totals
 from quarterbook.schemas import KEY
 from quarterbook.scratch import checkpoint
 
-# Larger moves between two quarters say nothing about the market.
-MARKET_STEP_LIMIT = math.log(1.25)
-# A rate this far from the insurer's recent ones is taken for a misread amount.
-OUTLIER_LIMIT = math.log(2)
 
+@dataclass(frozen=True)
+class ForecastSettings:
+    """The modelling choices of the forecast."""
 
-def _run_rates(expenses: DataFrame) -> DataFrame:
+    # A move between two quarters by a larger factor says nothing about the market.
+    market_step_limit: float = 1.25
+    # A rate off by a larger factor from the median of the recent ones is taken for misread.
+    outlier_limit: float = 2.0
+    # The number of those recent rates, the latest included.
+    recent_filings: int = 3
+    # The market's trend is trusted for so many quarters ahead.
+    trend_quarters: int = 4
+
+
+def _run_rates(expenses: DataFrame, settings: ForecastSettings) -> DataFrame:
     """Per positive total: its ``step`` from the quarter before and the ``level`` to go on from.
 
     Both look backward only, so cutting off later quarters leaves them unchanged.
@@ -34,29 +44,30 @@ def _run_rates(expenses: DataFrame) -> DataFrame:
         )
     )
     by_time = Window.partitionBy(KEY).orderBy("index")
-    recent = F.sort_array(F.collect_list("rate").over(by_time.rowsBetween(-2, 0)))
+    filings = settings.recent_filings
+    recent = F.sort_array(F.collect_list("rate").over(by_time.rowsBetween(1 - filings, 0)))
     compared = rates.withColumns(
         {
             "step": F.col("rate") - F.first("rate").over(by_time.rangeBetween(-1, -1)),
-            "usual": F.when(F.size(recent) == 3, F.get(recent, 1)),
+            "usual": F.when(F.size(recent) == filings, F.get(recent, filings // 2)),
         }
     )
-    misread = F.abs(F.col("rate") - F.col("usual")) > OUTLIER_LIMIT
+    misread = F.abs(F.col("rate") - F.col("usual")) > math.log(settings.outlier_limit)
     level = F.when(misread, F.col("usual")).otherwise(F.col("rate"))
     return compared.select(KEY, "quarter", "index", "total", "step", level.alias("level"))
 
 
-def _predict(rates: DataFrame, target: int, name: str) -> DataFrame:
+def _predict(rates: DataFrame, target: int, name: str, settings: ForecastSettings) -> DataFrame:
     """Predict each insurer's total at the period index ``target`` from earlier quarters alone."""
     past = rates.where(F.col("index") < target)
-    ordinary = past.where(F.abs("step") < MARKET_STEP_LIMIT)
+    ordinary = past.where(F.abs("step") < math.log(settings.market_step_limit))
     steps = [F.avg(F.when(F.col("quarter") == quarter, F.col("step"))) for quarter in (1, 2, 3, 4)]
     market = ordinary.agg(F.array(*(F.coalesce(step, F.lit(0.0)) for step in steps)))
     last = past.groupBy(KEY).agg(
         F.max("index").alias("index"), F.max_by("level", "index").alias("level")
     )
-    # The market's trend is trusted for one year ahead and no further.
-    ahead = F.sequence(F.greatest(F.col("index") + 1, F.lit(target - 3)), F.lit(target))
+    since = F.greatest("index", F.lit(target - settings.trend_quarters))
+    ahead = F.sequence(since + 1, F.lit(target))
     rate = F.aggregate(
         ahead,
         F.col("level"),
@@ -66,18 +77,20 @@ def _predict(rates: DataFrame, target: int, name: str) -> DataFrame:
     return last.withColumn("market", market.scalar()).select(KEY, F.round(total, 2).alias(name))
 
 
-def forecast_totals(expenses: DataFrame) -> DataFrame:
+def forecast_totals(
+    expenses: DataFrame, settings: ForecastSettings = ForecastSettings()
+) -> DataFrame:
     """For each insurer with a positive total in the latest quarter, a forecast of the next.
 
     ``backtest`` is what the same method gives for the latest quarter without having seen it.
     """
     latest = expenses.agg(F.max(period_index())).first()[0] or 0
-    rates = checkpoint(_run_rates(expenses))
+    rates = checkpoint(_run_rates(expenses, settings))
     current = rates.where(F.col("index") == latest).select(
         KEY,
         year_of(F.lit(latest + 1)).alias("year"),
         quarter_of(F.lit(latest + 1)).alias("quarter"),
         F.col("total").alias("latest_total"),
     )
-    backtested = current.join(_predict(rates, latest, "backtest"), KEY, "left")
-    return backtested.join(_predict(rates, latest + 1, "forecast"), KEY)
+    backtested = current.join(_predict(rates, latest, "backtest", settings), KEY, "left")
+    return backtested.join(_predict(rates, latest + 1, "forecast", settings), KEY)

@@ -1,73 +1,85 @@
 """Clustering insurers by how their costs spread over accounts, whatever their size."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quarterbook.functions.accounts import COSTS, account_code
 from quarterbook.functions.numbers import ratio
 from quarterbook.operators.cleaning import clean_lines
+from quarterbook.operators.joins import join_skewed
+from quarterbook.operators.ranking import rank_rows
 from quarterbook.schemas import KEY
 from quarterbook.scratch import checkpoint
 
 ACCOUNT_LENGTH = 4
-# A numeric chart has room for this many cost accounts of that length. Only junk codes can exceed
-# it; the rarest of those then count toward the distances but do not steer the clustering.
-MAX_DIMENSIONS = 1000
 
 
-def spending_profiles(ledger: DataFrame) -> DataFrame:
-    """Each insurer's ``profile``: a map from cost account to its share of the positive amounts."""
+def spending_shares(ledger: DataFrame) -> DataFrame:
+    """The ``share`` that each cost ``account`` has of an insurer's positive amounts."""
     costs = ledger.withColumn("account", account_code()).where(
         F.col("account").startswith(COSTS) & (F.length("account") == ACCOUNT_LENGTH)
     )
     lines = clean_lines(costs).where(F.col("amount") > 0)
-    accounts = lines.groupBy(KEY, "account").agg(F.sum("amount").alias("spent"))
-    insurers = accounts.groupBy(KEY).agg(
-        F.map_from_entries(F.collect_list(F.struct("account", "spent"))).alias("accounts"),
-        F.sum("spent").alias("total"),
-    )
-    shares = F.transform_values("accounts", lambda _, spent: ratio(spent, F.col("total")))
-    return insurers.select(KEY, shares.alias("profile"))
+    accounts = checkpoint(lines.groupBy(KEY, "account").agg(F.sum("amount").alias("spent")))
+    totals = accounts.groupBy(KEY).agg(F.sum("spent").alias("total"))
+    share = ratio(F.col("spent"), F.col("total")).alias("share")
+    return join_skewed(accounts, totals, [KEY]).select(KEY, "account", share)
+
 
+def _sparse_vector(size: Column, indices: Column, values: Column) -> Column:
+    """Spark has no function that makes a sparse vector, but reads one from its JSON form."""
+    fields = {"type": F.lit(0), "size": size, "indices": indices, "values": values}
+    vector = F.struct(*(value.alias(name) for name, value in fields.items())).alias("vector")
+    holder = StructType().add("vector", VectorUDT())
+    return F.from_json(F.to_json(F.struct(vector)), holder)["vector"]
 
-def _share(account: Column) -> Column:
-    return F.coalesce(F.try_element_at("profile", account), F.lit(0.0))
 
+def _profiles(shares: DataFrame) -> DataFrame:
+    """Each insurer's ``features``, with a dimension for every account that anyone uses."""
+    dimensions = rank_rows(shares.select("account").distinct(), ["account"])
+    # Rounding makes proportional amounts give the very same vector.
+    entry = F.struct((F.col("position") - 1).alias("index"), F.round("share", 12).alias("value"))
+    entries = (
+        join_skewed(shares, dimensions, ["account"])
+        .groupBy(KEY, "group_size")
+        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+    )
+    vector = _sparse_vector(F.col("group_size"), F.col("entries.index"), F.col("entries.value"))
+    return entries.select(KEY, vector.alias("features"))
 
-def _dimensions(profiles: DataFrame) -> list[str]:
-    accounts = profiles.select(F.explode(F.map_keys("profile")).alias("account"))
-    usage = accounts.groupBy("account").count()
-    return [row.account for row in usage.orderBy(F.desc("count"), "account").take(MAX_DIMENSIONS)]
 
+def _distances_to_means(shares: DataFrame) -> DataFrame:
+    """The Euclidean distance of each profile from the exact mean profile of its ``cluster``.
 
-def _distances_to_means(assigned: DataFrame) -> DataFrame:
-    """The Euclidean distance of each profile from the exact mean profile of its cluster."""
-    shares = assigned.select("cluster", F.explode("profile").alias("account", "share"))
-    sums = shares.groupBy("cluster", "account").agg(F.sum("share").alias("shares"))
+    An insurer meets only the accounts it uses. The others add the rest of the mean's squared
+    length, which is worked out in decimals so that nothing is left over if there are none.
+    """
+    sums = checkpoint(shares.groupBy("cluster", "account").agg(F.sum("share").alias("sum")))
+    square = (F.col("sum") ** 2).cast("decimal(38,20)")
     # Every profile adds up to one, so all shares of a cluster add up to its number of members.
     clusters = sums.groupBy("cluster").agg(
-        F.collect_list(F.struct("account", "shares")).alias("sums"),
-        F.round(F.sum("shares")).alias("members"),
-    )
-
-    def add_square(squares: Column, entry: Column) -> Column:
-        return squares + F.pow(_share(entry["account"]) - entry["shares"] / F.col("members"), 2)
-
-    distance = F.sqrt(F.aggregate("sums", F.lit(0.0), add_square))
-    # What is broadcast is one mean profile per cluster.
-    return assigned.join(F.broadcast(clusters), "cluster").select(
-        KEY, "cluster", distance.alias("distance")
+        F.round(F.sum("sum")).alias("members"), F.sum(square).alias("all_squares")
     )
+    placed = join_skewed(shares, join_skewed(sums, clusters, ["cluster"]), ["cluster", "account"])
+    used = F.sum((F.col("share") - F.col("sum") / F.col("members")) ** 2)
+    unused = (F.max("all_squares") - F.sum(square)).cast("double") / F.max("members") ** 2
+    return placed.groupBy(KEY, "cluster").agg(F.sqrt(used + unused).alias("distance"))
 
 
 def cluster_profiles(ledger: DataFrame, clusters: int = 6, seed: int = 1) -> DataFrame:
-    """Give each insurer a k-means ``cluster`` and its ``distance`` from the cluster's mean."""
-    profiles = checkpoint(spending_profiles(ledger))
-    accounts = _dimensions(profiles)
-    if not accounts:
-        return _distances_to_means(profiles.withColumn("cluster", F.lit(0)))
-    vectors = profiles.withColumn("features", array_to_vector(F.transform(F.lit(accounts), _share)))
-    model = KMeans(k=clusters, seed=seed, tol=1e-3, predictionCol="cluster").fit(vectors)
-    return _distances_to_means(model.transform(vectors))
+    """Give each insurer a k-means ``cluster`` and its ``distance`` from the cluster's mean.
+
+    There are never more clusters than different profiles.
+    """
+    shares = checkpoint(spending_shares(ledger))
+    profiles = checkpoint(_profiles(shares))
+    count = profiles.select("features").distinct().limit(clusters).count()
+    if count > 1:
+        means = KMeans(k=count, seed=seed, tol=1e-3, solver="row", predictionCol="cluster")
+        assigned = means.fit(profiles).transform(profiles)
+    else:
+        assigned = profiles.withColumn("cluster", F.lit(0))
+    return _distances_to_means(join_skewed(shares, assigned.select(KEY, "cluster"), [KEY]))

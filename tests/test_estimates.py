@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from quarterbook.models.anomalies import score_statements
 from quarterbook.models.forecast import forecast_totals
 from quarterbook.models.modality import predict_modalities
+from quarterbook.models.peer_groups import cluster_profiles
 from quarterbook.operators.accounting import filers_per_account
 from quarterbook.plain_sql import plain_sql
 from quarterbook.plans.insights import modelling
@@ -170,6 +171,48 @@ def test_clusters_are_tight_and_distances_exact(spark, data_dir):
     assert sum(row["distance"] ** 2 for row in result) <= 0.6 * scatter
 
 
+def clustered(spark, spending):
+    ledger = spark.createDataFrame(spending, "registry_id string, account string, amount string")
+    return tuples(cluster_profiles(ledger), "cluster", "distance")
+
+
+def test_rare_accounts_steer_the_clusters_among_over_a_thousand_codes(spark):
+    common = [(key, f"4{code:03}", "0,01") for key in range(120) for code in range(1000)]
+    telling = [(key, f"4XY{key % 6}", "1000,00") for key in range(120)]
+    result = clustered(spark, common + telling)
+    assert Counter(cluster for cluster, _ in result) == dict.fromkeys(range(6), 20)
+    assert max(distance for _, distance in result) < 1e-9
+
+
+@pytest.mark.parametrize(("insurers", "accounts"), [(1, 3), (120, 300)])
+def test_equal_profiles_make_one_cluster(spark, insurers, accounts):
+    spending = [
+        (key, f"4{code:03}", f"{key * (code + 1)}e-2")
+        for key in range(1, insurers + 1)
+        for code in range(accounts)
+    ]
+    assert clustered(spark, spending) == [(0, pytest.approx(0, abs=1e-12))] * insurers
+
+
+def test_one_more_peer_never_makes_a_score_jump(spark):
+    """Modalities of 5 to 11 alike insurers, all of which cover claims better than the market."""
+    members = [(f"{size}{n:02}", str(size), "150") for size in range(5, 12) for n in range(size)]
+    members += [(str(key), "market", "100") for key in range(5000, 5400)]
+    lines = [
+        (0, 0, utc("2025-01-01"), 2024, 1, key, account, None, None, amount)
+        for key, _, premiums in members
+        for account, amount in (("31", premiums), ("41", "100"))
+    ]
+    entries = [(0, key, None, None, modality, None, None, None) for key, modality, _ in members]
+    scored = score_statements(
+        spark.createDataFrame(lines, TABLES["ledger_lines"]),
+        spark.createDataFrame(entries, TABLES["insurer_registry"]),
+    )
+    scores = dict(tuples(scored, "modality", "score"))
+    for size in range(5, 12):
+        assert scores[str(size)] == pytest.approx(math.log(1.5) / 0.05 * 8 / (size + 8), abs=1e-3)
+
+
 def test_every_statement_is_scored_once(spark, data_dir):
     statements = {(line["key"], line["year"], line["quarter"]) for line in keyed_lines(data_dir)}
     result = modelling.score_unusual_statements(spark, data_dir)

@@ -35,7 +35,7 @@ def company_groups(registry: DataFrame, expenses: DataFrame) -> DataFrame:
     """Each key with the group that tax roots and names tie it to, over any number of steps."""
     keyed = canonicalize_keys(registry)
     components = connected_components(_company_links(keyed)).withColumnRenamed("node", KEY)
-    members = (
+    members = checkpoint(
         keyed.select(KEY)
         .distinct()
         .join(components, KEY, "left")

@@ -1,54 +1,49 @@
 """All pairs of words within two edits of each other, without comparing all pairs.
 
-Each word gets signatures such that two words within two edits are sure to share one. Words are
-joined on signatures, and the distance is only worked out for those that met. No pair is missed.
+An edit destroys at most two of a word's letter pairs, its bigrams. With all bigrams ranked by
+rarity, the ``k`` rarest that two near words share are thus among the ``k + 4`` rarest of each.
+Every choice of ``k`` of those is a signature. Words are joined on signatures, and the distance is
+only worked out for those that met. No pair is missed, a word of any length has equally many
+signatures, and a stem that many words share has no rare bigrams and brings no words together.
 """
 
-import string
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarterbook.scratch import checkpoint
+from quarterbook.operators.joins import join_multiplying, join_skewed
+from quarterbook.scratch import materialize
 
 MAX_DISTANCE = 2
-LONG_WORD = 64
-
-_ALPHABET = string.ascii_uppercase + string.digits
-_LETTER_CLASSES = 8
-
-
-def _without_character(text: str, place: str) -> Column:
-    return F.overlay(text, F.lit(b""), F.col(place), F.lit(1))
-
-
-def _deletion_signatures(words: DataFrame) -> DataFrame:
-    """Every way to delete up to two characters. Two edits apart, words have one in common.
-
-    Words that share such a signature are nearly equal, so a common suffix like ``LTDA`` brings
-    no words together. The place past the end stands for deleting nothing.
-    """
-    places = F.sequence(F.lit(1), F.length("word") + 1)
-    once = words.select(
-        "word", F.col("word").cast("binary").alias("text"), F.explode(places).alias("first")
-    ).withColumn("text", _without_character("text", "first"))
-    later_places = F.sequence("first", F.greatest("first", F.length("text") + 1))
-    twice = once.withColumn("second", F.explode(later_places))
-    return twice.select("word", F.xxhash64(_without_character("text", "second")).alias("signature"))
-
-
-def _letter_class_signatures(words: DataFrame) -> DataFrame:
-    """A fixed number of signatures, for words too long to list their deletions.
-
-    The alphabet is dealt into classes. Two edits involve four letters at most, so the words are
-    equal once the letters of the right four classes are struck out of both.
-    """
-    classes = [_ALPHABET[start::_LETTER_CLASSES] for start in range(_LETTER_CLASSES)]
-    choices = ["".join(chosen) for chosen in combinations(classes, 2 * MAX_DISTANCE)]
-    struck = words.withColumn("letters", F.explode(F.lit(choices)))
-    rest = F.regexp_replace("word", F.concat(F.lit("["), "letters", F.lit("]+")), F.lit(""))
-    return struck.select("word", F.xxhash64("letters", rest).alias("signature"))
+SIGNATURE_BIGRAMS = 4
+
+_RAREST = SIGNATURE_BIGRAMS + 2 * MAX_DISTANCE
+
+
+def _rarest_bigrams(words: DataFrame) -> DataFrame:
+    """Each word's ``rarest`` bigrams in order, filled up with stand-ins that all words share."""
+    framed = F.concat(F.lit("^"), "word", F.lit("$"))
+    bigrams = F.array_distinct(F.regexp_extract_all(framed, F.lit("(?=(..))")))
+    held = words.select("word", F.explode(bigrams).alias("bigram"))
+    rated = join_skewed(held, held.groupBy("bigram").count(), ["bigram"])
+    ranked = F.sort_array(F.collect_list(F.struct("count", "bigram")))["bigram"]
+    stand_ins = F.lit([f"#{number}" for number in range(_RAREST)])
+    rarest = F.slice(F.concat(ranked, stand_ins), 1, _RAREST)
+    return rated.groupBy("word").agg(rarest.alias("rarest"))
+
+
+def candidate_pairs(words: DataFrame) -> DataFrame:
+    """Each ``word`` with every greater ``other`` one, once for each signature that they share."""
+    choices = F.array(*(F.lit(list(c)) for c in combinations(range(_RAREST), SIGNATURE_BIGRAMS)))
+    chosen = (F.col("rarest")[F.col("choice")[place]] for place in range(SIGNATURE_BIGRAMS))
+    signed = (
+        materialize(_rarest_bigrams(words.select("word").distinct()))
+        .withColumn("choice", F.explode(choices))
+        .select("word", F.xxhash64(*chosen).alias("signature"))
+    )
+    met = join_multiplying(signed, signed.withColumnRenamed("word", "other"), "signature", least=2)
+    return met.where(F.col("word") < F.col("other")).select("word", "other")
 
 
 def near_pairs(words: DataFrame) -> DataFrame:
@@ -56,20 +51,7 @@ def near_pairs(words: DataFrame) -> DataFrame:
 
     Words are made of uppercase ASCII letters and digits.
     """
-    # A word grows into hundreds of rows, so all cores get a share even of a small table.
-    distinct = checkpoint(words.select("word").distinct())
-    cores = words.sparkSession.sparkContext.defaultParallelism
-    spread = distinct.repartition(max(cores, distinct.rdd.getNumPartitions()), "word")
-    # Words around the limit take both kinds of signature, so they meet partners on either side.
-    short = spread.where(F.length("word") <= LONG_WORD + MAX_DISTANCE)
-    long = spread.where(F.length("word") > LONG_WORD)
-    signed = _deletion_signatures(short).union(_letter_class_signatures(long))
-    # Renaming only after the join lets both sides share one shuffle.
-    met = (
-        signed.alias("one")
-        .join(signed.alias("two").hint("merge"), "signature")
-        .select("one.word", F.col("two.word").alias("other"))
-    )
+    similar_length = F.abs(F.length("word") - F.length("other")) <= MAX_DISTANCE
     distance = F.levenshtein("word", "other", MAX_DISTANCE)
-    near = met.where((F.col("word") < F.col("other")) & (distance > 0))
-    return near.select("word", "other").distinct().withColumn("distance", distance)
+    near = candidate_pairs(words).where(similar_length & (distance > 0))
+    return near.distinct().withColumn("distance", distance)

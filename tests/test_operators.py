@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarterbook.operators.components import connected_components
-from quarterbook.operators.near_matches import LONG_WORD, near_pairs
+from quarterbook.operators.near_matches import candidate_pairs, near_pairs
 from quarterbook.operators.ranking import rank_rows, running_total
 from tests.helpers import tuples
 
@@ -66,7 +66,7 @@ def test_no_near_pair_is_missed_at_any_length(spark):
             word = word[:place] + inserted + word[place + draw.randrange(2) :]
         return word
 
-    lengths = [1, 2, 3, 12, *range(LONG_WORD - 1, LONG_WORD + 4), 120]
+    lengths = [1, 2, 3, 5, 7, 12, *range(63, 68), 120]
     seeds = ["".join(draw.choices(letters, k=length)) for length in lengths] + ["AAAAAA"]
     words = sorted({edited(seed, edits % 4) for seed in seeds for edits in range(12)} - {""})
     expected = [
@@ -75,3 +75,11 @@ def test_no_near_pair_is_missed_at_any_length(spark):
         if abs(len(one) - len(other)) <= 2 and (distance := edit_distance(one, other)) <= 2
     ]
     assert tuples(near_pairs(spark.createDataFrame(zip(words), "word string"))) == expected
+
+
+def test_a_shared_stem_brings_few_long_names_together(spark):
+    # The stem is made up. Of these 8 million pairs, some 10,000 are within two edits.
+    numbers = random.Random(1).sample(range(10**6), 4000)
+    stem = "COOPERATIVADETRABALHOMEDICOEODONTOLOGICO{:06}DAREGIAOMETROPOLITANADOVALELTDAME"
+    words = spark.createDataFrame(zip(map(stem.format, numbers)), "word string")
+    assert candidate_pairs(words).distinct().count() < 10 * near_pairs(words).count()

@@ -14,7 +14,8 @@ _CASTABLE = rf"\A\s*+{_MANTISSA}(?:[eE][+-]?0*\d{{1,4}})?\s*+\z"
 _AS_GOOD_AS_ZERO = (
     rf"\A\s*+(?:[+-]?(?:0++\.?0*+|\.0++)[eE][+-]?\d++|{_MANTISSA}[eE]-0*+\d{{5,}})\s*+\z"
 )
-_PLAIN_FRACTION = r"\.\d++(?=\s*+\z)"
+# A key has at most 19 whole digits. With the twentieth set to zero, no rounding can reach them.
+_TWENTIETH_DIGIT = r"\A([^1-9eE]*+\d(?:\.?\d){18}\.?)\d"
 
 # Nearly all values have these shapes, which can be read as whole numbers at less cost.
 _USUAL_KEY = r"\A *+\d{1,18}+(?:\.\d*+)? *+\z"
@@ -46,7 +47,7 @@ def canonical_key(text: Column) -> Column:
 
     The number is truncated toward zero. Text that is no number or overflows 64 bits gives null.
     """
-    number = _to_decimal(F.regexp_replace(text, _PLAIN_FRACTION, ".0"), "decimal(38,19)")
+    number = _to_decimal(F.regexp_replace(text, _TWENTIETH_DIGIT, r"$1\0"), "decimal(38,19)")
     usual = F.substring_index(text, ".", 1).try_cast("bigint")
     return F.when(text.rlike(_USUAL_KEY), usual).otherwise(number.try_cast("bigint")).cast("string")
 

@@ -1,14 +1,23 @@
-SELECT line_id, delivery_id, amount, notation, closing AS read_as,
-       TRY_CAST(if(bare LIKE '%-%' OR bare LIKE '(%', '-', '') || digits[1:-places - 1] || '.'
-                || digits[-places:] AS DECIMAL(15, 2)) AS meant
-FROM (
-    SELECT *, trim(amount, E' \t\n\r\f' || chr(11)) AS bare,
-           '0' || regexp_replace(amount, '[^0-9]', '', 'g') AS digits,
-           length(regexp_extract(amount, '([0-9]+)[^0-9]*$', 1)) AS places,
-           CASE WHEN regexp_full_match(bare, 'R\$\s*-?[0-9.]+,[0-9]{2}') THEN 'currency_sign'
-                WHEN regexp_full_match(bare, '\([0-9.]+,[0-9]{2}\)') THEN 'parentheses'
-                WHEN regexp_full_match(bare, '-?[0-9.]+\.[0-9]{1,2}') THEN 'point_decimal'
-           END AS notation
+WITH parts AS (
+    SELECT *, regexp_extract(amount, '[0-9.,]*[0-9]') AS figure,
+           regexp_replace(regexp_replace(amount, '[0-9.,]*[0-9]', '#'), '[\s\v]', '', 'g') AS frame
     FROM typed_lines
+), marked AS (
+    SELECT *,
+           regexp_full_match(figure, '([0-9]*|[1-9][0-9]{0,2}(\.[0-9]{3})+)(,[0-9]+)?') AS native,
+           NOT native AND regexp_matches(figure, '\.[0-9]+$') AS point
+    FROM parts
+    WHERE regexp_replace(regexp_replace(frame, 'R\$(.*#)', '\1'), '[+-](.*#)', '\1') IN ('#', '(#)')
 )
-WHERE notation IS NOT NULL
+SELECT line_id, delivery_id, amount,
+       concat_ws('+', if(frame LIKE '%$%', 'currency_sign', NULL),
+                 if(frame LIKE '%(%', 'parentheses', NULL), if(point, 'point_decimal', NULL))
+           AS notation,
+       closing AS read_as,
+       TRY_CAST(if(regexp_matches(frame, '[(-]'), '-0', '0') || CASE
+           WHEN native THEN translate(figure, ',.', '.')
+           WHEN regexp_full_match(figure, '([0-9]*|[0-9]{1,3}((,[0-9]{3})+|(\.[0-9]{3})+))\.[0-9]+')
+           THEN translate(regexp_replace(figure, '\.([0-9]+)$', ':\1'), ':.,', '.')
+       END AS DECIMAL(15, 2)) AS meant
+FROM marked
+WHERE notation <> ''

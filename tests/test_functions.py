@@ -36,6 +36,9 @@ def test_keys(spark):
         **dict.fromkeys(["0", "-0.9", "0e99", "1e-999999999"], "0"),
         **dict.fromkeys(["abc", "12d", "NaN", "inf", "", None, str(2**63), "1e999999999"], None),
         "-7.9": "-7",
+        "7.99999999999999999999e0": "7",
+        "-0" + "9" * 30 + "e-30": "0",
+        "0.00" + "9" * 25 + "e20": "9" * 18,
         "1e3": "1000",
         f"{-(2**63)}.9": str(-(2**63)),
     }

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from quarterbook.operators import accounting
-from quarterbook.operators.statements import filing_record, restated_accounts
+from quarterbook.operators.statements import filing_record, restated_accounts, revision_history
 from quarterbook.sources.tables import read_table, read_tables
 
 
@@ -27,6 +27,11 @@ def restatement_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     return restated_accounts(read_table(spark, data_dir, "ledger_lines"))
 
 
+def quarter_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild each quarter's total day by day, to show how far late filings move a figure."""
+    return revision_history(read_table(spark, data_dir, "ledger_lines"))
+
+
 def claims_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare claims with premiums for each modality and quarter."""
     ledger, registry = read_tables(spark, data_dir, "ledger_lines", "insurer_registry")

@@ -1,12 +1,12 @@
 """Finding insurers: search, lookup, history and pages, for one caller at a time."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarterbook.operators.ranking import Order, rank_rows
 from quarterbook.operators.warehouse import quarterly_totals
 from quarterbook.operators.wildcard_join import matches_term
-from quarterbook.schemas import KEY, PERIOD
+from quarterbook.schemas import ATTRIBUTES, KEY, PERIOD
 
 PAGE_SIZE = 10
 SEARCHED_COLUMNS = ("legal_name", "cnpj")
@@ -27,6 +27,11 @@ def pages_needed(rows: Column, page_size: Column) -> Column:
     return F.call_function("div", rows + page_size - 1, page_size)
 
 
+def whole_rows() -> Column:
+    """Aggregate: the insurers of a page with all their attributes, in the order of their keys."""
+    return F.sort_array(F.collect_list(F.struct(KEY, *ATTRIBUTES)))
+
+
 def filter_insurers(insurers: DataFrame, term: str = "") -> DataFrame:
     """The insurers whose name or tax id holds ``term``; all of them for an empty term."""
     return insurers.where(matches_term(F.lit(term), SEARCHED_COLUMNS)) if term else insurers
@@ -44,7 +49,8 @@ def insurer_history(expenses: DataFrame, registry_id: str) -> DataFrame:
     return lines.orderBy(*newest_first()).select(*PERIOD, "amount")
 
 
-def _check_paging(page: int | None, page_size: int) -> None:
+def check_paging(page: int | None, page_size: int) -> None:
+    """Reject a page or a page size below 1."""
     if page is not None and page < 1:
         raise ValueError(f"The page must be at least 1, not {page}")
     if page_size < 1:
@@ -53,7 +59,7 @@ def _check_paging(page: int | None, page_size: int) -> None:
 
 def page_metadata(rows: DataFrame, page: int = 1, page_size: int = PAGE_SIZE) -> DataFrame:
     """One row of paging figures, also for a page that lies past the end."""
-    _check_paging(page, page_size)
+    check_paging(page, page_size)
     return rows.agg(
         F.lit(page).alias("page"),
         F.lit(page_size).alias("page_size"),
@@ -62,23 +68,46 @@ def page_metadata(rows: DataFrame, page: int = 1, page_size: int = PAGE_SIZE) ->
     )
 
 
+def _one_page(rows: DataFrame, order: Order, page: int, page_size: int) -> DataFrame:
+    """What :func:`rank_rows` gives for one page. Each task passes on only its first rows."""
+    total, skipped = rows.count(), (page - 1) * page_size
+    on_page = rows.limit(0)
+    if skipped < total:
+        on_page = rows.orderBy(*order).offset(skipped).limit(min(page_size, total))
+    position = F.row_number().over(Window.orderBy(*order)) + F.lit(skipped).cast("bigint")
+    return on_page.withColumns({"position": position, "group_size": F.lit(total).cast("bigint")})
+
+
 def paginate(
     rows: DataFrame, order: Order, page: int | None = None, page_size: int = PAGE_SIZE
 ) -> DataFrame:
-    """Cut ordered rows into pages, and keep all of them or just one ``page``.
+    """Cut ordered rows into pages, and give all of them or just one ``page``.
 
     Adds ``page``, the ``position`` on it, the ``total`` of rows and ``total_pages``.
     """
-    _check_paging(page, page_size)
+    check_paging(page, page_size)
     size = F.lit(page_size)
-    paged = rank_rows(rows, order).select(
+    ranked = rank_rows(rows, order) if page is None else _one_page(rows, order, page, page_size)
+    return ranked.select(
         *rows.columns,
         pages_needed(F.col("position"), size).alias("page"),
         ((F.col("position") - 1) % size + 1).cast("int").alias("position"),
         F.col("group_size").alias("total"),
         pages_needed(F.col("group_size"), size).alias("total_pages"),
     )
-    return paged if page is None else paged.where(F.col("page") == page)
+
+
+def result_page(insurers: DataFrame, term: str, page: int, page_size: int = PAGE_SIZE) -> DataFrame:
+    """One row with a page of whole ``insurers`` that match ``term``; past the end it is empty."""
+    found = filter_insurers(insurers, term)
+    listed = paginate(found, [KEY], page, page_size).agg(whole_rows()).scalar()
+    return page_metadata(found, page, page_size).select(
+        F.lit(term).alias("search_term"),
+        F.col("page").cast("bigint"),
+        "total",
+        "total_pages",
+        listed.alias("insurers"),
+    )
 
 
 def insurer_profiles(insurers: DataFrame, expenses: DataFrame) -> DataFrame:

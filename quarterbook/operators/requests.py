@@ -1,25 +1,15 @@
-"""Answering a whole log of search, lookup and history requests as joins."""
+"""Answering a whole log of lookup and history requests as joins."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarterbook.functions.numbers import canonical_key
 from quarterbook.functions.tax_ids import cnpj_digits
-from quarterbook.operators.directory import (
-    PAGE_SIZE,
-    SEARCHED_COLUMNS,
-    bare_identifier,
-    newest_first,
-    pages_needed,
-)
+from quarterbook.operators.directory import bare_identifier, newest_first
 from quarterbook.operators.joins import join_skewed
 from quarterbook.operators.ranking import first_per_key, rank_rows
-from quarterbook.operators.wildcard_join import wildcard_join
 from quarterbook.schemas import ATTRIBUTES, KEY, PERIOD
 from quarterbook.scratch import materialize
 
-_PAGE = ("term", "page", "page_size")
-
 
 def _on_route(requests: DataFrame, route: str) -> DataFrame:
     return requests.where(F.col("route") == route)
@@ -36,26 +26,36 @@ def lookup_answers(requests: DataFrame, insurers: DataFrame) -> DataFrame:
     return answers.select("request_id", F.col(KEY).isNotNull().alias("found"), KEY, *ATTRIBUTES)
 
 
-def _cleaned_identifiers(rows: DataFrame, key: Column, tax_id: Column) -> DataFrame:
-    """Each row once for its key and once for the digits of its tax id, if those are complete."""
+def _unpadded(number: Column) -> Column:
+    """A registry number without punctuation and leading zeros; null if other signs are left."""
+    return F.nullif(F.regexp_extract(bare_identifier(number), r"\A0*([1-9]\d*+|0)\z", 1), F.lit(""))
+
+
+def _readings(rows: DataFrame, tax_id: Column, *numbers: Column) -> DataFrame:
+    """Each row once per ``reading``: as a complete tax id, then as each of the registry numbers."""
     digits = cnpj_digits(tax_id)
-    both = F.create_map(F.lit(KEY), key, F.lit("cnpj"), F.when(F.length(digits) == 14, digits))
-    return rows.select("*", F.explode(both).alias("matched_on", "cleaned")).dropna(subset="cleaned")
+    cleaned = F.array(F.when(F.length(digits) == 14, digits), *numbers)
+    read = rows.select("*", F.posexplode(cleaned).alias("reading", "cleaned"))
+    kind = F.when(F.col("reading") == 0, "cnpj").otherwise(KEY)
+    return read.dropna(subset="cleaned").withColumn("matched_on", kind)
 
 
 def near_miss_lookups(requests: DataFrame, insurers: DataFrame) -> DataFrame:
-    """The lookups that find nobody, but would if keys and tax ids were cleaned on both sides."""
+    """The lookups that find nobody, but would without padding and punctuation on either side.
+
+    A dot is punctuation, as in a lookup. Only if that finds nobody is a final ``.0`` taken for
+    the trace of a spreadsheet.
+    """
     missed = lookup_answers(requests, insurers).where(~F.col("found"))
     lookups = _on_route(requests, "lookup").select("request_id", "insurer_ref")
-    typed = F.col("insurer_ref")
-    asked = _cleaned_identifiers(
-        lookups.join(missed, "request_id", "left_semi"), canonical_key(typed), typed
-    )
+    typed = F.regexp_replace("insurer_ref", r"\s", "")
+    numbers = _unpadded(typed), _unpadded(F.regexp_replace(typed, r"\.0\z", ""))
+    asked = _readings(lookups.join(missed, "request_id", "left_semi"), typed, *numbers)
     identifier = ["matched_on", "cleaned"]
-    known = _cleaned_identifiers(insurers, F.col(KEY), F.col("cnpj")).select(*identifier, KEY)
+    known = _readings(insurers, F.col("cnpj"), F.col(KEY)).select(*identifier, KEY)
     found = join_skewed(asked, first_per_key(known, identifier, [KEY]), identifier)
-    answers = found.select(*lookups.columns, "matched_on", KEY)
-    return first_per_key(answers, ["request_id"], [KEY, "matched_on"])
+    best = first_per_key(found, ["request_id"], ["reading"])
+    return best.select(*lookups.columns, "matched_on", KEY)
 
 
 def history_answers(requests: DataFrame, expenses: DataFrame) -> DataFrame:
@@ -64,51 +64,3 @@ def history_answers(requests: DataFrame, expenses: DataFrame) -> DataFrame:
     lines = join_skewed(expenses, materialize(asked.distinct()), [KEY], "left_semi")
     ranked = rank_rows(lines, newest_first(), [KEY])
     return ranked.select(KEY, "position", "id", *PERIOD, "amount")
-
-
-def _paging_number(typed: Column, default: int) -> Column:
-    """A page or page size as typed: the default if left out, null if no whole number from 1."""
-    number = F.when(typed.rlike(r"\A\d{1,9}\z"), F.nullif(typed.try_cast("bigint"), F.lit(0)))
-    return F.when(typed.isNull(), default).otherwise(number)
-
-
-def _page_contents(pages: DataFrame, matches: DataFrame) -> DataFrame:
-    """The ``total`` of matches and the ``registry_ids`` of each page of a term that has matches.
-
-    Every page is spelled out as the positions it covers, which turns a range into an equi-join.
-    """
-    first_matches = matches.where(F.col("position") == 1)
-    totals = first_matches.select("term", F.col("group_size").alias("total"))
-    first = (F.col("page") - 1) * F.col("page_size") + 1
-    last = F.least(F.col("page") * F.col("page_size"), F.col("total"))
-    slots = join_skewed(pages, totals, ["term"]).withColumn(
-        "position", F.explode_outer(F.when(first <= last, F.sequence(first, last)))
-    )
-    filled = join_skewed(slots, matches, ["term", "position"], "left")
-    ids = F.sort_array(F.collect_list(KEY))
-    return filled.groupBy(*_PAGE, "total").agg(ids.alias("registry_ids"))
-
-
-def search_answers(requests: DataFrame, insurers: DataFrame) -> DataFrame:
-    """One row per search, with its page of keys and its paging figures, or nulls if not ``valid``.
-
-    Each distinct term is matched once and each distinct page is filled once, however many
-    requests ask for them.
-    """
-    searches = _on_route(requests, "search").select(
-        "request_id",
-        F.coalesce("search_term", F.lit("")).alias("term"),
-        _paging_number(F.col("page"), 1).alias("page"),
-        _paging_number(F.col("page_size"), PAGE_SIZE).alias("page_size"),
-    )
-    valid = F.col("page").isNotNull() & F.col("page_size").isNotNull()
-    pages = searches.where(valid).select(*_PAGE).distinct()
-    matches = rank_rows(wildcard_join(pages, insurers, KEY, SEARCHED_COLUMNS), [KEY], ["term"])
-    total = F.when(valid, F.coalesce("total", F.lit(0)))
-    return join_skewed(searches.distinct(), _page_contents(pages, matches), _PAGE, "left").select(
-        "request_id",
-        valid.alias("valid"),
-        total.alias("total"),
-        pages_needed(total, F.col("page_size")).alias("total_pages"),
-        F.when(valid, F.coalesce("registry_ids", F.array())).alias("registry_ids"),
-    )

@@ -2,7 +2,7 @@
 
 A text can only match a term if it holds every stretch of the term's literal characters. So each
 term is joined on one such stretch, a gram, to the texts that hold it, and only those are tested.
-A term uses its rarest gram, and one made of wildcards alone the empty gram, which all texts hold.
+A term uses its rarest gram. One made of wildcards alone only asks for a long enough text.
 """
 
 from collections.abc import Sequence
@@ -13,11 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.functions.names import fold_ascii, search_pattern
-from quarterbook.operators.joins import join_skewed
+from quarterbook.operators.joins import join_multiplying, join_skewed
 from quarterbook.operators.ranking import first_per_key
 from quarterbook.scratch import checkpoint
 
-GRAM_SIZES = (0, 1, 2, 3, 4, 6, 8)
+GRAM_SIZES = (1, 2, 3, 4, 6, 8)
 
 
 def matches_term(term: Column, columns: Sequence[str]) -> Column:
@@ -26,9 +26,16 @@ def matches_term(term: Column, columns: Sequence[str]) -> Column:
     return reduce(or_, (F.rlike(name, pattern) for name in columns))
 
 
+def plain_term(term: Column) -> Column:
+    """One spelling for terms that differ only in the case of A to Z or in needless ``%`` signs."""
+    single_runs = F.regexp_replace(fold_ascii(term), "%(?=_*+%)", "")
+    # Next to either end, only the number of ``_`` signs matters.
+    return F.regexp_replace(single_runs, r"\A(_*+)%|%(?=_*+\z)", "$1")
+
+
 def _grams(rows: DataFrame, owner: str) -> DataFrame:
     """Each ``owner`` with every stretch of ``size`` characters of its ``text``."""
-    last_start = F.when(F.col("size") > 0, F.length("text") - F.col("size") + 1).otherwise(1)
+    last_start = F.length("text") - F.col("size") + 1
     starts = F.when(last_start > 0, F.sequence(F.lit(1), last_start))
     gram = F.substr("text", "start", "size").alias("gram")
     return rows.withColumn("start", F.explode(starts)).select(owner, gram)
@@ -51,15 +58,27 @@ def _row_grams(rows: DataFrame, key: str, columns: Sequence[str], wanted: DataFr
     return join_skewed(grams, wanted.select("gram").distinct(), ["gram"], "left_semi").distinct()
 
 
+def _long_enough(terms: DataFrame, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The matches of the terms without literal characters, which need no join."""
+    blanks = terms.where(F.col("term").rlike(r"\A_*+\z"))
+    lengths = blanks.agg(F.collect_set(F.length("term"))).scalar()
+    longest = F.greatest(F.lit(0), *map(F.length, columns))
+    reached = F.filter("lengths", lambda length: length <= longest)
+    matches = rows.withColumn("lengths", lengths).withColumn("length", F.explode(reached))
+    return matches.select(F.repeat(F.lit("_"), "length").alias("term"), *rows.columns)
+
+
 def wildcard_join(terms: DataFrame, rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
-    """Pair each ``term`` with the unique ``key`` of every row that holds it in ``columns``."""
+    """Pair each :func:`plain_term` with every row that holds it in one of ``columns``.
+
+    ``key`` is unique among ``rows``.
+    """
     term_grams = checkpoint(_term_grams(terms.select("term").distinct()))
     index = checkpoint(_row_grams(rows, key, columns, term_grams))
     frequencies = index.groupBy("gram").agg(F.count("*").alias("frequency"))
     # A gram that no row holds has a null frequency and sorts first, which ends the term's search.
     rated = join_skewed(term_grams, frequencies, ["gram"], "left")
     rarest = first_per_key(rated, ["term"], ["frequency", "gram"])
-    # Spark underrates the exploded index. Were it broadcast, one task would test a term's rows.
-    candidates = join_skewed(index, rarest.hint("merge"), ["gram"]).select("term", key)
-    tested = join_skewed(candidates, rows.select(key, *columns), [key])
-    return tested.where(matches_term(F.col("term"), columns)).select("term", key)
+    candidates = join_multiplying(index, rarest, "gram").select("term", key)
+    tested = join_skewed(candidates, rows, [key]).where(matches_term(F.col("term"), columns))
+    return tested.unionByName(_long_enough(terms, rows, columns))

@@ -10,15 +10,23 @@ from quarterbook.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
-# Limited companies with "saúde" in their name, with or without the accent.
-DEFAULT_TERM = "sa_de%ltda"
 
-
-def search_insurers(spark: SparkSession, data_dir: str, term: str = DEFAULT_TERM) -> DataFrame:
+def search_insurers(spark: SparkSession, data_dir: str, term: str = "") -> DataFrame:
     """Find insurers whose name or tax id holds a term, in which ``%`` and ``_`` are wildcards."""
     return directory.filter_insurers(read_table(spark, data_dir, "insurers"), term)
 
 
+def search_page(
+    spark: SparkSession,
+    data_dir: str,
+    term: str = "",
+    page: int = 1,
+    page_size: int = directory.PAGE_SIZE,
+) -> DataFrame:
+    """Give one page of the insurers that match a term, with whole rows and paging figures."""
+    return directory.result_page(read_table(spark, data_dir, "insurers"), term, page, page_size)
+
+
 def lookup_insurer(spark: SparkSession, data_dir: str, identifier: str) -> DataFrame:
     """Find one insurer by its registry number or its tax id, punctuated or not."""
     return directory.find_insurer(read_table(spark, data_dir, "insurers"), identifier)

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from quarterbook.operators.cleaning import conform_schema
-from quarterbook.operators.directory import insurer_profiles
+from quarterbook.operators.directory import PAGE_SIZE, insurer_profiles
+from quarterbook.operators.search_pages import all_search_pages
 from quarterbook.operators.warehouse import join_fact_dimension
 from quarterbook.schemas import EXTRACT
 from quarterbook.scratch import output_folder
@@ -30,3 +31,14 @@ def export_insurer_profiles(
     """Write a JSON document per insurer to ``profiles``, for a dashboard to serve as it is."""
     profiles = insurer_profiles(*read_tables(spark, data_dir, "insurers", "expenses"))
     return export_json(profiles, f"{output_folder(spark, output_dir)}/profiles")
+
+
+def export_search_pages(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, page_size: int = PAGE_SIZE
+) -> DataFrame:
+    """Write a JSON document per result page of every logged search term to ``search_pages``.
+
+    The job ``search_page`` gives a single such page, of any term.
+    """
+    pages = all_search_pages(*read_tables(spark, data_dir, "api_requests", "insurers"), page_size)
+    return export_json(pages, f"{output_folder(spark, output_dir)}/search_pages")

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from quarterbook.operators import requests
-from quarterbook.sources.tables import read_tables, use_all_cores
+from quarterbook.operators.search_pages import search_answers
+from quarterbook.sources.tables import read_tables
 
 
 def answer_searches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every logged search its page of insurers and its paging figures."""
-    logged, insurers = read_tables(spark, data_dir, "api_requests", "insurers")
-    return requests.search_answers(logged, use_all_cores(insurers))
+    return search_answers(*read_tables(spark, data_dir, "api_requests", "insurers"))
 
 
 def answer_lookups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,9 +16,12 @@ from quarterbook.operators.cleaning import (
 from quarterbook.operators.joins import join_skewed
 from quarterbook.operators.ranking import first_per_key
 from quarterbook.schemas import ATTRIBUTES, KEY, PERIOD, STATEMENT
+from quarterbook.scratch import materialize
+from quarterbook.session import shuffle_tasks
 
 _ID_BUCKETS = 1 << 20
 _RUN_BITS = 8
+_COPIES_PER_TASK = 1 << 16
 
 
 def build_dimension(enriched: DataFrame) -> DataFrame:
@@ -27,6 +30,22 @@ def build_dimension(enriched: DataFrame) -> DataFrame:
     return first_per_key(entries, [KEY], ["registry_row"]).drop("registry_row")
 
 
+def identify_lines(lines: DataFrame) -> DataFrame:
+    """Add a ``line_id`` that depends on the lines alone, not on their order or partitioning.
+
+    It is a hash of a line's values and its number among equal lines. ``lines`` is read once, into
+    a stored tally. A line that is repeated very often is spelled out again by many tasks.
+    """
+    tally = materialize(lines.groupBy(*lines.columns).count())
+    last, first = F.col("count") - 1, F.col("first")
+    runs = tally.withColumn("first", F.explode(F.sequence(F.lit(0), last, F.lit(_COPIES_PER_TASK))))
+    frequent = F.col("count") > _COPIES_PER_TASK
+    spread = runs.where(frequent).repartition(shuffle_tasks(lines.sparkSession), *runs.columns)
+    numbers = F.sequence(first, F.least(first + _COPIES_PER_TASK - 1, last))
+    copies = runs.where(~frequent).union(spread).withColumn("number", F.explode(numbers))
+    return copies.select(*lines.columns, F.xxhash64(*lines.columns, "number").alias("line_id"))
+
+
 def build_fact(lines: DataFrame, above: int = 0) -> DataFrame:
     """Give expense lines an ``id`` greater than ``above``, the same on every load of them.
 
@@ -36,7 +55,8 @@ def build_fact(lines: DataFrame, above: int = 0) -> DataFrame:
     """
     run = F.shiftright("line_id", _RUN_BITS)
     bucketed = lines.withColumn("bucket", F.pmod(F.xxhash64(run), _ID_BUCKETS))
-    number = F.row_number().over(Window.partitionBy("bucket").orderBy("line_id")).cast("bigint")
+    in_bucket = Window.partitionBy("bucket").orderBy("line_id", *STATEMENT, "amount")
+    number = F.row_number().over(in_bucket).cast("bigint")
     new_id = (number - 1) * _ID_BUCKETS + F.col("bucket") + above + 1
     fact = bucketed.select(new_id.alias("id"), *STATEMENT, "amount")
     return fact.sortWithinPartitions(*PERIOD, KEY)

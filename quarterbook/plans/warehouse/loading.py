@@ -10,11 +10,12 @@ from quarterbook.operators.enrichment import enrich, summarize
 from quarterbook.operators.warehouse import (
     build_dimension,
     build_fact,
+    identify_lines,
     join_fact_dimension,
     stage_counts,
 )
 from quarterbook.schemas import ATTRIBUTES, CONSOLIDATED, ENRICHED, KEY, SUMMARY
-from quarterbook.scratch import checkpoint, output_folder
+from quarterbook.scratch import materialized, output_folder
 from quarterbook.sources.stored import stored_expenses, stored_insurers
 from quarterbook.sources.tables import read_table, read_tables, require_column
 from quarterbook.sources.text import export_csv, read_stage
@@ -23,9 +24,8 @@ log = logging.getLogger(__name__)
 
 
 def read_consolidated(spark: SparkSession, stage_dir: str) -> DataFrame:
-    """Read a consolidated stage, taking a line's place in the files as its ``line_id``."""
-    lines = read_stage(spark, stage_dir, CONSOLIDATED)
-    return lines.withColumn("line_id", F.monotonically_increasing_id())
+    """Parse a consolidated stage once, and give its lines ids that are the same on every load."""
+    return identify_lines(read_stage(spark, stage_dir, CONSOLIDATED))
 
 
 def write_enriched(consolidated: DataFrame, registry: DataFrame, folder: str) -> DataFrame:
@@ -45,12 +45,12 @@ def refresh_tables(enriched: DataFrame, folder: str) -> None:
     """Create the tables ``insurers`` and ``expenses``, or replace all their rows."""
     spark = enriched.sparkSession
     insurers, expenses = stored_insurers(spark, folder), stored_expenses(spark, folder)
-    # This reads the whole stage, so a broken one fails before a table is touched.
-    dimension = checkpoint(build_dimension(enriched))
-    # Were the load to stop between the two, the old fact must not pass for the new one.
-    expenses.mark_unfinished()
-    insurers.overwrite(dimension)
-    expenses.overwrite(build_fact(enriched))
+    # This parses the whole stage, once, so a broken one fails before a table is touched.
+    with materialized(enriched) as lines:
+        # Were the load to stop between the two, the old fact must not pass for the new one.
+        expenses.mark_unfinished()
+        insurers.overwrite(build_dimension(lines))
+        expenses.overwrite(build_fact(lines))
     counts = stage_counts({table.name: table.read() for table in (insurers, expenses)})
     for name, rows in counts.collect():
         log.info("Published %d rows to %s", rows, name)

@@ -8,10 +8,11 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from quarterbook.operators import warehouse
 from quarterbook.operators.cleaning import recent_quarters
-from quarterbook.operators.joins import join_skewed
+from quarterbook.operators.joins import join_multiplying, join_skewed
 from quarterbook.operators.ranking import rank_rows
-from quarterbook.operators.warehouse import build_fact, latest_period, totals_by
+from quarterbook.operators.warehouse import build_fact, identify_lines, latest_period, totals_by
 from quarterbook.plans.quality import audits
 from quarterbook.plans.reports import dashboard
 from quarterbook.schemas import EXPENSES, KEY
@@ -74,6 +75,23 @@ def test_fact_ids_are_unique_and_repeatable_and_a_hot_key_is_spread(skewed_lines
     assert largest_share(checkpoint(fact)) < 0.2
 
 
+def test_a_third_of_all_lines_may_be_equal(skewed_lines, as_on_a_cluster, monkeypatch):
+    monkeypatch.setattr(warehouse, "_COPIES_PER_TASK", 999)
+    lines = skewed_lines.selectExpr(KEY, "if(registry_id = '0', NULL, amount) AS amount")
+    numbered = checkpoint(identify_lines(lines))
+    assert numbered.select("line_id").distinct().count() == numbered.count() == ROWS
+    assert numbered.drop("line_id").exceptAll(lines).isEmpty()
+    assert largest_share(numbered.where("amount IS NULL")) < 0.25
+
+
+def test_a_key_that_is_frequent_on_both_sides_is_spread(spark):
+    texts = spark.range(30_000).selectExpr("if(id % 3 = 0, 0, id) AS gram", "id AS text")
+    terms = spark.range(101).selectExpr("id div 100 AS gram", "id AS term")
+    joined = join_multiplying(texts, terms, "gram")
+    assert joined.distinct().count() == joined.count() == 10_000 * 100 + 1
+    assert largest_share(joined) < 0.25
+
+
 def test_numbering_is_unharmed_by_tasks_that_fail_halfway(skewed_lines, as_on_a_cluster):
     def fail_at_first(batches):
         task = TaskContext.get()

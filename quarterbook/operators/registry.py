@@ -141,3 +141,40 @@ def merge_registry(insurers: DataFrame, registry: DataFrame) -> DataFrame:
         KEY, F.coalesce("listed", "stored").alias("current"), action.alias("action")
     )
     return merged.select(KEY, "current.*", "action")
+
+
+def _is_unknown(attribute: str) -> Column:
+    return F.col(attribute).eqNullSafe(UNKNOWN.get(attribute))
+
+
+def _latest_known_values(registry: DataFrame, downloaded: DataFrame) -> DataFrame:
+    """Per key, a struct ``known`` with each attribute from the newest row that gives it."""
+    rows = canonicalize_keys(registry.unionByName(downloaded, allowMissingColumns=True))
+    # The current registry has no date, and null sorts first.
+    order = (-F.unix_date("snapshot_date"), "file_name", "row_no")
+
+    def first_given(name: str) -> Column:
+        given = (F.trim(name) != "") & ~_is_unknown(name)
+        return F.min(F.when(given, F.struct(*order, name)))[name].alias(name)
+
+    return rows.groupBy(KEY).agg(F.struct(*map(first_given, ATTRIBUTES)).alias("known"))
+
+
+def complete_dimension(
+    insurers: DataFrame, expenses: DataFrame, registry: DataFrame, downloaded: DataFrame
+) -> DataFrame:
+    """The dimension with a row ``added`` for each key that only the fact has, and gaps ``filled``.
+
+    Each unknown attribute takes the newest value that the raw registry or any download gives.
+    """
+    spenders = expenses.select(KEY).distinct()
+    everyone = insurers.withColumn("added", F.lit(False)).join(spenders, KEY, "full")
+    rows = fill_defaults(everyone).join(_latest_known_values(registry, downloaded), KEY, "left")
+    found = {name: F.when(_is_unknown(name), F.col("known")[name]) for name in ATTRIBUTES}
+    filled = (F.when(value.isNotNull(), name) for name, value in found.items())
+    return rows.select(
+        KEY,
+        *(F.coalesce(value, name).alias(name) for name, value in found.items()),
+        F.col("added").isNull().alias("added"),
+        F.array_compact(F.array(*filled)).alias("filled"),
+    )

@@ -13,13 +13,15 @@ from quarterbook.functions.numbers import sum_money
 from quarterbook.functions.periods import in_periods
 from quarterbook.operators.cleaning import clean_expense_lines, recent_quarters
 from quarterbook.operators.joins import join_skewed
-from quarterbook.operators.registry import merge_registry
-from quarterbook.operators.statements import LANDING, incoming_statements
+from quarterbook.operators.registry import complete_dimension, merge_registry
+from quarterbook.operators.statements import LANDING, differing_statements, incoming_statements
 from quarterbook.operators.warehouse import build_fact, periods_in, quarterly_totals
-from quarterbook.schemas import PERIOD, STATEMENT
+from quarterbook.plans.ingest.file_reports import registry_downloads
+from quarterbook.schemas import KEY, PERIOD, STATEMENT
 from quarterbook.scratch import checkpoint, materialize, materialized, output_folder
+from quarterbook.sources.registry_files import read_registry
 from quarterbook.sources.stored import StoredTable, stored_expenses, stored_insurers
-from quarterbook.sources.tables import read_table
+from quarterbook.sources.tables import read_table, read_tables
 
 
 def _seeded(table: StoredTable, data_dir: str) -> StoredTable:
@@ -36,7 +38,8 @@ def reload_recent_quarters(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    as_of: date = date(2025, 2, 15),
+    *,
+    as_of: date,
     quarters: int = 3,
     include_current: bool = False,
 ) -> DataFrame:
@@ -67,18 +70,23 @@ def merge_restated_statements(
 ) -> DataFrame:
     """Replace each insurer's quarter in the fact by its latest delivery, or add it if it is new.
 
-    Only quarters that the ledger speaks of are rewritten. Rows that stay keep their id. Returns
-    the merged table by insurer and quarter, with the ``origin`` of the rows.
+    A statement that is stored as it was delivered is left alone, and only quarters with a change
+    are rewritten. Rows that stay keep their id, so merging again changes nothing. Returns the
+    merged table by insurer and quarter, with the ``origin`` of the rows.
     """
     ledger = read_table(spark, data_dir, "ledger_lines")
     fact = _seeded(stored_expenses(spark, output_folder(spark, output_dir)), data_dir)
-    periods = periods_in(ledger)
-    affected = fact.read().where(in_periods(periods))
+    affected = fact.read().where(in_periods(periods_in(ledger)))
     statements = materialize(incoming_statements(ledger, affected))
 
-    lines = join_skewed(clean_expense_lines(ledger), statements, LANDING, "left_semi")
-    kept = join_skewed(affected, statements, STATEMENT, "left_anti")
-    fact.replace(build_fact(lines, above=_highest_id(fact.read())).unionByName(kept), periods)
+    delivered = join_skewed(clean_expense_lines(ledger), statements, LANDING, "left_semi")
+    with materialized(delivered.select("line_id", *STATEMENT, "amount")) as lines:
+        superseded = join_skewed(affected, statements, STATEMENT, "left_semi")
+        changed = materialize(differing_statements(lines, superseded))
+        if periods := periods_in(changed):
+            new = join_skewed(lines, changed, STATEMENT, "left_semi")
+            kept = join_skewed(affected.where(in_periods(periods)), changed, STATEMENT, "left_anti")
+            fact.replace(build_fact(new, above=_highest_id(fact.read())).unionByName(kept), periods)
 
     merged = quarterly_totals(fact.read()).join(statements, list(STATEMENT), "left")
     return merged.fillna({"origin": "kept"}).select(*STATEMENT, "origin", "lines", "total")
@@ -91,3 +99,23 @@ def upsert_insurers(spark: SparkSession, data_dir: str, output_dir: str | None =
     merged = checkpoint(merge_registry(dimension.read(), registry))
     dimension.replace(merged.drop("action"))
     return merged
+
+
+def backfill_unknown_insurers(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    registry_dir: str | None = None,
+) -> DataFrame:
+    """Complete the dimension from the current and past registries, never changing a known value.
+
+    Returns the stored rows, each with whether this run ``added`` it and which attributes it
+    ``filled``. If there is nothing to do, the table is not written.
+    """
+    expenses, registry = read_tables(spark, data_dir, "expenses", "insurer_registry")
+    downloaded = read_registry(registry_downloads(spark, data_dir, registry_dir))
+    dimension = _seeded(stored_insurers(spark, output_folder(spark, output_dir)), data_dir)
+    completed = materialize(complete_dimension(dimension.read(), expenses, registry, downloaded))
+    if not completed.where("added OR size(filled) > 0").isEmpty():
+        dimension.replace(completed.drop("added", "filled"))
+    return dimension.read().join(completed.select(KEY, "added", "filled"), KEY)

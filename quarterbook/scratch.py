@@ -39,9 +39,12 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
 
 
 @contextmanager
-def staging_folder(spark: SparkSession) -> Iterator[str]:
-    """Lend a new folder, and remove it if all went well. After a failure it stays for recovery."""
-    folder = new_folder(spark)
+def staging_folder(spark: SparkSession, prefix: str | None = None) -> Iterator[str]:
+    """Lend a new folder, and remove it if all went well. After a failure it stays for recovery.
+
+    It lies in the shared folder, unless ``prefix`` tells how its path is to begin.
+    """
+    folder = f"{prefix}{uuid.uuid4().hex}" if prefix else new_folder(spark)
     yield folder
     file_system, location = storage.locate(spark, folder)
     file_system.delete(location, True)

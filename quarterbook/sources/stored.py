@@ -1,16 +1,18 @@
 """A Parquet table that jobs change in place without risking its rows."""
 
 import json
-from collections.abc import Sequence
+import posixpath
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quarterbook import storage
+from quarterbook.operators.joins import broadcast_if_few
 from quarterbook.schemas import EXPENSES, INSURERS, PERIOD
-from quarterbook.scratch import staging_folder
+from quarterbook.scratch import materialized, staging_folder
 from quarterbook.sources.tables import pending_note_path, table_path, write_parquet
 
 _CREATING = "creating"
@@ -21,8 +23,9 @@ class StoredTable:
     """A table with one writer at a time, whose new rows are computed from its old ones.
 
     An overwrite that stops halfway would lose the old rows for good. So the new rows are first
-    written to a staging folder and named in a note beside the table, and only then copied over.
-    Whoever finds such a note finishes the copy before going on. The table stays plain Parquet.
+    written to a folder beside the table and named in a note there, and only then copied over.
+    Whoever finds such a note finishes the copy before going on, with no need for the scratch space
+    of the stopped job. The table stays plain Parquet.
     """
 
     spark: SparkSession
@@ -70,13 +73,35 @@ class StoredTable:
             return
         if partitions is not None and not self._has_partition_folders():
             # A table that was written elsewhere is rewritten whole once, into partitions.
-            listed = [F.lit(list(values)) for values in partitions]
-            others = self.read().where(~F.array(*self.partition_by).isin(listed))
-            rows, partitions = rows.unionByName(others), None
-        with staging_folder(self.spark) as staged:
-            write_parquet(rows, staged, self.partition_by)
-            self._note(json.dumps({"staged": staged, "partitions": partitions}))
-            self._copy_over(staged, partitions)
+            rows, partitions = rows.unionByName(self.read().where(~self._among(partitions))), None
+        with staging_folder(self.spark, f"{self.folder}/_{self.name}.staged-") as staged:
+            write_parquet(rows, f"{staged}/rows", self.partition_by)
+            change = {"staged_name": posixpath.basename(staged), "partitions": partitions}
+            self._note(json.dumps(change))
+            self._copy_over(**change)
+
+    def merge(
+        self,
+        arrived: DataFrame,
+        keys: Sequence[str],
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
+    ) -> None:
+        """Replace the rows that share ``keys`` with ``arrived`` by ``combine(those, arrived)``.
+
+        Only the partitions of the arrived rows are read and written. While those rows are few
+        enough to be broadcast, the other rows of these partitions are not shuffled either.
+        """
+        with materialized(arrived) as new:
+            partitions = [list(row) for row in new.select(*self.partition_by).distinct().collect()]
+            if partitions:
+                stored = self.read().where(self._among(partitions))
+                touched = broadcast_if_few(new.select(*keys))
+                merged = combine(stored.join(touched, list(keys), "left_semi"), new)
+                others = stored.join(touched, list(keys), "left_anti")
+                self.replace(others.unionByName(merged), partitions)
+
+    def _among(self, partitions: Sequence[Sequence[int]]) -> Column:
+        return F.array(*self.partition_by).isin([F.lit(list(values)) for values in partitions])
 
     def _has_partition_folders(self) -> bool:
         pattern = "/".join(f"{name}=*" for name in self.partition_by)
@@ -85,7 +110,8 @@ class StoredTable:
     def _note(self, text: str) -> None:
         storage.write_note(self.spark, pending_note_path(self.folder, self.name), text)
 
-    def _copy_over(self, staged: str, partitions: Sequence[Sequence[int]] | None) -> None:
+    def _copy_over(self, staged_name: str, partitions: Sequence[Sequence[int]] | None) -> None:
+        staged = f"{self.folder}/{staged_name}/rows"
         rows = self.spark.read.schema(self.schema).parquet(staged)
         write_parquet(rows, self.path, self.partition_by, partitions is not None)
         # Spark leaves a partition alone if no row falls into it, so emptied ones are blanked here.

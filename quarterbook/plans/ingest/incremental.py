@@ -46,10 +46,17 @@ class ArchiveStore:
         """The ingest report of all finished runs, bad archives included."""
         return self._files.read().where(F.col("run_no") <= self.runs())
 
-    def ingest(self, files: DataFrame) -> None:
-        """Make one run over landed files. Finished ones are ruled out by name, unopened."""
+    def unfinished(self, files: DataFrame, retry_failed: bool = False) -> DataFrame:
+        """The files whose name no run has recorded or, with ``retry_failed``, stored lines for."""
+        done = self.finished_files()
+        if retry_failed:
+            done = done.where(F.col("rows_kept") > 0)
+        return files.join(done, "file_name", "left_anti")
+
+    def ingest(self, files: DataFrame, retry_failed: bool = False) -> None:
+        """Make one run over the :meth:`unfinished` files. The others are not opened."""
         run = f"run_no={self.runs() + 1}"
-        new = files.join(self.finished_files(), "file_name", "left_anti")
+        new = self.unfinished(files, retry_failed)
         with materialized(sift_records(ledger_records(new))) as sifted:
             write_parquet(consolidate(sifted), f"{self._lines.path}/{run}")
             write_parquet(ingest_report(sifted), f"{self._files.path}/{run}")
@@ -57,12 +64,13 @@ class ArchiveStore:
 
 
 def ingest_new_archives(
-    spark: SparkSession, landing_dir: str, output_dir: str | None = None
+    spark: SparkSession, landing_dir: str, output_dir: str | None = None, retry_failed: bool = False
 ) -> DataFrame:
     """Add newly landed archives to the stored consolidated lines, each exactly once.
 
-    Returns every file that has stored lines, with the run that added it.
+    With ``retry_failed``, archives that gave no lines are opened again, as is needed after they
+    were downloaded anew. Returns every file that has stored lines, with the run that added it.
     """
     store = ArchiveStore(spark, output_folder(spark, output_dir))
-    store.ingest(scan_archives(spark, landing_dir))
+    store.ingest(scan_archives(spark, landing_dir), retry_failed)
     return totals_by(store.lines(), "file_name", *PERIOD, "run_no").drop("amounts")

@@ -106,8 +106,14 @@ def scan_folder(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(pa.table(columns, schema=_LISTING))
 
 
+def unwatched_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows of :func:`scan_folder` that a stream never shows: empty files and hidden names."""
+    hidden = F.col("file_name").rlike(r"(\A|/)[._]")
+    return scan_folder(spark, folder).where((F.col("size") == 0) | hidden)
+
+
 def watch_folder(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """Stream the rows of :func:`scan_folder` as files arrive. Files of no bytes are not seen."""
+    """Stream the rows of :func:`scan_folder` as files arrive, but for :func:`unwatched_files`."""
     storage.require(spark, folder)
     root = storage.qualified(spark, folder).rstrip("/")
     reader = (

@@ -4,13 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterbook.functions.numbers import sum_money
-from quarterbook.operators.cleaning import canonicalize_keys, conform_schema, fill_defaults
+from quarterbook.operators.cleaning import (
+    canonicalize_keys,
+    conform_schema,
+    fill_defaults,
+    union_periods,
+)
 from quarterbook.operators.warehouse import totals_by
 from quarterbook.plans.ingest.incremental import ArchiveStore
 from quarterbook.schemas import ATTRIBUTES, INSURERS, KEY, PERIOD
 from quarterbook.scratch import materialized, output_folder
 from quarterbook.sources.deliveries import is_packed, watch_archives, watch_downloads
-from quarterbook.sources.folders import scan_folder
+from quarterbook.sources.folders import unwatched_files
+from quarterbook.sources.ledger_archives import is_archive
 from quarterbook.sources.registry_files import (
     check_registry_files,
     registry_records,
@@ -23,6 +29,8 @@ from quarterbook.streaming.runner import run_stream
 
 # Beside its attributes, an entry remembers the row they came from, to be ranked against new rows.
 _ENTRIES = f"{INSURERS}, first_seen date, last_seen date, file_name string, row_no bigint"
+# The dimension is stored in parts by the hash of the key. A stored table depends on their number.
+_KEY_PARTS = 16
 
 
 def stream_consolidate_archives(
@@ -36,19 +44,22 @@ def stream_consolidate_archives(
 
     Lines go to ``consolidated_lines``, and every archive, good or bad, to ``finished_files``. A
     download should take its ``.zip`` name only when it is whole. Returns the lines by quarter.
+
+    Spark's file streams do not see empty and hidden files. Those are taken up once, at each start.
     """
     folder = output_folder(spark, output_dir)
+    store = ArchiveStore(spark, folder)
+    if not is_packed(landing_dir):
+        overlooked = store.unfinished(unwatched_files(spark, landing_dir).where(is_archive()))
+        if not overlooked.isEmpty():
+            store.ingest(overlooked)
 
     def store_batch(files: DataFrame, _: int) -> None:
-        session = files.sparkSession
-        if not is_packed(landing_dir):
-            # The stream does not see downloads that left no bytes, but they belong in the record.
-            files = files.unionByName(scan_folder(session, landing_dir).where(F.col("size") == 0))
-        ArchiveStore(session, folder).ingest(files)
+        ArchiveStore(files.sparkSession, folder).ingest(files)
 
     arriving = watch_archives(spark, landing_dir, files_per_batch)
     run_stream(arriving, store_batch, f"{folder}/_consolidated_lines.progress", every)
-    files = totals_by(ArchiveStore(spark, folder).lines(), *PERIOD, "file_name")
+    files = totals_by(store.lines(), *PERIOD, "file_name")
     return files.groupBy(*PERIOD).agg(
         F.count("*").alias("files"),
         F.sum("lines").alias("lines"),
@@ -63,15 +74,16 @@ def _as_entries(downloaded: DataFrame) -> DataFrame:
     return conform_schema(seen, _ENTRIES)
 
 
-def newest_entries(entries: DataFrame) -> DataFrame:
-    """Reduce entries to one per key. Neither their order nor repeats make a difference."""
+def newest_entries(*entries: DataFrame) -> DataFrame:
+    """Reduce entries to one per key, with its ``part``. Order and repeats make no difference."""
     newest_first = F.struct(-F.unix_date("last_seen"), "file_name", "row_no", *ATTRIBUTES)
-    merged = entries.groupBy(KEY).agg(
+    merged = union_periods(*entries).groupBy(KEY).agg(
         F.min("first_seen").alias("first_seen"),
         F.max("last_seen").alias("last_seen"),
         F.min(newest_first).alias("newest"),
     )
-    return conform_schema(merged.select("*", "newest.*"), _ENTRIES)
+    part = F.pmod(F.hash(KEY), F.lit(_KEY_PARTS))
+    return conform_schema(merged.select("*", "newest.*"), _ENTRIES).withColumn("part", part)
 
 
 def stream_registry_upsert(
@@ -89,7 +101,7 @@ def stream_registry_upsert(
     listed in ``rejected_downloads``.
     """
     folder = output_folder(spark, output_dir)
-    dimension = StoredTable(spark, folder, "registered_insurers", _ENTRIES)
+    dimension = StoredTable(spark, folder, "registered_insurers", f"{_ENTRIES}, part int", ["part"])
     rejections = table_path(folder, "rejected_downloads")
 
     def store_batch(files: DataFrame, batch_id: int) -> None:
@@ -97,9 +109,9 @@ def stream_registry_upsert(
             rejected = rejected_files(check_registry_files(records))
             write_parquet(rejected, f"{rejections}/batch_id={batch_id}")
             arrived = _as_entries(usable_registry_rows(records, rejected))
-            dimension.replace(newest_entries(dimension.read().union(arrived)))
+            dimension.merge(newest_entries(arrived), [KEY], newest_entries)
 
     location = registry_dir or table_path(data_dir, "registry_files")
     arriving = watch_downloads(spark, location, files_per_batch)
     run_stream(arriving, store_batch, f"{folder}/_{dimension.name}.progress", every)
-    return dimension.read().drop("file_name", "row_no")
+    return dimension.read().drop("file_name", "row_no", "part")

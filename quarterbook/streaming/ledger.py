@@ -1,12 +1,13 @@
 """Streams of raw ledger lines."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterbook.functions.numbers import or_zero, ratio, sum_or_zero
 from quarterbook.functions.periods import USUAL_LAG, filing_lag, in_periods, utc_date
-from quarterbook.operators.cleaning import canonicalize_keys, mark_expenses
-from quarterbook.operators.statements import LANDING
+from quarterbook.operators.cleaning import canonicalize_keys
+from quarterbook.operators.joins import broadcast_if_few
+from quarterbook.operators.statements import LANDING, landing_totals
 from quarterbook.operators.warehouse import expense_subtotals, merge_totals, periods_in
 from quarterbook.schemas import KEY, LINE_TEXT, PERIOD, STATEMENT, TOTAL, UNKNOWN
 from quarterbook.scratch import materialized, output_folder
@@ -16,7 +17,8 @@ from quarterbook.streaming.runner import run_stream
 
 _ARRIVALS = "landed_on date, lines bigint, late_lines bigint, max_lag int"
 _STATEMENTS = (
-    f"registry_id string, year int, quarter int, landed_at timestamp, lines bigint, total {TOTAL}"
+    "registry_id string, year int, quarter int, landed_at timestamp, lines bigint, "
+    f"total {TOTAL}, batch_id bigint"
 )
 _STATE_TOTALS = (
     f"year int, quarter int, state string, lines bigint, amounts bigint, total {TOTAL}, "
@@ -24,7 +26,7 @@ _STATE_TOTALS = (
 )
 _DISTINCT_LINES = (
     "registry_id string, year int, quarter int, account string, description string, "
-    "opening_amount string, amount string, batch_id bigint"
+    "opening_amount string, amount string, digest binary, batch_id bigint"
 )
 
 
@@ -64,6 +66,18 @@ def stream_late_arrivals(
     return table.read()
 
 
+def _updated_statements(stored: DataFrame, landings: DataFrame) -> DataFrame:
+    """Add a batch's landings to the statements that do not hold it yet, and keep each last one."""
+    unseen = landings.join(stored, [*STATEMENT, "batch_id"], "left_anti")
+    added = stored.unionByName(unseen).groupBy(*LANDING).agg(
+        F.sum("lines").alias("lines"),
+        sum_or_zero("total").alias("total"),
+        F.max("batch_id").alias("batch_id"),
+    )
+    last = F.max(F.struct("landed_at", "lines", "total", "batch_id")).alias("last")
+    return added.groupBy(*STATEMENT).agg(last).select(*STATEMENT, "last.*")
+
+
 def stream_current_statements(
     spark: SparkSession,
     data_dir: str,
@@ -73,27 +87,20 @@ def stream_current_statements(
 ) -> DataFrame:
     """Keep each insurer's quarterly total in ``current_statements`` as corrections come in.
 
-    The stream's state adds up each landing and hands on those that changed. The table keeps the
-    greatest ``(landed_at, lines)``: the last landing, at its fullest. Storing a batch twice thus
-    does no harm, and only the quarters that a batch speaks of are rewritten.
+    The table, with one row per statement, is the only state. A row carries the number of the last
+    batch that added to it, so no batch counts twice.
     """
     folder = output_folder(spark, output_dir)
     table = StoredTable(spark, folder, "current_statements", _STATEMENTS, PERIOD)
-    lines = mark_expenses(stream_table(spark, data_dir, "ledger_lines", files_per_batch))
-    landings = lines.groupBy(*LANDING).agg(
-        F.count_if("expense").alias("lines"), sum_or_zero("amount").alias("total")
-    )
 
-    def store_batch(batch: DataFrame, _: int) -> None:
-        with materialized(batch) as changed:
-            periods = periods_in(changed)
-            candidates = table.read().where(in_periods(periods)).unionByName(changed)
-            last = F.max(F.struct("landed_at", "lines", "total")).alias("last")
-            current = candidates.groupBy(*STATEMENT).agg(last).select(*STATEMENT, "last.*")
-            table.replace(current, periods)
+    def store_batch(lines: DataFrame, batch_id: int) -> None:
+        landings = landing_totals(lines).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        table.merge(landings, STATEMENT, _updated_statements)
 
-    run_stream(landings, store_batch, f"{folder}/_{table.name}.progress", every, "update")
-    return table.read()
+    arriving = stream_table(spark, data_dir, "ledger_lines", files_per_batch)
+    needed = arriving.select(*LANDING, "description", "amount")
+    run_stream(needed, store_batch, f"{folder}/_{table.name}.progress", every)
+    return table.read().drop("batch_id")
 
 
 def add_to_state_totals(totals: DataFrame, ledger: DataFrame, insurers: DataFrame) -> DataFrame:
@@ -131,6 +138,13 @@ def stream_state_totals(
     return table.read().drop("amounts", "batch_id")
 
 
+def _line_digest() -> Column:
+    """Every field goes in behind its length, so neither nulls nor shifted text can be confused."""
+    fields = [F.col(name).cast("string") for name in (*STATEMENT, *LINE_TEXT)]
+    lengths = [F.coalesce(F.octet_length(field), F.lit(-1)) for field in fields]
+    return F.unhex(F.sha2(F.concat_ws(" ", *lengths, *fields), 256))
+
+
 def stream_distinct_lines(
     spark: SparkSession,
     data_dir: str,
@@ -140,21 +154,23 @@ def stream_distinct_lines(
 ) -> DataFrame:
     """Append each arriving line to ``distinct_lines`` once, however much later it is sent again.
 
-    Stream state would have to hold every line ever seen. The table does so already, so a batch
-    is compared with the stored lines of its own quarters instead. Each batch has a partition of
-    its own, which a second try overwrites.
+    Stream state would have to hold every line ever seen. The table does so already, with each
+    line's SHA-256. A batch looks its digests up in that one column of its own quarters, and only
+    the hits are shuffled. Each batch has a partition of its own, which a second try overwrites.
     """
     folder = output_folder(spark, output_dir)
     table = StoredTable(spark, folder, "distinct_lines", _DISTINCT_LINES, ["batch_id", *PERIOD])
 
     def store_batch(lines: DataFrame, batch_id: int) -> None:
-        new = canonicalize_keys(lines).distinct()
-        if table.exists():
-            earlier = table.read().where(F.col("batch_id") < batch_id).drop("batch_id")
-            new = new.subtract(earlier.where(in_periods(periods_in(lines))))
-        write_parquet(new, f"{table.path}/batch_id={batch_id}", PERIOD)
+        distinct = canonicalize_keys(lines).distinct().withColumn("digest", _line_digest())
+        with materialized(distinct) as arrived:
+            earlier = (F.col("batch_id") < batch_id) & in_periods(periods_in(arrived))
+            history = table.read().where(earlier).select("digest")
+            seen = history.join(broadcast_if_few(arrived.select("digest")), "digest", "left_semi")
+            new = arrived.join(seen, "digest", "left_anti")
+            write_parquet(new, f"{table.path}/batch_id={batch_id}", PERIOD)
 
     arriving = stream_table(spark, data_dir, "ledger_lines", files_per_batch)
     needed = arriving.select(*STATEMENT, *LINE_TEXT)
     run_stream(needed, store_batch, f"{folder}/_{table.name}.progress", every)
-    return table.read().drop("batch_id")
+    return table.read().drop("digest", "batch_id")

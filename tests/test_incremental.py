@@ -135,6 +135,25 @@ def test_each_run_adds_only_new_archives(spark, tmp_path, stop_at_write, write):
     assert_same_rows(ingest_new_archives(spark, landing_dir, output_dir), expected)
 
 
+def test_empty_and_hidden_archives_are_recorded_without_any_batch(spark, tmp_path):
+    files = {"_bad.zip": b"junk", "2025_1T_empty.zip": b"", "_notes.txt": b"no archive"}
+    for _ in range(2):
+        stream_consolidate_archives(spark, put_files(tmp_path / "in", files), str(tmp_path))
+    recorded = tuples(ArchiveStore(spark, str(tmp_path)).finished_files(), "file_name", "status")
+    assert recorded == [("2025_1T_empty.zip", "error"), ("_bad.zip", "bad_name")]
+
+
+def test_a_replaced_bad_archive_is_loaded_once_on_request(spark, tmp_path):
+    name, output_dir = "2025_1T_1T2025.zip", str(tmp_path)
+    ingest_new_archives(spark, put_files(tmp_path / "in", {name: b"cut off"}), output_dir)
+    landing_dir = put_files(tmp_path / "in", {name: ARCHIVES[name]})
+    assert ingest_new_archives(spark, landing_dir, output_dir).isEmpty()
+    lines = len(brute_force.consolidated([{"file_name": name, "content": ARCHIVES[name]}]))
+    for _ in range(2):
+        stored = ingest_new_archives(spark, landing_dir, output_dir, retry_failed=True)
+        assert tuples(stored, "file_name", "run_no", "lines") == [(name, 3, lines)]
+
+
 def test_an_empty_folder_gives_an_empty_store(spark, tmp_path):
     assert ingest_new_archives(spark, land(tmp_path, [])).isEmpty()
     assert stream_consolidate_archives(spark, land(tmp_path, [])).isEmpty()

@@ -42,11 +42,13 @@ JOBS: tuple[Job, ...] = (
     merging.reload_recent_quarters,
     merging.merge_restated_statements,
     merging.upsert_insurers,
+    merging.backfill_unknown_insurers,
     derived.keep_recent_quarters,
     derived.current_ledger,
     derived.registry_history,
     derived.registry_changes,
     directory.search_insurers,
+    directory.search_page,
     directory.lookup_insurer,
     directory.expense_history,
     directory.page_insurer_directory,
@@ -56,6 +58,7 @@ JOBS: tuple[Job, ...] = (
     requests.recoverable_lookups,
     exports.export_and_reload_extract,
     exports.export_insurer_profiles,
+    exports.export_search_pages,
     dashboard.dashboard_statistics,
     dashboard.top_lines_latest_quarter,
     dashboard.top_lines_overall,
@@ -91,6 +94,7 @@ JOBS: tuple[Job, ...] = (
     accounting.parent_account_check,
     accounting.balance_continuity_check,
     accounting.restatement_differences,
+    accounting.quarter_revision_history,
     accounting.claims_ratio,
     accounting.approx_distinct_filers,
     accounting.filing_timeliness,
@@ -115,21 +119,21 @@ def _add_parameter(parser: argparse.ArgumentParser, parameter: inspect.Parameter
     """Offer a job's parameter as an argument or, if it has a default, as an option."""
     kind = next(iter(get_args(parameter.annotation)), parameter.annotation)
     option = "--" + parameter.name.replace("_", "-")
-    if parameter.default is parameter.empty:
+    if kind is date:
+        parser.add_argument(option, type=date.fromisoformat, default=date.today(), help=_DEFAULT)
+    elif parameter.default is parameter.empty:
         parser.add_argument(parameter.name, type=kind)
     elif kind is bool:
         parser.add_argument(option, action="store_true")
-    elif kind is date:
-        parser.add_argument(option, type=date.fromisoformat, default=date.today(), help=_DEFAULT)
     else:
         parser.add_argument(option, type=kind, default=parameter.default, help=_DEFAULT)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Sequence[Job] = JOBS) -> argparse.ArgumentParser:
     """Describe every job from its signature and its docstring."""
     parser = argparse.ArgumentParser(prog="quarterbook")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for job in JOBS:
+    for job in jobs:
         about = inspect.getdoc(job).replace("``", "")
         summary = about.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(job.__name__, help=summary, description=about)
@@ -141,9 +145,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Sequence[Job] = JOBS) -> None:
     """Run one job, and print the start of its result or save all of it as Parquet."""
-    arguments = vars(build_parser().parse_args(argv))
+    arguments = vars(build_parser(jobs).parse_args(argv))
     job, save, show = (arguments.pop(name) for name in ("job", "save", "show"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("quarterbook").setLevel(logging.INFO)

@@ -29,7 +29,8 @@ def plan_archive_downloads(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    as_of: date = date(2025, 9, 30),
+    *,
+    as_of: date,
     quarters: int = 3,
     include_current: bool = False,
     landing_dir: str | None = None,

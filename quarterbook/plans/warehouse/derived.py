@@ -18,7 +18,8 @@ def keep_recent_quarters(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    as_of: date = date(2024, 8, 15),
+    *,
+    as_of: date,
     quarters: int = 3,
     include_current: bool = False,
 ) -> DataFrame:

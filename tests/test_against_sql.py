@@ -6,11 +6,15 @@ import pytest
 
 from quarterbook.cli import JOBS
 from quarterbook.plain_sql import has_plain_sql
+from quarterbook.plans import examples
 from quarterbook.schemas import TABLES
 from tests.helpers import add_rows, assert_matches_sql, physical_plan
 from tests.odd_tables import write_odd_tables
 
-pytestmark = pytest.mark.parametrize("job", [job for job in JOBS if has_plain_sql(job.__name__)])
+# The SQL of a job that takes a date or a term states the result of its worked example.
+pytestmark = pytest.mark.parametrize(
+    "job", [getattr(examples, job.__name__, job) for job in JOBS if has_plain_sql(job.__name__)]
+)
 
 
 @pytest.fixture(scope="module")

@@ -117,7 +117,8 @@ def test_download_plan_and_its_reports(spark, pages, data_dir, tmp_path, test_da
                     if href.endswith(f"{quarter}T{year}.zip"):
                         offers.add((url, name, year, quarter, url + href, name not in landed))
 
-    assert tuples(collection.plan_archive_downloads(spark, data_dir, data_dir)) == sorted(offers)
+    plan = collection.plan_archive_downloads(spark, data_dir, data_dir, as_of=date(2025, 9, 30))
+    assert tuples(plan) == sorted(offers)
     manifest = [row["file_name"] for row in table_rows(tmp_path, "download_manifest")]
     assert sorted(manifest) == sorted({offer[1] for offer in offers} - landed)
     failed = {row["page_id"] for row in table_rows(tmp_path, "failed_fetches")}

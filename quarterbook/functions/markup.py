@@ -55,4 +55,7 @@ def _decode_entities(pages: pa.Array) -> pa.Array:
 
 def decode_entities(values: Column) -> Column:
     """Decode ``&amp;``, ``&#38;`` and their like in an array of values, dropping empty results."""
-    return F.array_remove(F.arrow_udf(_decode_entities, "array<string>")(values), "")
+    encoded = F.exists(values, lambda value: value.contains("&"))
+    # Python is handed null in place of the arrays that have nothing to decode.
+    decoded = F.arrow_udf(_decode_entities, "array<string>")(F.when(encoded, values))
+    return F.array_remove(F.when(encoded, decoded).otherwise(values), "")

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from quarterbook.session import overridden
-from tests.helpers import Stopped, local_session
+from tests.helpers import Stopped, local_session, tuples
+from tests.worked import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -65,3 +66,9 @@ def stop_at_write(monkeypatch):
         countdown, watched = number, named
 
     return arm
+
+
+@pytest.fixture
+def result_of(spark, tmp_path):
+    """Run a job on the tables of a worked case and give its sorted rows."""
+    return lambda job, **tables: tuples(job(spark, write_tables(tmp_path, **tables)))

@@ -1,13 +1,14 @@
 """Byte-level BPE for batches of texts, with the results of the ``tokenizers`` library.
 
 Encoding text by text spends most of its time on words it has just seen. Here a block of texts is
-cut where no pre-token can reach across, and the library works on each distinct fragment once.
+cut where no pre-token can reach across, and the library works only on fragments that are new.
 """
 
 import os
 import re
 import string
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -16,17 +17,13 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.models import BPE
 
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 2 << 20
+CACHED_FRAGMENTS = 300_000
 
-# A run of Latin, Greek or Cyrillic letters is one pre-token, which needs no pre-tokenizer to tell.
-_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-ҁ]+")
+# Latin, Greek and Cyrillic letters do not combine, so they can be normalised one by one.
+_PLAIN_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x250), *range(0x391, 0x482)])))
 
-# Byte-level vocabularies spell the bytes that Latin-1 cannot print with characters from U+0100 on.
-_UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
-_STAND_INS = {byte: 0x100 + place for place, byte in enumerate(_UNPRINTABLE)}
-_BYTE_SPELLING = "".join(chr(_STAND_INS.get(byte, byte)) for byte in range(256))
-
-_TRIAL_TEXT = "It's  a Trial, of 12 Wörter...\n\n Слова \tand λόγοι, 言葉 é.x I'll.  End "
+_TRIAL_TEXT = "It's  a Trial, of 12 Wörter...\n\n Слова \tΟΔΟΣ, 言葉 é.x camelCase I'll.\nGo.  End "
 
 
 def _byte_set(members: bytes) -> np.ndarray:
@@ -34,7 +31,8 @@ def _byte_set(members: bytes) -> np.ndarray:
 
 
 _LETTERS = _byte_set(string.ascii_letters.encode())
-_STOPS = _byte_set(b".,")
+# The second bytes of À to ÿ, which all begin with 0xC3. Two of that range, × and ÷, are no letters.
+_ACCENTED_LETTER_ENDS = _byte_set(bytes(range(0x80, 0xC0))) & ~_byte_set("×÷".encode())
 # Left out are 0xC2 and 0xE1 to 0xE3, with which the wider white space characters begin.
 _LEAD_BYTES = bytes([*range(0xC3, 0xE1), *range(0xE4, 0xF5)])
 _WORD_OPENERS = _LETTERS | _byte_set(string.digits.encode() + _LEAD_BYTES)
@@ -52,6 +50,18 @@ class Fragments(NamedTuple):
     order: np.ndarray
     bounds: np.ndarray
 
+    def look_up(self, cache: dict, compute: Callable[[str], object]) -> list:
+        """``compute`` of each distinct fragment, through a cache of bounded size.
+
+        A full cache drops its newest entries: the frequent fragments are among the first seen.
+        """
+        while len(cache) > CACHED_FRAGMENTS:
+            cache.popitem()
+        return [
+            cache[fragment] if fragment in cache else cache.setdefault(fragment, compute(fragment))
+            for fragment in self.distinct
+        ]
+
     def totals_before(self, per_fragment: np.ndarray) -> np.ndarray:
         """The running total of a figure per distinct fragment at each of the ``bounds``."""
         totals = np.zeros(len(self.order) + 1, np.int64)
@@ -59,17 +69,33 @@ class Fragments(NamedTuple):
         return totals[self.bounds]
 
 
+def _safe_cuts(data: np.ndarray) -> Iterator[np.ndarray]:
+    """Places where a pre-token ends, whatever stands around them.
+
+    They lie before a space that opens a word, between a Latin letter and a full stop or comma, and
+    between a word and a single line break after one of those marks.
+    """
+
+    def at(places: np.ndarray) -> np.ndarray:
+        return data.take(places, mode="clip")
+
+    spaces = np.flatnonzero(data == ord(" "))
+    yield spaces[_WORD_OPENERS[at(spaces + 1)]]
+    stops = np.flatnonzero((data == ord(".")) | (data == ord(",")))
+    accented = (at(stops - 2) == 0xC3) & _ACCENTED_LETTER_ENDS[at(stops - 1)]
+    yield stops[_LETTERS[at(stops - 1)] | accented]
+    yield stops[(at(stops + 1) == ord("\n")) & _WORD_OPENERS[at(stops + 2)]] + 2
+
+
 def cut_into_fragments(texts: pa.Array) -> Fragments:
-    """Cut before a space that opens a word, and between a letter and a full stop or comma."""
+    """Cut texts into fragments that can be encoded alone; most are one word."""
     texts = texts.cast(pa.large_string())
     _, offsets, content = texts.buffers()
     edges = np.frombuffer(offsets, np.int64, len(texts) + 1, 8 * texts.offset)
     data = np.frombuffer(content, np.uint8)[edges[0] : edges[-1]]
     edges = edges - edges[0]
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[:-2] = (data[:-1] == ord(" ")) & _WORD_OPENERS[data[1:]]
-    is_cut[1:-1] |= _LETTERS[data[:-1]] & _STOPS[data[1:]]
-    is_cut[edges] = True
+    is_cut[np.concatenate([edges, *_safe_cuts(data)])] = True
     cuts = np.flatnonzero(is_cut)
     fragments = pa.LargeStringArray.from_buffers(len(cuts) - 1, *map(pa.py_buffer, (cuts, data)))
     coded = fragments.dictionary_encode()
@@ -99,11 +125,16 @@ class ByteLevelBpe:
         self.tokenizer.no_padding()
         specials = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self._special = re.compile("|".join(map(re.escape, specials)) or "(?!)")
-        self._normalizer = self.tokenizer.normalizer
         self._model = self.tokenizer.model
-        self._space = " " if self.encode(" word") != self.encode("word") else ""
-        if not self._agrees_on("  ".join([_TRIAL_TEXT, *specials, _TRIAL_TEXT])):
-            raise ValueError(f"{path} is not a byte-level BPE tokenizer that works word by word")
+        self._known_ids: dict[str, bytes] = {}
+        refusal = ValueError(f"{path} is not a byte-level BPE tokenizer that works word by word")
+        if not isinstance(self._model, BPE) or self.tokenizer.pre_tokenizer is None:
+            raise refusal
+        self._spelling = self._letter_spellings()
+        self._plain_word = re.compile(f" ?[{''.join(map(chr, self._spelling)).strip()}]+")
+        trial = "  ".join([_TRIAL_TEXT, *specials, _TRIAL_TEXT])
+        if self.encode_block(pa.array([trial]))[0].tolist() != self.encode(trial):
+            raise refusal
 
     def encode(self, text: str) -> list[int]:
         """The ids of a text, by all steps of the library."""
@@ -115,33 +146,37 @@ class ByteLevelBpe:
 
     def pre_tokens(self, fragment: str) -> list[str]:
         """The units that are merged separately, in the vocabulary's spelling."""
-        if self._normalizer is not None:
-            fragment = self._normalizer.normalize_str(fragment)
-        if _PLAIN_WORD.fullmatch(fragment):
-            word = fragment.replace(" ", self._space)
-            return [word.encode().decode("latin-1").translate(_BYTE_SPELLING)]
-        return [unit for unit, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(fragment)]
+        if self._plain_word.fullmatch(fragment):
+            return [fragment.translate(self._spelling)]
+        return self._pre_tokenize(fragment)
 
     def merge(self, pre_token: str) -> list[int]:
         """The ids that the merges leave of one pre-token."""
         return [token.id for token in self._model.tokenize(pre_token)]
 
-    def fragment_ids(self, fragment: str) -> list[int]:
-        """The ids of one fragment."""
-        if self.has_special(fragment):
-            return self.encode(fragment)
-        return [token for unit in self.pre_tokens(fragment) for token in self.merge(unit)]
-
     def encode_block(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and where each text's begin; the last bound is the end."""
         fragments = cut_into_fragments(texts)
-        ids = pa.array(map(self.fragment_ids, fragments.distinct), pa.large_list(pa.uint32()))
-        bounds = fragments.totals_before(ids.value_lengths().to_numpy())
-        return ids.take(fragments.order).flatten().to_numpy(), bounds
-
-    def _agrees_on(self, text: str) -> bool:
-        if not isinstance(self._model, BPE) or self._model.dropout:
-            return False
-        if self.tokenizer.pre_tokenizer is None:
-            return False
-        return self.encode_block(pa.array([text]))[0].tolist() == self.encode(text)
+        packed = pa.array(fragments.look_up(self._known_ids, self._packed_ids), pa.large_binary())
+        bounds = fragments.totals_before(pc.binary_length(packed).to_numpy() // np.uintc().itemsize)
+        content = packed.take(fragments.order).buffers()[2]
+        return np.frombuffer(content, np.uintc, bounds[-1]), bounds
+
+    def _packed_ids(self, fragment: str) -> bytes:
+        if self.has_special(fragment):
+            return array("I", self.encode(fragment)).tobytes()
+        ids = array("I")
+        for pre_token in self.pre_tokens(fragment):
+            ids.fromlist(self.merge(pre_token))
+        return ids.tobytes()
+
+    def _pre_tokenize(self, text: str) -> list[str]:
+        if (normalizer := self.tokenizer.normalizer) is not None:
+            text = normalizer.normalize_str(text)
+        return [unit for unit, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+
+    def _letter_spellings(self) -> dict[int, str]:
+        """What the library makes of each letter, and of a space in front. A word is their sum."""
+        units = {ord(letter): self._pre_tokenize(letter) for letter in _PLAIN_LETTERS}
+        spellings = {letter: found[0] for letter, found in units.items() if len(found) == 1}
+        return spellings | {ord(" "): self._pre_tokenize(" a")[0].removesuffix("a")}

@@ -28,11 +28,12 @@ class TokenCounter:
     def __init__(self, bpe: ByteLevelBpe):
         self._bpe = bpe
         self._whole = whole_tokens(bpe)
+        self._known_counts: dict[str, int] = {}
 
     def count_block(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens of each text."""
         fragments = cut_into_fragments(texts)
-        counts = np.fromiter(map(self._count_fragment, fragments.distinct), np.int64)
+        counts = np.array(fragments.look_up(self._known_counts, self._count_fragment), np.int64)
         return np.diff(fragments.totals_before(counts))
 
     def _count_fragment(self, fragment: str) -> int:

@@ -169,3 +169,17 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     vectors = read_corpus_table(spark, data_dir, "embeddings")
     queries = vectors.where(F.col("vec_id") % QUERY_EVERY == 0)
     return nearest_neighbours(queries, vectors, NEIGHBOURS).withColumnRenamed("distance", "score")
+
+
+JOBS = (
+    document_licenses,
+    toxicity_scores,
+    url_verdicts,
+    exact_duplicate_groups,
+    near_duplicate_groups,
+    embedding_neighbours,
+    document_token_counts,
+    source_mix,
+    packed_pieces,
+    archived_pages,
+)

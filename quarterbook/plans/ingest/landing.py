@@ -12,6 +12,7 @@ from quarterbook.operators.cleaning import conform_schema
 from quarterbook.operators.registry import as_one_registry, latest_snapshot
 from quarterbook.schemas import CONSOLIDATED
 from quarterbook.scratch import checkpoint, materialize, output_folder
+from quarterbook.session import side_by_side
 from quarterbook.sources.deliveries import scan_archives, scan_downloads
 from quarterbook.sources.ledger_archives import ledger_records, read_ledger
 from quarterbook.sources.registry_files import (
@@ -55,8 +56,11 @@ def write_consolidated(files: DataFrame, folder: str) -> DataFrame:
         raise MissingInputError("None of the landed archives is usable")
 
     lines = consolidate(sifted)
-    write_table(report, folder, "ingest_report")
-    export_csv(conform_schema(lines, CONSOLIDATED), f"{folder}/consolidated")
+    side_by_side(
+        files.sparkSession,
+        lambda: write_table(report, folder, "ingest_report"),
+        lambda: export_csv(conform_schema(lines, CONSOLIDATED), f"{folder}/consolidated"),
+    )
     return lines
 
 

@@ -16,6 +16,7 @@ from quarterbook.operators.warehouse import (
 )
 from quarterbook.schemas import ATTRIBUTES, CONSOLIDATED, ENRICHED, KEY, SUMMARY
 from quarterbook.scratch import materialized, output_folder
+from quarterbook.session import side_by_side
 from quarterbook.sources.stored import stored_expenses, stored_insurers
 from quarterbook.sources.tables import read_table, read_tables, require_column
 from quarterbook.sources.text import export_csv, read_stage
@@ -47,10 +48,14 @@ def refresh_tables(enriched: DataFrame, folder: str) -> None:
     insurers, expenses = stored_insurers(spark, folder), stored_expenses(spark, folder)
     # This parses the whole stage, once, so a broken one fails before a table is touched.
     with materialized(enriched) as lines:
-        # Were the load to stop between the two, the old fact must not pass for the new one.
+        # Were the load to stop after one table, the other's old rows must not pass for new ones.
+        insurers.mark_unfinished()
         expenses.mark_unfinished()
-        insurers.overwrite(build_dimension(lines))
-        expenses.overwrite(build_fact(lines))
+        side_by_side(
+            spark,
+            lambda: insurers.overwrite(build_dimension(lines)),
+            lambda: expenses.overwrite(build_fact(lines)),
+        )
     counts = stage_counts({table.name: table.read() for table in (insurers, expenses)})
     for name, rows in counts.collect():
         log.info("Published %d rows to %s", rows, name)

@@ -13,7 +13,8 @@ from quarterbook.operators.warehouse import quarterly_totals
 from quarterbook.plans.ingest.landing import newest_registry, write_consolidated
 from quarterbook.plans.warehouse import loading
 from quarterbook.schemas import ATTRIBUTES, ENRICHED, KEY, STATEMENT
-from quarterbook.scratch import materialized, output_folder
+from quarterbook.scratch import materialize, output_folder
+from quarterbook.session import side_by_side
 from quarterbook.sources.deliveries import fingerprint, scan_archives, scan_downloads
 from quarterbook.sources.tables import read_tables
 from quarterbook.sources.text import read_stage
@@ -48,6 +49,11 @@ class Pipeline:
         """The registry downloads, likewise."""
         return scan_downloads(self.spark, self.registry_dir)
 
+    @cached_property
+    def registry(self) -> DataFrame:
+        """The newest usable registry, unpacked once."""
+        return materialize(newest_registry(self.downloads, self.folder, self.encoding))
+
     def consolidate(self) -> DataFrame:
         """Unpack the archives into the consolidated stage."""
         return write_consolidated(self.archives, self.folder)
@@ -55,9 +61,12 @@ class Pipeline:
     def enrich(self) -> DataFrame:
         """Join the consolidated stage to the newest usable registry, and total it by name."""
         lines = loading.read_consolidated(self.spark, f"{self.folder}/consolidated")
-        with materialized(newest_registry(self.downloads, self.folder, self.encoding)) as registry:
-            enriched = loading.write_enriched(lines, registry, self.folder)
-            loading.write_summary(lines, registry, self.folder)
+        inputs = (lines, self.registry, self.folder)
+        enriched, _ = side_by_side(
+            self.spark,
+            lambda: loading.write_enriched(*inputs),
+            lambda: loading.write_summary(*inputs),
+        )
         return enriched
 
     def publish(self) -> DataFrame:
@@ -90,7 +99,11 @@ class Pipeline:
                 log.info("Stage %s is up to date", stage)
                 continue
             self._record_progress(inputs, number)
-            getattr(self, stage)()
+            if stage == "consolidate":
+                # The registry owes nothing to the archives, so it is made ready meanwhile.
+                side_by_side(self.spark, self.consolidate, lambda: self.registry)
+            else:
+                getattr(self, stage)()
         self._record_progress(inputs, len(STAGE_OUTPUTS))
         return self.published_totals()
 

@@ -72,5 +72,9 @@ def spread_by_size(listed: DataFrame) -> DataFrame:
 
 
 def fingerprint(files: DataFrame) -> str:
-    """A value that changes when a file lands, goes or is replaced."""
+    """A value that changes when a file lands, goes or is replaced. No content is read for it."""
+    if "content" in files.columns:
+        files = files.select(
+            "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time"
+        )
     return str(files.agg(F.sum(F.xxhash64("*").cast("decimal(38,0)"))).first()[0])

@@ -134,7 +134,13 @@ def test_a_rerun_leaves_out_files_that_have_landed(spark, tmp_path):
     def manifest(landed):
         landing_dir = put_files(tmp_path / "in", landed)
         collection.plan_archive_downloads(
-            spark, data_dir, data_dir, date(2025, 7, 1), 2, True, landing_dir
+            spark,
+            data_dir,
+            data_dir,
+            as_of=date(2025, 7, 1),
+            quarters=2,
+            include_current=True,
+            landing_dir=landing_dir,
         )
         return sorted(row["file_url"] for row in table_rows(tmp_path, "download_manifest"))
 

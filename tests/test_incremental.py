@@ -98,7 +98,11 @@ def test_the_archive_stream_stores_each_file_once(spark, tmp_path, stop_at_write
     archives, output_dir = odd_archives(), tmp_path / "out"
     stream_consolidate_archives(spark, land(tmp_path, archives[::2]), str(output_dir))
     landing_dir = land(tmp_path, archives[1::2])
+    # The first stop hits the empty archive that is taken up at the start, the second a batch.
     stop_at_write(named="finished_files")
+    with pytest.raises(Stopped):
+        stream_consolidate_archives(spark, landing_dir, str(output_dir))
+    stop_at_write(2, named="finished_files")
     with pytest.raises(StreamingQueryException):
         stream_consolidate_archives(spark, landing_dir, str(output_dir), files_per_batch=8)
     stream_consolidate_archives(spark, landing_dir, str(output_dir), files_per_batch=8)

@@ -191,6 +191,6 @@ def mix_documents(
     sizes = _sizes(docs, id_col, text_col, source_col)
     draws = materialize(_draws(sizes, schedules, share, max_epochs, seed).select(*_TRAINING_ORDER))
     everyone = draws.where("coalesce(epoch, 0) = 0").withColumn("kept", F.lit(True))
-    uses = lookup_table(draws.where("epoch IS NOT NULL").select(identity_key(), "*"))
+    uses = lookup_table(draws.dropna(subset="epoch").select("position", identity_key()))
     mixed = join_skewed(kept_rows(docs, everyone, id_col, text_col), uses, ["key"])
-    return mixed.orderBy(*_TRAINING_ORDER).select("row.*")
+    return mixed.orderBy("position", "key").select("row.*")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarterbook.llm import jobs
 from quarterbook.llm.curriculum import cycled_schedules, mix_documents
+from quarterbook.llm.documents import use_small_batches
 from quarterbook.llm.exact_dedup import drop_exact_duplicates
 from quarterbook.llm.simhash import drop_near_duplicates
 from quarterbook.llm.toxicity import drop_toxic
@@ -13,6 +14,7 @@ from quarterbook.sources.tables import table_path, use_all_cores
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn from the data folder's labels what is toxic, and drop such documents."""
+    use_small_batches(spark)
     return drop_toxic(use_all_cores(docs), jobs.toxicity_model(docs, sf_dir), jobs.TOXIC_FROM)
 
 
@@ -23,6 +25,7 @@ def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near duplicates, keep the document with the smallest id."""
+    use_small_batches(spark)
     return drop_near_duplicates(docs, jobs.SHINGLE_WORDS, jobs.MAX_BIT_DISTANCE)
 
 
@@ -34,6 +37,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Lay out every use of every document in sequences."""
+    use_small_batches(spark)
     return jobs.packing_layout(docs)
 
 

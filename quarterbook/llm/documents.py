@@ -1,11 +1,21 @@
 """Taking documents apart for an operator, and applying its verdicts to the whole rows again."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterbook.operators.joins import broadcast_if_few, join_skewed
 from quarterbook.scratch import materialize
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python a few megabytes at a time from now on, unless the session sets a size.
+
+    The JVM and the worker each keep buffers of several batches, outside of Spark's accounting.
+    """
+    spark.conf.set(_BATCH_BYTES, spark.conf.get(_BATCH_BYTES, "4m"))
+
 
 def text_of(column: str) -> Column:
     """A text column with null read as empty."""

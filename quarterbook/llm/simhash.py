@@ -73,7 +73,9 @@ def near_duplicates(
     distinct = materialize(
         signed.groupBy("fingerprint").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
     )
-    components = connected_components(spanning_links(distinct.select("fingerprint"), max_distance))
+    # Were the links not stored, each task would run two Python workers, and these stay resident.
+    links = materialize(spanning_links(distinct.select("fingerprint"), max_distance))
+    components = connected_components(links)
     placed = distinct.join(components, F.col("fingerprint") == F.col("node"), "left").select(
         "fingerprint", "first", "n", F.coalesce("component", "fingerprint").alias("component")
     )

@@ -43,7 +43,7 @@ class CollisionIndex:
         values = self._directions @ vectors.T
         order = np.argsort(values, axis=1)
         values = np.take_along_axis(values, order, axis=1)
-        self._members = order.ravel()
+        self._members = order.ravel().astype(np.min_scalar_type(len(ids)))
         # Complex numbers sort by real part first, so one search finds a place in every array.
         self._arrays = np.arange(projections)
         self._keys = (self._arrays[:, None] + 1j * values).ravel()
@@ -63,7 +63,7 @@ class CollisionIndex:
         collisions = np.zeros(len(self._ids), np.int64)
         waiting = self._ids != skip_id
         ids, distances = self._ids[:0], np.empty(0)
-        radius = max(k * self._spacing, slack)
+        radius, needed = max(k * self._spacing, slack), math.inf
         while waiting.any():
             reach = radius + slack
             wider_low, wider_high = self._places(centres - reach), self._places(centres + reach)
@@ -71,8 +71,9 @@ class CollisionIndex:
             low, high = wider_low, wider_high
             frequent = np.flatnonzero(waiting & (collisions >= self._threshold))
             waiting[frequent] = False
-            verified = np.linalg.norm(self._vectors[frequent] - query, axis=1)
-            ids, distances = np.append(ids, self._ids[frequent]), np.append(distances, verified)
+            verified = self._distances(frequent, query)
+            ids = np.append(ids, self._ids[frequent[verified <= needed]])
+            distances = np.append(distances, verified[verified <= needed])
             nearest = np.lexsort([ids, distances])[:k]
             ids, distances = ids[nearest], distances[nearest]
             needed = distances[-1] if len(ids) == k else math.inf
@@ -82,8 +83,13 @@ class CollisionIndex:
         return ids, distances
 
     def _growth(self, collisions: np.ndarray) -> float:
-        """Take long strides while no vector is anywhere near the threshold."""
-        return RADIUS_GROWTH if 2 * collisions.max(initial=0) > self._threshold else 2.0
+        """Collisions grow no faster than the radius, so this stride skips no useful radius."""
+        return max(RADIUS_GROWTH, self._threshold / collisions.max(initial=1))
+
+    def _distances(self, members: np.ndarray, query: np.ndarray) -> np.ndarray:
+        gaps = self._vectors[members]
+        gaps -= query
+        return np.sqrt(np.einsum("ij,ij->i", gaps, gaps))
 
     def _places(self, values: np.ndarray) -> np.ndarray:
         return self._keys.searchsorted(self._arrays + 1j * values)

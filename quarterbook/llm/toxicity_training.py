@@ -37,8 +37,8 @@ _KINDS = ("toxic", "clean")
 # toxic text. The rest would only add noise, and is pooled into one "other" token.
 MIN_G_STATISTIC = 15.0
 MIN_ODDS_RATIO = 4.0
-# Pseudo-counts per token of the Dirichlet prior, which is centred on the token's longest
-# telling stem, or else on the corpus.
+# Pseudo-counts per token of the Dirichlet prior, which is centred on a word's longest telling
+# stem, or else on the corpus.
 PRIOR_COUNTS = 2.0
 # Toward the counts of its stems, a word counts for so many texts at most.
 TEXTS_PER_WORD = 2
@@ -173,14 +173,17 @@ def _logit(share: float) -> float:
 
 def _lexicon(tokens: list[Row], toxic_words: int, clean_words: int) -> Lexicon:
     overall = toxic_words / (toxic_words + clean_words)
-    shares, toxic_others, clean_others = {}, toxic_words, clean_words
-    for _, token, toxic, clean in sorted(tokens, key=lambda row: len(row.token.rstrip("*"))):
-        stems = (shares[stem] for stem in stems_of(token.rstrip("*")) if stem in shares)
-        expected = next(stems, overall)
-        shares[token] = (toxic + PRIOR_COUNTS * expected) / (toxic + clean + PRIOR_COUNTS)
-        if not token.endswith("*"):
-            toxic_others -= toxic
-            clean_others -= clean
+
+    def shrunk(row: Row, expected: float) -> float:
+        return (row.toxic + PRIOR_COUNTS * expected) / (row.toxic + row.clean + PRIOR_COUNTS)
+
+    shares = {row.token: shrunk(row, overall) for row in tokens if row.token.endswith("*")}
+    words = [row for row in tokens if row.token not in shares]
+    for word in words:
+        stems = (shares[stem] for stem in stems_of(word.token) if stem in shares)
+        shares[word.token] = shrunk(word, next(stems, overall))
+    toxic_others = toxic_words - sum(word.toxic for word in words)
+    clean_others = clean_words - sum(word.clean for word in words)
     other = min(math.log(toxic_others / clean_others) - _logit(overall), -MIN_WORD_COST)
     log_odds = {token: _logit(share) - _logit(overall) for token, share in shares.items()}
     harmless = (token for token, value in log_odds.items() if value < math.log(MIN_ODDS_RATIO))
@@ -249,9 +252,10 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Learn from the documents that ``labels`` marks with 1 for toxic or 0 for clean.
 
-    The sample is bounded: of each label, the ``examples_per_label`` ids with the lowest hash. The
-    lexicon, which travels to every task, holds about ``max_tokens`` words and stems at most. A
-    passage is reported if its p-value is at most ``significance``.
+    The sample is bounded: of each label, the ``examples_per_label`` ids with the lowest hash.
+    Scores are calibrated to the mix of labels in it. The lexicon, which travels to every task,
+    holds about ``max_tokens`` words and stems at most. A passage is reported if its p-value is at
+    most ``significance``.
 
     Null labels and null ids are ignored. An id with both labels is toxic, and of several texts
     under one id the smallest is used. Without examples of both kinds the model knows no toxic

@@ -34,13 +34,18 @@ def model(spark):
 
 
 def test_every_passage_is_found_however_long_the_text(spark, model):
-    first, second = "Xolth ba, wurzog de YARFLE", "quibbixes ko xolth"
+    first, second = "Xolth ba, wurzog de YARFLE", "quibbixes ko yarfle xolth"
     text = f"İ {prose(1, 20_000)} {first} {prose(2, 20_000)} {second}"
     (row,) = score_toxicity(documents(spark, [(1, text)]), model).collect()
     assert [text[passage.start : passage.end] for passage in row.passages] == [first, second]
     assert row.score > 0.9 and all(0 <= passage.p_value <= 0.01 for passage in row.passages)
 
 
+def test_a_weak_passage_is_significant_only_in_a_short_text(model):
+    short, long = (f"{prose(1, words)} quibbixes ko xolth" for words in (50, 40_000))
+    assert [len(passages) for _, passages in model.judge([short, long])] == [1, 0]
+
+
 def test_the_harmless_words_of_a_much_copied_text_stay_harmless(model):
     ((score, passages),) = model.judge([COPIED])
     assert score < 0.05 and not passages

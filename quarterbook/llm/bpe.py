@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 from tokenizers.models import BPE
 
 BLOCK_BYTES = 2 << 20
-CACHED_FRAGMENTS = 300_000
+CACHED_FRAGMENTS = 500_000
 
 # Latin, Greek and Cyrillic letters do not combine, so they can be normalised one by one.
 _PLAIN_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x250), *range(0x391, 0x482)])))
@@ -57,10 +57,11 @@ class Fragments(NamedTuple):
         """
         while len(cache) > CACHED_FRAGMENTS:
             cache.popitem()
-        return [
-            cache[fragment] if fragment in cache else cache.setdefault(fragment, compute(fragment))
-            for fragment in self.distinct
-        ]
+        values = list(map(cache.get, self.distinct))
+        for place in [place for place, value in enumerate(values) if value is None]:
+            fragment = self.distinct[place]
+            values[place] = cache[fragment] = compute(fragment)
+        return values
 
     def totals_before(self, per_fragment: np.ndarray) -> np.ndarray:
         """The running total of a figure per distinct fragment at each of the ``bounds``."""
@@ -99,8 +100,8 @@ def cut_into_fragments(texts: pa.Array) -> Fragments:
     cuts = np.flatnonzero(is_cut)
     fragments = pa.LargeStringArray.from_buffers(len(cuts) - 1, *map(pa.py_buffer, (cuts, data)))
     coded = fragments.dictionary_encode()
-    bounds = cuts.searchsorted(edges)
-    return Fragments(coded.dictionary.to_pylist(), coded.indices.to_numpy(), bounds)
+    distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+    return Fragments(distinct, coded.indices.to_numpy(), cuts.searchsorted(edges))
 
 
 def text_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -163,12 +164,9 @@ class ByteLevelBpe:
         return np.frombuffer(content, np.uintc, bounds[-1]), bounds
 
     def _packed_ids(self, fragment: str) -> bytes:
-        if self.has_special(fragment):
-            return array("I", self.encode(fragment)).tobytes()
-        ids = array("I")
-        for pre_token in self.pre_tokens(fragment):
-            ids.fromlist(self.merge(pre_token))
-        return ids.tobytes()
+        if self._plain_word.fullmatch(fragment):
+            return array("I", self.merge(fragment.translate(self._spelling))).tobytes()
+        return array("I", self.encode(fragment)).tobytes()
 
     def _pre_tokenize(self, text: str) -> list[str]:
         if (normalizer := self.tokenizer.normalizer) is not None:

@@ -36,9 +36,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Lay out every use of every document in sequences."""
+    """Lay out every use of every document in sequences that keep to the training order."""
     use_small_batches(spark)
-    return jobs.packing_layout(docs)
+    return jobs.ordered_packing_layout(docs)
 
 
 STAGES = [

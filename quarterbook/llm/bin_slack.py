@@ -6,7 +6,7 @@ Fleszar and Hindi (2002). The work depends on the capacity and not on the number
 
 from bisect import bisect_right
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 
 
 def _bundles(count: int) -> Iterator[int]:
@@ -40,6 +40,12 @@ def closest_fill(stock: Mapping[int, int], room: int) -> Counter:
     return chosen
 
 
+def check_lengths(lengths: Iterable[int | None], capacity: int) -> None:
+    """Raise ``ValueError`` if a piece of one of these lengths cannot be placed."""
+    if not all(length and 1 <= length <= capacity for length in lengths):
+        raise ValueError(f"Every piece needs a length between 1 and {capacity}")
+
+
 def window_patterns(histogram: Mapping[int, int], capacity: int) -> Iterator[tuple[Counter, int]]:
     """Use up all pieces: yield each window's count per length, and how many such windows to make.
 
@@ -47,8 +53,7 @@ def window_patterns(histogram: Mapping[int, int], capacity: int) -> Iterator[tup
     length than fit a window, and at least halves them each further time, so there are fewer than
     three times ``capacity`` patterns.
     """
-    if not all(length and 1 <= length <= capacity for length in histogram):
-        raise ValueError(f"Every piece needs a length between 1 and {capacity}")
+    check_lengths(histogram, capacity)
     stock = {length: count for length, count in sorted(histogram.items()) if count}
     while stock:
         longest = next(reversed(stock))

@@ -1,5 +1,6 @@
 """Taking documents apart for an operator, and applying its verdicts to the whole rows again."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,6 +38,20 @@ def identity_key() -> Column:
     return F.struct("doc_id", "text_hash").alias("key")
 
 
+def row_order(rows: DataFrame) -> Column:
+    """A value that ascends along a Parquet table as it was written, or else along the partitions.
+
+    Spark reads the largest files first, so a sorted table does not come back in its order.
+    """
+    try:
+        stored = rows.metadataColumn("_metadata")
+    except AnalysisException:
+        return F.monotonically_increasing_id()
+    # Part numbers outgrow their padding of five digits, so a longer name comes later.
+    name = stored["file_name"]
+    return F.struct(F.length(name).alias("digits"), name.alias("file"), stored["row_index"])
+
+
 def lookup_table(rows: DataFrame) -> DataFrame:
     """Store short rows for a join, so that texts joined to a few of them need not move."""
     return broadcast_if_few(materialize(rows))

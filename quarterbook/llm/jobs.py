@@ -13,10 +13,11 @@ from quarterbook import storage
 from quarterbook.llm import warc
 from quarterbook.llm.bpe import tokenizer_file
 from quarterbook.llm.curriculum import cycled_schedules, plan_curriculum
+from quarterbook.llm.documents import row_order
 from quarterbook.llm.exact_dedup import exact_duplicates
 from quarterbook.llm.licenses import scan_licenses
 from quarterbook.llm.neighbours import nearest_neighbours
-from quarterbook.llm.packing import pack_pieces, tokenize_pieces
+from quarterbook.llm.packing import pack_in_order, pack_pieces, tokenize_pieces
 from quarterbook.llm.simhash import near_duplicates
 from quarterbook.llm.token_counts import count_tokens
 from quarterbook.llm.toxicity import ToxicityModel, score_toxicity
@@ -77,13 +78,24 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.select("doc_id", digits, "component_id", "group_size", "kept")
 
 
-def packing_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of each document lies in the sequences, with a checksum for its ids."""
+def _described_pieces(
+    docs: DataFrame, tokenizer_dir: str | None, turn: Column | None = None
+) -> DataFrame:
     tokenizer = tokenizer_file(PACKING_TOKENIZER, tokenizer_dir)
-    pieces = tokenize_pieces(docs, tokenizer, END_OF_DOCUMENT, SEQUENCE_TOKENS)
+    pieces = tokenize_pieces(docs, tokenizer, END_OF_DOCUMENT, SEQUENCE_TOKENS, turn=turn)
     checksum = F.crc32("ids").alias("ids_crc32")
-    described = pieces.select("doc_id", "start", "length", checksum, "doc_tokens")
-    return pack_pieces(described, SEQUENCE_TOKENS)
+    return pieces.select(*pieces.drop("doc_tokens", "ids").columns, checksum, "doc_tokens")
+
+
+def packing_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of each document lies in the sequences, with a checksum for its ids."""
+    return pack_pieces(_described_pieces(docs, tokenizer_dir), SEQUENCE_TOKENS)
+
+
+def ordered_packing_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """:func:`packing_layout` with sequences that follow the order in which ``docs`` is stored."""
+    pieces = _described_pieces(docs, tokenizer_dir, row_order(docs))
+    return pack_in_order(pieces, ["turn", "start"], SEQUENCE_TOKENS).drop("turn")
 
 
 def packed_pieces(

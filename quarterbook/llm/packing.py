@@ -1,27 +1,33 @@
 """Packing tokenized documents into training sequences with little padding."""
 
-from collections.abc import Iterator
+from collections import defaultdict, deque
+from collections.abc import Iterator, Sequence
 from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from quarterbook.llm.bin_slack import window_patterns
+from quarterbook.llm.bin_slack import check_lengths, window_patterns
 from quarterbook.llm.bpe import ByteLevelBpe, text_blocks
 from quarterbook.llm.documents import decodable_text
-from quarterbook.operators.ranking import rank_rows
+from quarterbook.operators.ranking import rank_rows, running_total
 from quarterbook.scratch import materialize
+from quarterbook.session import shuffle_tasks
 
 ID_TYPE = np.dtype("<u4")
 
 _PIECE = "start bigint, length bigint, doc_tokens bigint, ids binary"
 _SLOT_RUN = ["slot_length", "first", "last", "per_sequence", "first_sequence", "first_offset"]
+_SLOTS = pa.schema(dict.fromkeys(["phase", "position", "sequence", "offset"], pa.int64()))
 
 
-def _cut(doc_ids: pa.Array, ids: np.ndarray, bounds: np.ndarray, capacity: int) -> pa.RecordBatch:
+def _cut(
+    docs: pa.RecordBatch, ids: np.ndarray, bounds: np.ndarray, capacity: int
+) -> pa.RecordBatch:
     sizes = np.diff(bounds)
     piece_counts = -(-sizes // capacity)
     owners = np.repeat(np.arange(len(sizes)), piece_counts)
@@ -30,7 +36,7 @@ def _cut(doc_ids: pa.Array, ids: np.ndarray, bounds: np.ndarray, capacity: int)
     buffers = [None, pa.py_buffer(edges * ID_TYPE.itemsize), pa.py_buffer(np.asarray(ids, ID_TYPE))]
     return pa.record_batch(
         {
-            "doc_id": doc_ids.take(owners),
+            **{name: docs[name].take(owners) for name in docs.column_names},
             "start": starts,
             "length": np.diff(edges),
             "doc_tokens": sizes[owners],
@@ -46,12 +52,14 @@ def tokenize_pieces(
     capacity: int = 2048,
     id_col: str = "doc_id",
     text_col: str = "text",
+    turn: Column | None = None,
 ) -> DataFrame:
     """Tokenize each text, add ``end_id``, and cut only what is longer than ``capacity``.
 
     Returns per piece ``doc_id``, ``start`` within the document, ``length``, the document's
     ``doc_tokens`` and the ``ids`` as little-endian unsigned 32-bit numbers. A null or empty text
-    is ``end_id`` alone. Every row is a document, also if its id is null or repeated.
+    is ``end_id`` alone. Every row is a document, also if its id is null or repeated. If a ``turn``
+    tells the order of the documents, their pieces carry it along for :func:`pack_in_order`.
     """
     if capacity < 1:
         raise ValueError("A sequence needs room for at least one token")
@@ -61,10 +69,12 @@ def tokenize_pieces(
         for block in text_blocks(batches):
             ids, bounds = bpe.value.encode_block(block["text"])
             ids = np.insert(ids, bounds[1:], end_id)
-            yield _cut(block["doc_id"], ids, bounds + np.arange(len(bounds)), capacity)
+            yield _cut(block.drop_columns("text"), ids, bounds + np.arange(len(bounds)), capacity)
 
-    texts = docs.select(F.col(id_col).alias("doc_id"), decodable_text(text_col).alias("text"))
-    return texts.mapInArrow(tokenize, StructType([texts.schema[0], *StructType.fromDDL(_PIECE)]))
+    carried = [F.col(id_col).alias("doc_id"), *([] if turn is None else [turn.alias("turn")])]
+    texts = docs.select(*carried, decodable_text(text_col).alias("text"))
+    schema = StructType([*texts.drop("text").schema, *StructType.fromDDL(_PIECE)])
+    return texts.mapInArrow(tokenize, schema)
 
 
 def _slot_runs(histogram: dict[int, int], capacity: int) -> pa.Table:
@@ -106,6 +116,59 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     )
 
 
+def _fill_phase(pieces: pa.Table, capacity: int) -> pa.Table:
+    """The slots of one phase's pieces. Its sequences are numbered by their earliest piece."""
+    lengths = dict(zip(pieces["position"].to_pylist(), pieces["length"].to_pylist()))
+    waiting = defaultdict(deque)
+    for position in sorted(lengths):
+        waiting[lengths[position]].append(position)
+    histogram = {length: len(positions) for length, positions in waiting.items()}
+    windows = sorted(
+        sorted(waiting[length].popleft() for length in pattern.elements())
+        for pattern, sequences in window_patterns(histogram, capacity)
+        for _ in range(sequences)
+    )
+    slots = [
+        (position, sequence, offset)
+        for sequence, window in enumerate(windows)
+        for position, offset in zip(window, accumulate(map(lengths.get, window), initial=0))
+    ]
+    return pa.table([pieces["phase"], *map(list, zip(*slots))], schema=_SLOTS)
+
+
+def pack_in_order(
+    pieces: DataFrame, order: Sequence[str], capacity: int = 2048, phase_pieces: int = 8192
+) -> DataFrame:
+    """:func:`pack_pieces` for a curriculum: the sequences follow the columns ``order``.
+
+    A range sort cuts the pieces into phases of ``phase_pieces``. Each is packed by a task that
+    sees only its lengths, and its sequences come before all those of the next. Longer phases leave
+    less padding, and shorter ones keep closer to the order.
+
+    Nulls in ``order`` come first, and a hash of the row breaks ties. Equal rows, earlier columns
+    and unfit lengths are treated as in :func:`pack_pieces`.
+    """
+    if phase_pieces < 1:
+        raise ValueError("A phase needs at least one piece")
+
+    def fill(phase: pa.Table) -> pa.Table:
+        return _fill_phase(phase, capacity)
+
+    rows = pieces.drop("sequence_id", "offset")
+    stored = materialize(rows.select("length", F.struct("*").alias("piece")))
+    unfit = stored.where(f"length IS NULL OR length NOT BETWEEN 1 AND {capacity}")
+    check_lengths((row.length for row in unfit.select("length").take(1)), capacity)
+    ranked = rank_rows(stored, [*(F.col("piece")[name] for name in order), F.xxhash64("piece")])
+    phases = ranked.selectExpr(f"(position - 1) div {phase_pieces} AS phase", "position", "length")
+    dealt = phases.repartition(shuffle_tasks(pieces.sparkSession), "phase")
+    slots = materialize(dealt.groupBy("phase").applyInArrow(fill, from_arrow_schema(_SLOTS)))
+    counts = slots.groupBy("phase").agg((F.max("sequence") + 1).alias("sequences"))
+    numbered = slots.join(running_total(counts, ["phase"], "sequences").drop("position"), "phase")
+    return ranked.join(numbered, "position").selectExpr(
+        "piece.*", "running_total - sequences + sequence AS sequence_id", "offset"
+    )
+
+
 def assemble_sequences(packed: DataFrame, pad_id: int, capacity: int = 2048) -> DataFrame:
     """Join packed pieces into one row per ``sequence_id``, ready for a trainer.
 

@@ -13,7 +13,8 @@ from tokenizers import Tokenizer
 from quarterbook.llm import jobs
 from quarterbook.llm.bin_slack import closest_fill, window_patterns
 from quarterbook.llm.bpe import tokenizer_file
-from quarterbook.llm.packing import assemble_sequences, pack_pieces, tokenize_pieces
+from quarterbook.llm.documents import row_order
+from quarterbook.llm.packing import assemble_sequences, pack_in_order, pack_pieces, tokenize_pieces
 from tests.helpers import tuples
 from tests.llm.corpus import ODD_ROWS, documents, failing_once, sample_rows
 
@@ -99,5 +100,48 @@ def test_a_hot_length_is_packed_alike_in_any_partitioning(spark, as_on_a_cluster
 
 @pytest.mark.parametrize("length", [None, 0, 9])
 def test_a_piece_that_cannot_be_placed_is_refused(spark, length):
+    pieces = spark.createDataFrame([(length,)], "length int")
     with pytest.raises(ValueError, match="between 1 and 8"):
-        pack_pieces(spark.createDataFrame([(length,)], "length int"), 8)
+        pack_pieces(pieces, 8)
+    with pytest.raises(ValueError, match="between 1 and 8"):
+        pack_in_order(pieces, ["length"], 8)
+
+
+def test_no_piece_leaves_its_phase_in_any_partitioning(spark, as_on_a_cluster):
+    pieces = spark.range(6000).selectExpr(
+        "id AS position", "if(id % 3 = 0, 5, id % 20 + 1) AS length", "-1 AS phase", "-1 AS offset"
+    )
+    packed = pack_in_order(pieces, ["position"], 32, 500).collect()
+    sizes = list(sequence_sizes(packed, 32))
+    assert sum(sizes) > 0.99 * 32 * len(sizes)
+    trained_on = [piece.position for piece in sorted(packed, key=lambda piece: piece.sequence_id)]
+    assert sorted(trained_on) == list(range(6000))
+    assert [position // 500 for position in trained_on] == [place // 500 for place in range(6000)]
+    assert tuples(pack_in_order(pieces.repartition(3), ["position"], 32, 500)) == sorted(packed)
+
+
+def test_a_sorted_table_is_read_in_its_order_whatever_the_sizes_of_its_files(spark, tmp_path):
+    rows = spark.range(0, 600, 1, 12).selectExpr("id", "sequence(0, id) AS _metadata")
+    rows.write.parquet(str(tmp_path / "sorted"))
+    for table in (rows, spark.read.parquet(str(tmp_path / "sorted"))):
+        turns = tuples(table.select(row_order(table), "id"))
+        assert [number for _, number in turns] == list(range(600))
+
+
+def test_sequences_follow_the_stored_order_of_the_documents(spark, tmp_path):
+    turns = spark.range(0, 40, 1, 4)
+    full = turns.selectExpr("id * 7 % 10 AS doc_id", "repeat('a ', 2047) AS text")
+    full.write.parquet(str(tmp_path / "mix"))
+    packed = jobs.ordered_packing_layout(spark.read.parquet(str(tmp_path / "mix")))
+    assert tuples(packed, "sequence_id", "doc_id") == [(turn, turn * 7 % 10) for turn in range(40)]
+
+
+@pytest.mark.parametrize("rows", [[], ODD_ROWS], ids=["empty", "odd"])
+def test_keeping_the_order_changes_no_piece(spark, rows):
+    ordered = jobs.ordered_packing_layout(failing_once(documents(spark, rows)))
+    plain = jobs.packing_layout(documents(spark, rows))
+    assert ordered.dtypes == plain.dtypes
+    assert tuples(ordered, *plain.columns[:5]) == tuples(plain, *plain.columns[:5])
+    assert sorted(sequence_sizes(ordered.collect(), 2048)) == sorted(
+        sequence_sizes(plain.collect(), 2048)
+    )

@@ -18,7 +18,9 @@ from tokenizers import Tokenizer
 from tokenizers.models import BPE
 
 BLOCK_BYTES = 2 << 20
-CACHED_FRAGMENTS = 500_000
+CACHE_BYTES = 16 << 20
+# Longer fragments seldom come again, and would only use up the cache.
+LONGEST_CACHED = 64
 
 # Latin, Greek and Cyrillic letters do not combine, so they can be normalised one by one.
 _PLAIN_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x250), *range(0x391, 0x482)])))
@@ -46,23 +48,10 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 class Fragments(NamedTuple):
     """Text ``i`` is made of the ``distinct`` fragments ``order[bounds[i]:bounds[i + 1]]``."""
 
-    distinct: list[str]
+    distinct: pa.Array
     order: np.ndarray
     bounds: np.ndarray
 
-    def look_up(self, cache: dict, compute: Callable[[str], object]) -> list:
-        """``compute`` of each distinct fragment, through a cache of bounded size.
-
-        A full cache drops its newest entries: the frequent fragments are among the first seen.
-        """
-        while len(cache) > CACHED_FRAGMENTS:
-            cache.popitem()
-        values = list(map(cache.get, self.distinct))
-        for place in [place for place, value in enumerate(values) if value is None]:
-            fragment = self.distinct[place]
-            values[place] = cache[fragment] = compute(fragment)
-        return values
-
     def totals_before(self, per_fragment: np.ndarray) -> np.ndarray:
         """The running total of a figure per distinct fragment at each of the ``bounds``."""
         totals = np.zeros(len(self.order) + 1, np.int64)
@@ -70,6 +59,33 @@ class Fragments(NamedTuple):
         return totals[self.bounds]
 
 
+class FragmentCache:
+    """Remembers the fragments seen first, among which the frequent ones are, up to a size."""
+
+    def __init__(self, value_type: pa.DataType):
+        self._type = value_type
+        schema = pa.schema({"fragment": pa.string(), "value": value_type})
+        self._entries, self._bytes = schema.empty_table(), 0
+
+    def look_up(self, distinct: pa.Array, compute: Callable[[str], object]) -> pa.Array:
+        """``compute`` of each of the distinct fragments."""
+        places = pc.index_in(self._entries["fragment"], distinct)
+        known = places.drop_null().to_numpy()
+        unknown = np.delete(np.arange(len(distinct)), known)
+        new = distinct.take(unknown)
+        computed = pa.array(map(compute, new.to_numpy(zero_copy_only=False)), self._type)
+        remembered = self._entries["value"].filter(places.is_valid())
+        self._remember(pa.table([new, computed], schema=self._entries.schema))
+        values = pa.concat_arrays([*remembered.chunks, computed])
+        return values.take(np.argsort(np.append(known, unknown)))
+
+    def _remember(self, entries: pa.Table) -> None:
+        short = entries.filter(pc.less_equal(pc.binary_length(entries["fragment"]), LONGEST_CACHED))
+        if short.num_rows and self._bytes + short.nbytes <= CACHE_BYTES:
+            self._entries = pa.concat_tables([self._entries, short])
+            self._bytes += short.nbytes
+
+
 def _safe_cuts(data: np.ndarray) -> Iterator[np.ndarray]:
     """Places where a pre-token ends, whatever stands around them.
 
@@ -100,7 +116,7 @@ def cut_into_fragments(texts: pa.Array) -> Fragments:
     cuts = np.flatnonzero(is_cut)
     fragments = pa.LargeStringArray.from_buffers(len(cuts) - 1, *map(pa.py_buffer, (cuts, data)))
     coded = fragments.dictionary_encode()
-    distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+    distinct = coded.dictionary.cast(pa.string())
     return Fragments(distinct, coded.indices.to_numpy(), cuts.searchsorted(edges))
 
 
@@ -127,7 +143,7 @@ class ByteLevelBpe:
         specials = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self._special = re.compile("|".join(map(re.escape, specials)) or "(?!)")
         self._model = self.tokenizer.model
-        self._known_ids: dict[str, bytes] = {}
+        self._known_ids = FragmentCache(pa.binary())
         refusal = ValueError(f"{path} is not a byte-level BPE tokenizer that works word by word")
         if not isinstance(self._model, BPE) or self.tokenizer.pre_tokenizer is None:
             raise refusal
@@ -158,9 +174,9 @@ class ByteLevelBpe:
     def encode_block(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and where each text's begin; the last bound is the end."""
         fragments = cut_into_fragments(texts)
-        packed = pa.array(fragments.look_up(self._known_ids, self._packed_ids), pa.large_binary())
+        packed = self._known_ids.look_up(fragments.distinct, self._packed_ids)
         bounds = fragments.totals_before(pc.binary_length(packed).to_numpy() // np.uintc().itemsize)
-        content = packed.take(fragments.order).buffers()[2]
+        content = packed.cast(pa.large_binary()).take(fragments.order).buffers()[2]
         return np.frombuffer(content, np.uintc, bounds[-1]), bounds
 
     def _packed_ids(self, fragment: str) -> bytes:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from quarterbook.llm.bpe import ByteLevelBpe, cut_into_fragments, text_blocks
+from quarterbook.llm.bpe import ByteLevelBpe, FragmentCache, cut_into_fragments, text_blocks
 from quarterbook.llm.documents import decodable_text, text_of
 
 
@@ -28,13 +28,13 @@ class TokenCounter:
     def __init__(self, bpe: ByteLevelBpe):
         self._bpe = bpe
         self._whole = whole_tokens(bpe)
-        self._known_counts: dict[str, int] = {}
+        self._known_counts = FragmentCache(pa.int64())
 
     def count_block(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens of each text."""
         fragments = cut_into_fragments(texts)
-        counts = np.array(fragments.look_up(self._known_counts, self._count_fragment), np.int64)
-        return np.diff(fragments.totals_before(counts))
+        counts = self._known_counts.look_up(fragments.distinct, self._count_fragment)
+        return np.diff(fragments.totals_before(counts.to_numpy()))
 
     def _count_fragment(self, fragment: str) -> int:
         if self._bpe.has_special(fragment):

@@ -93,3 +93,18 @@ def test_sample_documents(spark, sample_dir):
     counts = plain_counts(sample_rows(sample_dir, "documents", "doc_id", "text"))
     expected = sorted((*row, row[2] > 512) for row in counts)
     assert tuples(jobs.document_token_counts(spark, sample_dir)) == expected
+
+
+def test_the_cache_keeps_only_short_fragments_and_only_so_many_bytes(monkeypatch):
+    monkeypatch.setattr(bpe, "CACHE_BYTES", 100)
+    lengths, computed = bpe.FragmentCache(pa.int64()), []
+
+    def length(fragment):
+        computed.append(fragment)
+        return len(fragment)
+
+    unspaced, too_many = "言" * 22, ["c" * size for size in range(1, 20)]
+    for block in (["a", unspaced, "bb"], [*too_many, "bb"], [], ["bb", unspaced, "a", "c"]):
+        found = lengths.look_up(pa.array(block, pa.string()), length)
+        assert found.to_pylist() == list(map(len, block))
+    assert computed == ["a", unspaced, "bb", *too_many, unspaced, "c"]

@@ -5,12 +5,14 @@ if neither set is over ``(2 - t) / t`` times the size of the other, which rules
 before anything is compared.
 """
 
+import heapq
 import re
 import tomllib
 import unicodedata
 from bisect import bisect_right
 from collections.abc import Iterator, Mapping, Sequence
 from itertools import pairwise
+from operator import attrgetter
 from pathlib import Path
 from typing import NamedTuple
 
@@ -21,7 +23,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from quarterbook.llm.documents import decodable_text
-from quarterbook.llm.segments import maximal_segments
 
 Templates = Mapping[str, Sequence[str]]
 
@@ -64,6 +65,56 @@ def normalised_words(text: str) -> list[str]:
     return _WORD.findall(_VERSION_MARK.sub(" version ", text))
 
 
+def _earlier_places(words: list[str]) -> np.ndarray:
+    """For each bigram of a text, where it last stood before, or -1."""
+    last, places = {}, []
+    for place, bigram in enumerate(pairwise(words)):
+        places.append(last.get(bigram, -1))
+        last[bigram] = place
+    return np.array(places)
+
+
+class _Windows(NamedTuple):
+    """Windows with one start that fit a template of ``size`` bigrams, which stand at ``hits``."""
+
+    license: str
+    size: int
+    hits: np.ndarray
+    start: int
+    ends: np.ndarray
+    dice: np.ndarray
+
+
+def _best_cover(right_to_left: Iterator[_Windows], length: int) -> Iterator[Match]:
+    """The windows that do not overlap and together are worth most.
+
+    Taking the best window first could join the halves of two copies and lose one of them. A window
+    is worth its template's size times its Dice cubed: a text beats the notices inside it, and a
+    close fit beats a loose one to a longer relative.
+    """
+    best_from, settled, openers = np.zeros(length + 1), length, []
+    for name, size, hits, start, ends, dice in right_to_left:
+        best_from[start:settled], settled = best_from[settled], start
+        totals = size * dice**3 + best_from[ends]
+        best = totals.argmax()
+        if totals[best] >= best_from[start]:
+            best_from[start] = totals[best]
+            openers.append((Match(name, float(dice[best]), start, int(ends[best])), hits))
+    chosen, free_from = [], 0
+    for match, hits in reversed(openers):
+        if match.start >= free_from:
+            chosen.append((match, hits))
+            free_from = match.end
+    limit = length
+    for match, hits in reversed(chosen):
+        # A text's last words belong to it even if they only repeat bigrams.
+        end = match.end
+        while end < limit and hits[end - 1]:
+            end += 1
+        yield match._replace(end=end)
+        limit = match.start
+
+
 class LicenseMatcher:
     """Compares texts with templates, which are held in the order of their size."""
 
@@ -85,47 +136,53 @@ class LicenseMatcher:
         self._known = frozenset().union(*(bigrams for _, bigrams in wordings))
 
     def matches(self, text: str) -> list[Match]:
-        """The licences in a text, longest first. Of those that mostly overlap, the best stays."""
-        chosen: list[Match] = []
+        """The licences in a text, longest first. No two overlap."""
         words = normalised_words(text)
-        taken = np.zeros(len(words), bool)
-        for match in sorted(self._candidates(words), key=self._precedence):
-            if taken[match.start : match.end].mean() < 0.5:
-                taken[match.start : match.end] = True
-                chosen.append(match)
-        return chosen
+        templates = list(self._admitted(words))
+        if not templates:
+            return []
+        earlier = _earlier_places(words)
+        each = (self._windows(words, earlier, *template) for template in templates)
+        windows = heapq.merge(*each, key=attrgetter("start", "license"), reverse=True)
+        return sorted(_best_cover(windows, len(words)), key=self._precedence)
 
     def _precedence(self, match: Match) -> tuple:
-        """A long passage beats a notice inside it, and a close fit beats a loose one."""
+        """A long passage comes before a notice, and a close fit before a loose one."""
         return -(match.end - match.start) * match.dice**2, match.license, match.start
 
-    def _candidates(self, words: list[str]) -> Iterator[Match]:
+    def _admitted(self, words: list[str]) -> Iterator[tuple[str, frozenset]]:
         known = self._known.intersection(pairwise(words))
         small_enough = bisect_right(self._sizes, len(known) * self._size_ratio)
         for name, template in self._templates[:small_enough]:
             if len(known & template) * self._size_ratio >= len(template):
-                yield from self._passages(words, name, template)
+                yield name, template
+
+    def _windows(
+        self, words: list[str], earlier: np.ndarray, name: str, template: frozenset
+    ) -> Iterator[_Windows]:
+        """All windows that reach the threshold, by their start from right to left.
 
-    def _passages(self, words: list[str], name: str, template: frozenset) -> Iterator[Match]:
-        """Compare the stretches in which a template's bigrams are dense enough to raise Dice."""
+        ``firsts`` holds where each distinct bigram first follows the start. Dice changes only
+        there, so the work for a start is bounded by the template's size, whatever the text repeats.
+        """
         hits = np.fromiter(map(template.__contains__, pairwise(words)), bool)
-        for start, end, _ in maximal_segments(2 * hits - self._threshold):
-            if (end - start) * self._size_ratio < len(template):
-                continue
-            for first, last in self._windows(hits, start, end, len(template)):
-                bigrams = set(pairwise(words[first : last + 1]))
-                if len(bigrams) > len(template) * self._size_ratio:
-                    continue
-                dice = 2 * len(bigrams & template) / (len(bigrams) + len(template))
-                if dice >= self._threshold:
-                    yield Match(name, dice, first, last + 1)
-
-    def _windows(self, hits: np.ndarray, start: int, end: int, size: int) -> set[tuple[int, int]]:
-        """A stretch, and its long unbroken runs: nearby text may have drawn it out too far."""
-        edges = start + np.flatnonzero(np.diff(hits[start:end], prepend=False, append=False))
-        runs = edges.reshape(-1, 2)
-        long_runs = runs[(runs[:, 1] - runs[:, 0]) * self._size_ratio >= size]
-        return {(start, end), *map(tuple, long_runs.tolist())}
+        starts, size = np.flatnonzero(hits), len(template)
+        both_sizes = size + 1 + np.arange(min(int(size * self._size_ratio), len(hits)))
+        firsts, previous, index = np.empty(0, int), len(hits), len(starts) - 1
+        while index >= 0:
+            start = int(starts[index])
+            firsts, previous = np.concatenate([np.arange(start, previous), firsts]), start
+            firsts = firsts[earlier[firsts] < start][: len(both_sizes)]
+            is_shared, sizes = hits[firsts], both_sizes[: len(firsts)]
+            dice = 2 * is_shared.cumsum() / sizes
+            reached = is_shared & (dice >= self._threshold)
+            if reached.any():
+                yield _Windows(name, size, hits, start, firsts[reached] + 2, dice[reached])
+                index -= 1
+            else:
+                # Each further start adds one shared bigram at most, and so many are missing.
+                missing = ((self._threshold - dice) * sizes).min() / (2 - self._threshold)
+                index -= max(1, int(missing))
 
 
 def scan_licenses(

@@ -1,6 +1,7 @@
 """Licence scans."""
 
-from itertools import pairwise
+import random
+from itertools import combinations, pairwise
 
 import pytest
 
@@ -61,6 +62,49 @@ def test_an_edited_text_has_the_dice_of_its_bigram_sets():
     assert 0.9 < match.dice == dice(normalised_words(edited), normalised_words(whole)) < 1
 
 
+@pytest.mark.parametrize("gap", [0, 10, 40, 50, 100, 200])
+@pytest.mark.parametrize("copies", [2, 4])
+@pytest.mark.parametrize("name_words", [2, 15])
+def test_each_of_several_edited_copies_is_found(gap, copies, name_words):
+    whole, words, expected = TEMPLATES["BSD-3-Clause"][-1], [], []
+    for copy in range(copies):
+        # The owners' names are made up for the test.
+        owner = prose(100 + copy, name_words)
+        edited = normalised_words(whole.replace("the copyright holder nor", f"{owner} nor"))
+        words += normalised_words(prose(copy, gap)) + edited
+        fit = dice(edited, normalised_words(whole))
+        expected.append(("BSD-3-Clause", fit, len(words) - len(edited), len(words)))
+    assert sorted(MATCHER.matches(" ".join(words))) == sorted(expected)
+
+
+def test_related_licences_side_by_side_keep_their_names():
+    draw = random.Random(0)
+    for seed in range(200):
+        names, words = draw.choices(["BSD-2-Clause", "BSD-3-Clause", "MIT"], k=4), []
+        for name in names:
+            copy = normalised_words(TEMPLATES[name][-1])
+            # The changed words are made up for the test.
+            for place in draw.sample(range(len(copy)), draw.randrange(4)):
+                copy[place] = "changed"
+            words += [prose(seed, draw.choice([0, 3, 10, 50])), *copy]
+        matches = sorted(MATCHER.matches(" ".join(words)), key=lambda match: match.start)
+        assert [match.license for match in matches] == names
+
+
+@pytest.mark.parametrize("threshold", [0.6, 0.75, 0.9])
+def test_a_text_matches_exactly_if_one_of_its_windows_does(threshold):
+    draw, template = random.Random(1), list("abcdefabghij")
+    matcher = LicenseMatcher({"X": [" ".join(template)]}, threshold)
+    for _ in range(200):
+        words = [draw.choice("abcxyz") if draw.random() < 0.25 else word for word in template * 3]
+        windows = combinations(range(len(words) + 1), 2)
+        best = max(dice(words[start:end], template) for start, end in windows)
+        matches = matcher.matches(" ".join(words))
+        assert bool(matches) == (best >= threshold)
+        for match in matches:
+            assert threshold <= match.dice == dice(words[match.start : match.end], template)
+
+
 @pytest.mark.parametrize("threshold", [0.5, 0.8, 1.0])
 def test_size_bounds_lose_no_match(threshold):
     words = [f"w{letter}{other}" for letter in "abc" for other in "abcdefghij"] + ["end"]

@@ -7,6 +7,7 @@ before anything is compared.
 
 import heapq
 import re
+import sys
 import tomllib
 import unicodedata
 from bisect import bisect_right
@@ -51,10 +52,23 @@ class Match(NamedTuple):
     end: int
 
 
+def _wordings(entries: Sequence[str | Mapping[str, str]]) -> Iterator[str]:
+    for entry in entries:
+        if isinstance(entry, str):
+            yield entry
+        else:
+            yield entry["terms"]
+            yield "\n".join([entry.get("opening", ""), entry["terms"], entry.get("appendix", "")])
+
+
 def read_templates(path: str | None = None) -> Templates:
-    """Read a TOML file that lists the wordings of each licence; by default the bundled one."""
+    """Read a TOML file that lists the wordings of each licence; by default the bundled one.
+
+    A table of ``opening``, ``terms`` and ``appendix`` gives two: the terms and the whole text.
+    """
     file = Path(path) if path else Path(__file__).with_name("license_templates.toml")
-    return tomllib.loads(file.read_text(encoding="utf-8"))
+    listed = tomllib.loads(file.read_text(encoding="utf-8"))
+    return {name: list(_wordings(entries)) for name, entries in listed.items()}
 
 
 def normalised_words(text: str) -> list[str]:
@@ -85,29 +99,52 @@ class _Windows(NamedTuple):
     dice: np.ndarray
 
 
-def _best_cover(right_to_left: Iterator[_Windows], length: int) -> Iterator[Match]:
-    """The windows that do not overlap and together are worth most.
+class _Choice(NamedTuple):
+    match: Match
+    size: int
+    hits: np.ndarray
+
+
+def _best_cover(right_to_left: Iterator[_Windows], length: int) -> Iterator[_Choice]:
+    """The windows that do not overlap and together are worth most, from left to right.
 
     Taking the best window first could join the halves of two copies and lose one of them. A window
-    is worth its template's size times its Dice cubed: a text beats the notices inside it, and a
-    close fit beats a loose one to a longer relative.
+    is worth its template's size times its Dice cubed, so that a close fit beats a loose one to a
+    longer relative. That is squared, so that a text beats its parts.
     """
     best_from, settled, openers = np.zeros(length + 1), length, []
     for name, size, hits, start, ends, dice in right_to_left:
         best_from[start:settled], settled = best_from[settled], start
-        totals = size * dice**3 + best_from[ends]
+        totals = (size * dice**3) ** 2 + best_from[ends]
         best = totals.argmax()
         if totals[best] >= best_from[start]:
             best_from[start] = totals[best]
-            openers.append((Match(name, float(dice[best]), start, int(ends[best])), hits))
-    chosen, free_from = [], 0
-    for match, hits in reversed(openers):
-        if match.start >= free_from:
-            chosen.append((match, hits))
-            free_from = match.end
+            match = Match(name, float(dice[best]), start, int(ends[best]))
+            openers.append(_Choice(match, size, hits))
+    free_from = 0
+    for opener in reversed(openers):
+        if opener.match.start >= free_from:
+            free_from = opener.match.end
+            yield opener
+
+
+def _continues(part: _Choice, text: _Choice) -> bool:
+    """Whether a smaller match is only the title or last line of its neighbour."""
+    before = text.hits[part.match.start : text.match.start]
+    after = text.hits[text.match.end - 1 : part.match.end - 1]
+    return part.size < text.size and before.all() and after.all()
+
+
+def _completed(cover: Iterator[_Choice], length: int) -> Iterator[Match]:
+    """Give each text its first and last words, even if they only repeat its bigrams."""
+    texts: list[_Choice] = []
+    for choice in cover:
+        if texts and _continues(texts[-1], choice):
+            texts[-1] = choice._replace(match=choice.match._replace(start=texts[-1].match.start))
+        elif not (texts and _continues(choice, texts[-1])):
+            texts.append(choice)
     limit = length
-    for match, hits in reversed(chosen):
-        # A text's last words belong to it even if they only repeat bigrams.
+    for match, _, hits in reversed(texts):
         end = match.end
         while end < limit and hits[end - 1]:
             end += 1
@@ -124,8 +161,9 @@ class LicenseMatcher:
         self._threshold = threshold
         # The small allowance keeps a pair that lies exactly on the bound.
         self._size_ratio = (2 - threshold) / threshold + 1e-9
+        # Interned words travel to the tasks once, however many templates hold them.
         wordings = [
-            (name, frozenset(pairwise(normalised_words(text))))
+            (name, frozenset(pairwise(map(sys.intern, normalised_words(text)))))
             for name, texts in templates.items()
             for text in texts
         ]
@@ -144,7 +182,8 @@ class LicenseMatcher:
         earlier = _earlier_places(words)
         each = (self._windows(words, earlier, *template) for template in templates)
         windows = heapq.merge(*each, key=attrgetter("start", "license"), reverse=True)
-        return sorted(_best_cover(windows, len(words)), key=self._precedence)
+        cover = _best_cover(windows, len(words))
+        return sorted(_completed(cover, len(words)), key=self._precedence)
 
     def _precedence(self, match: Match) -> tuple:
         """A long passage comes before a notice, and a close fit before a loose one."""

@@ -45,6 +45,11 @@ def test_every_wording_is_told_from_its_relatives_inside_other_text(name):
         ("under the GNU General Public License v2", ["GPL-2.0"]),
         ("© 2020 X. All rights reserved. Under the MIT License", [RESERVED, "MIT"]),
         ("All rights reserved. All rights reserved.", [RESERVED, RESERVED]),
+        ("Licensed under the terms of the Apache 2.0 License", ["Apache-2.0"]),
+        ("under the terms of the BSD 3-Clause License", ["BSD-3-Clause"]),
+        ("under the terms of the GNU General Public License version 2 as published", ["GPL-2.0"]),
+        ("under the terms of the GNU Lesser General Public License", []),
+        ("under the terms of the Apache License, Version 1.1", []),
         ("Released under the Made-Up License.", []),
         ("Licensed under CC BY-NC 9.0", []),
         ("They met under the MIT dome, and all rights were reserved.", []),
@@ -54,6 +59,20 @@ def test_notices(text, expected):
     assert found(text) == expected
 
 
+@pytest.mark.parametrize(
+    "name",
+    """AGPL-3.0 Apache-2.0 CC0-1.0 GFDL-1.2 GFDL-1.3 GPL-1.0 GPL-2.0 GPL-3.0 LGPL-2.0 LGPL-2.1
+    LGPL-3.0 MPL-1.1 MPL-2.0""".split(),
+)
+def test_a_long_licence_is_known_by_its_body(name):
+    for wording in TEMPLATES[name][-2:]:
+        # The cuts and changed words are made up for the test.
+        words = normalised_words(wording)[30:-30]
+        words[50::100] = ["changed"] * len(words[50::100])
+        (match,) = MATCHER.matches(" ".join(words))
+        assert match.license == name and match.end - match.start > 800
+
+
 def test_an_edited_text_has_the_dice_of_its_bigram_sets():
     whole = TEMPLATES["BSD-3-Clause"][-1]
     edited = whole.replace("the copyright holder nor", "Made-Up Labs nor").replace("3. ", "")

@@ -9,9 +9,11 @@ neighbourhood's reputation, and a host with many speaks for itself.
 import math
 from collections.abc import Collection
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarterbook.llm import beta
 from quarterbook.operators.joins import join_skewed
 from quarterbook.scratch import materialize
 
@@ -74,6 +76,21 @@ def beta_lower_bound(mean: Column, strength: Column, confidence: float) -> Colum
     return F.greatest(mean - F.sqrt(F.least(cantelli, sub_gaussian) / (strength + 1)), F.lit(0.0))
 
 
+def beta_floor(mean: Column, strength: Column, confidence: float) -> Column:
+    """The quantile that a beta variable exceeds with exactly that confidence.
+
+    The search for it starts at :func:`beta_lower_bound`.
+    """
+
+    @F.arrow_udf("double")
+    def quantile(a: pa.Array, b: pa.Array, low: pa.Array) -> pa.Array:
+        arrays = (values.to_numpy(zero_copy_only=False) for values in (a, b, low))
+        return pa.array(beta.quantiles(1 - confidence, *arrays))
+
+    low = beta_lower_bound(mean, strength, confidence)
+    return quantile(mean * strength, (1 - mean) * strength, low)
+
+
 def host_reputation(
     outcomes: DataFrame, confidence: float = 0.95, suffixes: Collection[str] = COMPOUND_SUFFIXES
 ) -> DataFrame:
@@ -115,5 +132,5 @@ def host_reputation(
         "host",
         F.col("n").cast("bigint").alias("labelled"),
         F.round(rate, 9).alias("bad_rate"),
-        F.round(beta_lower_bound(rate, F.col("total"), confidence), 9).alias("bad_rate_floor"),
+        F.round(beta_floor(rate, F.col("total"), confidence), 9).alias("bad_rate_floor"),
     )

@@ -3,10 +3,16 @@
 import math
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from quarterbook.llm import jobs
-from quarterbook.llm.host_reputation import beta_lower_bound, host_reputation, with_ancestors
+from quarterbook.llm.host_reputation import (
+    beta_floor,
+    beta_lower_bound,
+    host_reputation,
+    with_ancestors,
+)
 from quarterbook.llm.url_filter import judge_urls
 from tests.helpers import tuples
 from tests.llm.corpus import documents, sample_rows
@@ -87,6 +93,31 @@ def test_the_floor_leaves_at_most_the_stated_tail_of_any_beta(spark):
         assert bound >= values.mean() - 3.2 * values.std()
 
 
+@pytest.mark.parametrize("confidence", [0.3, 0.95, 0.999])
+def test_the_floor_is_the_quantile_itself(spark, confidence):
+    shapes = [(a, b) for a in (2.0, 21.0, 400.0) for b in (2.0, 9.0, 400.0)]
+    shapes += [shape for n in (1e-6, 0.05, 1.0, 1e7) for shape in ((n, 1.0), (1.0, n))]
+    a, b = F.col("a"), F.col("b")
+    floor = beta_floor(a / (a + b), a + b, confidence)
+    for one, other, x in tuples(spark.createDataFrame(shapes, ["a", "b"]).select(a, b, floor)):
+        if other == 1:
+            assert x == pytest.approx((1 - confidence) ** (1 / one), abs=1e-10)
+        elif one == 1:
+            assert x == pytest.approx(1 - confidence ** (1 / other), abs=1e-10)
+        else:
+            n = int(one + other) - 1
+            above = sum(math.comb(n, k) * x**k * (1 - x) ** (n - k) for k in range(int(one)))
+            assert above == pytest.approx(confidence, abs=1e-9)
+
+
+def test_a_clearly_bad_host_with_few_labels_is_blocked(spark):
+    pages = documents(spark, [(1, "http://example.net/")], PAGES)
+    for bad, verdict in ((15, "block"), (14, "allow")):
+        outcomes = [("http://example.net/", n < bad) for n in range(20)]
+        result = judge_urls(pages, spark.createDataFrame(outcomes, OUTCOMES))
+        assert tuples(result, "verdict") == [(verdict,)]
+
+
 def test_domains_and_suffixes(spark):
     expected = [
         ("", "", ""),

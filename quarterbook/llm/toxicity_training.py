@@ -26,6 +26,7 @@ from quarterbook.llm.toxicity import (
     ToxicityModel,
     stems_of,
 )
+from quarterbook.operators.joins import join_skewed
 from quarterbook.scratch import materialize
 
 FOLDS = 4
@@ -33,6 +34,8 @@ FOLDS = 4
 _LEXICONS = range(FOLDS + 1)
 _KINDS = ("toxic", "clean")
 
+# Two examples are copies from this Jaccard similarity of their word bigrams.
+MIN_COPY_SIMILARITY = 0.5
 # A token is telling if it passes a G-test at about p = 0.0001 and is several times likelier in
 # toxic text. The rest would only add noise, and is pooled into one "other" token.
 MIN_G_STATISTIC = 15.0
@@ -68,6 +71,37 @@ def _family_keys(text: Column) -> Column:
     return family_keys(text.cast("binary"))
 
 
+def _are_copies(text: Column, other: Column) -> Column:
+    def are_alike(*contents: bytes) -> bool:
+        if contents[0] == contents[1]:
+            return True
+        one, two = (set(shingle_hashes(content, 2).tolist()) for content in contents)
+        return len(one & two) >= MIN_COPY_SIMILARITY * len(one | two)
+
+    @F.arrow_udf("boolean")
+    def are_copies(texts: pa.Array, others: pa.Array) -> pa.Array:
+        pairs = zip(texts, others)
+        return pa.array((are_alike(one.as_py(), two.as_py()) for one, two in pairs), pa.bool_())
+
+    return are_copies(text.cast("binary"), other.cast("binary"))
+
+
+def _copies(examples: DataFrame) -> DataFrame:
+    """The ids of the examples whose text resembles that of the eldest with one of their keys."""
+    # All keys together are one more, so copies meet even if strangers are eldest under each.
+    keys = F.posexplode(F.array_append("keys", F.xxhash64("keys"))).alias("band", "key")
+    keyed, family = examples.select("doc_id", "toxic", keys), ["toxic", "band", "key"]
+    families = keyed.groupBy(family).agg(F.min("doc_id").alias("elder"), F.count("*").alias("n"))
+    members = join_skewed(keyed, families.where("n > 1"), family).where("doc_id != elder")
+    suspects = materialize(members.select("doc_id", "elder").distinct())
+    younger = examples.select("doc_id", "text").join(F.broadcast(suspects), "doc_id")
+    elders = examples.selectExpr("doc_id AS elder", "text AS elder_text").join(
+        F.broadcast(suspects.select("elder")), "elder", "left_semi"
+    )
+    pairs = join_skewed(younger, elders, ["elder"])
+    return pairs.where(_are_copies(F.col("text"), F.col("elder_text"))).select("doc_id")
+
+
 def _sample(texts: DataFrame, labels: DataFrame, per_label: int) -> DataFrame:
     """Examples with their ``fold``. A family of copies gives one, or its words would mislead."""
     known = labels.join(texts.select("doc_id").distinct(), "doc_id", "left_semi")
@@ -80,11 +114,8 @@ def _sample(texts: DataFrame, labels: DataFrame, per_label: int) -> DataFrame:
         .withColumn("keys", _family_keys(F.col("text")))
         .withColumn("fold", F.pmod(F.hash("text"), F.lit(FOLDS)))
     )
-    keyed = examples.select("doc_id", "toxic", F.posexplode("keys").alias("band", "key"))
-    families = keyed.groupBy("toxic", "band", "key")
-    wins = families.agg(F.min("doc_id").alias("doc_id")).groupBy("doc_id").count()
-    eldest = materialize(wins.where(F.col("count") == len(_MIN_HASH_FACTORS)))
-    return examples.join(F.broadcast(eldest), "doc_id").select("fold", "toxic", "text")
+    copies = F.broadcast(materialize(_copies(examples)))
+    return examples.join(copies, "doc_id", "left_anti").select("fold", "toxic", "text")
 
 
 def _texts_by_class(batch: pa.RecordBatch) -> Iterator[tuple[int, bool, list[str]]]:

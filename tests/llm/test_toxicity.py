@@ -7,7 +7,7 @@ import pytest
 
 from quarterbook.llm import jobs
 from quarterbook.llm.toxicity import drop_toxic, score_toxicity
-from quarterbook.llm.toxicity_training import train_toxicity
+from quarterbook.llm.toxicity_training import _sample, train_toxicity
 from tests.helpers import physical_plan, tuples
 from tests.llm.corpus import ODD_ROWS, documents, in_order, prose, sample_rows
 
@@ -51,6 +51,16 @@ def test_the_harmless_words_of_a_much_copied_text_stay_harmless(model):
     assert score < 0.05 and not passages
 
 
+def test_only_real_copies_are_left_out_of_the_sample(spark):
+    # Made-up texts that share only a footer, and then a copy of each.
+    footer = prose(7777, 60)
+    originals = [(n, f"{prose(n, 50)} {footer}") for n in range(300)]
+    copies = [(1000 + n, text) for n, text in originals] + [(2000, f"{originals[0][1]} ba")]
+    docs = documents(spark, originals + copies).select("doc_id", "text")
+    sample = _sample(docs, docs.selectExpr("doc_id", "false AS toxic"), 20_000)
+    assert sorted(row.text for row in sample.collect()) == sorted(text for _, text in originals)
+
+
 def test_odd_rows_are_scored_and_kept(spark, model):
     docs = documents(spark, [*ODD_ROWS, (50, toxic_prose(5000, 300)), (51, "xolth " * 50_000)])
     scores = score_toxicity(docs, model)

@@ -53,6 +53,7 @@ def similar_names(registry: DataFrame) -> DataFrame:
 
     Names of one bare spelling are searched as a single word and only told apart at the end. That
     last join is salted, so that the pairs of a word with very many names come from many tasks.
+    The names are never broadcast, since Spark would judge their size by the compressed table.
     """
     distinct = registry.select(F.col("legal_name").alias("name")).dropna().distinct()
     spelled = compute_once(distinct, "word", bare_spelling(F.col("name")))
@@ -61,9 +62,10 @@ def similar_names(registry: DataFrame) -> DataFrame:
     equal = shared.select("word", F.col("word").alias("other"), F.lit(0).alias("distance"))
     salt = F.pmod(F.xxhash64("other_name"), SALTS)
     others = names.toDF("other_name", "other").withColumn("salt", salt)
-    salts_in_use = others.select("other", "salt").distinct()
+    salts_in_use = others.select("other", "salt").distinct().hint("merge")
     words = join_skewed(near_pairs(names).unionByName(equal), salts_in_use, ["other"])
-    pairs = join_skewed(names, words, ["word"]).join(others, ["other", "salt"])
+    named = join_skewed(names, words.hint("merge"), ["word"])
+    pairs = named.join(others.hint("merge"), ["other", "salt"])
     return pairs.where((F.col("distance") > 0) | (F.col("name") < F.col("other_name"))).select(
         F.least("name", "other_name").alias("name_a"),
         F.greatest("name", "other_name").alias("name_b"),

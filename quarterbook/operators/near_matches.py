@@ -9,41 +9,58 @@ signatures, and a stem that many words share has no rare bigrams and brings no w
 
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarterbook.operators.joins import join_multiplying, join_skewed
+from quarterbook.operators.joins import join_multiplying
 from quarterbook.scratch import materialize
+from quarterbook.session import shuffle_tasks
 
 MAX_DISTANCE = 2
 SIGNATURE_BIGRAMS = 4
 
-_RAREST = SIGNATURE_BIGRAMS + 2 * MAX_DISTANCE
+_LOST_BIGRAMS = 2 * MAX_DISTANCE
+_RAREST = SIGNATURE_BIGRAMS + _LOST_BIGRAMS
 
 
 def _rarest_bigrams(words: DataFrame) -> DataFrame:
-    """Each word's ``rarest`` bigrams in order, filled up with stand-ins that all words share."""
+    """Each word's ``rarest`` bigrams in order, filled up with stand-ins that all words share.
+
+    Its ``mask`` has one of 64 bits set for every bigram that it holds.
+    """
     framed = F.concat(F.lit("^"), "word", F.lit("$"))
     bigrams = F.array_distinct(F.regexp_extract_all(framed, F.lit("(?=(..))")))
     held = words.select("word", F.explode(bigrams).alias("bigram"))
-    rated = join_skewed(held, held.groupBy("bigram").count(), ["bigram"])
+    # The alphabet bounds the number of different bigrams.
+    rated = held.join(F.broadcast(held.groupBy("bigram").count()), "bigram")
     ranked = F.sort_array(F.collect_list(F.struct("count", "bigram")))["bigram"]
     stand_ins = F.lit([f"#{number}" for number in range(_RAREST)])
     rarest = F.slice(F.concat(ranked, stand_ins), 1, _RAREST)
-    return rated.groupBy("word").agg(rarest.alias("rarest"))
+    mask = F.bit_or(F.expr("shiftleft(1L, pmod(hash(bigram), 64))"))
+    return rated.groupBy("word").agg(rarest.alias("rarest"), mask.alias("mask"))
+
+
+def _loses_few_bigrams(mask: str, other_mask: str) -> Column:
+    """True for all near words, as each bit that only ``mask`` has stands for a lost bigram."""
+    return F.bit_count(F.col(mask).bitwiseAND(F.bitwise_not(other_mask))) <= _LOST_BIGRAMS
 
 
 def candidate_pairs(words: DataFrame) -> DataFrame:
-    """Each ``word`` with every greater ``other`` one, once for each signature that they share."""
+    """Each ``word`` with every greater ``other`` one, once for each signature that they share.
+
+    Pairs whose masks prove them too far apart are left out, at far less cost than their distance.
+    """
+    spread = words.select("word").repartition(shuffle_tasks(words.sparkSession), "word")
     choices = F.array(*(F.lit(list(c)) for c in combinations(range(_RAREST), SIGNATURE_BIGRAMS)))
     chosen = (F.col("rarest")[F.col("choice")[place]] for place in range(SIGNATURE_BIGRAMS))
     signed = (
-        materialize(_rarest_bigrams(words.select("word").distinct()))
+        materialize(_rarest_bigrams(spread.distinct()))
         .withColumn("choice", F.explode(choices))
-        .select("word", F.xxhash64(*chosen).alias("signature"))
+        .select("word", "mask", F.xxhash64(*chosen).alias("signature"))
     )
-    met = join_multiplying(signed, signed.withColumnRenamed("word", "other"), "signature", least=2)
-    return met.where(F.col("word") < F.col("other")).select("word", "other")
+    met = join_multiplying(signed, signed.toDF("other", "other_mask", "signature"), "signature")
+    alike = _loses_few_bigrams("mask", "other_mask") & _loses_few_bigrams("other_mask", "mask")
+    return met.where(alike & (F.col("word") < F.col("other"))).select("word", "other")
 
 
 def near_pairs(words: DataFrame) -> DataFrame:

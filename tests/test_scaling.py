@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from quarterbook.operators import warehouse
 from quarterbook.operators.cleaning import recent_quarters
+from quarterbook.operators.entities import similar_names
 from quarterbook.operators.joins import join_multiplying, join_skewed
 from quarterbook.operators.ranking import rank_rows
 from quarterbook.operators.warehouse import build_fact, identify_lines, latest_period, totals_by
@@ -92,6 +93,14 @@ def test_a_key_that_is_frequent_on_both_sides_is_spread(spark):
     assert largest_share(joined) < 0.25
 
 
+def test_neither_names_nor_their_signatures_are_broadcast(spark):
+    registry = spark.range(600).selectExpr("concat(md5(string(id div 2)), id % 2) AS legal_name")
+    pairs = similar_names(materialize(registry))
+    broadcast_joins = re.findall(r"Broadcast\w+Join .*", final_plan(pairs))
+    assert all(re.search("signature.*LeftOuter, BuildRight", join) for join in broadcast_joins)
+    assert [pair.distance for pair in pairs.collect()] == [1] * 300
+
+
 def test_numbering_is_unharmed_by_tasks_that_fail_halfway(skewed_lines, as_on_a_cluster):
     def fail_at_first(batches):
         task = TaskContext.get()

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarterbook.llm import jobs
 from quarterbook.llm.curriculum import cycled_schedules, mix_documents
-from quarterbook.llm.documents import use_small_batches
 from quarterbook.llm.exact_dedup import drop_exact_duplicates
 from quarterbook.llm.simhash import drop_near_duplicates
 from quarterbook.llm.toxicity import drop_toxic
 from quarterbook.scratch import output_folder
+from quarterbook.session import use_small_batches
 from quarterbook.sources.tables import table_path, use_all_cores
 
 

@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 from quarterbook.functions.numbers import sum_money
 from quarterbook.functions.periods import in_periods
 from quarterbook.operators.cleaning import clean_expense_lines, recent_quarters
-from quarterbook.operators.joins import join_skewed
+from quarterbook.operators.joins import join_skewed, shuffle_if_many
 from quarterbook.operators.registry import complete_dimension, merge_registry
 from quarterbook.operators.statements import LANDING, differing_statements, incoming_statements
 from quarterbook.operators.warehouse import build_fact, periods_in, quarterly_totals
 from quarterbook.plans.ingest.file_reports import registry_downloads
 from quarterbook.schemas import KEY, PERIOD, STATEMENT
 from quarterbook.scratch import checkpoint, materialize, materialized, output_folder
+from quarterbook.session import small_tasks
 from quarterbook.sources.registry_files import read_registry
 from quarterbook.sources.stored import StoredTable, stored_expenses, stored_insurers
 from quarterbook.sources.tables import read_table, read_tables
@@ -26,7 +27,8 @@ from quarterbook.sources.tables import read_table, read_tables
 
 def _seeded(table: StoredTable, data_dir: str) -> StoredTable:
     if not table.exists():
-        table.overwrite(read_table(table.spark, data_dir, table.name))
+        with small_tasks(table.spark):
+            table.overwrite(read_table(table.spark, data_dir, table.name))
     return table
 
 
@@ -65,6 +67,23 @@ def reload_recent_quarters(
     )
 
 
+def _merge_statements(ledger: DataFrame, fact: StoredTable) -> DataFrame:
+    """Store the statements of ``ledger`` that differ, and return all with their ``origin``."""
+    affected = fact.read().where(in_periods(periods_in(ledger)))
+    statements = shuffle_if_many(materialize(incoming_statements(ledger, affected)))
+
+    delivered = join_skewed(clean_expense_lines(ledger), statements, LANDING, "left_semi")
+    with materialized(delivered.select("line_id", *STATEMENT, "amount")) as lines:
+        superseded = join_skewed(affected, statements, STATEMENT, "left_semi")
+        changed = shuffle_if_many(materialize(differing_statements(lines, superseded)))
+        if periods := periods_in(changed):
+            new = join_skewed(lines, changed, STATEMENT, "left_semi")
+            kept = join_skewed(affected.where(in_periods(periods)), changed, STATEMENT, "left_anti")
+            numbered = build_fact(new, above=_highest_id(fact.read()), at_most=lines.count())
+            fact.replace(numbered.unionByName(kept), periods)
+    return statements
+
+
 def merge_restated_statements(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -76,19 +95,9 @@ def merge_restated_statements(
     """
     ledger = read_table(spark, data_dir, "ledger_lines")
     fact = _seeded(stored_expenses(spark, output_folder(spark, output_dir)), data_dir)
-    affected = fact.read().where(in_periods(periods_in(ledger)))
-    statements = materialize(incoming_statements(ledger, affected))
-
-    delivered = join_skewed(clean_expense_lines(ledger), statements, LANDING, "left_semi")
-    with materialized(delivered.select("line_id", *STATEMENT, "amount")) as lines:
-        superseded = join_skewed(affected, statements, STATEMENT, "left_semi")
-        changed = materialize(differing_statements(lines, superseded))
-        if periods := periods_in(changed):
-            new = join_skewed(lines, changed, STATEMENT, "left_semi")
-            kept = join_skewed(affected.where(in_periods(periods)), changed, STATEMENT, "left_anti")
-            fact.replace(build_fact(new, above=_highest_id(fact.read())).unionByName(kept), periods)
-
-    merged = quarterly_totals(fact.read()).join(statements, list(STATEMENT), "left")
+    with small_tasks(spark, ledger.count() + fact.read().count()):
+        statements = _merge_statements(ledger, fact)
+        merged = materialize(quarterly_totals(fact.read()).join(statements, [*STATEMENT], "left"))
     return merged.fillna({"origin": "kept"}).select(*STATEMENT, "origin", "lines", "total")
 
 

@@ -19,10 +19,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
+from quarterbook.session import use_small_batches
+
 # Field values that stand for null, quoted or not.
 NULL_TOKENS = ("", "NA", "N/A", "NULL", "NaN")
 
 ROWS_PER_BATCH = 50_000
+PARSE_BYTES = 2 << 20
 
 # A quote only opens at the start of a field. One that is never closed runs to the end of the text.
 _QUOTED_FIELD = re.compile(rb'"(?<![^;\r\n]")[^"]*+(?:""[^"]*+)*+"?')
@@ -125,7 +128,7 @@ def _record_fields(columns: Sequence[str]) -> pa.Schema:
 
 
 def parse_blocks(blocks: pa.Table, columns: Sequence[str], carry: Sequence[str]) -> pa.Table:
-    """What a task of :func:`parse_records` makes of one batch of blocks."""
+    """What a task of :func:`parse_records` makes of the blocks that it parses at once."""
     alike = defaultdict(list)
     for index, block in enumerate(blocks.select(["targets", "records"]).to_pylist()):
         alike[tuple(block["targets"]) if block["records"] else None].append(index)
@@ -139,6 +142,14 @@ def parse_blocks(blocks: pa.Table, columns: Sequence[str], carry: Sequence[str])
     return pa.concat_tables([schema.empty_table(), *parts], promote_options="default").cast(schema)
 
 
+def _in_bounded_slices(blocks: pa.Table) -> Iterator[pa.Table]:
+    """Yield all blocks, by about ``PARSE_BYTES`` of text. Parsing takes many times that room."""
+    sizes = pc.binary_length(blocks["text"]).fill_null(0).to_numpy()
+    part = (sizes.cumsum() - sizes) // PARSE_BYTES
+    _, starts, counts = np.unique(part, return_index=True, return_counts=True)
+    yield from map(blocks.slice, starts, counts)
+
+
 def parse_records(blocks: DataFrame, columns: Sequence[str], carry: Sequence[str]) -> DataFrame:
     """Give one row per record: the ``carry`` columns, ``row_no``, ``overlong`` and ``columns``.
 
@@ -146,10 +157,12 @@ def parse_records(blocks: DataFrame, columns: Sequence[str], carry: Sequence[str
     header that can feed a column does so. ``overlong`` marks a record with more fields than the
     header. A block without records keeps one row, whose ``row_no`` is null.
     """
+    use_small_batches(blocks.sparkSession)
 
     def parse_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from parse_blocks(pa.table(batch), columns, carry).to_batches(ROWS_PER_BATCH)
+            for some in _in_bounded_slices(pa.table(batch)):
+                yield from parse_blocks(some, columns, carry).to_batches(ROWS_PER_BATCH)
 
     schema = blocks.select(*carry).schema.fields + from_arrow_schema(_record_fields(columns)).fields
     needed = blocks.select(*carry, "targets", "first_row_no", "records", "text")

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
+from quarterbook.session import use_small_batches
 from quarterbook.sources.deliveries import spread_by_size
 from quarterbook.sources.folders import FileSystems
 from quarterbook.sources.headers import HeaderRule, tidy_header
@@ -189,6 +190,7 @@ def unpack(files: DataFrame, layout: FileLayout, only_if: Column | None = None)
     A file has a ``file_name`` and either its ``content`` or its ``path``. One that fails
     ``only_if`` is not opened. One that cannot be read has a ``fault`` and a ``message``.
     """
+    use_small_batches(files.sparkSession)
     source = "content"
     if source not in files.columns:
         source, files = "path", spread_by_size(files)

@@ -8,7 +8,7 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from quarterbook.operators import warehouse
+from quarterbook.operators import joins, warehouse
 from quarterbook.operators.cleaning import recent_quarters
 from quarterbook.operators.entities import similar_names
 from quarterbook.operators.joins import join_multiplying, join_skewed
@@ -76,6 +76,14 @@ def test_fact_ids_are_unique_and_repeatable_and_a_hot_key_is_spread(skewed_lines
     assert largest_share(checkpoint(fact)) < 0.2
 
 
+def test_more_lines_are_numbered_by_more_tasks(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "1"})
+    lines = spark.range(1_200_000).selectExpr(
+        "id AS line_id", "'1' AS registry_id", "2024 AS year", "1 AS quarter", "1.0 AS amount"
+    )
+    assert largest_share(checkpoint(build_fact(lines))) < 0.4
+
+
 def test_a_third_of_all_lines_may_be_equal(skewed_lines, as_on_a_cluster, monkeypatch):
     monkeypatch.setattr(warehouse, "_COPIES_PER_TASK", 999)
     lines = skewed_lines.selectExpr(KEY, "if(registry_id = '0', NULL, amount) AS amount")
@@ -126,6 +134,13 @@ def test_a_materialized_side_is_broadcast_only_while_it_is_small(skewed_lines, c
     assert "Broadcast" not in plan()
 
 
+def test_many_rows_in_small_files_are_not_broadcast(skewed_lines, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 1000)
+    totals = joins.shuffle_if_many(materialize(totals_by(skewed_lines, KEY)))
+    joined = join_skewed(skewed_lines, totals, [KEY], "left_semi")
+    assert "Broadcast" not in final_plan(joined.agg(F.sum("amount")))
+
+
 def test_period_filters_prune_the_partitions_of_the_fact(spark, tmp_path):
     rows = [(year * 4 + n, "1", year, n, Decimal(1)) for year in (2023, 2024) for n in (1, 2)]
     fact = stored_expenses(spark, str(tmp_path))

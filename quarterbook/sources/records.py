@@ -34,6 +34,11 @@ _QUOTED_FIELD = re.compile(rb'"(?<![^;\r\n]")[^"]*+(?:""[^"]*+)*+"?')
 _NUL_STAND_IN = uuid.uuid4().hex.encode()
 
 
+def release_memory() -> None:
+    """Give back the pages that Arrow has freed. Else they pile up in a worker that Spark reuses."""
+    pa.default_memory_pool().release_unused()
+
+
 def _count_records(text: bytes) -> tuple[int, bool]:
     """The number of records in ``text``, blank ones aside, and whether it ends inside quotes."""
     unquoted = _QUOTED_FIELD.sub(b"_", text + b"\n")
@@ -163,6 +168,7 @@ def parse_records(blocks: DataFrame, columns: Sequence[str], carry: Sequence[str
         for batch in batches:
             for some in _in_bounded_slices(pa.table(batch)):
                 yield from parse_blocks(some, columns, carry).to_batches(ROWS_PER_BATCH)
+                release_memory()
 
     schema = blocks.select(*carry).schema.fields + from_arrow_schema(_record_fields(columns)).fields
     needed = blocks.select(*carry, "targets", "first_row_no", "records", "text")

@@ -27,10 +27,10 @@ from quarterbook.session import use_small_batches
 from quarterbook.sources.deliveries import spread_by_size
 from quarterbook.sources.folders import FileSystems
 from quarterbook.sources.headers import HeaderRule, tidy_header
-from quarterbook.sources.records import cut_into_blocks
+from quarterbook.sources.records import cut_into_blocks, release_memory
 
 BLOCK_BYTES = 1 << 20
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 1 << 20
 
 UTF_8 = "UTF-8"
 LATIN_1 = "Latin-1"
@@ -173,10 +173,11 @@ def _batch_blocks(
 
 
 def _in_bounded_groups(blocks: Iterator[tuple[int, dict]]) -> Iterator[list[tuple[int, dict]]]:
+    """Yield all blocks, by about ``BATCH_BYTES`` with their headers. A batch is copied often."""
     group, size = [], 0
     for index, block in blocks:
         group.append((index, block))
-        size += len(block.get("text", b""))
+        size += sum(map(sys.getsizeof, [*block.values(), *block.get("header", ())]))
         if size >= BATCH_BYTES:
             yield group
             group, size = [], 0
@@ -206,6 +207,7 @@ def unpack(files: DataFrame, layout: FileLayout, only_if: Column | None = None)
                 owners = batch.select(carried_names).take([index for index, _ in group])
                 blocks = pa.RecordBatch.from_pylist([block for _, block in group], _BLOCK)
                 yield pa.record_batch(owners.columns + blocks.columns, carried_names + _BLOCK.names)
+                release_memory()
 
     schema = StructType(carried.fields + from_arrow_schema(_BLOCK).fields)
     return files.mapInArrow(unpack_partition, schema)

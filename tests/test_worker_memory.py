@@ -3,6 +3,7 @@
 import shutil
 import zipfile
 
+import pyarrow as pa
 import pytest
 
 from quarterbook.plans.ingest.incremental import ingest_new_archives
@@ -10,7 +11,7 @@ from quarterbook.plans.ingest.landing import read_archive_lines
 from quarterbook.plans.warehouse.pipeline import archives_to_warehouse
 from quarterbook.session import overridden, use_small_batches
 from quarterbook.sources import records, unpacking
-from quarterbook.sources.ledger_archives import HEADER_LAYOUT
+from quarterbook.sources.ledger_archives import HEADER_LAYOUT, LEDGER_LAYOUT
 from quarterbook.streaming.files import stream_consolidate_archives
 from tests.helpers import put_files, tuples, zipped
 
@@ -93,3 +94,25 @@ def test_every_incremental_run_parses_in_slices(spark, landing_dir, tmp_path, li
     shutil.copy(f"{landing_dir}/2024_1T_a.zip", f"{landing_dir}/2024_1T_b.zip")
     stored = ingest_new_archives(spark, landing_dir, str(tmp_path))
     assert tuples(stored, "run_no", "lines") == [(1, LINES), (2, LINES)]
+
+
+@pytest.mark.parametrize(
+    "text",
+    ["reg_ans;valor\n" + "1;2,00\n" * 15_000, "reg_ans;" + ";".join(["x" * 1000] * 100)],
+    ids=["many records", "only a wide header"],
+)
+def test_unpacked_files_leave_a_worker_a_few_at_a_time(text):
+    content = zipped({"a.csv": text})
+    files = pa.record_batch({"file_name": ["a.zip"] * 100, "content": [content] * 100})
+    blocks = unpacking._batch_blocks(files, "content", LEDGER_LAYOUT, None)
+    groups = [[index for index, _ in group] for group in unpacking._in_bounded_groups(blocks)]
+    assert {index for group in groups for index in group} == set(range(100))
+    assert max(len(set(group)) for group in groups) * len(text) < 2 * MIB
+
+
+@pytest.mark.parametrize("step", [unpacking, records], ids=["unpacking", "parsing"])
+def test_a_worker_gives_memory_back_as_it_goes(spark, landing_dir, monkeypatch, step):
+    releases = spark.sparkContext.accumulator(0)
+    monkeypatch.setattr(step, "release_memory", lambda: releases.add(1))
+    assert read_archive_lines(spark, landing_dir).count() == LINES
+    assert releases.value >= 8

@@ -26,6 +26,8 @@ NULL_TOKENS = ("", "NA", "N/A", "NULL", "NaN")
 
 ROWS_PER_BATCH = 50_000
 PARSE_BYTES = 2 << 20
+# What a parsed row takes beside its text, in offsets and numbers.
+_ROW_BYTES = 64
 
 # A quote only opens at the start of a field. One that is never closed runs to the end of the text.
 _QUOTED_FIELD = re.compile(rb'"(?<![^;\r\n]")[^"]*+(?:""[^"]*+)*+"?')
@@ -147,9 +149,18 @@ def parse_blocks(blocks: pa.Table, columns: Sequence[str], carry: Sequence[str])
     return pa.concat_tables([schema.empty_table(), *parts], promote_options="default").cast(schema)
 
 
-def _in_bounded_slices(blocks: pa.Table) -> Iterator[pa.Table]:
-    """Yield all blocks, by about ``PARSE_BYTES`` of text. Parsing takes many times that room."""
-    sizes = pc.binary_length(blocks["text"]).fill_null(0).to_numpy()
+def _lengths(texts: pa.ChunkedArray) -> np.ndarray:
+    return pc.binary_length(texts).fill_null(0).to_numpy()
+
+
+def _in_bounded_slices(blocks: pa.Table, carry: Sequence[str]) -> Iterator[pa.Table]:
+    """Yield all blocks, by about ``PARSE_BYTES`` of the rows that they will give.
+
+    Every row repeats the ``carry`` columns, which can outweigh a short record many times.
+    """
+    labels = [name for name in carry if blocks[name].type in (pa.string(), pa.large_string())]
+    per_row = _ROW_BYTES + sum(_lengths(blocks[name]) for name in labels)
+    sizes = _lengths(blocks["text"]) + blocks["records"].fill_null(0).to_numpy() * per_row
     part = (sizes.cumsum() - sizes) // PARSE_BYTES
     _, starts, counts = np.unique(part, return_index=True, return_counts=True)
     yield from map(blocks.slice, starts, counts)
@@ -166,7 +177,7 @@ def parse_records(blocks: DataFrame, columns: Sequence[str], carry: Sequence[str
 
     def parse_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for some in _in_bounded_slices(pa.table(batch)):
+            for some in _in_bounded_slices(pa.table(batch), carry):
                 yield from parse_blocks(some, columns, carry).to_batches(ROWS_PER_BATCH)
                 release_memory()
 

@@ -116,3 +116,12 @@ def test_a_worker_gives_memory_back_as_it_goes(spark, landing_dir, monkeypatch,
     monkeypatch.setattr(step, "release_memory", lambda: releases.add(1))
     assert read_archive_lines(spark, landing_dir).count() == LINES
     assert releases.value >= 8
+
+
+def test_a_stream_parses_few_short_records_at_once(spark, tmp_path, configure, limit_parser):
+    configure({"spark.sql.shuffle.partitions": "1"})
+    content = zipped({f"{'m' * 200}.csv": "reg_ans;valor\n" + "1;2\n" * 2000})
+    folder = put_files(tmp_path / "in", {f"2024_1T_{n}.zip": content for n in range(30)})
+    limit_parser(lambda blocks: sum(blocks["records"].to_pylist()) * 200, 4 * MIB)
+    stored = stream_consolidate_archives(spark, folder)
+    assert tuples(stored, "files", "lines", "total") == [(30, 60_000, 120_000)]

@@ -29,7 +29,9 @@ from quarterbook.sources.folders import FileSystems
 from quarterbook.sources.headers import HeaderRule, tidy_header
 from quarterbook.sources.records import cut_into_blocks, release_memory
 
-BLOCK_BYTES = 1 << 20
+READ_BYTES = 1 << 20
+# A block is always parsed whole, which takes many times the room of its text.
+BLOCK_BYTES = 256 << 10
 BATCH_BYTES = 1 << 20
 
 UTF_8 = "UTF-8"
@@ -97,7 +99,7 @@ def _digest(data: BinaryIO, encoding: str) -> bytes:
     """Hash the whole text, which also tests its checksum and encoding before a record is used."""
     data.seek(0)
     digest, decoder = hashlib.sha256(), codecs.getincrementaldecoder(encoding)()
-    while chunk := data.read(BLOCK_BYTES):
+    while chunk := data.read(READ_BYTES):
         digest.update(chunk)
         decoder.decode(chunk)
     decoder.decode(b"", final=True)
@@ -116,7 +118,7 @@ def _verify(data: BinaryIO, encoding: str | None) -> tuple[str, bytes]:
 def _open_member(archive: zipfile.ZipFile, member: zipfile.ZipInfo) -> BinaryIO:
     """A member is read twice, to verify and to cut it. A small one is inflated only once."""
     data = archive.open(member)
-    return io.BytesIO(data.read(BLOCK_BYTES)) if member.file_size < BLOCK_BYTES else data
+    return io.BytesIO(data.read(READ_BYTES)) if member.file_size < READ_BYTES else data
 
 
 def file_blocks(file_name: str, data: BinaryIO, layout: FileLayout) -> Iterator[dict]:

@@ -125,3 +125,11 @@ def test_a_stream_parses_few_short_records_at_once(spark, tmp_path, configure, l
     limit_parser(lambda blocks: sum(blocks["records"].to_pylist()) * 200, 4 * MIB)
     stored = stream_consolidate_archives(spark, folder)
     assert tuples(stored, "files", "lines", "total") == [(30, 60_000, 120_000)]
+
+
+def test_one_long_archive_of_short_records_is_parsed_in_pieces(spark, tmp_path, limit_parser):
+    content = zipped({"a.csv": "reg_ans;valor\n" + "12;3,00\n" * 200_000})
+    limit_parser(lambda blocks: sum(blocks["records"].to_pylist()), 70_000)
+    lines = read_archive_lines(spark, put_files(tmp_path / "in", {"2024_1T_a.zip": content}))
+    numbers = lines.selectExpr("count(*)", "count(DISTINCT row_no)", "min(row_no)", "max(row_no)")
+    assert tuple(numbers.first()) == (200_000, 200_000, 1, 200_000)

@@ -15,6 +15,7 @@ from quarterbook.sources.folders import scan_folder, watch_folder
 from quarterbook.sources.tables import read_parquet, stream_parquet, use_all_cores
 
 BYTES_PER_TASK = 32 << 20
+FILES_PER_TASK = 2_000
 
 _SNAPSHOT_FOLDER = r"\A(\d{4}-\d\d-\d\d)/"
 
@@ -64,11 +65,14 @@ def watch_downloads(spark: SparkSession, location: str, files_per_batch: int | N
 
 
 def spread_by_size(listed: DataFrame) -> DataFrame:
-    """Deal the files of a folder out to tasks by the bytes behind them, which Spark cannot see."""
-    total_bytes = listed.agg(F.sum("size")).first()[0] or 0
+    """Deal the files of a folder out to tasks by the bytes behind them, which Spark cannot see.
+
+    Their number counts too: a worker holds the names of its files, however small those are.
+    """
+    files, total_bytes = listed.agg(F.count("*"), F.sum("size")).first()
     cores = listed.sparkSession.sparkContext.defaultParallelism
     tasks = max(cores, math.ceil(total_bytes / BYTES_PER_TASK)) if total_bytes else 1
-    return listed.repartition(tasks, "path")
+    return listed.repartition(max(tasks, math.ceil(files / FILES_PER_TASK)), "path")
 
 
 def fingerprint(files: DataFrame) -> str:

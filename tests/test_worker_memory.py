@@ -11,6 +11,7 @@ from quarterbook.plans.ingest.landing import read_archive_lines
 from quarterbook.plans.warehouse.pipeline import archives_to_warehouse
 from quarterbook.session import overridden, use_small_batches
 from quarterbook.sources import records, unpacking
+from quarterbook.sources.deliveries import spread_by_size
 from quarterbook.sources.ledger_archives import HEADER_LAYOUT, LEDGER_LAYOUT
 from quarterbook.streaming.files import stream_consolidate_archives
 from tests.helpers import put_files, tuples, zipped
@@ -133,3 +134,11 @@ def test_one_long_archive_of_short_records_is_parsed_in_pieces(spark, tmp_path,
     lines = read_archive_lines(spark, put_files(tmp_path / "in", {"2024_1T_a.zip": content}))
     numbers = lines.selectExpr("count(*)", "count(DISTINCT row_no)", "min(row_no)", "max(row_no)")
     assert tuple(numbers.first()) == (200_000, 200_000, 1, 200_000)
+
+
+@pytest.mark.parametrize("size", [0, 100])
+def test_a_backlog_of_small_files_gets_more_tasks(spark, size):
+    listed = spark.range(100_000).selectExpr("string(id) AS path", f"{size} AS size")
+    tasks = spread_by_size(listed).selectExpr("spark_partition_id() AS task")
+    shares = [row["count"] for row in tasks.groupBy("task").count().collect()]
+    assert sum(shares) == 100_000 and max(shares) < 2_500

@@ -22,13 +22,15 @@ from quarterbook.scratch import checkpoint, materialize, materialized, output_fo
 from quarterbook.session import small_tasks
 from quarterbook.sources.registry_files import read_registry
 from quarterbook.sources.stored import StoredTable, stored_expenses, stored_insurers
-from quarterbook.sources.tables import read_table, read_tables
+from quarterbook.sources.tables import read_table, read_tables, spread_if_crowded
 
 
 def _seeded(table: StoredTable, data_dir: str) -> StoredTable:
     if not table.exists():
         with small_tasks(table.spark):
-            table.overwrite(read_table(table.spark, data_dir, table.name))
+            rows = read_table(table.spark, data_dir, table.name)
+            # Only a write into partitions sorts the rows of each task.
+            table.overwrite(spread_if_crowded(rows) if table.partition_by else rows)
     return table
 
 
@@ -79,8 +81,8 @@ def _merge_statements(ledger: DataFrame, fact: StoredTable) -> DataFrame:
         if periods := periods_in(changed):
             new = join_skewed(lines, changed, STATEMENT, "left_semi")
             kept = join_skewed(affected.where(in_periods(periods)), changed, STATEMENT, "left_anti")
-            numbered = build_fact(new, above=_highest_id(fact.read()), at_most=lines.count())
-            fact.replace(numbered.unionByName(kept), periods)
+            rows = build_fact(new, above=_highest_id(fact.read()), at_most=lines.count(), kept=kept)
+            fact.replace(rows, periods)
     return statements
 
 

@@ -4,6 +4,9 @@ import io
 import math
 import uuid
 import zipfile
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -80,6 +83,23 @@ def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def rows_moved(spark: SparkSession) -> Iterator[Counter]:
+    """Count the rows that the tasks of a block have ``read`` from files and ``shuffled``."""
+    context = spark.sparkContext._jsc.sc()
+
+    def next_stage() -> int:
+        return context.dagScheduler().nextStageId()
+
+    first, moved = next_stage(), Counter()
+    yield moved
+    context.listenerBus().waitUntilEmpty()
+    for stage_id in range(first, next_stage()):
+        if spark.sparkContext.statusTracker().getStageInfo(stage_id):
+            stage = context.statusStore().lastStageAttempt(stage_id)
+            moved.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords())
+
+
 def rows_of(result: DataFrame) -> list[dict]:
     return result.toArrow().to_pylist()
 

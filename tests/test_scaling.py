@@ -9,6 +9,7 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from quarterbook.operators import joins, warehouse
+from quarterbook.operators.accounting import unbalanced_parents
 from quarterbook.operators.cleaning import recent_quarters
 from quarterbook.operators.entities import similar_names
 from quarterbook.operators.joins import join_multiplying, join_skewed
@@ -19,7 +20,7 @@ from quarterbook.plans.reports import dashboard
 from quarterbook.schemas import EXPENSES, KEY
 from quarterbook.scratch import checkpoint, materialize
 from quarterbook.sources.stored import stored_expenses
-from tests.helpers import physical_plan
+from tests.helpers import physical_plan, rows_moved
 
 ROWS = 300_000
 
@@ -141,6 +142,18 @@ def test_many_rows_in_small_files_are_not_broadcast(skewed_lines, monkeypatch):
     assert "Broadcast" not in final_plan(joined.agg(F.sum("amount")))
 
 
+def test_accounts_that_add_up_are_shuffled_only_twice(spark):
+    balances = [("4", "3"), ("41", "3"), ("4101", "3"), ("410101", "1"), ("410102", "2")]
+    lines = [(1, str(key), *balance) for key in range(200) for balance in balances]
+    ledger = spark.createDataFrame(
+        [*lines, (1, "7", "4201", "5")],
+        "delivery_id bigint, registry_id string, account string, amount string",
+    )
+    with rows_moved(spark) as moved:
+        assert unbalanced_parents(ledger).collect() == [(1, "7", "4", 3, 8, 2)]
+    assert len(lines) <= moved["shuffled"] < 2.1 * len(lines)
+
+
 def test_period_filters_prune_the_partitions_of_the_fact(spark, tmp_path):
     rows = [(year * 4 + n, "1", year, n, Decimal(1)) for year in (2023, 2024) for n in (1, 2)]
     fact = stored_expenses(spark, str(tmp_path))

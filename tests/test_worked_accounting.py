@@ -36,6 +36,35 @@ def test_parent_account_check(result_of):
     ]
 
 
+def test_children_are_handed_up_across_missing_levels(result_of):
+    ledger = [
+        # Account 4 adds up only with the children of the missing 42, and 3 only without 320101.
+        *(line("1", "4", "10"), line("1", "41", "6"), line("1", "4101", "6")),
+        *(line("1", "4201", "3"), line("1", "4202", "1"), line("1", "420201", "1")),
+        *(line("1", "3", "5"), line("1", "31", "5"), line("1", "320101", "2")),
+        *(line("1", "2", "1"), line("1", "21", "1"), line("1", "210101", "4")),
+        *(line("1", "1101", "8"), line("1", "110101", "7"), line("2", "1", "9")),
+    ]
+    assert result_of(accounting.parent_account_check, ledger=ledger) == [
+        (1, "1", "1101", 8, 7, 1),
+        (1, "1", "21", 1, 4, 1),
+        (1, "1", "3", 5, 7, 2),
+    ]
+
+
+def test_parent_account_check_on_null_and_repeated_lines(result_of):
+    ledger = [
+        *(line("1", "4", "1", delivery_id=None), line("1", "41", "2", delivery_id=None)),
+        *(line(None, "4", "1"), line(None, "41", "2"), line("1", " ", "1"), line("1", None, "1")),
+        *(line("1", "3", None), line("1", "31", "x"), line("1", "2", "1"), line("1", "21", None)),
+        *[line("1", "4", "1"), line("1", "41", "2")] * 2,
+    ]
+    assert result_of(accounting.parent_account_check, ledger=ledger) == [
+        (1, "1", "2", 1, 0, 1),
+        (1, "1", "4", 2, 4, 1),
+    ]
+
+
 def test_balance_continuity_check(result_of):
     ledger = [
         line("1", "41", "8", year=2023, quarter=4),

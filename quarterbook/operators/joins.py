stream_distinct_lines: read a batch again only to look it up

Symptom: The stream read 17,366,048 rows for a ledger of 3,621,716 lines.
Evidence: Every batch was staged as Parquet and scanned for its quarters, for its size and for the write. That included the first batch, the whole backlog, which has no history to be compared with.
Fix: The first batch goes straight to its partition, with one sort that drops repeats and orders the write. Later batches are counted while they are staged, and looked up as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 671 -> 636 s, shuffle 2.20 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 3.25 -> 1.17 GB, longest task 17 -> 24 s, peak JVM execution memory of a task 638 -> 604 MB; at 6 GB of input CPU 4019 -> 2685 s, shuffle 11.86 -> 10.42 GB, spill 9.69 -> 0.00 GB, read 19.39 -> 6.95 GB, longest task 52 -> 25 s, peak JVM execution memory of a task 1040 -> 839 MB; with hot keys, at 1 GB of input CPU 660 -> 699 s, shuffle 2.19 -> 1.66 GB, spill 0.00 -> 0.00 GB, read 3.27 -> 1.16 GB, longest task 21 -> 29 s, peak JVM execution memory of a task 638 -> 604 MB.

@@ -14,12 +14,14 @@ ROWS_PER_SALT = 256
 _KEY_BIT = "_key_bit"
 
 
-def broadcast_if_few(stored: DataFrame) -> DataFrame:
+def broadcast_if_few(stored: DataFrame, count: int | None = None) -> DataFrame:
     """Count stored rows of a few short columns, and broadcast them if they are few.
 
-    The other side of the join then stays where it is. Beyond the limit, the join shuffles.
+    The other side of the join then stays where it is. Beyond the limit, the join shuffles. A caller
+    that knows their ``count`` saves the scan.
     """
-    return F.broadcast(stored) if stored.count() <= BROADCAST_ROWS else stored
+    rows = stored.count() if count is None else count
+    return F.broadcast(stored) if rows <= BROADCAST_ROWS else stored
 
 
 def shuffle_if_many(stored: DataFrame) -> DataFrame:

@@ -5,7 +5,8 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from quarterbook import storage
 
@@ -79,3 +80,11 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
     """:func:`materialize` for the length of a block, so that a stream leaves nothing behind."""
     with staging_folder(rows.sparkSession) as folder:
         yield _through_parquet(rows, folder)
+
+
+@contextmanager
+def materialized_and_counted(rows: DataFrame) -> Iterator[tuple[DataFrame, int]]:
+    """:func:`materialized` rows and their number, which is taken while they are written."""
+    written = Observation()
+    with materialized(rows.observe(written, F.count("*").alias("rows"))) as stored:
+        yield stored, written.get["rows"]

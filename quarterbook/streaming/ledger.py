@@ -7,10 +7,11 @@ from quarterbook.functions.numbers import or_zero, ratio, sum_or_zero
 from quarterbook.functions.periods import USUAL_LAG, filing_lag, in_periods, utc_date
 from quarterbook.operators.cleaning import canonicalize_keys
 from quarterbook.operators.joins import broadcast_if_few
+from quarterbook.operators.ranking import top_per_group
 from quarterbook.operators.statements import LANDING, landing_totals
 from quarterbook.operators.warehouse import expense_subtotals, merge_totals, periods_in
 from quarterbook.schemas import KEY, LINE_TEXT, PERIOD, STATEMENT, TOTAL, UNKNOWN
-from quarterbook.scratch import materialized, output_folder
+from quarterbook.scratch import materialized_and_counted, output_folder
 from quarterbook.sources.stored import StoredTable
 from quarterbook.sources.tables import read_table, stream_table, write_parquet
 from quarterbook.streaming.runner import run_stream
@@ -145,6 +146,17 @@ def _line_digest() -> Column:
     return F.unhex(F.sha2(F.concat_ws(" ", *lengths, *fields), 256))
 
 
+def _distinct_by_period(keyed: DataFrame) -> DataFrame:
+    """Drop repeated lines by a sort that also serves a write by period.
+
+    After ``distinct()``, that write would have each task hold its lines a second time. The key is
+    sorted as the number it is, which takes less room than its text.
+    """
+    numeric = keyed.withColumn(KEY, F.col(KEY).cast("bigint"))
+    firsts = top_per_group(numeric, [*PERIOD, KEY, *LINE_TEXT], [KEY], 1).drop("position")
+    return firsts.withColumn(KEY, F.col(KEY).cast("string"))
+
+
 def stream_distinct_lines(
     spark: SparkSession,
     data_dir: str,
@@ -157,18 +169,24 @@ def stream_distinct_lines(
     Stream state would have to hold every line ever seen. The table does so already, with each
     line's SHA-256. A batch looks its digests up in that one column of its own quarters, and only
     the hits are shuffled. Each batch has a partition of its own, which a second try overwrites.
+    The first batch, by default the whole backlog, has nothing to look up and is written at once.
     """
     folder = output_folder(spark, output_dir)
     table = StoredTable(spark, folder, "distinct_lines", _DISTINCT_LINES, ["batch_id", *PERIOD])
 
     def store_batch(lines: DataFrame, batch_id: int) -> None:
-        distinct = canonicalize_keys(lines).distinct().withColumn("digest", _line_digest())
-        with materialized(distinct) as arrived:
+        keyed, partition = canonicalize_keys(lines), f"{table.path}/batch_id={batch_id}"
+        if batch_id == 0:
+            backlog = _distinct_by_period(keyed).withColumn("digest", _line_digest())
+            write_parquet(backlog, partition, PERIOD)
+            return
+        distinct = keyed.distinct().withColumn("digest", _line_digest())
+        with materialized_and_counted(distinct) as (arrived, count):
             earlier = (F.col("batch_id") < batch_id) & in_periods(periods_in(arrived))
             history = table.read().where(earlier).select("digest")
-            seen = history.join(broadcast_if_few(arrived.select("digest")), "digest", "left_semi")
-            new = arrived.join(seen, "digest", "left_anti")
-            write_parquet(new, f"{table.path}/batch_id={batch_id}", PERIOD)
+            digests = broadcast_if_few(arrived.select("digest"), count)
+            seen = history.join(digests, "digest", "left_semi")
+            write_parquet(arrived.join(seen, "digest", "left_anti"), partition, PERIOD)
 
     arriving = stream_table(spark, data_dir, "ledger_lines", files_per_batch)
     needed = arriving.select(*STATEMENT, *LINE_TEXT)

@@ -20,7 +20,9 @@ from quarterbook.plans.reports import dashboard
 from quarterbook.schemas import EXPENSES, KEY
 from quarterbook.scratch import checkpoint, materialize
 from quarterbook.sources.stored import stored_expenses
-from tests.helpers import physical_plan, rows_moved
+from quarterbook.streaming.ledger import stream_distinct_lines
+from tests.helpers import add_rows, physical_plan, rows_moved
+from tests.worked import line
 
 ROWS = 300_000
 
@@ -154,6 +156,22 @@ def test_accounts_that_add_up_are_shuffled_only_twice(spark):
     assert len(lines) <= moved["shuffled"] < 2.1 * len(lines)
 
 
+@pytest.mark.parametrize("broadcast_rows", [0, 1000])
+def test_arriving_lines_are_read_again_only_to_be_looked_up(
+    spark, tmp_path, as_on_a_cluster, monkeypatch, broadcast_rows
+):
+    def take_up(amounts):
+        add_rows(tmp_path, "ledger_lines", [line("1", "41", str(amount)) for amount in amounts])
+        with rows_moved(spark) as moved:
+            stored = stream_distinct_lines(spark, str(tmp_path), str(tmp_path / "out"))
+        return moved["read"], stored.count()
+
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
+    assert take_up(range(100)) == (100, 100)
+    read, stored = take_up(range(1000))
+    assert read <= 4 * 1000 + 100 and stored == 1000
+
+
 def test_period_filters_prune_the_partitions_of_the_fact(spark, tmp_path):
     rows = [(year * 4 + n, "1", year, n, Decimal(1)) for year in (2023, 2024) for n in (1, 2)]
     fact = stored_expenses(spark, str(tmp_path))

@@ -15,8 +15,8 @@ from quarterbook.operators.warehouse import (
     stage_counts,
 )
 from quarterbook.schemas import ATTRIBUTES, CONSOLIDATED, ENRICHED, KEY, SUMMARY
-from quarterbook.scratch import materialized, output_folder
-from quarterbook.session import side_by_side
+from quarterbook.scratch import materialized_and_counted, output_folder
+from quarterbook.session import counts_from_footers, side_by_side
 from quarterbook.sources.stored import stored_expenses, stored_insurers
 from quarterbook.sources.tables import read_table, read_tables, require_column
 from quarterbook.sources.text import export_csv, read_stage
@@ -47,18 +47,19 @@ def refresh_tables(enriched: DataFrame, folder: str) -> None:
     spark = enriched.sparkSession
     insurers, expenses = stored_insurers(spark, folder), stored_expenses(spark, folder)
     # This parses the whole stage, once, so a broken one fails before a table is touched.
-    with materialized(enriched) as lines:
+    with materialized_and_counted(enriched) as (lines, count):
         # Were the load to stop after one table, the other's old rows must not pass for new ones.
         insurers.mark_unfinished()
         expenses.mark_unfinished()
         side_by_side(
             spark,
             lambda: insurers.overwrite(build_dimension(lines)),
-            lambda: expenses.overwrite(build_fact(lines)),
+            lambda: expenses.overwrite(build_fact(lines, at_most=count)),
         )
-    counts = stage_counts({table.name: table.read() for table in (insurers, expenses)})
-    for name, rows in counts.collect():
-        log.info("Published %d rows to %s", rows, name)
+    with counts_from_footers(spark):
+        counts = stage_counts({table.name: table.read() for table in (insurers, expenses)})
+        for name, rows in counts.collect():
+            log.info("Published %d rows to %s", rows or 0, name)
 
 
 def _expense_lines(spark: SparkSession, data_dir: str) -> DataFrame:
